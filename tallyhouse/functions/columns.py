@@ -1,13 +1,29 @@
 """Small expressions that recur in the layers and reports."""
 
 import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once[**P, R](build: Callable[P, R]) -> Callable[P, R]:
+    """Remember the expressions that a function returns, for as long as Spark runs.
+
+    Every node of an expression is a call into the JVM, which adds up where a stream needs the
+    same rules for each batch. Callers must not change what is returned.
+    """
+    remembered = lru_cache(lambda _context, *args, **kwargs: build(*args, **kwargs))
+
+    @wraps(build)
+    def built(*args: P.args, **kwargs: P.kwargs) -> R:
+        return remembered(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return built
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import SOURCE_FILE
 from tallyhouse.feeds import BRANDS, CALENDAR, CATEGORIES, CUSTOMERS, PRODUCTS, Feed
-from tallyhouse.functions.columns import corrected, date_key, flag, named, without
+from tallyhouse.functions.columns import built_once, corrected, date_key, flag, named, without
 from tallyhouse.functions.parsing import read_date, read_decimal, read_int
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.joins import look_up
@@ -51,6 +51,7 @@ SALES_REGIONS = {
 COUNTRY_SPELLINGS = {"United Arab Emirated": "United Arab Emirates"}
 
 
+@built_once
 def _brand_rules() -> dict[str, Column]:
     return {
         "brand_code": F.nullif(F.regexp_replace("brand_code", "[^A-Za-z0-9]", ""), F.lit("")),
@@ -59,10 +60,12 @@ def _brand_rules() -> dict[str, Column]:
     }
 
 
+@built_once
 def _category_rules() -> dict[str, Column]:
     return {"category_code": F.upper("category_code")}
 
 
+@built_once
 def _calendar_rules() -> dict[str, Column]:
     return {
         "date": read_date(F.col("date")),
@@ -73,6 +76,7 @@ def _calendar_rules() -> dict[str, Column]:
     }
 
 
+@built_once
 def _product_rules() -> dict[str, Column]:
     return {
         "category_code": F.upper("category_code"),

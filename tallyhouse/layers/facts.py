@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse import feeds
 from tallyhouse.bookkeeping import ARRIVAL, SOURCE_VERSION
 from tallyhouse.feeds import Feed
-from tallyhouse.functions.columns import corrected, date_key, flag, without
+from tallyhouse.functions.columns import built_once, corrected, date_key, flag, without
 from tallyhouse.functions.parsing import read_date, read_decimal, read_int, read_timestamp
 from tallyhouse.operators.upsert import Keep, MergeRule
 
@@ -81,6 +81,7 @@ class Fact:
         return silver.select(*columns, *carried)
 
 
+@built_once
 def _item_rules() -> dict[str, Column]:
     return {
         "quantity": read_int(corrected(F.col("quantity"), QUANTITY_WORDS)),
@@ -91,6 +92,7 @@ def _item_rules() -> dict[str, Column]:
     }
 
 
+@built_once
 def _item_gold() -> dict[str, Column]:
     # Discounts are rounded up in floating point, in this order: 700 at 7 percent gives 50.
     gross = F.col("quantity") * F.col("unit_price")
@@ -117,6 +119,7 @@ def _item_gold() -> dict[str, Column]:
     }
 
 
+@built_once
 def _return_rules() -> dict[str, Column]:
     return {
         "order_dt": read_date(F.col("order_dt")),
@@ -125,6 +128,7 @@ def _return_rules() -> dict[str, Column]:
     }
 
 
+@built_once
 def _return_gold(policy_days: int) -> dict[str, Column]:
     days = F.datediff(F.col("return_ts").cast("date"), "order_dt")
     return {
@@ -139,10 +143,12 @@ def _return_gold(policy_days: int) -> dict[str, Column]:
     }
 
 
+@built_once
 def _shipment_rules() -> dict[str, Column]:
     return {"order_dt": read_date(F.col("order_dt")), "carrier": F.upper(F.trim("carrier"))}
 
 
+@built_once
 def _shipment_gold() -> dict[str, Column]:
     day_name = F.dayname("order_dt")
     is_domestic = F.col("carrier").isin(DOMESTIC_CARRIERS)

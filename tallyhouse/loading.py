@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.bookkeeping import ARRIVAL
 from tallyhouse.feeds import CALENDAR, CATEGORIES, CUSTOMERS, DIMENSION_FEEDS, FEEDS, Feed
+from tallyhouse.layers import summary
 from tallyhouse.layers.dimensions import CLEANERS, COLUMN_RULES, GOLD_DIMENSIONS
 from tallyhouse.layers.facts import FACTS, ITEMS, Fact
-from tallyhouse.layers.summary import WINDOW_DAYS, refresh_summary
 from tallyhouse.operators.profile import null_profile, repeated_keys
 from tallyhouse.operators.upsert import MergeRule
 from tallyhouse.session import run_together
@@ -40,12 +40,13 @@ def load_warehouse(
     checkpoints: str,
     *,
     facts: Sequence[Fact] = FACTS,
-    window_days: int = WINDOW_DAYS,
-    multiline: bool = True,
+    window_days: int = summary.WINDOW_DAYS,
+    multiline: bool = False,
 ) -> Warehouse:
     """Build or update the warehouse from ``landing``, which has a folder of CSV files per feed.
 
     It is safe to run again at any time, also after a failure: only new fact files are read.
+    Set ``multiline`` if quoted fields of the fact files may hold line breaks.
     """
     warehouse, root = Warehouse.at(spark, tables, checkpoints), Location(spark, landing)
 
@@ -54,7 +55,7 @@ def load_warehouse(
 
     sources = {fact.name: LandingFolder(root / fact.name, multiline) for fact in facts}
     run_together(spark, call, [load_dimensions, partial(load_facts, warehouse, sources, facts)])
-    refresh_summary(
+    summary.refresh_summary(
         warehouse.gold(ITEMS.name),
         warehouse.table(GOLD, DAILY_SUMMARY),
         window_days,
@@ -72,6 +73,12 @@ def load_facts(
     run_together(warehouse.spark, lambda fact: FactJob(warehouse, fact).run(sources[fact.name]), facts)
 
 
+def rebuild_summary(warehouse: Warehouse) -> None:
+    """Recompute every day of the summary, as after the gold order lines were rebuilt."""
+    totals = summary.summarise(warehouse.gold(ITEMS.name))
+    warehouse.table(GOLD, DAILY_SUMMARY).merge(totals, summary.RULE, covers=lambda stored: stored)
+
+
 def backfill_gold(lines: Table, archived: DataFrame) -> None:
     """Upsert archived order lines straight into a gold table that no stream feeds.
 

@@ -1,16 +1,18 @@
 """Joins for keys that may be null or far from evenly spread."""
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.storage import Location
+from tallyhouse.functions.columns import named
+from tallyhouse.sources.storage import input_bytes_within
 
 BROADCAST_FILE_BYTES = 16 << 20
 # Any key outside the thousand most frequent holds less than a thousandth of the rows.
 HOT_KEYS = 1000
+# A key with fewer rows than this can't hold up a task.
+HOT_KEY_ROWS = 10_000
 HOT_KEY_SAMPLE = 0.01
 
 
@@ -37,41 +39,55 @@ def join_on(
 def look_up(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join facts to a dimension with one row per key, however skewed the facts are.
+    """Join facts to a dimension with one or a few rows per key, however skewed the facts are.
 
     The dimension is broadcast if the files it is made from are small, so it must not hold more
     rows than they do. Otherwise both sides are shuffled, with the facts of the most frequent
     keys spread over all partitions and only those keys' dimension rows repeated.
     """
-    if _comes_from_small_files(dimension):
-        return facts.join(F.broadcast(dimension), list(keys), how)
+    return look_up_all(facts, {tuple(keys): dimension}, how)
 
+
+def look_up_all(
+    facts: DataFrame, dimensions: Mapping[tuple[str, ...], DataFrame], how: str = "left"
+) -> DataFrame:
+    """``look_up`` in several dimensions by their keys, with one search for frequent keys."""
+    large = {
+        keys: _key_hash(keys)
+        for keys, dimension in dimensions.items()
+        if input_bytes_within(dimension, BROADCAST_FILE_BYTES) is None
+    }
+    hot_hashes = _most_frequent(facts, list(large.values())) if large else []
+    for keys, dimension in dimensions.items():
+        if keys in large:
+            facts = _salted_join(facts, dimension, keys, large[keys].isin(hot_hashes), how)
+        else:
+            facts = facts.join(F.broadcast(dimension), list(keys), how)
+    return facts
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Keys are hashed as text, so that an int on one side agrees with a bigint on the other."""
+    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
+
+
+def _most_frequent(rows: DataFrame, hashes: Sequence[Column]) -> list[int]:
+    """The sample only decides which keys are spread out; every row is still joined."""
+    sample = rows.select(F.array(*hashes).alias("hashes")).sample(HOT_KEY_SAMPLE, 0)
+    counts = sample.select(F.explode("hashes").alias("hash")).groupBy("hash").count()
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+    return [row.hash for row in frequent.orderBy(F.desc("count")).take(HOT_KEYS * len(hashes))]
+
+
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], is_hot: Column, how: str
+) -> DataFrame:
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Keys are hashed as text, so that an int on one side agrees with a bigint on the other.
-    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    is_hot = key_hash.isin(_most_frequent(facts, key_hash))
     # The salt depends on the row alone, so a retried task sends each row where it went before.
-    row_salt = F.pmod(F.hash(*facts.columns), F.lit(salts))
+    row_salt = F.pmod(F.hash(*map(named, facts.columns)), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         facts.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
         .join(dimension.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
         .drop("_salt")
     )
-
-
-def _comes_from_small_files(rows: DataFrame) -> bool:
-    files = rows.inputFiles()
-    room = BROADCAST_FILE_BYTES
-    for file in files:
-        room -= Location(rows.sparkSession, unquote(file)).size()
-        if room < 0:
-            return False
-    return bool(files)
-
-
-def _most_frequent(rows: DataFrame, value: Column) -> list[int]:
-    """The sample only decides which keys are spread out; every row is still joined."""
-    counts = rows.select(value.alias("value")).sample(HOT_KEY_SAMPLE, 0).groupBy("value").count()
-    repeated = counts.where(F.col("count") > 2)
-    return [row.value for row in repeated.orderBy(F.desc("count")).take(HOT_KEYS)]

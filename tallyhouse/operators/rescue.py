@@ -17,7 +17,7 @@ RESCUED_TYPE = "array<struct<name: string, value: string, cause: string>>"
 
 def column_slots(header: Column, types: Mapping[str, str]) -> Column:
     """Where each declared column first stands in a header, from 0; -1 if it is missing."""
-    return F.array(*[F.array_position(header, name).cast("int") - 1 for name in types])
+    return F.array(*[F.array_position(header, name) - 1 for name in types]).cast("array<int>")
 
 
 def fit_to_schema(records: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -1,21 +1,24 @@
 """Jobs on the archived landing folder, which the table ``landing_lines`` holds line by line."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import RESCUED_DATA, SOURCE_FILE
-from tallyhouse.feeds import FACT_FEEDS
-from tallyhouse.layers.facts import FACTS, ITEMS, RETURNS, SHIPMENTS, Fact
+from tallyhouse.feeds import FACT_FEEDS, FEEDS, Feed
+from tallyhouse.layers.facts import ITEMS, RETURNS, SHIPMENTS, Fact
 from tallyhouse.layers.summary import refresh_summary
 from tallyhouse.loading import DAILY_SUMMARY
-from tallyhouse.operators.frames import labelled_union, union_all
+from tallyhouse.operators.frames import labelled_union
 from tallyhouse.operators.rescue import rescued_as_text
 from tallyhouse.quality import landing_checks
 from tallyhouse.session import run_together
 from tallyhouse.sources.archive import Archive
-from tallyhouse.sources.replay import FileReplay
+from tallyhouse.sources.replay import FileReplay, archived_name
 from tallyhouse.streaming.fact_job import FactJob
-from tallyhouse.streaming.ingest import LandingFolder
+from tallyhouse.streaming.ingest import LandingFolder, ingest_files
+from tallyhouse.streaming.runner import Progress
 from tallyhouse.warehouse import BRONZE, GOLD, Warehouse
 
 
@@ -45,23 +48,25 @@ def landing_files_to_summary(spark: SparkSession, archive_dir: str) -> DataFrame
 
 def ingested_file_state(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Run the loader after half of the files, the rest and none; show which run took which file."""
-    lines, warehouse = _lines(spark, archive_dir), Warehouse.scratch(spark)
-    replay = FileReplay(lines)
-
-    def load_three_times(fact: Fact) -> DataFrame:
-        job, names = FactJob(warehouse, fact), replay.file_names(fact.name)
-        half, ledgers = (len(names) + 1) // 2, []
-        for run, arriving in enumerate([names[:half], names[half:], []], start=1):
-            job.load_bronze(LandingFolder(replay.land(fact.name, arriving)))
-            ledgers.append(job.file_ledger.read().select(_file_name(), F.lit(run).alias("run")))
-        rows = job.table(BRONZE).read().select(_file_name(), F.lit(1).alias("row"))
-        return union_all(ledgers).unionByName(rows, True).withColumn("feed", F.lit(fact.name))
-
-    loaded = union_all(run_together(spark, load_three_times, FACTS))
+    replay, warehouse = FileReplay(_lines(spark, archive_dir)), Warehouse.scratch(spark)
+
+    def load_three_times(name: str) -> DataFrame:
+        # A feed without declared columns is loaded too, with all its fields rescued.
+        feed, files = FEEDS.get(name, Feed(name, keys=(), types={})), replay.file_names(name)
+        bronze, ledger = warehouse.table(BRONZE, name), warehouse.audit(f"{name}_files")
+        progress = Progress(warehouse.checkpoints / BRONZE / name)
+        file = [F.lit(name), archived_name(F.col(SOURCE_FILE))]
+        half, seen = (len(files) + 1) // 2, []
+        for run, arriving in enumerate([files[:half], files[half:], []], start=1):
+            ingest_files(LandingFolder(replay.land(name, arriving)), feed, bronze, ledger, progress)
+            seen.append(ledger.read().select(*file, F.lit(run), F.lit(0)))
+        return reduce(DataFrame.union, seen, bronze.read().select(*file, F.lit(None), F.lit(1)))
+
+    every_file = replay.files.withColumns({"run": F.lit(None).cast("int"), "rows": F.lit(0)})
     return (
-        replay.files.unionByName(loaded, allowMissingColumns=True)
+        reduce(DataFrame.union, run_together(spark, load_three_times, replay.feeds), every_file)
         .groupBy("feed", "file_name")
-        .agg(F.min("run").alias("loaded_in_run"), F.count("row").alias("rows_loaded"))
+        .agg(F.min("run").alias("loaded_in_run"), F.sum("rows").alias("rows_loaded"))
     )
 
 
@@ -99,16 +104,11 @@ def _landed(spark: SparkSession, archive_dir: str, fact: Fact) -> LandingFolder:
     return LandingFolder(replay.land(fact.name))
 
 
-def _file_name() -> Column:
-    """A long file is replayed as a folder of parts; the folder has the file's name."""
-    return F.substring_index(SOURCE_FILE, "/", 1).alias("file_name")
-
-
 def _loaded_bronze(spark: SparkSession, archive_dir: str, fact: Fact) -> DataFrame:
     job = FactJob(Warehouse.scratch(spark), fact)
     job.load_bronze(_landed(spark, archive_dir, fact))
     return job.table(BRONZE).read().select(
-        _file_name().alias(SOURCE_FILE),
+        archived_name(F.col(SOURCE_FILE)).alias(SOURCE_FILE),
         *fact.feed.columns,
         rescued_as_text(F.col(RESCUED_DATA)).alias("rescued"),
     )

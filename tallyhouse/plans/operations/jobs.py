@@ -33,7 +33,7 @@ def warehouse_full_load(spark: SparkSession, archive_dir: str) -> DataFrame:
     landing = export_as_csv(Archive(spark, archive_dir), list(FEEDS.values()))
     root = scratch_folder(spark)
     warehouse = loading.load_warehouse(
-        spark, landing.path, (root / "tables").path, (root / "checkpoints").path
+        spark, landing.path, (root / "tables").path, (root / "checkpoints").path, multiline=True
     )
     return upkeep.row_counts(warehouse)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cube import exact_cube
 from tallyhouse.operators.frames import with_blank_row
-from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.joins import look_up_all
 from tallyhouse.sources.scratch import materialize
 
 CUBE_DIMENSIONS = ("quarter", "channel", "category_name", "region")
@@ -21,7 +21,7 @@ def order_count() -> Column:
 
 def star(lines: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every order line with its date, customer and product attributes, null where unknown."""
-    wide = lines.select(
+    facts = lines.select(
         "transaction_id",
         "seq_no",
         "date_id",
@@ -33,14 +33,12 @@ def star(lines: DataFrame, dates: DataFrame, customers: DataFrame, products: Dat
         "net_amount",
     )
     dimensions = {
-        "date_id": dates.select("date_id", "quarter", "week", "is_weekend"),
-        "customer_id": customers.select("customer_id", "country", "region"),
-        "product_id": products.select("product_id", "brand_name", "category_name"),
+        ("date_id",): dates.select("date_id", "quarter", "week", "is_weekend"),
+        ("customer_id",): customers.select("customer_id", "country", "region"),
+        ("product_id",): products.select("product_id", "brand_name", "category_name"),
     }
-    for key, dimension in dimensions.items():
-        wide = look_up(wide, dimension, [key])
     attributes = [name for dimension in dimensions.values() for name in dimension.columns]
-    return wide.select(
+    return look_up_all(facts, dimensions).select(
         "transaction_id", "seq_no", *attributes, "channel", "currency", "quantity", "net_amount"
     )
 

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import ARRIVAL, with_provenance
-from tallyhouse.feeds import Feed
+from tallyhouse.feeds import FACT_FEEDS, Feed
 from tallyhouse.sources.file_stream import Stream, file_reader
-from tallyhouse.sources.storage import Location
+from tallyhouse.sources.storage import Location, input_bytes_within
 
 # Archived fact rows carry the day of their delivery and their number in the feed.
-LANDING_COLUMNS = ("landed_on", "row_id")
+LANDING_COLUMNS = {"landed_on": "date", "row_id": "bigint"}
+
+# A file of up to this size is seldom more than a row group or two, and so feeds few tasks.
+SMALL_TABLE_BYTES = 24 << 20
+LEAST_TASK_BYTES = 512 << 10
 
 
 def with_arrival(rows: DataFrame) -> DataFrame:
@@ -19,6 +23,16 @@ def with_arrival(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ARRIVAL, F.struct(*LANDING_COLUMNS)).drop(*LANDING_COLUMNS)
 
 
+def spread_if_small(rows: DataFrame, table: DataFrame, share: float = 1.0) -> DataFrame:
+    """Deal a share of a small table's rows to several tasks, where one would write them all.
+
+    A large table is split by its files anyway, and is left unshuffled.
+    """
+    size = input_bytes_within(table, SMALL_TABLE_BYTES) or 0
+    tasks = min(int(size * share) // LEAST_TASK_BYTES, table.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
+
+
 @dataclass(frozen=True)
 class Archive:
     """A folder of tables named ``<name>.parquet``, each a single file or a folder of files."""
@@ -30,18 +44,24 @@ class Archive:
         return self.spark.read.parquet(f"{self._pattern}/{name}.parquet")
 
     def raw(self, feed: Feed) -> DataFrame:
-        """All rows of a feed, unedited."""
-        return self.table(f"raw_{feed.name}")
+        """All rows of a feed, unedited: facts with their declared types, dimensions as text."""
+        types = LANDING_COLUMNS | feed.types if feed in FACT_FEEDS else dict.fromkeys(feed.types, "string")
+        schema = ", ".join(f"{name} {type_name}" for name, type_name in types.items())
+        return self.spark.read.schema(schema).parquet(f"{self._pattern}/raw_{feed.name}.parquet")
 
     def stream(self, name: str) -> Stream:
         """A table as a stream, read where it lies."""
-        # A file stream takes a single file only by way of a pattern.
-        pattern = f"{self._pattern}/{{{name}.parquet}}"
-        return Stream(file_reader(self.spark).schema(self.table(name).schema).parquet(pattern))
+        return Stream(self._read_stream(name, self.table(name)))
 
     def fact_stream(self, feed: Feed) -> Stream:
         """A fact feed as a stream of bronze rows."""
-        return self.stream(f"raw_{feed.name}").transform(with_provenance).transform(with_arrival)
+        table = self.raw(feed)
+        rows = with_provenance(self._read_stream(f"raw_{feed.name}", table))
+        return Stream(with_arrival(spread_if_small(rows, table)))
+
+    def _read_stream(self, name: str, table: DataFrame) -> DataFrame:
+        # A file stream takes a single file only by way of a pattern.
+        return file_reader(self.spark).schema(table.schema).parquet(f"{self._pattern}/{{{name}.parquet}}")
 
     @property
     def _pattern(self) -> str:

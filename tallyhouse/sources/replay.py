@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import with_provenance
@@ -16,7 +16,7 @@ from tallyhouse.feeds import FACT_FEEDS, Feed
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import look_up
 from tallyhouse.session import run_together
-from tallyhouse.sources.archive import LANDING_COLUMNS, Archive, with_arrival
+from tallyhouse.sources.archive import LANDING_COLUMNS, Archive, spread_if_small, with_arrival
 from tallyhouse.sources.csv_exports import write_export
 from tallyhouse.sources.file_stream import Stream, file_reader
 from tallyhouse.sources.scratch import materialize, scratch_folder
@@ -24,6 +24,8 @@ from tallyhouse.sources.storage import Location
 
 CATCH_UP_DAYS = 14
 LINES_PER_PART = 1_000_000
+# Put before replayed names, which also keeps Spark from taking any of them for a hidden file.
+REPLAY_MARK = "replayed-"
 
 
 def catch_up_cutoff(*feeds: DataFrame, days: int = CATCH_UP_DAYS) -> date:
@@ -87,7 +89,8 @@ class RowReplay:
         self._waiting = list(deliveries)
 
         def stage(number: int) -> None:
-            deliveries[number].write.parquet((self._folder / f"staged-{number}").path)
+            delivery = spread_if_small(deliveries[number], rows, 1 / len(deliveries))
+            delivery.write.parquet((self._folder / f"staged-{number}").path)
 
         run_together(self._spark, stage, deliveries)
 
@@ -152,24 +155,39 @@ class FileReplay:
             .sortWithinPartitions("file_id", "part", "line_id")
             .drop("line_id")
             .write.partitionBy("file_id", "part")
+            .option("maxRecordsPerFile", 0)
             .text((self._folder / "staged").path)
         )
 
+    @property
+    def feeds(self) -> list[str]:
+        return sorted({feed for feed, _ in self._listing})
+
     def file_names(self, feed: str) -> list[str]:
         """The names of a feed's files, in the order in which they first landed."""
         return sorted(name for its_feed, name in self._listing if its_feed == feed)
 
     def land(self, feed: str, names: Iterable[str] | None = None) -> Location:
         """Put some files of a feed, by default all, into its landing folder, and return that."""
-        landing = self._folder / "landing" / feed
+        landing = self._folder / "landing" / _replayed(feed)
         landing.make_folder()
         for name in self.file_names(feed) if names is None else names:
-            if "/" in name or name in ("", ".", ".."):
-                raise ValueError(f"{name!r} is not the name of a file")
-            file = self._listing[feed, name]
+            file, target = self._listing[feed, name], landing / _replayed(name)
             for part in range(1, file.parts + 1):
                 staged = self._folder / f"staged/file_id={file.file_id}/part={part}"
                 (written,) = staged.names()
-                target = name if file.parts == 1 else f"{name}/{part:09d}-{name}"
-                (staged / written).publish_as(landing / target)
+                (staged / written).publish_as(
+                    target if file.parts == 1 else target / f"{part:09d}-{name}"
+                )
         return landing
+
+
+def archived_name(source_file: Column) -> Column:
+    """The name in the archive of a file, or part of one, that ``FileReplay`` landed."""
+    return F.substr(F.substring_index(source_file, "/", 1), F.lit(len(REPLAY_MARK) + 1))
+
+
+def _replayed(name: str) -> str:
+    if "/" in name or ":" in name:
+        raise ValueError(f"{name!r} can't be the name of a file on a Hadoop file system")
+    return REPLAY_MARK + name

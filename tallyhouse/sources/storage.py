@@ -1,8 +1,10 @@
 """The few folder operations that the library needs, on any file system that Spark can reach."""
 
 import re
+from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -13,14 +15,20 @@ class Location:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}")
+        child._system = self._system
+        return child
 
     def __str__(self) -> str:
         return self.path
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
     def pattern(self) -> str:
@@ -28,41 +36,35 @@ class Location:
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
     def exists(self) -> bool:
-        system, path = self._resolve()
-        return system.exists(path)
+        return self._system.exists(self._hadoop_path)
 
     def depth(self) -> int:
         """How many names the absolute path has."""
-        system, path = self._resolve()
-        return system.makeQualified(path).depth()
+        return self._system.makeQualified(self._hadoop_path).depth()
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
-        system, path = self._resolve()
-        return system.getContentSummary(path).getLength()
+        return self._system.getContentSummary(self._hadoop_path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
-        system, path = self._resolve()
-        if not system.exists(path):
+        if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+        entries = self._system.listStatus(self._hadoop_path)
+        return sorted(entries[at].getPath().getName() for at in range(len(entries)))
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
-        system.mkdirs(path)
+        self._system.mkdirs(self._hadoop_path)
 
     def read_text(self) -> str:
-        system, path = self._resolve()
-        stream = system.open(path)
+        stream = self._system.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        system, path = self._resolve()
-        stream = system.create(path, False)
+        stream = self._system.create(self._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
@@ -70,13 +72,21 @@ class Location:
 
     def publish_as(self, target: "Location") -> None:
         """Rename this file or folder, so that all of it appears at ``target`` at once."""
-        system, path = self._resolve()
-        _, target_path = target._resolve()
-        if system.exists(target_path):
+        if target.exists():
             raise FileExistsError(f"{target} exists already")
-        system.mkdirs(target_path.getParent())
-        if not system.rename(path, target_path):
+        self._system.mkdirs(target._hadoop_path.getParent())
+        if not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self} to {target}")
         # Renaming onto a folder that another writer has just made moves the source inside it.
-        if (target / path.getName()).exists():
+        if (target / self.path.rpartition("/")[2]).exists():
             raise FileExistsError(f"another writer published {target} first")
+
+
+def input_bytes_within(rows: DataFrame, limit: int) -> int | None:
+    """The size of the files that a frame is made from; None if unknown or above ``limit``."""
+    total = 0
+    for file in rows.inputFiles():
+        total += Location(rows.sparkSession, unquote(file)).size()
+        if total > limit:
+            return None
+    return total or None

@@ -48,6 +48,7 @@ class Commit:
     stream: str | None = None
     batch_number: int = -1
     size: int = 0
+    only_inserts: bool = True
     image_folders: list[str] = field(default_factory=list)
     ending_folders: list[str] = field(default_factory=list)
     change_folders: list[str] = field(default_factory=list)
@@ -62,7 +63,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str | Location, *, preimages: bool = False):
         self.spark = spark
-        self.folder = Location(spark, str(path))
+        self.folder = path if isinstance(path, Location) else Location(spark, path)
         self.preimages = preimages
 
     def latest(self) -> Commit | None:
@@ -154,15 +155,16 @@ class Table:
             rows = self._widened(rows)
         self._insert(rows, self._new_history(rows, batch))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, creating the table if need be."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, keys: Sequence[str] = ()) -> None:
+        """Add rows, creating the table if need be. Any ``keys`` must be known to be new."""
         if self.holds(batch):
             return
         if self.continues(batch):
             rows = self._widened(rows)
-            self._insert(rows, self._next_version(rows, batch))
+            commit = self._next_version(rows, batch)
         else:
-            self._insert(rows, self._new_history(rows, batch))
+            commit = self._new_history(rows, batch)
+        self._insert(rows, replace(commit, keys=keys or commit.keys))
 
     def merge(
         self,
@@ -291,6 +293,7 @@ class Table:
         described = replace(
             commit,
             size=commit.size + staged.size(),
+            only_inserts=commit.only_inserts and not endings,
             image_folders=commit.image_folders + images,
             ending_folders=commit.ending_folders + endings,
             change_folders=list(written.values()),

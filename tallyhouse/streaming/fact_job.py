@@ -81,7 +81,11 @@ class FactJob:
             return self.fact.to_gold(current, F.col(COMMIT_VERSION).alias(SOURCE_VERSION))
 
         def write(rows: DataFrame, batch: Batch | None) -> None:
-            gold.merge(rows, self.fact.gold_rule, batch)
+            if changes is None and self.table(SILVER).commit().only_inserts:
+                # Each key comes once and for good, so there is nothing to shuffle or look up.
+                gold.append(rows, batch, self.fact.gold_keys)
+            else:
+                gold.merge(rows, self.fact.gold_rule, batch)
 
         source = changes or self.table(SILVER).change_stream(self.batch_bytes)
         catch_up(source.transform(derive), write, [gold], self._progress(GOLD))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.layers import summary
 from tallyhouse.layers.facts import ITEMS
-from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.joins import look_up_all
 from tallyhouse.streaming.totals import Rollup
 
 _SALES = ("line_count", "units_sold", "net_sales")
@@ -40,8 +40,10 @@ EXACT_DAILY_SUMMARY = Rollup(_by_day, summary.GROUPS, tuple(summary.TOTALS), day
 
 def sales_by_region_and_category(dim_customers: DataFrame, dim_products: DataFrame) -> Rollup:
     """Sales by the customer's region and the product's category as they are when a line arrives."""
-    regions = dim_customers.select("customer_id", "region")
-    categories = dim_products.select("product_id", "category_name")
+    dimensions = {
+        ("customer_id",): dim_customers.select("customer_id", "region"),
+        ("product_id",): dim_products.select("product_id", "category_name"),
+    }
 
     def enrich(silver: DataFrame) -> DataFrame:
         lines = ITEMS.to_gold(silver).select(
@@ -50,7 +52,6 @@ def sales_by_region_and_category(dim_customers: DataFrame, dim_products: DataFra
             *_sales_columns(),
             F.col("transaction_ts").alias("last_order_ts"),
         )
-        placed = look_up(look_up(lines, regions, ["customer_id"]), categories, ["product_id"])
-        return placed.drop("customer_id", "product_id")
+        return look_up_all(lines, dimensions).drop("customer_id", "product_id")
 
     return Rollup(enrich, ("region", "category_name", "currency"), _SALES, ("last_order_ts",))

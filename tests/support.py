@@ -1,11 +1,15 @@
 """Helpers for comparing results."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def connect(archive_dir: str) -> duckdb.DuckDBPyConnection:
@@ -17,9 +21,23 @@ def connect(archive_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A frame of literal tuples."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with the details of each operator."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
     """All rows as tuples, in an order that doesn't depend on the plan."""
-    return in_order(tuple(row) for row in frame.collect())
+    return in_order(tuple(row) for row in result.collect())
 
 
 def in_order(rows) -> list[tuple]:
