@@ -1,98 +1,52 @@
-"""Load, inspect and look after a warehouse from the command line."""
+"""Load, query and look after a warehouse from the command line."""
 
 import argparse
-import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import loading, upkeep
 from tallyhouse.layers import facts
 from tallyhouse.layers.summary import WINDOW_DAYS
-from tallyhouse.models.forecast import forecast_demand
-from tallyhouse.models.segments import segment_customers
-from tallyhouse.quality.warehouse_checks import orphan_keys
-from tallyhouse.reports import customers, estimates, fulfilment, products, sales
+from tallyhouse.reports.catalog import REPORTS
 from tallyhouse.session import build_session
-from tallyhouse.streaming.fact_job import FactJob
-from tallyhouse.warehouse import LAYERS, Warehouse
-
-REPORTS = {
-    "headline-figures": sales.headline_figures,
-    "channels": sales.by_channel,
-    "coupons": sales.by_coupon,
-    "monthly-trend": sales.monthly_trend,
-    "latest-days": sales.latest_days,
-    "star": sales.star,
-    "top-brands": products.top_brands,
-    "top-products": products.top_per_category,
-    "abc-classes": products.abc_classes,
-    "bought-together": products.bought_together,
-    "bundles": products.bundle_candidates,
-    "repeat-rate": customers.repeat_rate,
-    "regions": customers.by_region,
-    "cohorts": customers.cohort_retention,
-    "rfm-scores": customers.rfm_scores,
-    "daily-overview": fulfilment.daily_overview,
-    "order-status": fulfilment.order_status,
-    "return-rates": fulfilment.return_rates,
-    "return-reasons": fulfilment.returns_by_reason,
-    "carriers": fulfilment.carrier_mix,
-    "monthly-reach": estimates.monthly_reach,
-    "active-customers": estimates.rolling_active_customers,
-    "order-values": estimates.order_value_quantiles,
-    "orphan-keys": orphan_keys,
-    "segments": segment_customers,
-    "demand-forecast": forecast_demand,
-}
-
-# The gold table that a report takes for each of its parameters.
-_REPORT_INPUTS = {
-    "lines": "order_items",
-    "returns": "order_returns",
-    "shipments": "order_shipments",
-    "summary": loading.DAILY_SUMMARY,
-    "dates": "dim_date",
-    "customers": "dim_customers",
-    "products": "dim_products",
-}
+from tallyhouse.warehouse import AUDIT, LAYERS, Warehouse
+
+type Command = Callable[[Warehouse, argparse.Namespace], DataFrame]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and print its result or write it to a folder."""
     options = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     result = options.run(Warehouse.at(spark, options.tables, options.checkpoints), options)
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(options.rows, truncate=60)
+        result.show(options.rows, truncate=False)
 
 
-def _facts(options: argparse.Namespace) -> dict[str, facts.Fact]:
-    items = facts.CORRECTED_ITEMS if options.apply_corrections else facts.ITEMS
-    chosen = (items, facts.returns_under_policy(options.policy_days), facts.SHIPMENTS)
-    return {fact.name: fact for fact in chosen}
+def _settings(options: argparse.Namespace) -> loading.Settings:
+    return loading.Settings(
+        apply_corrections=options.apply_corrections,
+        policy_days=options.policy_days,
+        window_days=None if options.exact_summary else options.window_days,
+        multiline=options.multiline,
+    )
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     loading.load_warehouse(
-        warehouse.spark,
-        options.landing,
-        options.tables,
-        options.checkpoints,
-        facts=list(_facts(options).values()),
-        window_days=options.window_days,
-        multiline=options.multiline,
+        warehouse.spark, options.landing, options.tables, options.checkpoints, _settings(options)
     )
     return upkeep.row_counts(warehouse)
 
 
 def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    FactJob(warehouse, _facts(options)[options.feed]).rebuild()
-    if options.feed == facts.ITEMS.name:
-        loading.rebuild_summary(warehouse)
+    loading.rebuild_fact(warehouse, options.feed, _settings(options))
     return upkeep.row_counts(warehouse)
 
 
@@ -100,56 +54,72 @@ def _compact(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
     return upkeep.cluster_by_date(warehouse)
 
 
+def _unused(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
+    return upkeep.unused_folders(warehouse)
+
+
 def _show(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return warehouse.table(options.layer, options.table).read(options.version)
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    report = REPORTS[options.name]
-    wanted = [name for name in inspect.signature(report).parameters if name in _REPORT_INPUTS]
-    return report(**{name: warehouse.gold(_REPORT_INPUTS[name]) for name in wanted})
+    report, tables = REPORTS[options.name]
+    return report(*map(warehouse.gold, tables))
 
 
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--tables", required=True, help="folder of the warehouse's tables")
-    common.add_argument("--checkpoints", required=True, help="folder of the jobs' progress records")
-    common.add_argument("--rows", type=int, default=30, help="rows of the result to print")
-    common.add_argument("--output", help="write the whole result to this new Parquet folder instead")
-
-    rules = argparse.ArgumentParser(add_help=False)
-    rules.add_argument(
-        "--policy-days", type=int, default=facts.RETURN_POLICY_DAYS, help="days allowed for a return"
-    )
-    rules.add_argument(
-        "--apply-corrections", action="store_true", help="let a resent order line replace the first"
-    )
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    warehouse.register_views()
+    return warehouse.spark.sql(options.query)
 
+
+def _common_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    add = options.add_argument
+    add("--tables", required=True, help="folder of the warehouse's tables")
+    add("--checkpoints", required=True, help="folder of the jobs' progress records")
+    add("--rows", type=int, default=30, help="rows of the result to print")
+    add("--output", help="write the whole result to this new Parquet folder instead")
+    return options
+
+
+def _load_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    add = options.add_argument
+    add("--apply-corrections", action="store_true", help="let a resent line replace the first")
+    add("--policy-days", type=int, default=facts.RETURN_POLICY_DAYS, help="days to return an order")
+    add("--window-days", type=int, default=WINDOW_DAYS, help="latest days of the summary to redo")
+    add("--exact-summary", action="store_true", help="redo every changed day, however old")
+    add("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
+    return options
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, purpose: str, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose, parents=[common, *parents])
+    def command(name: str, run: Command, purpose: str, *more) -> argparse.ArgumentParser:
+        parents = [_common_options(), *more]
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(run=run)
         return added
 
-    load = command("load", _load, "refresh the dimensions and load new fact files", rules)
+    load = command("load", _load, "refresh the dimensions and load new fact files", _load_options())
     load.add_argument("--landing", required=True, help="folder with a folder of CSV files per feed")
-    load.add_argument("--window-days", type=int, default=WINDOW_DAYS, help="summary days to redo")
-    load.add_argument(
-        "--multiline", action="store_true", help="quoted fields of fact files may hold line breaks"
-    )
 
-    rebuild = command("rebuild", _rebuild, "redo a fact's silver and gold from bronze", rules)
+    rebuild = command("rebuild", _rebuild, "redo silver and gold from bronze", _load_options())
     rebuild.add_argument("feed", choices=[fact.name for fact in facts.FACTS])
 
     command("compact", _compact, "rewrite the gold facts and summary into files laid out by date")
+    command("unused", _unused, "list the data folders that only earlier table versions need")
 
     show = command("show", _show, "preview a table")
-    show.add_argument("layer", choices=LAYERS)
+    show.add_argument("layer", choices=(*LAYERS, AUDIT))
     show.add_argument("table")
     show.add_argument("--version", type=int, help="an earlier version of the table")
 
     report = command("report", _report, "run a report on the gold tables")
     report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+
+    sql = command("sql", _sql, "query the tables, which are named like gold_order_items")
+    sql.add_argument("query")
     return parser

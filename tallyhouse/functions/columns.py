@@ -2,7 +2,9 @@
 
 import operator
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 from functools import lru_cache, reduce, wraps
+from itertools import pairwise
 
 from pyspark import SparkContext
 from pyspark.sql import Column
@@ -54,6 +56,18 @@ def date_key(day: Column) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def on_days(day: Column, days: Iterable[date], ranges: int = 32) -> Column:
+    """A filter that passes at least the given days, as a few ranges that a scan can skip files by.
+
+    Of a long list of values, a Parquet scan would use only the least and the greatest. The ranges
+    end at the widest gaps between the days.
+    """
+    days = sorted(days)
+    gaps = sorted(range(1, len(days)), key=lambda at: days[at - 1] - days[at])[: ranges - 1]
+    cuts = [0, *sorted(at for at in gaps if (days[at] - days[at - 1]).days > 1), len(days)]
+    return any_of(day.between(days[a], days[b - 1]) for a, b in pairwise(cuts) if a < b)
+
+
 def key_text(*columns: str) -> Column:
     """A key as text, its parts joined by a vertical bar."""
     return F.concat_ws("|", *[F.col(name).cast("string") for name in columns])

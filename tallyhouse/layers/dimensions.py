@@ -180,6 +180,17 @@ def dim_customers(customers: DataFrame) -> DataFrame:
     return _leading(placed, [*CUSTOMERS.columns, "region"])
 
 
+def with_inferred_members(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Add a blank row, marked ``is_inferred``, for each key that only the facts know so far.
+
+    A tool that joins facts to the dimension one-to-many then loses none of them.
+    """
+    unknown = facts.select(key).dropna().distinct().join(dimension, key, "left_anti")
+    return dimension.withColumn("is_inferred", F.lit(False)).unionByName(
+        unknown.withColumn("is_inferred", F.lit(True)), allowMissingColumns=True
+    )
+
+
 def dim_date(calendar: DataFrame) -> DataFrame:
     """The silver calendar with an integer key, the month's name and a weekend flag."""
     days = calendar.withColumns(

@@ -3,7 +3,7 @@
 Streams and batch views call the same functions, so they can't drift apart.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -28,6 +28,9 @@ CHANNEL_NAMES = {"web": "Website", "app": "Mobile"}
 # The carriers that deliver within the home market.
 DOMESTIC_CARRIERS = ["ECOMEXPRESS", "DELHIVERY", "XPRESSBEES", "BLUEDART"]
 
+# The columns of an order line that its amounts come from.
+PRICE_COLUMNS = ("quantity", "unit_price", "unit_price_currency", "discount_pct", "tax_amount")
+
 type Columns = Callable[[], dict[str, Column]]
 
 
@@ -62,12 +65,21 @@ class Fact:
     def gold_rule(self) -> MergeRule:
         return MergeRule(self.gold_keys, SOURCE_VERSION, "last")
 
+    def only(self, columns: Collection[str]) -> "Fact":
+        """The same fact for a job that needs just the key and some other columns of the feed."""
+        needed = {*self.feed.keys, *self.repeat_columns, *columns}
+        types = {name: kind for name, kind in self.feed.types.items() if name in needed}
+        return replace(self, feed=replace(self.feed, types=types))
+
     def clean(self, bronze: DataFrame) -> DataFrame:
         """Clean the values of all rows that have a whole key."""
-        keys = list(self.feed.keys)
-        values = [name for name in self.feed.columns if name not in keys]
-        keyed = bronze.select(*keys, *values, ARRIVAL).dropna(subset=keys)
-        return keyed.withColumns(self.column_rules())
+        keys, rules = list(self.feed.keys), self.column_rules()
+        values = [
+            rules[name].alias(name) if name in rules else name
+            for name in self.feed.columns
+            if name not in keys
+        ]
+        return bronze.dropna(subset=keys).select(*keys, *values, ARRIVAL)
 
     def to_silver(self, bronze: DataFrame) -> DataFrame:
         """The silver table of a whole bronze table, in one go."""
@@ -77,8 +89,12 @@ class Fact:
 
     def to_gold(self, silver: DataFrame, *carried: Column | str) -> DataFrame:
         """Gold rows for silver rows, followed by any ``carried`` columns."""
-        columns = [value.alias(name) for name, value in self.gold_columns().items()]
-        return silver.select(*columns, *carried)
+        return silver.select(*self.in_gold(*self.gold_columns()), *carried)
+
+    def in_gold(self, *names: str) -> list[Column]:
+        """Some of the gold columns, as expressions over silver rows."""
+        columns = self.gold_columns()
+        return [columns[name].alias(name) for name in names]
 
 
 @built_once

@@ -9,6 +9,7 @@ from tallyhouse.functions.columns import date_key
 from tallyhouse.operators.upsert import MergeRule
 from tallyhouse.sources.table import Table
 
+DAILY_SUMMARY = "daily_summary"
 WINDOW_DAYS = 30
 
 GROUPS = ("date_id", "currency")
@@ -22,6 +23,7 @@ TOTALS = {
     "total_tax_amount": "tax_amount",
     "total_amount": "net_amount",
 }
+LINE_COLUMNS = ("date_id", "unit_price_currency", *TOTALS.values())
 
 
 def contributions(lines: DataFrame) -> DataFrame:
@@ -38,10 +40,18 @@ def summarise(lines: DataFrame) -> DataFrame:
     return contributions(lines).groupBy(*GROUPS).agg(*[F.sum(name).alias(name) for name in TOTALS])
 
 
-def window_start(lines: DataFrame, window_days: int) -> date | None:
-    """The first day that a rolling refresh recomputes; None if no line has a date."""
-    (latest,) = lines.agg(F.max("transaction_date")).first()
-    return latest and latest - min(timedelta(days=window_days), latest - date.min)
+def high_water_mark(lines: DataFrame, summarised: DataFrame) -> date | None:
+    """The latest day with a line; None if no line has a date.
+
+    It is looked for from the last summarised day on, which lets the scan skip the history. Only
+    if corrections have emptied that day are all lines read.
+    """
+    (known,) = summarised.agg(F.max("date_id")).first()
+    for candidates in (lines.where(F.col("date_id") >= F.lit(known)), lines):
+        (latest,) = candidates.agg(F.max("transaction_date")).first()
+        if latest is not None:
+            return latest
+    return None
 
 
 def refresh_summary(
@@ -55,9 +65,10 @@ def refresh_summary(
     if not summary.exists():
         summary.merge(summarise(lines), RULE)
         return
-    start = window_start(lines, window_days)
-    if start is None:
+    latest = high_water_mark(lines, summary.read())
+    if latest is None:
         return
+    start = latest - min(timedelta(days=window_days), latest - date.min)
 
     def in_window(stored: DataFrame) -> DataFrame:
         return stored.where(F.col("date_id") >= date_key(F.lit(start)))

@@ -1,16 +1,26 @@
 """The warehouse load: dimensions in full, facts incrementally, and the daily summary last."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import upkeep
 from tallyhouse.bookkeeping import ARRIVAL
-from tallyhouse.feeds import CALENDAR, CATEGORIES, CUSTOMERS, DIMENSION_FEEDS, FEEDS, Feed
+from tallyhouse.feeds import CALENDAR, CATEGORIES, CUSTOMERS, DIMENSION_FEEDS, Feed
 from tallyhouse.layers import summary
 from tallyhouse.layers.dimensions import CLEANERS, COLUMN_RULES, GOLD_DIMENSIONS
-from tallyhouse.layers.facts import FACTS, ITEMS, Fact
+from tallyhouse.layers.facts import (
+    CORRECTED_ITEMS,
+    FACTS,
+    ITEMS,
+    RETURN_POLICY_DAYS,
+    SHIPMENTS,
+    Fact,
+    returns_under_policy,
+)
 from tallyhouse.operators.profile import null_profile, repeated_keys
 from tallyhouse.operators.upsert import MergeRule
 from tallyhouse.session import run_together
@@ -21,16 +31,34 @@ from tallyhouse.sources.storage import Location
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.fact_job import FactJob
 from tallyhouse.streaming.ingest import LandingFolder
+from tallyhouse.streaming.live_sales import EXACT_DAILY_SUMMARY
+from tallyhouse.streaming.runner import Progress
+from tallyhouse.streaming.totals import update_totals
 from tallyhouse.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
-DAILY_SUMMARY = "daily_summary"
 
-# The tables that a load writes, by layer.
-TABLES = {
-    BRONZE: list(FEEDS),
-    SILVER: list(FEEDS),
-    GOLD: [*GOLD_DIMENSIONS, *[fact.name for fact in FACTS], DAILY_SUMMARY],
-}
+@dataclass(frozen=True)
+class Settings:
+    """The choices that a load leaves open.
+
+    ``apply_corrections`` lets a later row of an order line replace the first, and ``policy_days``
+    is the time allowed for a return; after changing either, rebuild the fact. ``window_days`` is
+    how many of its latest days the summary recomputes, or None for every day that has changed.
+    ``multiline`` says that quoted CSV fields may hold line breaks.
+    """
+
+    apply_corrections: bool = False
+    policy_days: int = RETURN_POLICY_DAYS
+    window_days: int | None = summary.WINDOW_DAYS
+    multiline: bool = False
+
+    @property
+    def facts(self) -> list[Fact]:
+        items = CORRECTED_ITEMS if self.apply_corrections else ITEMS
+        return [items, returns_under_policy(self.policy_days), SHIPMENTS]
+
+
+DEFAULT_SETTINGS = Settings()
 
 
 def load_warehouse(
@@ -38,29 +66,25 @@ def load_warehouse(
     landing: str,
     tables: str,
     checkpoints: str,
-    *,
-    facts: Sequence[Fact] = FACTS,
-    window_days: int = summary.WINDOW_DAYS,
-    multiline: bool = False,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> Warehouse:
     """Build or update the warehouse from ``landing``, which has a folder of CSV files per feed.
 
     It is safe to run again at any time, also after a failure: only new fact files are read.
-    Set ``multiline`` if quoted fields of the fact files may hold line breaks.
     """
     warehouse, root = Warehouse.at(spark, tables, checkpoints), Location(spark, landing)
-
-    def load_dimensions() -> None:
-        refresh_dimensions(warehouse, lambda feed: read_export(root / feed.name))
-
-    sources = {fact.name: LandingFolder(root / fact.name, multiline) for fact in facts}
-    run_together(spark, call, [load_dimensions, partial(load_facts, warehouse, sources, facts)])
-    summary.refresh_summary(
-        warehouse.gold(ITEMS.name),
-        warehouse.table(GOLD, DAILY_SUMMARY),
-        window_days,
-        drop_emptied=True,
-    )
+    sources = {fact.name: LandingFolder(root / fact.name, settings.multiline) for fact in FACTS}
+
+    def export(feed: Feed) -> DataFrame:
+        return read_export(root / feed.name, settings.multiline)
+
+    steps = [
+        partial(refresh_dimensions, warehouse, export),
+        partial(load_facts, warehouse, sources, settings.facts),
+    ]
+    run_together(spark, call, steps)
+    update_summary(warehouse, settings.window_days)
+    upkeep.compact_fragmented(warehouse)
     return warehouse
 
 
@@ -70,13 +94,31 @@ def load_facts(
     facts: Sequence[Fact] = FACTS,
 ) -> None:
     """Take what is new in each fact's source through bronze, silver and gold."""
-    run_together(warehouse.spark, lambda fact: FactJob(warehouse, fact).run(sources[fact.name]), facts)
+
+    def load(fact: Fact) -> None:
+        FactJob(warehouse, fact).run(sources[fact.name])
+
+    run_together(warehouse.spark, load, facts)
+
+
+def update_summary(warehouse: Warehouse, window_days: int | None = summary.WINDOW_DAYS) -> None:
+    """Recompute the summary's latest days, or without a window, the days whose lines changed."""
+    table = warehouse.table(GOLD, summary.DAILY_SUMMARY)
+    progress = Progress(warehouse.checkpoints / GOLD / summary.DAILY_SUMMARY)
+    if window_days is None:
+        update_totals(warehouse.table(SILVER, ITEMS.name), table, EXACT_DAILY_SUMMARY, progress)
+    else:
+        # A later run without a window must not add the lines again that this one counts.
+        progress.abandon()
+        summary.refresh_summary(warehouse.gold(ITEMS.name), table, window_days, drop_emptied=True)
 
 
-def rebuild_summary(warehouse: Warehouse) -> None:
-    """Recompute every day of the summary, as after the gold order lines were rebuilt."""
-    totals = summary.summarise(warehouse.gold(ITEMS.name))
-    warehouse.table(GOLD, DAILY_SUMMARY).merge(totals, summary.RULE, covers=lambda stored: stored)
+def rebuild_fact(warehouse: Warehouse, name: str, settings: Settings = DEFAULT_SETTINGS) -> None:
+    """Replace a fact's silver and gold tables, and all that is summed from them, from bronze."""
+    (fact,) = [fact for fact in settings.facts if fact.name == name]
+    FactJob(warehouse, fact).rebuild()
+    if name == ITEMS.name:
+        update_summary(warehouse, window_days=None)
 
 
 def backfill_gold(lines: Table, archived: DataFrame) -> None:

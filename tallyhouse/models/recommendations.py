@@ -1,7 +1,8 @@
 """Suggesting products from what the buyers of a customer's products bought as well.
 
-The model is a short list of related products for each product. Learning and scoring both take
-time in proportion to the purchases; no customer is ever scored against the whole catalogue.
+The model is a set of rules of the form "who buys this also buys that", learned from purchases
+that follow each other closely. Learning and scoring both take time in proportion to the
+purchases; no customer is ever scored against the whole catalogue.
 """
 
 from datetime import date
@@ -14,10 +15,10 @@ from tallyhouse.operators.ranking import top_per_group, with_running_totals
 from tallyhouse.sources.scratch import materialize
 
 SUGGESTIONS = 10
-# A purchase is related to this many of its customer's next purchases.
-CONTEXT = 8
-# The size of the model: related products per product.
-RELATED = 20
+# Two purchases of a customer are linked if they are at most this many purchases apart.
+CONTEXT = 6
+# A rule needs this share of its product's links, so a product has at most a hundred rules.
+LEAST_SHARE = 0.01
 # Evidence from fewer links than this counts for less than half.
 PRIOR_LINKS = 50
 # Longer histories, as of a shared account, are dealt into runs of about this many purchases.
@@ -37,7 +38,7 @@ def suggest_products(lines: DataFrame, learn_before: date, count: int = SUGGESTI
         .agg(F.min("transaction_date").alias("bought_on"))
     )
     customers = materialize(history.groupBy("customer_id").agg(F.count("*").alias("purchases")))
-    related = materialize(_related_products(history, customers))
+    related = materialize(_rules(history, customers))
 
     by_taste = look_up(history.drop("bought_on"), related, ["product_id"], "inner").select(
         "customer_id", F.inline("related")
@@ -56,28 +57,32 @@ def suggest_products(lines: DataFrame, learn_before: date, count: int = SUGGESTI
     )
 
 
-def _related_products(history: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per product, those most often bought near it in time by the same customer, with shares."""
-    run = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("purchases") / RUN_LENGTH))
-    upcoming = (
-        Window.partitionBy("customer_id", run)
-        .orderBy("bought_on", F.xxhash64("customer_id", "product_id"))
-        .rowsBetween(1, CONTEXT)
-    )
-    links = (
+def _rules(history: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per product, those often bought near it in time by the same customer, with their shares."""
+    places = {
+        "run": F.pmod(F.xxhash64("product_id"), F.ceil(F.col("purchases") / RUN_LENGTH)),
+        "within_day": F.xxhash64("customer_id", "product_id"),
+    }
+    in_time = Window.partitionBy("customer_id", "run").orderBy("bought_on", "within_day")
+    later = F.array(*[F.lead("product_id", step).over(in_time) for step in range(1, CONTEXT + 1)])
+    pairs = materialize(
         look_up(history, customers, ["customer_id"], "inner")
-        .select("product_id", F.collect_list("product_id").over(upcoming).alias("later"))
+        .withColumns(places)
+        .select("product_id", later.alias("later"))
         .select("product_id", F.explode("later").alias("other"))
-        .select(F.stack(F.lit(2), "product_id", "other", "other", "product_id"))
-        .toDF("product_id", "other")
+        .dropna()
+        .groupBy(F.least("product_id", "other"), F.greatest("product_id", "other"))
+        .count()
+        .toDF("a", "b", "count")
     )
-    counts = materialize(links.groupBy("product_id", "other").count())
-    totals = counts.groupBy("product_id").agg(F.sum("count").alias("links"))
-    closest = top_per_group(counts, ["product_id"], [F.desc("count"), "other"], RELATED, "place")
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "other")
+    links = pairs.select(both_ways, "count")
+    totals = materialize(links.groupBy("product_id").agg(F.sum("count").alias("links")))
     share = F.col("count") / (F.col("links") + PRIOR_LINKS)
     entry = F.struct(F.col("other").alias("product_id"), share.alias("score"))
     return (
-        closest.join(totals, "product_id")
+        look_up(links, totals, ["product_id"], "inner")
+        .where(share >= LEAST_SHARE)
         .groupBy("product_id")
         .agg(F.collect_list(entry).alias("related"))
     )

@@ -1,9 +1,9 @@
-"""Items that occur in baskets together. Input is always distinct rows of ``basket`` and ``item``."""
+"""Items that occur in baskets together, from distinct rows of ``basket`` and ``item``."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.sources.scratch import materialize
@@ -21,8 +21,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE
     aside, and only looked up for pairs that other baskets suggest. What remains of a basket is
     cut into tiles, so that the work per row is bounded.
     """
-    common = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    contents = look_up(contents, materialize(common.select("item")), ["item"], "inner")
+    contents = _frequent_only(contents, min_baskets)
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     oversized = materialize(sizes.where(F.col("size") > tile_items))
     if oversized.isEmpty():
@@ -45,6 +44,11 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE
     )
 
 
+def _frequent_only(contents: DataFrame, min_baskets: int) -> DataFrame:
+    common = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
+    return look_up(contents, materialize(common.select("item")), ["item"], "inner")
+
+
 def _counted(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("baskets"))
 
@@ -93,26 +97,38 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted set of two or more ``items`` that at least ``min_baskets`` ``baskets`` hold.
 
     Baskets are first cut down to the items that are frequent themselves, which bounds their size
-    and changes no count. Parallel FP-growth then mines the rest.
+    and changes no count. Sets then grow by one item per step: a row stands for the baskets that
+    hold ``items`` and could go on with the same ``rest``. Only items that extended a set often
+    enough stay in its rest, so the rows dwindle quickly. Unlike the tree of Spark's FP-growth,
+    nothing here recurses as deep as the longest basket.
     """
-    common = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    baskets = materialize(
-        look_up(contents, materialize(common.select("item")), ["item"], "inner")
+    growing = (
+        _frequent_only(contents, min_baskets)
         .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-    )
-    total = baskets.count()
-    if total < min_baskets:
-        return baskets.limit(0).withColumn("baskets", F.lit(0).cast("long"))
-    # The miner takes a share and rounds it up to a count; half a basket keeps that exact.
-    miner = FPGrowth(
-        minSupport=(min_baskets - 0.5) / total,
-        numPartitions=int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where(F.size("items") > 1)
-        .select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets"))
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("baskets"))
     )
+    baskets = F.sum("baskets").alias("baskets")
+    extended = F.array_append("items", F.col("item")).alias("items")
+    after_it = F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest")
+    levels = []
+    while True:
+        longer = (
+            materialize(growing.where(F.size("rest") > 1).groupBy("items", "rest").agg(baskets))
+            .select("*", F.posexplode("rest").alias("at", "item"))
+            .select(extended, after_it, "baskets")
+        )
+        found = materialize(
+            longer.select("items", F.explode("rest").alias("item"), "baskets")
+            .groupBy("items", "item")
+            .agg(baskets)
+            .where(F.col("baskets") >= min_baskets)
+        )
+        levels.append(found.select(extended, "baskets"))
+        options = found.groupBy("items").agg(F.collect_list("item").alias("options"))
+        options = options.where(F.size("options") > 1)
+        if options.isEmpty():
+            return union_all(levels)
+        growing = look_up(longer, options, ["items"], "inner").withColumn(
+            "rest", F.array_intersect("rest", "options")
+        )

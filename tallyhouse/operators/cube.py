@@ -1,13 +1,14 @@
-"""A cube with exact distinct counts, at the cost of shuffling each row a few times.
+"""A cube with exact distinct counts, at the cost of one shuffle per counted column.
 
 ``cube().agg(count_distinct(a), count_distinct(b))`` copies every row once per subset and
-aggregate before its shuffle: 48 times for four dimensions. Here rows are copied only after they
-have been reduced and brought together by the counted id, where the copies stay inside one task.
+aggregate before its shuffle: 48 times for four dimensions. Here rows are first brought together
+by the counted id, as a few numbers each, and only then spread over the subsets.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,32 +19,58 @@ def exact_cube(
     sums: Mapping[str, Column],
     distinct_counts: Mapping[str, str],
 ) -> DataFrame:
-    """Group by ``always`` and by each subset of ``dimensions``.
+    """Group by ``always`` and by each subset of ``dimensions``, which should have few values.
 
     ``rolled_up`` has a bit set for each dimension outside the subset, the first being the
     highest. ``rows`` is read once for the sums and once for each distinct count.
     """
-    cell = [*always, "rolled_up", *dimensions]
-    finest = rows.groupBy(*always, *dimensions).agg(
-        *[F.sum(value).alias(name) for name, value in sums.items()]
-    )
-    parts = _in_every_subset(finest, dimensions)
-    for name, counted in distinct_counts.items():
-        # However many rows an id has, at most one per finest cell is left to move.
-        visits = rows.select(counted, *always, *dimensions).dropna(subset=[counted]).distinct()
-        cells = _in_every_subset(visits.repartition(counted, *always), dimensions).distinct()
-        counts = cells.groupBy(*cell).agg(F.count("*").alias(name))
-        parts = parts.unionByName(counts, allowMissingColumns=True)
-    return parts.groupBy(*cell).agg(
-        *[F.sum(name).alias(name) for name in sums],
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in distinct_counts],
-    )
+    hashes = F.array(*[F.xxhash64(F.lit(name), name) for name in (*dimensions, *always)])
 
+    def cells_of(finest_cell: Column) -> Column:
+        return _cell_keys(finest_cell, len(dimensions), len(always))
 
-def _in_every_subset(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    subsets = F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))
     masked = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(dimensions))
     }
-    return rows.withColumn("rolled_up", F.explode(subsets)).withColumns(masked)
+    cube = _with_unique_keys(
+        rows.groupBy(*always, *dimensions)
+        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+        .select("*", F.posexplode(cells_of(hashes)).alias("rolled_up", "_cell"))
+        .withColumns(masked)
+        .groupBy("_cell", *always, "rolled_up", *dimensions)
+        .agg(*[F.sum(name).alias(name) for name in sums])
+    )
+    for name, counted in distinct_counts.items():
+        visited = F.array_distinct(F.flatten(F.transform("_finest", cells_of)))
+        counts = (
+            rows.dropna(subset=[counted])
+            .groupBy(counted, *always)
+            # However many rows an id has, its set is no larger than the cube's finest level.
+            .agg(F.collect_set(hashes).alias("_finest"))
+            .select(F.explode_outer(visited).alias("_cell"))
+            .groupBy("_cell")
+            .agg(F.count("*").alias(name))
+        )
+        cube = cube.join(counts, "_cell", "left").fillna(0, subset=[name])
+    return cube.drop("_cell")
+
+
+def _cell_keys(hashes: Column, optional: int, fixed: int) -> Column:
+    """The key of each cell that a row counts in, in the order of ``rolled_up``.
+
+    ``hashes`` holds one number per column, the optional ones first. A key is the exclusive or of
+    those of the cell's own columns.
+    """
+    always = [hashes[optional + at] for at in range(fixed)]
+    keys = [reduce(lambda key, part: key.bitwiseXOR(part), always, F.lit(0).cast("long"))]
+    for at in reversed(range(optional)):
+        keys = [key.bitwiseXOR(hashes[at]) for key in keys] + keys
+    return F.array(*keys)
+
+
+def _with_unique_keys(cells: DataFrame) -> DataFrame:
+    """Fail rather than miscount, should two cells ever share their 64-bit key."""
+    sharing = F.count("*").over(Window.partitionBy("_cell"))
+    is_alone = F.assert_true(F.col("_sharing") == 1, "two cells of the cube share a key")
+    return cells.withColumn("_sharing", sharing).where(is_alone.isNull()).drop("_sharing")

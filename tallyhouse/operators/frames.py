@@ -26,6 +26,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def widen_to(rows: DataFrame, earlier: StructType) -> DataFrame:
     """Give rows all columns of an earlier schema, null where they lack one, and new ones last."""
+    if earlier.names == rows.columns:
+        return rows
     return no_rows(rows.sparkSession, earlier).unionByName(rows, allowMissingColumns=True)
 
 

@@ -1,5 +1,6 @@
 """Joins for keys that may be null or far from evenly spread."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ HOT_KEYS = 1000
 # A key with fewer rows than this can't hold up a task.
 HOT_KEY_ROWS = 10_000
 HOT_KEY_SAMPLE = 0.01
+# Pieces reach partitions by their hash, so it takes many small ones to fill them evenly.
+PIECES_PER_PARTITION = 16
 
 
 def join_on(
@@ -57,12 +60,14 @@ def look_up_all(
         for keys, dimension in dimensions.items()
         if input_bytes_within(dimension, BROADCAST_FILE_BYTES) is None
     }
-    hot_hashes = _most_frequent(facts, list(large.values())) if large else []
+    salts = _salts_needed(facts, list(large.values())) if large else {}
     for keys, dimension in dimensions.items():
-        if keys in large:
-            facts = _salted_join(facts, dimension, keys, large[keys].isin(hot_hashes), how)
-        else:
+        if keys not in large:
             facts = facts.join(F.broadcast(dimension), list(keys), how)
+        elif salts:
+            facts = _salted_join(facts, dimension, keys, _salts_of(large[keys], salts), how)
+        else:
+            facts = facts.join(dimension, list(keys), how)
     return facts
 
 
@@ -71,23 +76,42 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
-def _most_frequent(rows: DataFrame, hashes: Sequence[Column]) -> list[int]:
-    """The sample only decides which keys are spread out; every row is still joined."""
-    sample = rows.select(F.array(*hashes).alias("hashes")).sample(HOT_KEY_SAMPLE, 0)
-    counts = sample.select(F.explode("hashes").alias("hash")).groupBy("hash").count()
-    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-    return [row.hash for row in frequent.orderBy(F.desc("count")).take(HOT_KEYS * len(hashes))]
+def _salts_needed(rows: DataFrame, hashes: Sequence[Column]) -> dict[int, int]:
+    """Into how many pieces to cut each frequent key, by its hash, in proportion to its rows.
+
+    The sample only decides how keys are spread out; every row is still joined.
+    """
+    # No hash is null, so the null entry counts the sampled rows.
+    sample = rows.select(F.array(F.lit(None), *hashes).alias("hashes")).sample(HOT_KEY_SAMPLE, 0)
+    frequent = (
+        sample.select(F.explode("hashes").alias("hash"))
+        .groupBy("hash")
+        .count()
+        .where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+        .orderBy(F.desc("count"), "hash")
+    )
+    counts = dict(frequent.take(HOT_KEYS * len(hashes) + 1))
+    sampled = counts.pop(None, 0)
+    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = {key: math.ceil(pieces * count / sampled) for key, count in counts.items()}
+    return {key: needed for key, needed in salts.items() if needed > 1}
+
+
+def _salts_of(key_hash: Column, salts: Mapping[int, int]) -> Column:
+    entries = [F.lit(number) for entry in salts.items() for number in entry]
+    by_hash = F.create_map(*entries).cast("map<bigint, int>")
+    # Spark searches a map entry by entry, so a set keeps the ordinary keys away from it.
+    return F.when(key_hash.isin(*salts), by_hash[key_hash]).otherwise(1)
 
 
 def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], is_hot: Column, how: str
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], salts: Column, how: str
 ) -> DataFrame:
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The salt depends on the row alone, so a retried task sends each row where it went before.
-    row_salt = F.pmod(F.hash(*map(named, facts.columns)), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    row_salt = F.pmod(F.hash(*map(named, facts.columns)), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        facts.withColumn("_salt", F.when(is_hot, row_salt).otherwise(0))
-        .join(dimension.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
+        facts.withColumn("_salt", row_salt)
+        .join(dimension.withColumn("_salt", every_salt), [*keys, "_salt"], how)
         .drop("_salt")
     )

@@ -65,3 +65,21 @@ def rescued_as_text(rescued_json: Column) -> Column:
     """Show rescued fields that were stored as JSON as ``name=value;name=value``."""
     fields = F.from_json(rescued_json, RESCUED_TYPE)
     return F.array_join(F.transform(fields, lambda f: F.concat_ws("=", f["name"], f["value"])), ";")
+
+
+def recover_columns(rows: DataFrame, rescued_json: Column, types: Mapping[str, str]) -> DataFrame:
+    """Fill columns from fields that were rescued under an unknown name, without reading any file.
+
+    This adopts a column that files began to send before the schema knew it, and repairs one whose
+    header came in another case. Values that a row has already are kept.
+    """
+    fields = F.from_json(rescued_json, RESCUED_TYPE)
+
+    def recovered(name: str) -> Column:
+        spelt = F.filter(
+            fields, lambda f: (f["cause"] == UNKNOWN_COLUMN) & (F.lower(f["name"]) == name.lower())
+        )
+        value = read_exactly(F.get(spelt, 0)["value"], types[name])
+        return F.coalesce(name, value) if name in rows.columns else value
+
+    return rows.withColumns({name: recovered(name) for name in types})

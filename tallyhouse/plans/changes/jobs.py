@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import business_columns
 from tallyhouse.feeds import FACT_FEEDS, ORDER_ITEMS
-from tallyhouse.layers.facts import ITEMS
+from tallyhouse.layers.facts import CORRECTED_ITEMS, ITEMS
+from tallyhouse.layers.summary import DAILY_SUMMARY
+from tallyhouse.loading import update_summary
 from tallyhouse.operators import change_feed
 from tallyhouse.operators.frames import labelled_union
 from tallyhouse.quality.feed_checks import delivery_metrics
 from tallyhouse.sources.archive import Archive
-from tallyhouse.sources.replay import RowReplay, even_cutoffs
+from tallyhouse.sources.replay import RowReplay, catch_up_cutoff, even_cutoffs
 from tallyhouse.streaming.fact_job import FactJob
+from tallyhouse.streaming.live_sales import EXACT_DAILY_SUMMARY
 from tallyhouse.streaming.upstream import as_table_changes, update_upstream_summary
 from tallyhouse.warehouse import SILVER, Warehouse
 
@@ -67,3 +70,14 @@ def daily_summary_from_changes(spark: SparkSession, archive_dir: str) -> DataFra
     for _ in replay:
         summary = update_upstream_summary(warehouse, replay.stream())
     return summary.read()
+
+
+def daily_summary_with_corrections(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Keep the daily summary exact while the last two weeks correct lines of any age."""
+    fact, warehouse = CORRECTED_ITEMS.only(EXACT_DAILY_SUMMARY.reads), Warehouse.scratch(spark)
+    raw = Archive(spark, archive_dir).raw(fact.feed)
+    replay = RowReplay(raw, "landed_on", [catch_up_cutoff(raw)])
+    for _ in replay:
+        FactJob(warehouse, fact).load_silver(replay.fact_stream())
+        update_summary(warehouse, window_days=None)
+    return warehouse.gold(DAILY_SUMMARY)

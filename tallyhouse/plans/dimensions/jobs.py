@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import feeds, loading
 from tallyhouse.bookkeeping import business_columns, with_provenance
-from tallyhouse.layers.dimensions import clean_products
+from tallyhouse.layers import dimensions
+from tallyhouse.layers.views import Views
 from tallyhouse.operators.change_feed import snapshot_changes
 from tallyhouse.operators.frames import labelled_union
 from tallyhouse.operators.profile import text_profile
@@ -64,6 +65,15 @@ def gold_dim_date(spark: SparkSession, archive_dir: str) -> DataFrame:
     return _refreshed_gold(spark, archive_dir, "dim_date")
 
 
+def dim_customers_completed(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The customer dimension with a placeholder for each buyer that the customer feed lacks."""
+    views = Views(spark, archive_dir)
+    customers, lines = views.gold("dim_customers"), views.gold("order_items")
+    return dimensions.with_inferred_members(customers, lines, "customer_id").fillna(
+        {"phone": dimensions.NOT_AVAILABLE, "region": dimensions.NO_REGION}
+    )
+
+
 def products_refresh_new_schema(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Refresh bronze products from an export with other columns; the table keeps those of both."""
     archive, bronze = Archive(spark, archive_dir), Warehouse.scratch(spark).table(BRONZE, "products")
@@ -77,9 +87,8 @@ def products_refresh_changes(spark: SparkSession, archive_dir: str) -> DataFrame
     archive = Archive(spark, archive_dir)
     old, new = archive.table("raw_products"), archive.table("raw_products_next")
     shared = [name for name in old.columns if name in new.columns]
-    return snapshot_changes(
-        clean_products(old.select(*shared)), clean_products(new.select(*shared)), feeds.PRODUCTS.keys
-    )
+    cleaned = [dimensions.clean_products(export.select(*shared)) for export in (old, new)]
+    return snapshot_changes(*cleaned, feeds.PRODUCTS.keys)
 
 
 def _refreshed_silver(spark: SparkSession, archive_dir: str, feed: feeds.Feed) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.bookkeeping import business_columns
 from tallyhouse.layers.facts import CORRECTED_ITEMS, ITEMS, RETURNS, SHIPMENTS, Fact
-from tallyhouse.layers.summary import WINDOW_DAYS, refresh_summary
-from tallyhouse.loading import DAILY_SUMMARY, backfill_gold
+from tallyhouse.layers.summary import DAILY_SUMMARY, WINDOW_DAYS, refresh_summary
+from tallyhouse.loading import backfill_gold
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.replay import RowReplay, catch_up_cutoff, cut_at, even_cutoffs
 from tallyhouse.streaming.fact_job import FactJob

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.bookkeeping import RESCUED_DATA, SOURCE_FILE
 from tallyhouse.feeds import FACT_FEEDS, FEEDS, Feed
 from tallyhouse.layers.facts import ITEMS, RETURNS, SHIPMENTS, Fact
-from tallyhouse.layers.summary import refresh_summary
-from tallyhouse.loading import DAILY_SUMMARY
+from tallyhouse.layers.summary import DAILY_SUMMARY, refresh_summary
 from tallyhouse.operators.frames import labelled_union
-from tallyhouse.operators.rescue import rescued_as_text
+from tallyhouse.operators.rescue import recover_columns, rescued_as_text
 from tallyhouse.quality import landing_checks
 from tallyhouse.session import run_together
 from tallyhouse.sources.archive import Archive
@@ -24,17 +23,17 @@ from tallyhouse.warehouse import BRONZE, GOLD, Warehouse
 
 def bronze_order_items(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load order-line files into bronze, each once, rescuing the fields that don't fit."""
-    return _loaded_bronze(spark, archive_dir, ITEMS)
+    return _shown_bronze(spark, archive_dir, ITEMS)
 
 
 def bronze_order_returns(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load return files into bronze, each once, rescuing the fields that don't fit."""
-    return _loaded_bronze(spark, archive_dir, RETURNS)
+    return _shown_bronze(spark, archive_dir, RETURNS)
 
 
 def bronze_order_shipments(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load shipment files into bronze, each once, rescuing the fields that don't fit."""
-    return _loaded_bronze(spark, archive_dir, SHIPMENTS)
+    return _shown_bronze(spark, archive_dir, SHIPMENTS)
 
 
 def landing_files_to_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -90,6 +89,15 @@ def rescued_field_report(spark: SparkSession, archive_dir: str) -> DataFrame:
     )
 
 
+def rescued_columns_recovered(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Win back the gift notes and the channels that bronze rescued under unknown header names."""
+    wanted = {"channel": "string", "gift_note": "string"}
+    bronze = _loaded_bronze(spark, archive_dir, ITEMS)
+    return recover_columns(bronze, F.col(RESCUED_DATA), wanted).select(
+        SOURCE_FILE, *ITEMS.feed.keys, *wanted
+    )
+
+
 def duplicate_file_report(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Find the files that were delivered again under another name."""
     return landing_checks.duplicate_files(_lines(spark, archive_dir))
@@ -107,8 +115,9 @@ def _landed(spark: SparkSession, archive_dir: str, fact: Fact) -> LandingFolder:
 def _loaded_bronze(spark: SparkSession, archive_dir: str, fact: Fact) -> DataFrame:
     job = FactJob(Warehouse.scratch(spark), fact)
     job.load_bronze(_landed(spark, archive_dir, fact))
-    return job.table(BRONZE).read().select(
-        archived_name(F.col(SOURCE_FILE)).alias(SOURCE_FILE),
-        *fact.feed.columns,
-        rescued_as_text(F.col(RESCUED_DATA)).alias("rescued"),
-    )
+    return job.table(BRONZE).read().withColumn(SOURCE_FILE, archived_name(F.col(SOURCE_FILE)))
+
+
+def _shown_bronze(spark: SparkSession, archive_dir: str, fact: Fact) -> DataFrame:
+    rescued = rescued_as_text(F.col(RESCUED_DATA)).alias("rescued")
+    return _loaded_bronze(spark, archive_dir, fact).select(SOURCE_FILE, *fact.feed.columns, rescued)

@@ -1,6 +1,8 @@
 """The live jobs, run after each of a few deliveries that are replayed from the archive."""
 
 from collections.abc import Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +13,13 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.replay import RowReplay, even_cutoffs
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.streaming import live_sales
+from tallyhouse.streaming import live_sales, refunds
 from tallyhouse.streaming.alerts import raise_unshipped_alerts
 from tallyhouse.streaming.bounded_dedup import drop_recent_repeats
 from tallyhouse.streaming.fact_job import FactJob
-from tallyhouse.streaming.refunds import update_returned_lines
 from tallyhouse.streaming.runner import Progress
-from tallyhouse.streaming.totals import Rollup, update_totals
-from tallyhouse.warehouse import GOLD, SILVER, Warehouse
+from tallyhouse.streaming.totals import Rollup
+from tallyhouse.warehouse import SILVER, Warehouse
 
 DELIVERIES = 3
 
@@ -42,24 +43,23 @@ def stream_sales_by_region_category(spark: SparkSession, archive_dir: str) -> Da
 def stream_returned_lines(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Match returns with order lines, whichever lands first, to list what is to be refunded."""
     archive, warehouse = Archive(spark, archive_dir), Warehouse.scratch(spark)
-    lines, returns = _replayed_together([archive.raw(ITEMS.feed), archive.raw(RETURNS.feed)])
-    replays = {ITEMS.name: lines, RETURNS.name: returns}
-    for _ in zip(lines, returns, strict=True):
-        run_together(
-            spark,
-            lambda fact: FactJob(warehouse, fact).load_silver(replays[fact.name].fact_stream()),
-            (ITEMS, RETURNS),
-        )
-        matches = update_returned_lines(warehouse)
+    facts = [ITEMS.only(refunds.LINE_COLUMNS), RETURNS]
+    replays = _replayed_together([archive.raw(fact.feed) for fact in facts])
+    for _ in zip(*replays, strict=True):
+        loads = [
+            partial(FactJob(warehouse, fact).load_silver, replay.fact_stream())
+            for fact, replay in zip(facts, replays, strict=True)
+        ]
+        run_together(spark, call, loads)
+        matches = refunds.update_returned_lines(warehouse)
     return matches.read()
 
 
 def stream_unshipped_orders(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Raise an alert for each order that has no shipment seven days after it landed."""
     archive, warehouse = Archive(spark, archive_dir), Warehouse.scratch(spark)
-    lines, shipments = _replayed_together(
-        [archive.raw(feed).select("order_id", "landed_on") for feed in (ORDER_ITEMS, ORDER_SHIPMENTS)]
-    )
+    feeds = [archive.raw(ORDER_ITEMS), archive.raw(ORDER_SHIPMENTS)]
+    lines, shipments = _replayed_together([raw.select("order_id", "landed_on") for raw in feeds])
     for _ in zip(lines, shipments, strict=True):
         alerts = raise_unshipped_alerts(warehouse, lines.stream(), shipments.stream())
     return alerts.read()
@@ -79,15 +79,13 @@ def stream_dedup_bounded(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def _replayed_together(feeds: Sequence[DataFrame]) -> list[RowReplay]:
-    cutoffs = even_cutoffs("landed_on", DELIVERIES, *feeds)
-    return run_together(feeds[0].sparkSession, lambda raw: RowReplay(raw, "landed_on", cutoffs), feeds)
+    spark, cutoffs = feeds[0].sparkSession, even_cutoffs("landed_on", DELIVERIES, *feeds)
+    return run_together(spark, lambda raw: RowReplay(raw, "landed_on", cutoffs), feeds)
 
 
 def _streamed_totals(archive: Archive, name: str, rollup: Rollup) -> DataFrame:
     warehouse = Warehouse.scratch(archive.spark)
-    job, totals = FactJob(warehouse, ITEMS), warehouse.table(GOLD, name)
-    (replay,) = _replayed_together([archive.raw(ITEMS.feed)])
+    (replay,) = _replayed_together([archive.raw(ITEMS.only(rollup.reads).feed)])
     for _ in replay:
-        job.load_silver(replay.fact_stream())
-        update_totals(job.table(SILVER), totals, rollup, Progress(warehouse.checkpoints / GOLD / name))
+        totals = live_sales.total_arriving_lines(warehouse, name, rollup, replay.fact_stream())
     return totals.read()

@@ -10,7 +10,7 @@ from tallyhouse import loading, upkeep
 from tallyhouse.bookkeeping import business_columns
 from tallyhouse.feeds import FEEDS
 from tallyhouse.layers.facts import FACTS, ITEMS, RETURNS, SHIPMENTS, returns_under_policy
-from tallyhouse.layers.summary import refresh_summary
+from tallyhouse.layers.summary import DAILY_SUMMARY, refresh_summary
 from tallyhouse.operators.frames import labelled_union, union_all
 from tallyhouse.session import run_together
 from tallyhouse.sources.archive import Archive
@@ -31,9 +31,9 @@ from tallyhouse.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
 def warehouse_full_load(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Build the whole warehouse from CSV exports of the eight feeds, and count every table."""
     landing = export_as_csv(Archive(spark, archive_dir), list(FEEDS.values()))
-    root = scratch_folder(spark)
+    tables, checkpoints = scratch_folder(spark), scratch_folder(spark)
     warehouse = loading.load_warehouse(
-        spark, landing.path, (root / "tables").path, (root / "checkpoints").path, multiline=True
+        spark, landing.path, tables.path, checkpoints.path, loading.Settings(multiline=True)
     )
     return upkeep.row_counts(warehouse)
 
@@ -147,5 +147,5 @@ def gold_table_clustering(spark: SparkSession, archive_dir: str, upserts: int =
     lines = warehouse.table(GOLD, ITEMS.name)
     for delivery in cut_at(raw, "landed_on", weekly_cutoffs(upserts, raw)):
         loading.backfill_gold(lines, delivery)
-        refresh_summary(lines.read(), warehouse.table(GOLD, loading.DAILY_SUMMARY))
-    return upkeep.cluster_by_date(warehouse, [ITEMS.name, loading.DAILY_SUMMARY])
+        refresh_summary(lines.read(), warehouse.table(GOLD, DAILY_SUMMARY))
+    return upkeep.cluster_by_date(warehouse, [ITEMS.name, DAILY_SUMMARY])

@@ -92,6 +92,14 @@ def orphan_key_report(spark: SparkSession, archive_dir: str) -> DataFrame:
     )
 
 
+def order_date_conflicts(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """List the returns and shipments that give their order another date than its lines do."""
+    views = Views(spark, archive_dir)
+    return warehouse_checks.date_conflicts(
+        views.gold("order_items"), views.gold("order_returns"), views.gold("order_shipments")
+    )
+
+
 def brand_category_mismatch(spark: SparkSession, archive_dir: str) -> DataFrame:
     """List the products whose category differs from their brand's, and so shows a wrong name."""
     views = Views(spark, archive_dir)

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.layers.summary import DAILY_SUMMARY
 from tallyhouse.layers.views import Views
 from tallyhouse.reports import customers, estimates, fulfilment, products, sales
-
-LINES, RETURNS, SHIPMENTS = "order_items", "order_returns", "order_shipments"
+from tallyhouse.reports.catalog import CUSTOMERS, DATES, LINES, PRODUCTS, RETURNS, SHIPMENTS
 
 
 def star_order_items(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Join the sales fact to its date, customer and product dimensions."""
-    return sales.star(*_gold(spark, archive_dir, LINES, "dim_date", "dim_customers", "dim_products"))
+    return sales.star(*_gold(spark, archive_dir, LINES, DATES, CUSTOMERS, PRODUCTS))
 
 
 def kpi_totals(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -33,24 +33,29 @@ def monthly_sales_trend(spark: SparkSession, archive_dir: str) -> DataFrame:
     return sales.monthly_trend(*_gold(spark, archive_dir, LINES))
 
 
+def sales_after_returns(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Monthly sales per currency, split into what was returned and what customers kept."""
+    return sales.after_returns(*_gold(spark, archive_dir, LINES, RETURNS))
+
+
 def latest_summary_days(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The daily summary of the seven most recent days with sales."""
-    return sales.latest_days(*_gold(spark, archive_dir, "daily_summary"))
+    return sales.latest_days(*_gold(spark, archive_dir, DAILY_SUMMARY))
 
 
 def sales_cube(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The dashboard's figures for every combination of quarter, channel, category and region."""
-    return sales.cube(star_order_items(spark, archive_dir))
+    return sales.cube(*_gold(spark, archive_dir, LINES, DATES, CUSTOMERS, PRODUCTS))
 
 
 def top_brands(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The ten best-selling brands in each currency."""
-    return products.top_brands(*_gold(spark, archive_dir, LINES, "dim_products"))
+    return products.top_brands(*_gold(spark, archive_dir, LINES, PRODUCTS))
 
 
 def top_products_per_category(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The five products with the most units sold in each category and quarter."""
-    return products.top_per_category(*_gold(spark, archive_dir, LINES, "dim_date", "dim_products"))
+    return products.top_per_category(*_gold(spark, archive_dir, LINES, DATES, PRODUCTS))
 
 
 def product_abc_classes(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -76,7 +81,7 @@ def repeat_customer_rate(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def customers_by_region(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Sales regions ranked by their customers, with how many of those bought."""
-    return customers.by_region(*_gold(spark, archive_dir, "dim_customers", LINES))
+    return customers.by_region(*_gold(spark, archive_dir, CUSTOMERS, LINES))
 
 
 def customer_cohort_retention(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -96,7 +101,7 @@ def customer_identity_groups(spark: SparkSession, archive_dir: str) -> DataFrame
 
 def daily_fact_overview(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Orders, shipments and returns side by side for every day of the calendar."""
-    return fulfilment.daily_overview(*_gold(spark, archive_dir, "dim_date", LINES, SHIPMENTS, RETURNS))
+    return fulfilment.daily_overview(*_gold(spark, archive_dir, DATES, LINES, SHIPMENTS, RETURNS))
 
 
 def order_fulfilment(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -106,7 +111,7 @@ def order_fulfilment(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def return_rate_by_brand(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How often the orders that hold each category and brand are returned."""
-    return fulfilment.return_rates(*_gold(spark, archive_dir, LINES, RETURNS, "dim_products"))
+    return fulfilment.return_rates(*_gold(spark, archive_dir, LINES, RETURNS, PRODUCTS))
 
 
 def return_policy_by_reason(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -116,9 +121,7 @@ def return_policy_by_reason(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def carrier_mix_by_region(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The carriers of each country and region, with their share, weekend orders and returns."""
-    return fulfilment.carrier_mix(
-        *_gold(spark, archive_dir, LINES, SHIPMENTS, RETURNS, "dim_customers")
-    )
+    return fulfilment.carrier_mix(*_gold(spark, archive_dir, LINES, SHIPMENTS, RETURNS, CUSTOMERS))
 
 
 def approx_customers_by_month(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -128,7 +131,7 @@ def approx_customers_by_month(spark: SparkSession, archive_dir: str) -> DataFram
 
 def approx_rolling_active_customers(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Estimate for every day how many different customers bought in the last 30 days."""
-    return estimates.rolling_active_customers(*_gold(spark, archive_dir, LINES, "dim_date"))
+    return estimates.rolling_active_customers(*_gold(spark, archive_dir, LINES, DATES))
 
 
 def approx_order_value_quantiles(spark: SparkSession, archive_dir: str) -> DataFrame:

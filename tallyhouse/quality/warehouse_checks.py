@@ -11,7 +11,7 @@ from tallyhouse.functions.columns import any_of, key_text
 from tallyhouse.functions.parsing import read_int
 from tallyhouse.layers.facts import ITEMS
 from tallyhouse.layers.summary import WINDOW_DAYS
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import labelled_union, union_all
 from tallyhouse.operators.joins import look_up
 
 
@@ -108,6 +108,29 @@ def orphan_keys(
     )
 
 
+def date_conflicts(lines: DataFrame, returns: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The order dates that returns and shipments state outside the dates of the order's lines.
+
+    Such rows fall on another day than their order in every report by order date.
+    """
+    ordered = lines.groupBy("transaction_id").agg(
+        F.min("transaction_date").alias("first_line_date"),
+        F.max("transaction_date").alias("last_line_date"),
+    )
+    stated = F.col("order_date").alias("stated_date")
+    claims = {
+        name: rows.groupBy("transaction_id", stated).agg(F.count("*").alias("fact_rows"))
+        for name, rows in {"order_returns": returns, "order_shipments": shipments}.items()
+    }
+    dates = ["stated_date", "first_line_date", "last_line_date"]
+    return (
+        labelled_union("feed", claims)
+        .join(ordered, "transaction_id")
+        .where(~F.col("stated_date").between(F.col("first_line_date"), F.col("last_line_date")))
+        .select("feed", "transaction_id", *dates, "fact_rows")
+    )
+
+
 def category_mismatches(products: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
     """The silver products whose own category isn't that of their brand, with both names."""
     of_brands = brands.select("brand_code", F.col("category_code").alias("brand_category_code"))

@@ -19,7 +19,9 @@ def order_count() -> Column:
     return F.count_distinct("transaction_id").alias("order_count")
 
 
-def star(lines: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def star(
+    lines: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
     """Every order line with its date, customer and product attributes, null where unknown."""
     facts = lines.select(
         "transaction_id",
@@ -123,13 +125,40 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     )
 
 
+def after_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Sales per currency and order month, split into what came back and what customers kept.
+
+    Lines are summed per order first, so an order with very many lines is few rows in the join.
+    """
+    month = F.trunc("transaction_date", "month").alias("month")
+    amount, in_time = F.col("amount"), F.col("within_policy")
+    parts = {
+        "returned_within_policy": in_time == 1,
+        "returned_otherwise": in_time == 0,
+        "kept_sales": in_time.isNull(),
+    }
+    return (
+        lines.groupBy("transaction_id", currency(), month)
+        .agg(F.sum("net_amount").alias("amount"))
+        .where(amount.isNotNull())
+        .join(returns.select("transaction_id", "within_policy"), "transaction_id", "left")
+        .groupBy("currency", "month")
+        .agg(
+            F.sum(amount).alias("net_sales"),
+            *[F.sum(F.when(part, amount).otherwise(0)).alias(name) for name, part in parts.items()],
+        )
+    )
+
+
 def latest_days(summary: DataFrame, days: int = 7) -> DataFrame:
     """The daily summary's rows for its most recent days with sales, the latest ranked 1."""
     rank = F.dense_rank().over(Window.orderBy(F.desc("date_id"))).alias("day_rank")
     return summary.dropna(subset=["date_id"]).select(rank, "*").where(F.col("day_rank") <= days)
 
 
-def cube(wide_lines: DataFrame) -> DataFrame:
+def cube(
+    lines: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame
+) -> DataFrame:
     """The dashboard's figures per currency for every combination of its four filters."""
     counted = {"order_count": "transaction_id", "customer_count": "customer_id"}
     sums = {
@@ -137,6 +166,7 @@ def cube(wide_lines: DataFrame) -> DataFrame:
         "units_sold": F.col("quantity"),
         "net_sales": F.col("net_amount"),
     }
+    wide_lines = star(lines, dates, customers, products)
     # The cube reads its input three times, which shouldn't repeat the joins of the star.
     narrow = materialize(
         wide_lines.select("currency", *CUBE_DIMENSIONS, *counted.values(), "quantity", "net_amount")

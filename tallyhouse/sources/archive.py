@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import ARRIVAL, with_provenance
-from tallyhouse.feeds import FACT_FEEDS, Feed
+from tallyhouse.feeds import FACT_FEEDS, FEEDS, Feed
 from tallyhouse.sources.file_stream import Stream, file_reader
 from tallyhouse.sources.storage import Location, input_bytes_within
 
@@ -45,7 +45,8 @@ class Archive:
 
     def raw(self, feed: Feed) -> DataFrame:
         """All rows of a feed, unedited: facts with their declared types, dimensions as text."""
-        types = LANDING_COLUMNS | feed.types if feed in FACT_FEEDS else dict.fromkeys(feed.types, "string")
+        is_fact = FEEDS[feed.name] in FACT_FEEDS
+        types = LANDING_COLUMNS | feed.types if is_fact else dict.fromkeys(feed.types, "string")
         schema = ", ".join(f"{name} {type_name}" for name, type_name in types.items())
         return self.spark.read.schema(schema).parquet(f"{self._pattern}/raw_{feed.name}.parquet")
 

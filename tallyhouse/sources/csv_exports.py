@@ -14,14 +14,15 @@ _DIALECT = {
 }
 
 
-def read_export(folder: Location) -> DataFrame:
+def read_export(folder: Location, multiline: bool = True) -> DataFrame:
     """Read every .csv file of a folder as unedited text, with provenance. Empty values are null.
 
     The header names the columns. Files of one export that disagree on it fail the read, where
-    Spark would otherwise match their columns by position.
+    Spark would otherwise match their columns by position. Without ``multiline``, no field may
+    hold a line break, and in return a large file is read by many tasks instead of one.
     """
     reader = folder.spark.read.options(
-        **_DIALECT, multiLine=True, enforceSchema=False, pathGlobFilter="*.csv"
+        **_DIALECT, multiLine=multiline, enforceSchema=False, pathGlobFilter="*.csv"
     )
     return with_provenance(reader.csv(folder.pattern))
 

@@ -9,8 +9,12 @@ from tallyhouse.sources.storage import Location
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new folder that all executors can reach and that outlives each of them."""
-    return Location(spark, _shared_folder(spark)) / f"tallyhouse-{uuid.uuid4().hex}"
+    """A new folder that all executors can reach and that outlives each of them.
+
+    All folders of one application lie together, so that they can be expired once it has ended.
+    """
+    application = f"tallyhouse-{spark.sparkContext.applicationId}"
+    return Location(spark, _shared_folder(spark)) / application / uuid.uuid4().hex
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,21 +1,12 @@
 """Parquet tables that can be replaced, appended to and upserted, and read as a change stream.
 
-Every write goes to a hidden folder that is renamed to the table's next version when it is
-complete, so readers never see half of one. An upsert writes only the rows that it changes::
-
-    order_items/v0000000007/_commit.json
-    order_items/v0000000007/<origin>/_kind=insert/
-    order_items/v0000000007/<origin>/_kind=update_postimage/
-    order_items/v0000000007/<origin>/_kind=update_preimage/
-
+An upsert writes only the rows that it changes, so its cost follows the batch and not the table.
 The same files are both the table and its change feed: the table is all new row images that no
 later version has ended. One job at a time may write to a table.
 """
 
-import json
-import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +18,7 @@ from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.upsert import CHANGE_TYPE, MergeRule
 from tallyhouse.sources.file_stream import Batch, Stream, file_reader
 from tallyhouse.sources.storage import Location
+from tallyhouse.sources.versions import COMPACTED, KIND, Commit, Versions
 
 COMMIT_VERSION = "_commit_version"
 
@@ -36,80 +28,52 @@ PRUNE_ABOVE_BYTES = 256 << 20
 BROADCAST_KEYS = 2_000_000
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table. Folders are relative to the table."""
-
-    version: int
-    origin: str
-    schema: dict
-    keys: Sequence[str] = ()
-    null_safe: bool = False
-    stream: str | None = None
-    batch_number: int = -1
-    size: int = 0
-    only_inserts: bool = True
-    image_folders: list[str] = field(default_factory=list)
-    ending_folders: list[str] = field(default_factory=list)
-    change_folders: list[str] = field(default_factory=list)
-
-
-def _version_folder(version: int) -> str:
-    return f"v{version:010d}"
-
-
 class Table:
-    """A table in a folder. With ``preimages``, its change feed also holds rows before updates."""
+    """A table in a folder. With ``preimages``, its change feed also holds rows before updates.
+
+    A write that names its ``batch`` is skipped if the table holds that batch already, which is
+    what lets a stream repeat a batch after a failure.
+    """
 
     def __init__(self, spark: SparkSession, path: str | Location, *, preimages: bool = False):
         self.spark = spark
         self.folder = path if isinstance(path, Location) else Location(spark, path)
+        self.versions = Versions(self.folder)
         self.preimages = preimages
 
-    def latest(self) -> Commit | None:
-        """The current version, or None if nothing was ever written."""
-        versions = [name for name in self.folder.names() if name.startswith("v")]
-        return self.commit(int(versions[-1][1:])) if versions else None
-
     def commit(self, version: int | None = None) -> Commit:
         """A version of the table, by default the current one."""
         if version is not None:
-            record = self.folder / _version_folder(version) / "_commit.json"
-            return Commit(**json.loads(record.read_text()))
-        if (latest := self.latest()) is None:
+            return self.versions.get(version)
+        if (latest := self.versions.latest()) is None:
             raise FileNotFoundError(f"there is no table at {self.folder}")
         return latest
 
+    def last_write(self) -> Commit:
+        """The newest version that took rows, passing over any compaction since."""
+        return self.commit(self.commit().last_write)
+
     def exists(self) -> bool:
-        return self.latest() is not None
+        return self.versions.latest() is not None
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether this batch of its stream was written already."""
-        latest = batch and self.latest()
-        return bool(latest) and latest.stream == batch.stream and latest.batch_number >= batch.number
+        latest = batch and self.versions.latest()
+        return bool(latest) and latest.holds(batch)
 
     def continues(self, batch: Batch | None) -> bool:
         """Whether a write builds on stored rows. A stream's first batch makes the table anew."""
-        return (batch is None or batch.number > 0) and self.exists()
+        return self._base_for(batch) is not None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the table now, or as of a version. Later writes don't affect the frame."""
-        commit = self.commit(version)
-        rows = self._scan(commit, commit.image_folders)
-        if commit.ending_folders:
-            endings = self._scan(commit, commit.ending_folders).select(
-                *commit.keys, F.col(COMMIT_VERSION).alias("_ended_in")
-            )
-            ended = F.col(COMMIT_VERSION) < F.col("_ended_in")
-            rows = join_on(
-                rows, endings, commit.keys, "left_anti", null_safe=commit.null_safe, condition=ended
-            )
-        return rows.drop(CHANGE_TYPE, COMMIT_VERSION)
+        return self._rows(self.commit(version))
 
     def stored_rows(self, version: int | None = None) -> DataFrame:
         """All rows that a read goes through, ended ones included, with the ``file`` of each."""
         commit = self.commit(version)
-        return self._scan(commit, commit.image_folders).withColumn("file", F.col("_metadata.file_path"))
+        rows = self._scan(commit, self._located(commit.image_folders))
+        return rows.withColumn("file", F.col("_metadata.file_path"))
 
     def read_around(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least those rows whose key is in ``wanted``, and few others.
@@ -117,8 +81,9 @@ class Table:
         The range of the first key column lets the scan skip older files and row groups. If
         there are few enough keys, the other rows are dropped before any shuffle.
         """
-        stored = self.read()
-        if self.commit().size <= PRUNE_ABOVE_BYTES:
+        commit = self.commit()
+        stored = self._rows(commit)
+        if commit.size <= PRUNE_ABOVE_BYTES:
             return stored
         lead = F.col(keys[0])
         count, low, high = wanted.agg(F.count("*"), F.min(lead), F.max(lead)).first()
@@ -135,35 +100,40 @@ class Table:
         """The row changes of a range of versions, going back no further than the last rebuild."""
         last = self.commit(up_to)
         commits = (self.commit(version) for version in range(after + 1, last.version + 1))
-        folders = [name for c in commits if c.origin == last.origin for name in c.change_folders]
-        return self._scan(last, [name for name in folders if name.endswith(tuple(kinds))])
+        names = [name for c in commits if c.origin == last.origin for name in c.change_folders]
+        return self._scan(last, self._located([n for n in names if n.endswith(tuple(kinds))]))
+
+    def last_changes(self) -> DataFrame:
+        """The row changes of the last write."""
+        version = self.commit().last_write
+        return self.changes(version - 1, version)
 
     def change_stream(self, batch_bytes: int | None = None) -> Stream:
         """All row changes since the last rebuild. Without a limit, batches are whole versions."""
         commit = self.commit()
-        reader = file_reader(self.spark).schema(self._file_schema(commit))
+        reader = file_reader(self.spark).schema(_file_schema(commit))
         if batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        changes = reader.parquet(f"{self.folder.pattern}/v*/{commit.origin}/_kind=*")
+        changes = reader.parquet(f"{self.folder.pattern}/v*/{commit.origin}/{KIND}=*")
         return Stream(changes, commit.origin)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows. Columns that the new rows lack stay in the table, as nulls."""
         if self.holds(batch):
             return
-        if self.continues(batch):
-            rows = self._widened(rows)
-        self._insert(rows, self._new_history(rows, batch))
+        if base := self._base_for(batch):
+            rows = widen_to(rows, base.columns)
+        self._insert(rows, Commit.afresh(self.versions.latest(), rows.schema, batch))
 
     def append(self, rows: DataFrame, batch: Batch | None = None, keys: Sequence[str] = ()) -> None:
         """Add rows, creating the table if need be. Any ``keys`` must be known to be new."""
         if self.holds(batch):
             return
-        if self.continues(batch):
-            rows = self._widened(rows)
-            commit = self._next_version(rows, batch)
+        if base := self._base_for(batch):
+            rows = widen_to(rows, base.columns)
+            commit = base.following(rows.schema, batch)
         else:
-            commit = self._new_history(rows, batch)
+            commit = Commit.afresh(self.versions.latest(), rows.schema, batch)
         self._insert(rows, replace(commit, keys=keys or commit.keys))
 
     def merge(
@@ -182,29 +152,29 @@ class Table:
         if self.holds(batch):
             return
         keyed = {"keys": rule.keys, "null_safe": rule.null_safe}
-        if not self.continues(batch):
-            self._insert(rule.winners(rows), replace(self._new_history(rows, batch), **keyed))
+        if not (base := self._base_for(batch)):
+            commit = Commit.afresh(self.versions.latest(), rows.schema, batch)
+            self._insert(rule.winners(rows), replace(commit, **keyed))
             return
 
-        rows = self._widened(rows)
-        commit = replace(self._next_version(rows, batch), **keyed)
-        stored = self.read_around(rows, rule.keys)
-        staging = _staging_name()
-        self._write_changes(upsert.new_images(stored, rows, rule), commit, staging)
+        rows = widen_to(rows, base.columns)
+        commit = replace(base.following(rows.schema, batch), **keyed)
+        stored, staged = self.read_around(rows, rule.keys), self.versions.staging()
+        _write_changes(upsert.new_images(stored, rows, rule), commit, staged)
 
         # Whole stored rows are read only for the keys that turned out to be updated or gone.
-        updates = f"{staging}/{commit.origin}/_kind={upsert.POSTIMAGE}"
-        updated = [updates] if (self.folder / updates).exists() else []
+        updates = staged / commit.origin / f"{KIND}={upsert.POSTIMAGE}"
+        updated = [updates] if updates.exists() else []
         old_rows = []
         if self.preimages and updated:
             old_rows.append(upsert.preimages(stored, self._scan(commit, updated), rule))
         if covers is not None:
             matched = rows if rule.sequence else self._scan(commit, updated)
-            gone = rule.join(covers(self.read()), matched.select(*rule.keys), "left_anti")
+            gone = rule.join(covers(self._rows(base)), matched.select(*rule.keys), "left_anti")
             old_rows.append(gone.withColumn(CHANGE_TYPE, F.lit(upsert.DELETE)))
         if old_rows:
-            self._write_changes(union_all(old_rows), commit, staging)
-        self._publish_changes(commit, staging)
+            _write_changes(union_all(old_rows), commit, staged)
+        self.versions.publish_changes(commit, staged)
 
     def compact(self, cluster_by: Sequence[str], file_bytes: int = 256 << 20) -> None:
         """Rewrite the current rows into few files, each with its own range of ``cluster_by``.
@@ -212,105 +182,60 @@ class Table:
         Reads no longer need to join out ended rows, and filters on the leading column skip most
         files. No row changes, so change streams see nothing.
         """
-        rows = self.read()
-        commit = self._next_version(rows, None)
-        files = commit.size // file_bytes + 1
-        laid_out = rows.repartitionByRange(files, *cluster_by).sortWithinPartitions(*cluster_by)
-        staging = self.folder / _staging_name()
-        _stamped(laid_out, commit, upsert.INSERT).write.parquet((staging / "rows").path)
-        folders = [f"{_version_folder(commit.version)}/rows"]
-        self._publish(
-            replace(commit, size=staging.size(), image_folders=folders, ending_folders=[]), staging
+        base, staged = self.commit(), self.versions.staging()
+        commit = base.following(base.columns, None)
+        laid_out = (
+            self._rows(base)
+            .repartitionByRange(base.size // file_bytes + 1, *cluster_by)
+            .sortWithinPartitions(*cluster_by)
         )
+        _stamped(laid_out, commit, upsert.INSERT).write.parquet((staged / COMPACTED).path)
+        self.versions.publish_compacted(commit, staged)
 
-    def unused_folders(self) -> list[str]:
-        """Data that neither the current rows nor the change feed need, for a retention policy.
+    def _base_for(self, batch: Batch | None) -> Commit | None:
+        return self.versions.latest() if batch is None or batch.number > 0 else None
 
-        The library itself deletes nothing, since a reader may still be using an older version.
-        """
-        latest = self.commit()
-        commits = [self.commit(version) for version in range(latest.version)]
-        needed = set(latest.image_folders)
-        needed.update(name for c in commits if c.origin == latest.origin for name in c.change_folders)
-        written = {name for c in commits for name in c.image_folders + c.change_folders}
-        return [(self.folder / name).path for name in sorted(written - needed)]
-
-    def _file_schema(self, commit: Commit) -> StructType:
-        schema = StructType.fromJson(commit.schema)
-        return schema.add(CHANGE_TYPE, "string").add(COMMIT_VERSION, "long")
-
-    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
-        schema = self._file_schema(commit)
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[(self.folder / f).pattern for f in folders])
-
-    def _widened(self, rows: DataFrame) -> DataFrame:
-        stored = StructType.fromJson(self.commit().schema)
-        return rows if stored.names == rows.columns else widen_to(rows, stored)
-
-    def _new_history(self, rows: DataFrame, batch: Batch | None) -> Commit:
-        latest = self.latest()
-        version = latest.version + 1 if latest else 0
-        return _written_by(Commit(version, uuid.uuid4().hex[:12], rows.schema.jsonValue()), batch)
-
-    def _next_version(self, rows: DataFrame, batch: Batch | None) -> Commit:
-        latest = self.commit()
-        for stored in StructType.fromJson(latest.schema):
-            old, new = stored.dataType.simpleString(), rows.schema[stored.name].dataType.simpleString()
-            if old != new:
-                raise TypeError(f"{stored.name} is {old} in {self.folder}, but arrives as {new}")
-        following = replace(
-            latest, version=latest.version + 1, schema=rows.schema.jsonValue(), change_folders=[]
-        )
-        return _written_by(following, batch)
+    def _rows(self, commit: Commit) -> DataFrame:
+        rows = self._scan(commit, self._located(commit.image_folders))
+        if commit.ending_folders:
+            endings = self._scan(commit, self._located(commit.ending_folders)).select(
+                *commit.keys, F.col(COMMIT_VERSION).alias("_ended_in")
+            )
+            ended = F.col(COMMIT_VERSION) < F.col("_ended_in")
+            rows = join_on(
+                rows, endings, commit.keys, "left_anti", null_safe=commit.null_safe, condition=ended
+            )
+        return rows.drop(CHANGE_TYPE, COMMIT_VERSION)
 
-    def _insert(self, rows: DataFrame, commit: Commit) -> None:
-        staging = _staging_name()
-        target = self.folder / staging / commit.origin / f"_kind={upsert.INSERT}"
-        _stamped(rows, commit, upsert.INSERT).write.parquet(target.path)
-        self._publish_changes(commit, staging)
-
-    def _write_changes(self, changes: DataFrame, commit: Commit, staging: str) -> None:
-        (
-            _stamped(changes, commit)
-            .withColumn("_kind", F.col(CHANGE_TYPE))
-            .sortWithinPartitions("_kind", *commit.keys)
-            .write.mode("append")
-            .partitionBy("_kind")
-            .parquet((self.folder / staging / commit.origin).path)
-        )
+    def _located(self, names: Sequence[str]) -> list[Location]:
+        return [self.folder / name for name in names]
 
-    def _publish_changes(self, commit: Commit, staging: str) -> None:
-        staged = self.folder / staging
-        written = {
-            name.removeprefix("_kind="): f"{_version_folder(commit.version)}/{commit.origin}/{name}"
-            for name in (staged / commit.origin).names()
-            if name.startswith("_kind=")
-        }
-        images = [written[kind] for kind in upsert.NEW_IMAGES if kind in written]
-        endings = [written[kind] for kind in upsert.ENDINGS if kind in written]
-        described = replace(
-            commit,
-            size=commit.size + staged.size(),
-            only_inserts=commit.only_inserts and not endings,
-            image_folders=commit.image_folders + images,
-            ending_folders=commit.ending_folders + endings,
-            change_folders=list(written.values()),
-        )
-        self._publish(described, staged)
+    def _scan(self, commit: Commit, folders: Sequence[Location]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, _file_schema(commit))
+        reader = self.spark.read.schema(_file_schema(commit))
+        return reader.parquet(*[folder.pattern for folder in folders])
 
-    def _publish(self, commit: Commit, staged: Location) -> None:
-        (staged / "_commit.json").write_text(json.dumps(asdict(commit)))
-        staged.publish_as(self.folder / _version_folder(commit.version))
+    def _insert(self, rows: DataFrame, commit: Commit) -> None:
+        staged = self.versions.staging()
+        inserts = staged / commit.origin / f"{KIND}={upsert.INSERT}"
+        _stamped(rows, commit, upsert.INSERT).write.parquet(inserts.path)
+        self.versions.publish_changes(commit, staged)
 
 
-def _staging_name() -> str:
-    return f"staging-{uuid.uuid4().hex}"
+def _write_changes(changes: DataFrame, commit: Commit, staged: Location) -> None:
+    (
+        _stamped(changes, commit)
+        .withColumn(KIND, F.col(CHANGE_TYPE))
+        .sortWithinPartitions(KIND, *commit.keys)
+        .write.mode("append")
+        .partitionBy(KIND)
+        .parquet((staged / commit.origin).path)
+    )
 
 
-def _written_by(commit: Commit, batch: Batch | None) -> Commit:
-    return replace(commit, stream=batch.stream, batch_number=batch.number) if batch else commit
+def _file_schema(commit: Commit) -> StructType:
+    return commit.columns.add(CHANGE_TYPE, "string").add(COMMIT_VERSION, "long")
 
 
 def _stamped(rows: DataFrame, commit: Commit, change_type: str | None = None) -> DataFrame:

@@ -101,10 +101,10 @@ class FactJob:
         """Remember every different row, so that resending an old one can't undo a newer one."""
         seen, keys = self._seen, self.fact.feed.keys
         seen.merge(rows, self.fact.repeat_rule, batch)
-        news = seen.changes(after=seen.commit().version - 1).select(*keys)
-        rivals = seen.read_around(news, keys).join(news, list(keys), "left_semi")
-        winners = self.fact.silver_rule.winners(rivals)
-        self.table(SILVER).merge(winners, MergeRule(keys), batch)
+        news = seen.last_changes().select(*keys).distinct()
+        winners = self.fact.silver_rule.winners(seen.read_around(news, keys))
+        rule = MergeRule(keys)
+        self.table(SILVER).merge(rule.join(winners, news, "left_semi"), rule, batch)
 
     def _progress(self, layer: str) -> Progress:
         listener = self.after_write and partial(self.after_write, layer)

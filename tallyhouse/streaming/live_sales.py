@@ -1,57 +1,87 @@
-"""The sales figures that are kept current from the change feed of the silver order lines."""
+"""The sales figures that are kept current as order lines arrive or change."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.layers import summary
-from tallyhouse.layers.facts import ITEMS
+from tallyhouse.layers.facts import ITEMS, PRICE_COLUMNS
 from tallyhouse.operators.joins import look_up_all
-from tallyhouse.streaming.totals import Rollup
+from tallyhouse.sources.file_stream import Stream
+from tallyhouse.sources.table import Table
+from tallyhouse.streaming.runner import Progress
+from tallyhouse.streaming.totals import Rollup, upsert_and_total
+from tallyhouse.warehouse import GOLD, Warehouse
 
 _SALES = ("line_count", "units_sold", "net_sales")
 
 
+def total_arriving_lines(warehouse: Warehouse, name: str, rollup: Rollup, bronze: Stream) -> Table:
+    """Update the gold table ``name`` straight from raw order lines, counting each line once.
+
+    The job doesn't wait for silver. It keeps its own copy of the few columns that it needs.
+    """
+    fact, totals = ITEMS.only(rollup.reads), warehouse.table(GOLD, name)
+    upsert_and_total(
+        bronze.transform(fact.clean),
+        fact.silver_rule,
+        warehouse.audit(f"{name}_lines", preimages=True),
+        totals,
+        rollup,
+        Progress(warehouse.checkpoints / GOLD / name),
+    )
+    return totals
+
+
 def _sales_columns() -> list[Column]:
     return [
         F.col("unit_price_currency").alias("currency"),
         F.lit(1).alias("line_count"),
         F.col("quantity").alias("units_sold"),
-        F.col("net_amount").alias("net_sales"),
+        ITEMS.gold_columns()["net_amount"].alias("net_sales"),
     ]
 
 
 def _by_hour(silver: DataFrame) -> DataFrame:
-    ordered = F.col("transaction_ts")
+    ordered = F.col("order_ts")
     # Truncating by arithmetic keeps the session's time zone and its clock changes out of it.
     hour = F.timestamp_add("HOUR", F.hour(ordered), ordered.cast("date").cast("timestamp_ntz"))
-    timed = ITEMS.to_gold(silver).where(ordered.isNotNull())
-    return timed.select(hour.alias("hour_start"), *_sales_columns())
+    return silver.where(ordered.isNotNull()).select(hour.alias("hour_start"), *_sales_columns())
 
 
 def _by_day(silver: DataFrame) -> DataFrame:
-    return summary.contributions(ITEMS.to_gold(silver))
+    return summary.contributions(silver.select(*ITEMS.in_gold(*summary.LINE_COLUMNS)))
 
 
-HOURLY_SALES = Rollup(_by_hour, ("hour_start", "currency"), _SALES)
+HOURLY_SALES = Rollup(
+    _by_hour, reads=("order_ts", *PRICE_COLUMNS), groups=("hour_start", "currency"), sums=_SALES
+)
 
 # Unlike the rolling refresh, this summary misses no change, however old its day.
-EXACT_DAILY_SUMMARY = Rollup(_by_day, summary.GROUPS, tuple(summary.TOTALS), day="dt")
+EXACT_DAILY_SUMMARY = Rollup(
+    _by_day,
+    reads=("dt", *PRICE_COLUMNS),
+    groups=summary.GROUPS,
+    sums=tuple(summary.TOTALS),
+    day="dt",
+)
 
 
 def sales_by_region_and_category(dim_customers: DataFrame, dim_products: DataFrame) -> Rollup:
-    """Sales by the customer's region and the product's category as they are when a line arrives."""
+    """Sales by the customer's region and the product's category at the time a line arrives."""
     dimensions = {
         ("customer_id",): dim_customers.select("customer_id", "region"),
         ("product_id",): dim_products.select("product_id", "category_name"),
     }
 
     def enrich(silver: DataFrame) -> DataFrame:
-        lines = ITEMS.to_gold(silver).select(
-            "customer_id",
-            "product_id",
-            *_sales_columns(),
-            F.col("transaction_ts").alias("last_order_ts"),
-        )
+        ordered = F.col("order_ts").alias("last_order_ts")
+        lines = silver.select("customer_id", "product_id", *_sales_columns(), ordered)
         return look_up_all(lines, dimensions).drop("customer_id", "product_id")
 
-    return Rollup(enrich, ("region", "category_name", "currency"), _SALES, ("last_order_ts",))
+    return Rollup(
+        enrich,
+        reads=("order_ts", "customer_id", "product_id", *PRICE_COLUMNS),
+        groups=("region", "category_name", "currency"),
+        sums=_SALES,
+        maxima=("last_order_ts",),
+    )

@@ -8,29 +8,31 @@ which orders to look at again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.layers.facts import ITEMS, RETURNS, Fact
+from tallyhouse.layers.facts import ITEMS, PRICE_COLUMNS, RETURNS, Fact
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.upsert import MergeRule
 from tallyhouse.sources.file_stream import Batch, Stream
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import Progress, catch_up
 from tallyhouse.warehouse import GOLD, SILVER, Warehouse
 
+# All that a refund needs to know about a silver order line, beside its key.
+LINE_COLUMNS = ("product_id", *PRICE_COLUMNS)
+
 _NAME = "returned_lines"
 
 
-def returned_lines(lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """Each gold order line of a returned order, with the return's reason and timing."""
-    return lines.join(returns, "transaction_id").select(
-        "transaction_id",
-        "seq_no",
-        "product_id",
+def returned_lines(lines: DataFrame, returns: DataFrame, returns_fact: Fact = RETURNS) -> DataFrame:
+    """Each silver order line of a returned order, priced, with the return's reason and timing."""
+    priced = lines.select(
+        *ITEMS.in_gold("transaction_id", "seq_no", "product_id"),
         F.col("unit_price_currency").alias("currency"),
-        "quantity",
-        "net_amount",
-        "reason",
-        "return_days",
-        "within_policy",
+        *ITEMS.in_gold("quantity", "net_amount"),
+    )
+    verdicts = returns.select(
+        *returns_fact.in_gold("transaction_id", "reason", "return_days", "within_policy")
     )
+    return look_up(priced, verdicts, ["transaction_id"], "inner")
 
 
 def update_returned_lines(warehouse: Warehouse, returns_fact: Fact = RETURNS) -> Table:
@@ -45,8 +47,7 @@ def update_returned_lines(warehouse: Warehouse, returns_fact: Fact = RETURNS) ->
         returned = returns.read_around(orders, ["order_id"]).join(
             orders.distinct(), "order_id", "left_semi"
         )
-        their_lines = lines.read_around(returned, ["order_id"])
-        found = returned_lines(ITEMS.to_gold(their_lines), returns_fact.to_gold(returned))
+        found = returned_lines(lines.read_around(returned, ["order_id"]), returned, returns_fact)
         matches.merge(found, MergeRule(ITEMS.gold_keys), batch)
 
     source = changed_orders(lines).union(changed_orders(returns))

@@ -14,6 +14,9 @@ from tallyhouse.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# No source has this origin, so no run ever continues a checkpoint that follows it.
+_ABANDONED = "abandoned"
+
 type BatchWriter = Callable[[DataFrame, Batch | None], None]
 
 
@@ -45,6 +48,11 @@ class Progress:
         (self.folder / name).make_folder()
         return name
 
+    def abandon(self) -> None:
+        """Give up the checkpoint in use, if any, because its tables are now written otherwise."""
+        if self.folder.exists() and not self.current(_ABANDONED):
+            self.start_over(_ABANDONED)
+
     def last_batch(self, name: str) -> Batch | None:
         """The newest batch that a checkpoint records as done."""
         done = [int(entry) for entry in (self.folder / name / "commits").names() if entry.isdigit()]
@@ -71,6 +79,7 @@ def catch_up(
     def write_batch(rows: DataFrame, number: int) -> None:
         batch = Batch(name, number)
         write(rows, batch)
+        log.info("wrote batch %d of %s", number, progress.folder)
         if progress.after_write:
             progress.after_write(batch)
 

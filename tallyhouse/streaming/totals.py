@@ -1,4 +1,8 @@
-"""Keeping grouped totals of a table exact from its change feed."""
+"""Keeping grouped totals of a table exact from its row changes.
+
+Spark's streaming aggregates can only add rows, and need a watermark to bound their state, which
+drops late ones. Here the totals are a table, and a row may be of any age, corrected or deleted.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import on_days
 from tallyhouse.operators.upsert import CHANGE_TYPE, INSERT, MergeRule
-from tallyhouse.sources.file_stream import Batch
+from tallyhouse.sources.file_stream import Batch, Stream
 from tallyhouse.sources.table import COMMIT_VERSION, Table
 from tallyhouse.streaming.runner import Progress, catch_up
 
@@ -16,12 +21,13 @@ from tallyhouse.streaming.runner import Progress, catch_up
 class Rollup:
     """Sums and maxima by group. Null is a group value like any other.
 
-    ``contributions`` maps rows of the source table to their groups and to what they add to each
-    measure, under the measure's name. If all rows of a group share one value of a date column
-    of the source, ``day`` names it, and recomputing then reads only the days concerned.
+    ``contributions`` maps source rows, of which it ``reads`` some columns, to their groups and to
+    what they add to each measure, under the measure's name. If all rows of a group share one
+    value of a date column, ``day`` names it, and recomputing then reads only the days concerned.
     """
 
     contributions: Callable[[DataFrame], DataFrame]
+    reads: tuple[str, ...]
     groups: tuple[str, ...]
     sums: tuple[str, ...]
     maxima: tuple[str, ...] = ()
@@ -39,12 +45,7 @@ class Rollup:
 
 
 def update_totals(source: Table, totals: Table, rollup: Rollup, progress: Progress) -> None:
-    """Bring ``totals`` up to date with ``source``, writing only the groups that changed.
-
-    New rows are added to the stored totals, at a cost that depends on the batch alone. When rows
-    were updated or deleted, their groups are summed afresh instead: a maximum can't be taken
-    back, and subtracting floating-point amounts would leave errors behind.
-    """
+    """Bring ``totals`` up to date with a table that another job keeps, from its change feed."""
 
     def write(changes: DataFrame, batch: Batch | None) -> None:
         version, revised = changes.agg(
@@ -58,7 +59,23 @@ def update_totals(source: Table, totals: Table, rollup: Rollup, progress: Progre
     catch_up(source.change_stream(), write, [totals], progress)
 
 
+def upsert_and_total(
+    source: Stream, rule: MergeRule, kept: Table, totals: Table, rollup: Rollup, progress: Progress
+) -> None:
+    """Total a stream that repeats its keys: each batch is upserted into ``kept``, then counted."""
+
+    def write(rows: DataFrame, batch: Batch | None) -> None:
+        kept.merge(rows, rule, batch)
+        if kept.last_write().revises:
+            _recompute(kept.read(), kept.last_changes(), totals, rollup, batch)
+        else:
+            _add(kept.last_changes(), totals, rollup, batch)
+
+    catch_up(source, write, [kept, totals], progress)
+
+
 def _add(inserts: DataFrame, totals: Table, rollup: Rollup, batch: Batch | None) -> None:
+    """Add new rows to the stored totals of their groups, without reading any older row."""
     parts = rollup.contributions(inserts).withColumn("_touched", F.lit(True))
     if totals.continues(batch):
         parts = parts.unionByName(totals.read().withColumn("_touched", F.lit(False)))
@@ -69,9 +86,13 @@ def _add(inserts: DataFrame, totals: Table, rollup: Rollup, batch: Batch | None)
 def _recompute(
     rows: DataFrame, changes: DataFrame, totals: Table, rollup: Rollup, batch: Batch | None
 ) -> None:
+    """Sum the groups that changes touch afresh, and remove those left without rows.
+
+    A maximum can't be taken back, and subtracting floating-point amounts leaves errors behind.
+    """
     if rollup.day is not None:
         (days,) = changes.agg(F.collect_set(rollup.day)).first()
-        rows = rows.where(F.col(rollup.day).isin(days) | F.col(rollup.day).isNull())
+        rows = rows.where(on_days(F.col(rollup.day), days) | F.col(rollup.day).isNull())
     groups = rollup.contributions(changes).select(*rollup.groups).distinct()
 
     def touched(frame: DataFrame) -> DataFrame:

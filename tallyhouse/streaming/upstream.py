@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.bookkeeping import SOURCE_VERSION
 from tallyhouse.feeds import ORDER_ITEMS
 from tallyhouse.operators.upsert import CHANGE_TYPE, DELETE, NEW_IMAGES, MergeRule
-from tallyhouse.sources.file_stream import Batch, Stream
+from tallyhouse.sources.file_stream import Stream
 from tallyhouse.sources.table import COMMIT_VERSION, Table
 from tallyhouse.streaming.live_sales import EXACT_DAILY_SUMMARY
-from tallyhouse.streaming.runner import Progress, catch_up
-from tallyhouse.streaming.totals import update_totals
+from tallyhouse.streaming.runner import Progress
+from tallyhouse.streaming.totals import upsert_and_total
 from tallyhouse.warehouse import GOLD, SILVER, Warehouse
 
 _LINES, _SUMMARY = "upstream_order_items", "upstream_daily_summary"
@@ -41,19 +41,21 @@ def update_upstream_summary(warehouse: Warehouse, feed: Stream) -> Table:
 
     def outcomes(changes: DataFrame) -> DataFrame:
         return changes.where(F.col(CHANGE_TYPE).isin(*NEW_IMAGES, DELETE)).select(
-            *ORDER_ITEMS.columns,
+            *ORDER_ITEMS.keys,
+            *EXACT_DAILY_SUMMARY.reads,
             (F.col(CHANGE_TYPE) == DELETE).alias("is_deleted"),
             F.col(COMMIT_VERSION).alias(SOURCE_VERSION),
         )
 
-    def write(rows: DataFrame, batch: Batch | None) -> None:
-        lines.merge(rows, MergeRule(ORDER_ITEMS.keys, SOURCE_VERSION, "last"), batch)
-
     def live_contributions(rows: DataFrame) -> DataFrame:
         return EXACT_DAILY_SUMMARY.contributions(rows.where(~F.col("is_deleted")))
 
-    source = feed.transform(as_table_changes).transform(outcomes)
-    catch_up(source, write, [lines], Progress(warehouse.checkpoints / SILVER / _LINES))
-    rollup = replace(EXACT_DAILY_SUMMARY, contributions=live_contributions)
-    update_totals(lines, summary, rollup, Progress(warehouse.checkpoints / GOLD / _SUMMARY))
+    upsert_and_total(
+        feed.transform(as_table_changes).transform(outcomes),
+        MergeRule(ORDER_ITEMS.keys, SOURCE_VERSION, "last"),
+        lines,
+        summary,
+        replace(EXACT_DAILY_SUMMARY, contributions=live_contributions),
+        Progress(warehouse.checkpoints / GOLD / _SUMMARY),
+    )
     return summary

@@ -1,33 +1,41 @@
 """Looking after stored tables: what they hold, what each run did to them, and their layout."""
 
+import logging
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import business_columns
-from tallyhouse.loading import DAILY_SUMMARY, TABLES
-from tallyhouse.operators.frames import labelled_union
+from tallyhouse.layers.summary import DAILY_SUMMARY
+from tallyhouse.operators.frames import labelled_union, union_all
 from tallyhouse.operators.upsert import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, MergeRule
 from tallyhouse.session import run_together
 from tallyhouse.sources.table import COMMIT_VERSION, Table
-from tallyhouse.warehouse import GOLD, Warehouse
+from tallyhouse.warehouse import BRONZE, GOLD, LAYERS, Warehouse
 
-DATED_TABLES = ("order_items", "order_returns", "order_shipments", DAILY_SUMMARY)
+log = logging.getLogger(__name__)
 
+DATED_TABLES = ("order_items", "order_returns", "order_shipments", DAILY_SUMMARY)
 
-def row_counts(warehouse: Warehouse) -> DataFrame:
-    """The number of rows in every table of every layer."""
+# A table is compacted once a read goes through this many folders and it has grown by this factor.
+# Waiting for growth keeps the bytes ever rewritten within five times the size of the table.
+FRAGMENTED_FOLDERS = 30
+FRAGMENTED_GROWTH = 1.25
 
-    def count(layer: str, name: str) -> DataFrame:
-        return warehouse.table(layer, name).read().agg(F.count("*").alias("row_count"))
 
-    layers = {
-        layer: labelled_union("table_name", {name: count(layer, name) for name in names})
-        for layer, names in TABLES.items()
-    }
-    return labelled_union("layer", layers)
+def row_counts(warehouse: Warehouse) -> DataFrame:
+    """The number of rows in every table of the three layers."""
+    return union_all(
+        table.read().agg(
+            F.lit(layer).alias("layer"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+        )
+        for layer, name, table in warehouse.tables()
+        if layer in LAYERS
+    )
 
 
 def gains_by_run(table: Table, versions: Sequence[int]) -> DataFrame:
@@ -47,7 +55,7 @@ def gains_by_run(table: Table, versions: Sequence[int]) -> DataFrame:
         for number, (before, after) in enumerate(pairwise([-1, *versions]), start=1)
     ]
     updated = [
-        F.when(F.col("run_no") == number, changed_keys(table, before, after).groupBy().count().scalar())
+        F.when(F.col("run_no") == number, _count_of(changed_keys(table, before, after)))
         for number, (before, after) in enumerate(pairwise(versions), start=2)
         if before != after and table.commit(after).keys
     ]
@@ -67,19 +75,41 @@ def changed_keys(table: Table, before: int, after: int) -> DataFrame:
     new = rule.winners(table.changes(before, after, [POSTIMAGE]))
     values = F.struct(*old.columns)
     paired = rule.join(
-        old.select(*rule.keys, values.alias("old")), new.select(*rule.keys, values.alias("new")), "inner"
+        old.select(*rule.keys, values.alias("old")),
+        new.select(*rule.keys, values.alias("new")),
+        "inner",
     )
     return paired.where(F.col("old") != F.col("new")).select(*rule.keys)
 
 
+def compact_fragmented(warehouse: Warehouse) -> None:
+    """Compact the keyed tables that many writes have made slow to read. Bronze stays as it came."""
+    for layer, _, table in warehouse.tables():
+        commit = table.commit()
+        is_fragmented = (
+            len(commit.image_folders) >= FRAGMENTED_FOLDERS
+            and commit.size >= FRAGMENTED_GROWTH * commit.compact_size
+        )
+        if is_fragmented and commit.keys and layer != BRONZE:
+            log.info("compacting %s", table.folder)
+            table.compact(_file_order(table))
+
+
+def unused_folders(warehouse: Warehouse) -> DataFrame:
+    """The data folders that only earlier versions need, which a retention policy may remove."""
+    tables = [table for _, _, table in warehouse.tables()]
+    paths = [path for table in tables for path in table.versions.unused_folders()]
+    listed = F.lit(paths).cast("array<string>")
+    return warehouse.spark.range(1).select(F.explode(listed).alias("folder"))
+
+
 def cluster_by_date(warehouse: Warehouse, names: Sequence[str] = DATED_TABLES) -> DataFrame:
     """Compact gold tables into files that each cover few days; describe them before and after."""
 
     def cluster(name: str) -> DataFrame:
         table = warehouse.table(GOLD, name)
         before = layout(table)
-        # The key follows the date, so that even one very large day is cut into even files.
-        table.compact(list(dict.fromkeys(["date_id", *table.commit().keys])))
+        table.compact(_file_order(table))
         return labelled_union("stage", {"before": before, "after": layout(table)})
 
     layouts = run_together(warehouse.spark, cluster, names)
@@ -93,4 +123,15 @@ def layout(table: Table) -> DataFrame:
         F.coalesce(F.sum("count"), F.lit(0)).alias("stored_rows"),
         F.count_distinct("file").alias("file_count"),
         F.try_divide(F.count("date_id"), F.count_distinct("date_id")).alias("files_per_day"),
-    ).withColumn("row_count", table.read().groupBy().count().scalar())
+    ).withColumn("row_count", _count_of(table.read()))
+
+
+def _file_order(table: Table) -> list[str]:
+    """By date where there is one. The key follows, so even a huge day is cut into even files."""
+    commit = table.commit()
+    by_date = ["date_id"] if "date_id" in commit.columns.names else []
+    return list(dict.fromkeys([*by_date, *commit.keys]))
+
+
+def _count_of(rows: DataFrame) -> Column:
+    return rows.groupBy().count().scalar()

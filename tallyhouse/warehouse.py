@@ -1,5 +1,6 @@
 """Where a warehouse keeps its tables and the progress records of its jobs."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from tallyhouse.sources.storage import Location
 from tallyhouse.sources.table import Table
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
+# Beside the layers: findings, rejected rows and the memory of incremental jobs.
+AUDIT = "audit"
 
 
 @dataclass(frozen=True)
@@ -25,7 +28,7 @@ class Warehouse:
     def at(cls, spark: SparkSession, tables: str, checkpoints: str) -> "Warehouse":
         """A warehouse with all its tables below one folder. Folders are made on first write."""
         root = Location(spark, tables)
-        return cls(*[root / name for name in (*LAYERS, "audit")], Location(spark, checkpoints))
+        return cls(*[root / name for name in (*LAYERS, AUDIT)], Location(spark, checkpoints))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -39,15 +42,35 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> Table:
         """A table of a layer. Silver records rows before updates too, for its consumers."""
-        folders = {BRONZE: self.bronze_folder, SILVER: self.silver_folder, GOLD: self.gold_folder}
-        return Table(self.spark, folders[layer] / name, preimages=layer == SILVER)
+        return Table(self.spark, self._folders[layer] / name, preimages=layer == SILVER)
 
-    def audit(self, name: str) -> Table:
+    def audit(self, name: str, *, preimages: bool = False) -> Table:
         """A table of findings, rejected rows or job state."""
-        return Table(self.spark, self.audit_folder / name)
+        return Table(self.spark, self.audit_folder / name, preimages=preimages)
 
     def silver(self, name: str) -> DataFrame:
         return self.table(SILVER, name).read()
 
     def gold(self, name: str) -> DataFrame:
         return self.table(GOLD, name).read()
+
+    def tables(self) -> Iterator[tuple[str, str, Table]]:
+        """Every table that has been written, after its layer and its name."""
+        for layer, folder in self._folders.items():
+            for name in folder.names():
+                if (table := self.table(layer, name)).exists():
+                    yield layer, name, table
+
+    def register_views(self) -> None:
+        """Make every table, as it is now, available to Spark SQL as ``<layer>_<name>``."""
+        for layer, name, table in self.tables():
+            table.read().createOrReplaceTempView(f"{layer}_{name}")
+
+    @property
+    def _folders(self) -> dict[str, Location]:
+        return {
+            BRONZE: self.bronze_folder,
+            SILVER: self.silver_folder,
+            GOLD: self.gold_folder,
+            AUDIT: self.audit_folder,
+        }

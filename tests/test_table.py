@@ -145,7 +145,7 @@ def test_unused_folders_can_go_without_harm(table, rows):
     table.compact(["id"])
     table.merge(rows((1, 2, "b")), LATEST)
     table.compact(["id"])
-    unused = table.unused_folders()
+    unused = table.versions.unused_folders()
     assert len(unused) == 2
     for path in unused:
         shutil.rmtree(path)
