@@ -9,12 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import loading, upkeep
 from tallyhouse.layers import facts
 from tallyhouse.layers.summary import WINDOW_DAYS
+from tallyhouse.operators.profile import null_profile
+from tallyhouse.quality import landing_checks
 from tallyhouse.reports.catalog import REPORTS
 from tallyhouse.session import build_session
+from tallyhouse.sources.landing import read_lines
+from tallyhouse.sources.storage import Location
 from tallyhouse.warehouse import AUDIT, LAYERS, Warehouse
 
 type Command = Callable[[Warehouse, argparse.Namespace], DataFrame]
 
+_LANDING_HELP = "folder with a folder of CSV files per feed"
+_LANDING_CHECKS = {
+    "headers": landing_checks.header_drift,
+    "rescued": landing_checks.rescued_fields,
+    "copies": landing_checks.duplicate_files,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print its result or write it to a folder."""
@@ -62,6 +73,17 @@ def _show(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return warehouse.table(options.layer, options.table).read(options.version)
 
 
+def _profile(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return null_profile(_show(warehouse, options))
+
+
+def _inspect(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    lines = read_lines(Location(warehouse.spark, options.landing))
+    if options.check == "schemas":
+        return landing_checks.infer_schemas(lines, warehouse.audit(landing_checks.KEPT_SCHEMAS))
+    return _LANDING_CHECKS[options.check](lines)
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     report, tables = REPORTS[options.name]
     return report(*map(warehouse.gold, tables))
@@ -93,6 +115,14 @@ def _load_options() -> argparse.ArgumentParser:
     return options
 
 
+def _table_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("layer", choices=(*LAYERS, AUDIT))
+    options.add_argument("table")
+    options.add_argument("--version", type=int, help="an earlier version of the table")
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -104,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load = command("load", _load, "refresh the dimensions and load new fact files", _load_options())
-    load.add_argument("--landing", required=True, help="folder with a folder of CSV files per feed")
+    load.add_argument("--landing", required=True, help=_LANDING_HELP)
 
     rebuild = command("rebuild", _rebuild, "redo silver and gold from bronze", _load_options())
     rebuild.add_argument("feed", choices=[fact.name for fact in facts.FACTS])
@@ -112,10 +142,12 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "rewrite the gold facts and summary into files laid out by date")
     command("unused", _unused, "list the data folders that only earlier table versions need")
 
-    show = command("show", _show, "preview a table")
-    show.add_argument("layer", choices=(*LAYERS, AUDIT))
-    show.add_argument("table")
-    show.add_argument("--version", type=int, help="an earlier version of the table")
+    command("show", _show, "preview a table", _table_options())
+    command("profile", _profile, "count the nulls and blanks of each column", _table_options())
+
+    inspect = command("inspect", _inspect, "check the landing files without loading them")
+    inspect.add_argument("check", choices=[*_LANDING_CHECKS, "schemas"])
+    inspect.add_argument("--landing", required=True, help=_LANDING_HELP)
 
     report = command("report", _report, "run a report on the gold tables")
     report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))

@@ -51,6 +51,7 @@ def _orders(lines: DataFrame, returns: DataFrame, products: DataFrame) -> DataFr
         "customer_id",
         F.least(F.greatest("discount_percent", F.lit(0)), F.lit(100)).alias("discount"),
     )
+    came_back = returns.select("transaction_id", F.lit(True).alias("is_returned"))
     orders = (
         look_up(ordered, products.select("product_id", "category_code"), ["product_id"])
         .groupBy("transaction_id")
@@ -61,7 +62,7 @@ def _orders(lines: DataFrame, returns: DataFrame, products: DataFrame) -> DataFr
             F.min(F.struct("seq_no", "discount", *RATED)).alias("first_line"),
         )
         .dropna(subset=["order_date"])
-        .join(returns.select("transaction_id", F.lit(True).alias("is_returned")), "transaction_id", "left")
+        .join(came_back, "transaction_id", "left")
     )
     returned = flag(F.col("is_returned")).alias("returned")
     return orders.select("*", "first_line.*", returned).drop("first_line", "seq_no", "is_returned")

@@ -12,7 +12,9 @@ from tallyhouse.sources.scratch import materialize
 TILE_ITEMS = 256
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+def frequent_pairs(
+    contents: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS
+) -> DataFrame:
     """Every pair of items ``a`` < ``b`` that at least ``min_baskets`` ``baskets`` share, exactly.
 
     Items too rare to reach the threshold are never paired. Nor is a huge basket expanded just for

@@ -102,5 +102,7 @@ def snapshot_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> Dat
     kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     differing = names_where({name: ~before[name].eqNullSafe(after[name]) for name in columns})
     return paired.where(~before.eqNullSafe(after)).select(
-        *keys, kind.alias("change_kind"), F.when(kind == "changed", differing).alias("changed_columns")
+        *keys,
+        kind.alias("change_kind"),
+        F.when(kind == "changed", differing).alias("changed_columns"),
     )

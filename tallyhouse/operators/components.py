@@ -13,7 +13,7 @@ from tallyhouse.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between ``a`` and ``b``: each linked ``node``, and one node of its ``component``."""
+    """For edges from ``a`` to ``b``: each linked ``node``, and one node of its ``component``."""
     edges = materialize(_simplified(edges))
     steps = []
     while not edges.isEmpty():

@@ -38,7 +38,8 @@ def text_profile(rows: DataFrame) -> DataFrame:
         .count()
     )
     # A row of weight zero for each column, so that an empty table is described too.
-    blanks = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)), F.lit(None), F.lit(0))
+    every_column = F.explode(F.lit(rows.columns))
+    blanks = rows.sparkSession.range(0, 1, 1, 1).select(every_column, F.lit(None), F.lit(0))
     count = F.col("count")
     return (
         values.union(blanks)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import any_of
+from tallyhouse.functions.columns import any_of, named
 from tallyhouse.functions.parsing import read_exactly
 
 WRONG_TYPE = "wrong_type"
@@ -15,50 +15,61 @@ SURPLUS_FIELD = "surplus_field"
 RESCUED_TYPE = "array<struct<name: string, value: string, cause: string>>"
 
 
-def column_slots(header: Column, types: Mapping[str, str]) -> Column:
-    """Where each declared column first stands in a header, from 0; -1 if it is missing."""
-    return F.array(*[F.array_position(header, name) - 1 for name in types]).cast("array<int>")
+def with_layout(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Work out once per file what ``fit_to_schema`` needs to know about its ``header``.
+
+    ``slots`` says where each declared column first stands, from 0, or -1 if it is missing.
+    """
+    slots = F.array(*[F.array_position("header", name) - 1 for name in types]).cast("array<int>")
+    return files.withColumn("slots", slots).withColumn(
+        "has_unknown_names", F.size("header") > F.size(F.array_remove("slots", -1))
+    )
 
 
 def fit_to_schema(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Turn ``fields`` into typed columns, given their file's ``header`` and its ``slots``.
+    """Turn ``fields`` into typed columns, given their file's ``header`` and its layout.
 
     Other columns of ``records`` are kept. The new column ``rescued`` lists, in line order, each
     non-empty field that has the wrong type, stands under an unknown or repeated name, or lies
     beyond the header. It is null if there is none.
     """
     fields, header, slots = F.col("fields"), F.col("header"), F.col("slots")
-    place = {name: slots[index] for index, name in enumerate(types)}
-    text = {name: F.nullif(F.get(fields, place[name]), F.lit("")) for name in types}
-    typed = records.withColumns({name: read_exactly(text[name], types[name]) for name in types})
+    place = {name: F.get(slots, index) for index, name in enumerate(types)}
+    text = {name: f"_text_{index}" for index, name in enumerate(types)}
+    filled = {name: F.col(text[name]) != "" for name in types}
+    # Each step is a projection of its own, so that a field is fetched and read only once.
+    typed = records.withColumns({text[name]: F.get(fields, place[name]) for name in types})
+    typed = typed.withColumns(
+        {name: F.when(filled[name], read_exactly(F.col(text[name]), types[name])) for name in types}
+    )
+
+    # Going through a record field by field is slow, so records that plainly fit are spared it.
+    misfits = {n: filled[n] & named(n).isNull() for n in types if types[n] != "string"}
+    has_strays = F.col("has_unknown_names") | (F.size(fields) > F.size(header))
+    misfit_places = F.array(*[F.when(bad, place[name]) for name, bad in misfits.items()])
+    suspect = F.struct(fields, header, slots, misfit_places.cast("array<int>").alias("misfits"))
+    return (
+        typed.withColumn("_suspect", F.when(has_strays | any_of(misfits.values()), suspect))
+        .withColumn("rescued", _leftovers(F.col("_suspect")))
+        .withColumn("rescued", F.when(F.size("rescued") > 0, F.col("rescued")))
+        .drop("fields", "header", "slots", "has_unknown_names", "_suspect", *text.values())
+    )
 
-    misfits = {
-        name: typed[name].isNull() & text[name].isNotNull()
-        for name in types
-        if types[name] != "string"
-    }
 
+def _leftovers(record: Column) -> Column:
     def describe(value: Column, at: Column) -> Column:
         cause = (
-            F.when(at >= F.size(header), SURPLUS_FIELD)
-            .when(~F.array_contains(slots, at), UNKNOWN_COLUMN)
-            .when(any_of((place[name] == at) & bad for name, bad in misfits.items()), WRONG_TYPE)
+            F.when(at >= F.size(record["header"]), SURPLUS_FIELD)
+            .when(~F.array_contains(record["slots"], at), UNKNOWN_COLUMN)
+            .when(F.array_contains(record["misfits"], at), WRONG_TYPE)
         )
-        name = F.coalesce(F.get(header, at), F.concat(F.lit("_c"), at))
+        name = F.coalesce(F.get(record["header"], at), F.concat(F.lit("_c"), at))
         return F.struct(name.alias("name"), value.alias("value"), cause.alias("cause"))
 
-    # Going through a record field by field is slow, so records that plainly fit are spared it.
-    placed = F.size(F.array_remove(slots, -1))
-    suspect = (F.greatest(F.size(fields), F.size(header)) > placed) | any_of(misfits.values())
-    leftovers = F.filter(
-        F.transform(fields, describe),
+    return F.filter(
+        F.transform(record["fields"], describe),
         lambda field: field["cause"].isNotNull() & (field["value"] != ""),
     )
-    return (
-        typed.withColumn("rescued", F.when(suspect, leftovers))
-        .withColumn("rescued", F.when(F.size("rescued") > 0, F.col("rescued")))
-        .drop("fields", "header", "slots")
-    )
 
 
 def rescued_as_text(rescued_json: Column) -> Column:

@@ -19,7 +19,7 @@ def bronze_dimensions(spark: SparkSession, archive_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     landing = export_as_csv(Archive(spark, archive_dir), feeds.DIMENSION_FEEDS)
     loading.load_bronze_dimensions(warehouse, landing)
-    stored = {feed.name: warehouse.table(BRONZE, feed.name).read() for feed in feeds.DIMENSION_FEEDS}
+    stored = {name: table.read() for _, name, table in warehouse.tables()}
     return labelled_union(
         "feed", {name: text_profile(business_columns(rows)) for name, rows in stored.items()}
     )
@@ -76,7 +76,8 @@ def dim_customers_completed(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def products_refresh_new_schema(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Refresh bronze products from an export with other columns; the table keeps those of both."""
-    archive, bronze = Archive(spark, archive_dir), Warehouse.scratch(spark).table(BRONZE, "products")
+    archive, warehouse = Archive(spark, archive_dir), Warehouse.scratch(spark)
+    bronze = warehouse.table(BRONZE, feeds.PRODUCTS.name)
     for export in ("raw_products", "raw_products_next"):
         bronze.replace(with_provenance(archive.table(export)))
     return business_columns(bronze.read())

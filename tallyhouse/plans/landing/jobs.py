@@ -1,20 +1,21 @@
 """Jobs on the archived landing folder, which the table ``landing_lines`` holds line by line."""
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import RESCUED_DATA, SOURCE_FILE
-from tallyhouse.feeds import FACT_FEEDS, FEEDS, Feed
+from tallyhouse.feeds import FEEDS, Feed
 from tallyhouse.layers.facts import ITEMS, RETURNS, SHIPMENTS, Fact
 from tallyhouse.layers.summary import DAILY_SUMMARY, refresh_summary
-from tallyhouse.operators.frames import labelled_union
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.rescue import recover_columns, rescued_as_text
 from tallyhouse.quality import landing_checks
 from tallyhouse.session import run_together
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.replay import FileReplay, archived_name
+from tallyhouse.sources.table import Table
 from tallyhouse.streaming.fact_job import FactJob
 from tallyhouse.streaming.ingest import LandingFolder, ingest_files
 from tallyhouse.streaming.runner import Progress
@@ -46,24 +47,12 @@ def landing_files_to_summary(spark: SparkSession, archive_dir: str) -> DataFrame
 
 
 def ingested_file_state(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Run the loader after half of the files, the rest and none; show which run took which file."""
+    """Load half of the files, then the rest, then nothing; show which run took which file."""
     replay, warehouse = FileReplay(_lines(spark, archive_dir)), Warehouse.scratch(spark)
-
-    def load_three_times(name: str) -> DataFrame:
-        # A feed without declared columns is loaded too, with all its fields rescued.
-        feed, files = FEEDS.get(name, Feed(name, keys=(), types={})), replay.file_names(name)
-        bronze, ledger = warehouse.table(BRONZE, name), warehouse.audit(f"{name}_files")
-        progress = Progress(warehouse.checkpoints / BRONZE / name)
-        file = [F.lit(name), archived_name(F.col(SOURCE_FILE))]
-        half, seen = (len(files) + 1) // 2, []
-        for run, arriving in enumerate([files[:half], files[half:], []], start=1):
-            ingest_files(LandingFolder(replay.land(name, arriving)), feed, bronze, ledger, progress)
-            seen.append(ledger.read().select(*file, F.lit(run), F.lit(0)))
-        return reduce(DataFrame.union, seen, bronze.read().select(*file, F.lit(None), F.lit(1)))
-
     every_file = replay.files.withColumns({"run": F.lit(None).cast("int"), "rows": F.lit(0)})
+    sightings = run_together(spark, partial(_load_in_three_runs, replay, warehouse), replay.feeds)
     return (
-        reduce(DataFrame.union, run_together(spark, load_three_times, replay.feeds), every_file)
+        union_all([every_file, *sightings])
         .groupBy("feed", "file_name")
         .agg(F.min("run").alias("loaded_in_run"), F.sum("rows").alias("rows_loaded"))
     )
@@ -71,22 +60,18 @@ def ingested_file_state(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def landing_schema_inference(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Infer and store each column's type from its first file, and measure how later files fit."""
-    lines, kept = _lines(spark, archive_dir), Warehouse.scratch(spark).audit("landing_schemas")
-    return landing_checks.infer_schemas(lines, landing_checks.csv_headers(lines), kept)
+    kept = Warehouse.scratch(spark).audit(landing_checks.KEPT_SCHEMAS)
+    return landing_checks.infer_schemas(_lines(spark, archive_dir), kept)
 
 
 def landing_header_drift(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Find the files with new, missing or reordered columns against their feed's first file."""
-    return landing_checks.header_drift(landing_checks.csv_headers(_lines(spark, archive_dir)))
+    return landing_checks.header_drift(_lines(spark, archive_dir))
 
 
 def rescued_field_report(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Count what the loaders rescue by feed, field and cause, to guide schema changes."""
-    lines = _lines(spark, archive_dir)
-    headers = landing_checks.csv_headers(lines)
-    return labelled_union(
-        "feed", {feed.name: landing_checks.rescued_fields(lines, headers, feed) for feed in FACT_FEEDS}
-    )
+    return landing_checks.rescued_fields(_lines(spark, archive_dir))
 
 
 def rescued_columns_recovered(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -121,3 +106,25 @@ def _loaded_bronze(spark: SparkSession, archive_dir: str, fact: Fact) -> DataFra
 def _shown_bronze(spark: SparkSession, archive_dir: str, fact: Fact) -> DataFrame:
     rescued = rescued_as_text(F.col(RESCUED_DATA)).alias("rescued")
     return _loaded_bronze(spark, archive_dir, fact).select(SOURCE_FILE, *fact.feed.columns, rescued)
+
+
+def _load_in_three_runs(replay: FileReplay, warehouse: Warehouse, name: str) -> DataFrame:
+    """A row for each file in the feed's ledger after each run, and one for each bronze row."""
+    # A feed without declared columns is loaded too, with all its fields rescued.
+    feed, files = FEEDS.get(name, Feed(name, keys=(), types={})), replay.file_names(name)
+    bronze, ledger = warehouse.table(BRONZE, name), warehouse.audit(f"{name}_files")
+    progress = Progress(warehouse.checkpoints / BRONZE / name)
+
+    def sighted(table: Table, run: int | None, rows: int) -> DataFrame:
+        return table.read().select(
+            F.lit(name).alias("feed"),
+            archived_name(F.col(SOURCE_FILE)).alias("file_name"),
+            F.lit(run).alias("run"),
+            F.lit(rows).alias("rows"),
+        )
+
+    half, ledgers = (len(files) + 1) // 2, []
+    for run, arriving in enumerate([files[:half], files[half:], []], start=1):
+        ingest_files(LandingFolder(replay.land(name, arriving)), feed, bronze, ledger, progress)
+        ledgers.append(sighted(ledger, run, rows=0))
+    return union_all([*ledgers, sighted(bronze, None, rows=1)])

@@ -94,11 +94,12 @@ def order_items_restart(spark: SparkSession, archive_dir: str) -> DataFrame:
                 raise
             job.run(replay.fact_stream())
 
+    gold_day = F.col("transaction_date").alias("dt")
     stored = {
         "bronze_rows": job.table(BRONZE).read().select("dt", F.lit(None).alias("quantity")),
         "silver_rows": job.table(SILVER).read().select("dt", F.lit(None).alias("quantity")),
         "change_rows": job.table(SILVER).changes().select("dt", F.lit(None).alias("quantity")),
-        "gold_rows": job.table(GOLD).read().select(F.col("transaction_date").alias("dt"), "quantity"),
+        "gold_rows": job.table(GOLD).read().select(gold_day, "quantity"),
     }
     return (
         labelled_union("counted_as", stored)
@@ -124,7 +125,11 @@ def returns_reprocess_new_policy(
         warehouse.gold(RETURNS.name)
         .join(before, "transaction_id", "left")
         .select(
-            "transaction_id", "return_days", "within_policy_before", "within_policy", "is_late_return"
+            "transaction_id",
+            "return_days",
+            "within_policy_before",
+            "within_policy",
+            "is_late_return",
         )
     )
 
@@ -142,7 +147,7 @@ def shipments_recover_lost_table(spark: SparkSession, archive_dir: str) -> DataF
 
 
 def gold_table_clustering(spark: SparkSession, archive_dir: str, upserts: int = 4) -> DataFrame:
-    """Compact the gold lines and summary after weekly upserts; show their layout before and after."""
+    """Compact the gold lines and summary after weekly upserts; show the layout before and after."""
     raw, warehouse = Archive(spark, archive_dir).raw(ITEMS.feed), Warehouse.scratch(spark)
     lines = warehouse.table(GOLD, ITEMS.name)
     for delivery in cut_at(raw, "landed_on", weekly_cutoffs(upserts, raw)):

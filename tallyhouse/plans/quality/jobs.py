@@ -13,7 +13,7 @@ from tallyhouse.quality import feed_checks, validation, warehouse_checks
 from tallyhouse.session import run_together
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.replay import catch_up_cutoff
-from tallyhouse.warehouse import Warehouse
+from tallyhouse.warehouse import BRONZE, SILVER, Warehouse
 
 
 def dimension_schema_rejects(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def order_items_quarantine(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Quarantine the order lines with a missing key or an unreadable number, with reasons."""
     checked = validation.validate_order_items(Archive(spark, archive_dir).raw(ORDER_ITEMS))
     return checked.store(Warehouse.scratch(spark), ORDER_ITEMS.name).quarantined.select(
-        "row_id", "landed_on", *ORDER_ITEMS.keys, "quantity", "unit_price", "discount_pct", "reasons"
+        "row_id", "landed_on", *ORDER_ITEMS.keys, *validation.NUMBER_FAULTS, "reasons"
     )
 
 
@@ -63,7 +63,7 @@ def fact_date_ranges(spark: SparkSession, archive_dir: str) -> DataFrame:
     views = Views(spark, archive_dir)
 
     def ranges(raw: DataFrame, feed: Feed) -> DataFrame:
-        layers = {"bronze": feed_checks.cleaned_values(raw, feed), "silver": views.silver(feed.name)}
+        layers = {BRONZE: feed_checks.cleaned_values(raw, feed), SILVER: views.silver(feed.name)}
         return labelled_union(
             "layer", {layer: feed_checks.date_range(rows, feed) for layer, rows in layers.items()}
         )

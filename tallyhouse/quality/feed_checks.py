@@ -43,7 +43,7 @@ def duplicate_keys(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def reconcile_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """One row that says how many raw rows silver keeps, drops for their key, or drops as surplus."""
+    """One row: how many raw rows silver keeps, drops for their key, or drops as surplus."""
     per_key = cleaned_values(raw, feed).groupBy(*feed.keys).count()
     keyless, rows = _lacks_key(feed), F.col("count")
     return per_key.agg(

@@ -1,17 +1,21 @@
-"""Checks of archived landing files, given as ``feed``, ``file_name``, ``line_id``, ``line_text``."""
+"""Checks of landing files, whether they are archived or still lie in their folder.
+
+Each takes their lines as ``feed``, ``file_name``, ``line_text`` and a ``line_id`` that orders them.
+"""
 
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import Feed
+from tallyhouse.feeds import FACT_FEEDS, Feed
 from tallyhouse.functions.csv_fields import split_fields
 from tallyhouse.functions.parsing import read_exactly
 from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.operators.frames import labelled_union
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ranking import with_running_totals
-from tallyhouse.operators.rescue import column_slots, fit_to_schema
+from tallyhouse.operators.rescue import fit_to_schema, with_layout
 from tallyhouse.operators.upsert import MergeRule
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
@@ -19,11 +23,14 @@ from tallyhouse.sources.table import Table
 FILE = ["feed", "file_name"]
 COLUMN = ["feed", "column_name"]
 
+# The audit table that holds the inferred type of each feed's columns.
+KEPT_SCHEMAS = "landing_schemas"
+
 # A column gets the first of these types that fits all its values, or else stays text.
 INFERRED_TYPES = ("bigint", "double", "date", "timestamp")
 
 
-def csv_headers(lines: DataFrame) -> DataFrame:
+def _csv_headers(lines: DataFrame) -> DataFrame:
     """One row per .csv file: its ``header``, that line's id, and its number of data rows."""
     is_filled = F.col("line_text") != ""
     return materialize(
@@ -47,8 +54,9 @@ def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def header_drift(headers: DataFrame) -> DataFrame:
+def header_drift(lines: DataFrame) -> DataFrame:
     """The files whose header differs from that of their feed's first file, and how."""
+    headers = _csv_headers(lines)
     baselines = headers.groupBy("feed").agg(F.min_by("header", "file_name").alias("baseline"))
     header, baseline = F.col("header"), F.col("baseline")
 
@@ -69,10 +77,15 @@ def header_drift(headers: DataFrame) -> DataFrame:
     )
 
 
-def rescued_fields(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
-    """What the loader of a feed rescues from these files, by field name and cause."""
+def rescued_fields(lines: DataFrame) -> DataFrame:
+    """What the fact loaders rescue from these files, by feed, field name and cause."""
+    headers = _csv_headers(lines)
+    return labelled_union("feed", {f.name: _rescued_from(lines, headers, f) for f in FACT_FEEDS})
+
+
+def _rescued_from(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFrame:
     of_feed = F.col("feed") == feed.name
-    layouts = headers.where(of_feed).withColumn("slots", column_slots(F.col("header"), feed.types))
+    layouts = with_layout(headers.where(of_feed), feed.types)
     return (
         fit_to_schema(_records(lines.where(of_feed), layouts), feed.types)
         # The outer form keeps the optimiser from repeating the whole parse in a filter.
@@ -88,12 +101,12 @@ def rescued_fields(lines: DataFrame, headers: DataFrame, feed: Feed) -> DataFram
     )
 
 
-def infer_schemas(lines: DataFrame, headers: DataFrame, kept: Table) -> DataFrame:
+def infer_schemas(lines: DataFrame, kept: Table) -> DataFrame:
     """Add the types of new columns to ``kept``, and measure how all files fit the kept types.
 
     A column's type comes from the first file that names it, and later runs never change it.
     """
-    fits = materialize(_type_fits(lines, headers))
+    fits = materialize(_type_fits(lines, _csv_headers(lines)))
     first_seen = first_per_key(fits, COLUMN, ["file_name"]).select(
         *COLUMN, F.col("file_name").alias("first_file"), "place", _narrowest().alias("kept_type")
     )
@@ -176,7 +189,7 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
 
 
 def _copies(files: DataFrame, content: list[str]) -> DataFrame:
-    """The files that share their ``content`` columns with another, and the least name among them."""
+    """The files that share their ``content`` columns with others, and the least of their names."""
     groups = (
         files.groupBy(*content)
         .agg(F.min("file_name").alias("original_file"), F.count("*").alias("files"))

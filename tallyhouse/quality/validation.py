@@ -18,7 +18,7 @@ MISSING_KEY = "missing_key"
 _READERS = {"int": (read_int, "not_integer"), "date": (read_date, "not_date")}
 
 # The fault that an unreadable number of an order line is reported as.
-_NUMBER_FAULTS = {
+NUMBER_FAULTS = {
     "quantity": "bad_quantity",
     "unit_price": "bad_price",
     "discount_pct": "bad_discount",
@@ -33,7 +33,7 @@ class Sorted:
     quarantined: DataFrame
 
     def store(self, warehouse: Warehouse, name: str) -> "Sorted":
-        """Replace the audit tables ``<name>_accepted`` and ``<name>_quarantine``; read them back."""
+        """Replace and read back the audit tables ``<name>_accepted`` and ``<name>_quarantine``."""
 
         def write(part: tuple[str, DataFrame]) -> DataFrame:
             suffix, rows = part
@@ -87,7 +87,7 @@ def validate_order_items(raw: DataFrame) -> Sorted:
     """Set aside the lines that lack a key, or hold a number that silver would turn into null."""
     cleaned = ITEMS.column_rules()
     faults = {MISSING_KEY: any_of(F.col(key).isNull() for key in ORDER_ITEMS.keys)}
-    for column, fault in _NUMBER_FAULTS.items():
+    for column, fault in NUMBER_FAULTS.items():
         faults[fault] = F.col(column).isNotNull() & cleaned[column].isNull()
     is_faulty = any_of(faults.values())
     return Sorted(

@@ -49,7 +49,7 @@ def monthly_reach(lines: DataFrame) -> DataFrame:
 
 
 def rolling_active_customers(lines: DataFrame, dates: DataFrame, days: int = 30) -> DataFrame:
-    """For each date of the dimension, the lines and distinct customers of the last ``days`` days."""
+    """For each date of the dimension, the lines and distinct customers of the last ``days``."""
     daily = (
         lines.dropna(subset=["customer_id", "transaction_date"])
         .groupBy("transaction_date")

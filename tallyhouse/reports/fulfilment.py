@@ -68,8 +68,9 @@ def order_status(lines: DataFrame, shipments: DataFrame, returns: DataFrame) ->
 def return_rates(lines: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
     """How often the orders that hold each category and brand are returned."""
     names = ["category_name", "brand_name"]
+    labels = products.select("product_id", *names)
     holdings = (
-        look_up(lines.select(ORDER, "product_id"), products.select("product_id", *names), ["product_id"])
+        look_up(lines.select(ORDER, "product_id"), labels, ["product_id"])
         .fillna(NOT_AVAILABLE, subset=names)
         .select(ORDER, *names)
         .distinct()

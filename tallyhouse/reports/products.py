@@ -55,17 +55,21 @@ def top_per_category(
 def abc_classes(
     lines: DataFrame, products: DataFrame, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
-    """Rank the whole catalogue by units sold, and class it by the share sold before each product."""
+    """Rank the whole catalogue by units sold, and class products by the share sold before them."""
     units = (
         lines.where(F.col("quantity") > 0)
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units_sold"))
     )
-    catalogue = materialize(products.select("product_id").join(units, "product_id", "left").fillna(0))
+    catalogue = products.select("product_id").join(units, "product_id", "left")
+    catalogue = materialize(catalogue.fillna(0))
     (all_units,) = catalogue.agg(F.coalesce(F.sum("units_sold"), F.lit(0))).first()
     sold = F.col("units_sold")
     ranked = with_running_totals(
-        catalogue, [], [sold.desc(), "product_id"], {"units_rank": F.lit(1), "cumulative_units": sold}
+        catalogue,
+        groups=[],
+        order=[sold.desc(), "product_id"],
+        totals={"units_rank": F.lit(1), "cumulative_units": sold},
     )
     percent_before = (F.col("cumulative_units") - sold) * 100
     return ranked.withColumn(

@@ -23,7 +23,9 @@ DEFAULTS = {
 MAX_CONCURRENT_JOBS = 8
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session with the library's defaults; without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("tallyhouse").config(map=DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

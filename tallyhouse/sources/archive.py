@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import ARRIVAL, with_provenance
 from tallyhouse.feeds import FACT_FEEDS, FEEDS, Feed
-from tallyhouse.sources.file_stream import Stream, file_reader
+from tallyhouse.sources.file_stream import BATCH_BYTES, Stream, file_reader
 from tallyhouse.sources.storage import Location, input_bytes_within
 
 # Archived fact rows carry the day of their delivery and their number in the feed.
@@ -29,7 +29,8 @@ def spread_if_small(rows: DataFrame, table: DataFrame, share: float = 1.0) -> Da
     A large table is split by its files anyway, and is left unshuffled.
     """
     size = input_bytes_within(table, SMALL_TABLE_BYTES) or 0
-    tasks = min(int(size * share) // LEAST_TASK_BYTES, table.sparkSession.sparkContext.defaultParallelism)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(int(size * share) // LEAST_TASK_BYTES, cores)
     return rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
 
 
@@ -61,8 +62,9 @@ class Archive:
         return Stream(with_arrival(spread_if_small(rows, table)))
 
     def _read_stream(self, name: str, table: DataFrame) -> DataFrame:
+        reader = file_reader(self.spark).option("maxBytesPerTrigger", BATCH_BYTES)
         # A file stream takes a single file only by way of a pattern.
-        return file_reader(self.spark).schema(table.schema).parquet(f"{self._pattern}/{{{name}.parquet}}")
+        return reader.schema(table.schema).parquet(f"{self._pattern}/{{{name}.parquet}}")
 
     @property
     def _pattern(self) -> str:

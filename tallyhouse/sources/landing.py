@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.bookkeeping import ARRIVAL, INGESTED_AT, RESCUED_DATA, SOURCE_FILE
 from tallyhouse.feeds import Feed
 from tallyhouse.functions.csv_fields import has_open_quote, split_fields
-from tallyhouse.operators.rescue import column_slots, fit_to_schema
+from tallyhouse.operators.rescue import fit_to_schema, with_layout
 from tallyhouse.sources.file_stream import Stream, file_reader
 from tallyhouse.sources.storage import Location
 
@@ -23,12 +23,19 @@ def line_stream(folder: Location, files_per_batch: int = FILES_PER_BATCH) -> Str
     reader = file_reader(folder.spark).options(
         pathGlobFilter="*.csv", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
     )
-    lines = reader.text(folder.pattern, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("text"),
+    return Stream(_placed(reader.text(folder.pattern, lineSep="\n")))
+
+
+def read_lines(root: Location) -> DataFrame:
+    """Every line of every file in a folder that has a folder per feed, for the landing checks."""
+    scan = root.spark.read.text(root.pattern, lineSep="\n", recursiveFileLookup=True)
+    names = F.split(_name_within(root, F.col("path")), "/", 2)
+    return number_lines(_placed(scan)).select(
+        names[0].alias("feed"),
+        F.get(names, 1).alias("file_name"),
+        F.struct("split", "line").alias("line_id"),
+        _without_line_end(F.col("text")).alias("line_text"),
     )
-    return Stream(lines)
 
 
 def number_lines(batch: DataFrame) -> DataFrame:
@@ -84,34 +91,21 @@ def join_broken_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
 
 def bronze_rows(records: DataFrame, splits: DataFrame, feed: Feed) -> DataFrame:
     """One typed row per non-empty record after a header, with rescued fields and provenance."""
-    layouts = splits.select(
-        "path",
-        "split",
-        "first_line",
-        SOURCE_FILE,
-        F.substring_index(SOURCE_FILE, "/", 1).alias("delivery"),
-        "header",
-        column_slots(F.col("header"), feed.types).alias("slots"),
-    )
+    delivery = F.substring_index(SOURCE_FILE, "/", 1).alias("delivery")
+    files = splits.select("path", "split", "first_line", SOURCE_FILE, delivery, "header")
     is_header = (F.col("split") == 0) & (F.col("line") == F.col("first_line"))
     split_up = (
         records.where(~F.col("text").isin("", "\r"))
-        .join(layouts, ["path", "split"])
+        .join(with_layout(files, feed.types), ["path", "split"])
         .where(~is_header)
-        .select(
-            _fields(F.col("text")).alias("fields"),
-            "header",
-            "slots",
-            SOURCE_FILE,
-            F.struct("delivery", SOURCE_FILE, "split", "line").alias(ARRIVAL),
-        )
+        .withColumn("fields", _fields(F.col("text")))
     )
     return fit_to_schema(split_up, feed.types).select(
         *feed.columns,
         F.to_json("rescued").alias(RESCUED_DATA),
         SOURCE_FILE,
         F.current_timestamp().alias(INGESTED_AT),
-        ARRIVAL,
+        F.struct("delivery", SOURCE_FILE, "split", "line").alias(ARRIVAL),
     )
 
 
@@ -124,8 +118,20 @@ def loaded_files(splits: DataFrame) -> DataFrame:
     )
 
 
+def _placed(scan: DataFrame) -> DataFrame:
+    return scan.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("text"),
+    )
+
+
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
+
+
 def _fields(record: Column) -> Column:
-    return split_fields(F.rtrim(record, F.lit("\r")))
+    return split_fields(_without_line_end(record))
 
 
 def _name_within(folder: Location, uri: Column) -> Column:

@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.bookkeeping import PROCESSED_TIME, SOURCE_VERSION
 from tallyhouse.layers.facts import Fact
 from tallyhouse.operators.upsert import CHANGE_TYPE, NEW_IMAGES, MergeRule
-from tallyhouse.sources.file_stream import Batch, Stream
+from tallyhouse.sources.file_stream import BATCH_BYTES, Batch, Stream
 from tallyhouse.sources.table import COMMIT_VERSION, Table
 from tallyhouse.streaming.ingest import LandingFolder, ingest_files
 from tallyhouse.streaming.runner import Progress, catch_up
 from tallyhouse.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
-# A backlog is worked off in batches of at most this size, so a failure loses little work.
-BATCH_BYTES = 1 << 40
-
 
 @dataclass(frozen=True)
 class FactJob:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import Feed
 from tallyhouse.sources import landing
 from tallyhouse.sources.file_stream import Batch
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import Progress, catch_up
@@ -33,16 +34,11 @@ def ingest_files(
 
     def write(text: DataFrame, batch: Batch | None) -> None:
         records = landing.number_lines(text)
-        splits = landing.describe_splits(records, source.folder).persist()
-        try:
-            # This also fills the cache, so the joins below are planned with its true size.
-            (open_quotes,) = splits.agg(F.sum("open_quotes")).first()
-            if source.multiline and open_quotes:
-                records = landing.join_broken_records(records, splits)
-            bronze.append(landing.bronze_rows(records, splits, feed), batch)
-            ledger.append(landing.loaded_files(splits), batch)
-        finally:
-            splits.unpersist()
+        splits = materialize(landing.describe_splits(records, source.folder))
+        if source.multiline and not splits.where(F.col("open_quotes") > 0).isEmpty():
+            records = landing.join_broken_records(records, splits)
+        bronze.append(landing.bronze_rows(records, splits, feed), batch)
+        ledger.append(landing.loaded_files(splits), batch)
 
     lines = landing.line_stream(source.folder, source.files_per_batch)
     catch_up(lines, write, [bronze, ledger], progress, replayable=False)

@@ -20,16 +20,17 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _NEXT_PRODUCT_COLUMNS = [c for c in feeds.PRODUCTS.columns if c != "size"] + ["origin_country"]
+_LANDING_TYPES = {"row_id": "bigint", "landed_on": "date"}
+_CHANGE_TYPES = {"change_id": "bigint", "commit_version": "bigint", "change_type": "string"}
 _NUMBERS = {"quantity": "int", "unit_price": "double", "discount_pct": "double"}
 
 TABLE_TYPES = {
     **{f"raw_{f.name}": dict.fromkeys(f.columns, "string") for f in feeds.DIMENSION_FEEDS},
-    **{f"raw_{f.name}": {"row_id": "bigint", "landed_on": "date"} | f.types for f in feeds.FACT_FEEDS},
+    **{f"raw_{f.name}": _LANDING_TYPES | f.types for f in feeds.FACT_FEEDS},
     "raw_products_next": dict.fromkeys(_NEXT_PRODUCT_COLUMNS, "string"),
-    "landing_lines": {"line_id": "bigint"} | dict.fromkeys(["feed", "file_name", "line_text"], "string"),
-    "order_item_changes": {"change_id": "bigint", "commit_version": "bigint", "change_type": "string"}
-    | feeds.ORDER_ITEMS.types
-    | _NUMBERS,
+    "landing_lines": {"line_id": "bigint"}
+    | dict.fromkeys(["feed", "file_name", "line_text"], "string"),
+    "order_item_changes": _CHANGE_TYPES | feeds.ORDER_ITEMS.types | _NUMBERS,
 }
 
 FIRST_DAY = date(2025, 5, 20)
@@ -40,7 +41,8 @@ def write_archive(folder: Path, tables: dict[str, list[dict]]) -> str:
     folder.mkdir(exist_ok=True)
     for name, types in TABLE_TYPES.items():
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in types.items()})
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -54,9 +56,11 @@ _DAY_TEXTS = [str(day(n)) for n in range(0, 30, 4)] + [
 ]
 _CUSTOMERS = [f"C{n}" for n in range(25)] + ["GUEST"] * 10 + ["c1", "C1 ", "Ünal", "😀", "ｚ", None]
 _PRODUCTS = [f"P{n}" for n in range(14)] + ["P0", "P1", "P2"] * 4 + ["p1", "é", None]
-_CATEGORIES = ["toy", "TOY", "TOYS", "BKS", "BOOKS", "books", "GRCY", "GROCERY", " toy", "odd", None]
+_CATEGORIES = ["toy", "TOY", "TOYS", "BKS", "BOOKS", "books", "GRCY", "GROCERY"]
+_CATEGORIES += [" toy", "odd", None]
 _BRANDS = ["B1", "B2", "B3", "B4", "b1", " B-2!", "B_3", "***", "Bé4", None]
-_INTEGERS = ["1", "2", "4", "2025", "-3", " 7 ", "007", "-0", "+1", "1.0", "1234567890", "x", "", None]
+_INTEGERS = ["1", "2", "4", "2025", "-3", " 7 ", "007", "-0"]
+_INTEGERS += ["+1", "1.0", "1234567890", "x", "", None]
 
 _PRODUCT_VALUES = {
     "product_id": _PRODUCTS + ["unsold", "P20", "P21", "P22"],
@@ -82,8 +86,10 @@ _LINE_VALUES = {
     + [datetime(2025, 6, 1, hour, 0) for hour in (0, 9, 23)],
     "customer_id": _CUSTOMERS + ["stranger"],
     "product_id": _PRODUCTS + ["unlisted"],
-    "quantity": ["1", "2", "3", "5"] * 4 + ["Two", "two", " Two", "0", "-1", " 3 ", "1.0", "3\n", "", None],
-    "unit_price": ["700", "$19.99", "5.25"] * 5 + ["$ 5$", "-2.5", "0", "1,299.00", "£3", "1e2", "", None],
+    "quantity": ["1", "2", "3", "5"] * 4
+    + ["Two", "two", " Two", "0", "-1", " 3 ", "1.0", "3\n", "", None],
+    "unit_price": ["700", "$19.99", "5.25"] * 5
+    + ["$ 5$", "-2.5", "0", "1,299.00", "£3", "1e2", "", None],
     "unit_price_currency": ["INR"] * 8 + ["USD", "USD", "inr", None],
     "discount_pct": ["7%", "0%", "12.5"] * 5 + ["%5%", "100%", "120%", "-5%", "ten", None],
     "tax_amount": [1.5, 0.0, 20.25] * 4 + [-1.0, -0.0, None],
@@ -96,14 +102,18 @@ _VALUES = {
         "brand_name": [" Ash ", "Birch", "Cedar\t", "Élan", "Not Available", None],
         "category_code": _CATEGORIES + ["TOYS", "BOOKS", "GRCY"] * 3,
     },
-    "raw_categories": {"category_code": _CATEGORIES[:7] + [None], "category_name": ["Toys", "É", None]},
+    "raw_categories": {
+        "category_code": _CATEGORIES[:7] + [None],
+        "category_name": ["Toys", "É", None],
+    },
     "raw_customers": {
         "customer_id": _CUSTOMERS + [f"idle{n}" for n in range(20)],
         "phone": [f"+999-{n}" for n in range(30)]
         + [f"(999) {n}" for n in range(30)]
         + ["000", "0-0", "none", "", "٣", None, None] * 3,
         "country_code": ["IN", None],
-        "country": ["India", "India", "Canada", "United Arab Emirates", "United Arab Emirated", None],
+        "country": ["India", "India", "Canada"]
+        + ["United Arab Emirates", "United Arab Emirated", None],
         "state": ["MH", "KA", "IL", "DU", "mh", "MH ", None],
     },
     "raw_calendar": {
@@ -121,7 +131,8 @@ _VALUES = {
         "order_dt": [str(day(0))] * 20 + _DAY_TEXTS,
         "return_ts": [f"{day(n)}{gap}10:00:00" for n in (-2, 15, 16, 30, 31) for gap in " T"]
         + [f" {day(15)} 23:59:59 ", f"{day(3)} 24:00:00", f"{day(3)}", "2025-03-09 02:30:00", None],
-        "reason": ["late", " LATE ", "late\t", "zu groß", 'said "no",\nthen left', "a\r\nb", "", None],
+        "reason": ["late", " LATE ", "late\t", "zu groß"]
+        + ['said "no",\nthen left', "a\r\nb", "", None],
     },
     "raw_order_shipments": {
         "shipment_id": [1, 2, 3, None],
@@ -143,7 +154,7 @@ _ROWS = {"raw_brands": 16, "raw_categories": 14, "raw_order_items": 700, "order_
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """Tables with few keys, many conflicts, a dominant key, and row numbers out of landing order."""
+    """Tables with few keys, many conflicts, a dominant key, and row numbers in no order."""
     rng = random.Random(seed)
     tables = {
         name: [_random_row(rng, values) for _ in range(_ROWS.get(name, 100))]
@@ -162,7 +173,9 @@ def _random_row(rng: random.Random, values: dict[str, list]) -> dict:
 
 
 def _landing_lines(rng: random.Random) -> list[dict]:
-    files = {("other_feed", "a.csv"): ["n,when", "1,2025-01-01T10:00:00", "2.5,2025-01-01 11:00:00"]}
+    undeclared = ["n,when", "1,2025-01-01T10:00:00", "2.5,2025-01-01 11:00:00"]
+    damaged = ["", " ", ",", '""', '1,"open', '2,5" x']
+    files = {("other_feed", "a.csv"): undeclared}
     for feed in feeds.FACT_FEEDS:
         columns = feed.columns
         headers = {
@@ -176,7 +189,7 @@ def _landing_lines(rng: random.Random) -> list[dict]:
         }
         for name, header in headers.items():
             body = [_landing_line(rng, feed, header) for _ in range(25)]
-            files[feed.name, name] = [csv_line(header), *body, "", " ", ",", '""', '1,"open', '2,5" x']
+            files[feed.name, name] = [csv_line(header), *body, *damaged]
         first = files[feed.name, "01.csv"]
         files[feed.name, "01.csv.again.csv"] = first
         files[feed.name, "01_swapped.csv"] = [first[0], first[2], first[1], *first[3:]]
@@ -187,20 +200,22 @@ def _landing_lines(rng: random.Random) -> list[dict]:
     rng.shuffle(turns)
     unread = {file: iter(lines) for file, lines in files.items()}
     return [
-        {"line_id": 3 * at - 40, "feed": feed, "file_name": name, "line_text": next(unread[feed, name])}
+        dict(line_id=3 * at - 40, feed=feed, file_name=name, line_text=next(unread[feed, name]))
         for at, (feed, name) in enumerate(turns)
     ]
 
 
 def _landing_line(rng: random.Random, feed: feeds.Feed, header: list[str]) -> str:
     row = _random_row(rng, _VALUES[f"raw_{feed.name}"]) | {"never_filled": None}
-    misfits = ["x", " 1", "1.5", "3000000000", "9" * 20, "2025-02-30", "2025-06-01T10:00:00", "a=b;c"]
+    misfits = ["x", " 1", "1.5", "3000000000", "9" * 20]
+    misfits += ["2025-02-30", "2025-06-01T10:00:00", "a=b;c"]
     values = [
         rng.choice(misfits) if name not in row or rng.random() < 0.06 else row[name]
         for name in header
     ]
     values = rng.choice([values] * 8 + [values[:2], [*values, "", 'say "hi", ok']])
-    return csv_line(["" if v is None else str(v).replace("\n", " ").replace("\r", " ") for v in values])
+    texts = ["" if value is None else str(value) for value in values]
+    return csv_line([text.replace("\n", " ").replace("\r", " ") for text in texts])
 
 
 def csv_line(values: list[str]) -> str:

@@ -41,7 +41,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def in_order(rows) -> list[tuple]:
-    """Sort rows with nulls last. Floats come last in the key, as rounding errors could swap rows."""
+    """Sort rows with nulls last. Floats count last, as rounding errors could swap rows."""
 
     def key(row: tuple) -> tuple:
         exact = [(v is None, 0 if v is None or isinstance(v, float) else v) for v in row]

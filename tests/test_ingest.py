@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.bookkeeping import business_columns
 from tallyhouse.feeds import ORDER_RETURNS
 from tallyhouse.layers.facts import RETURNS
+from tallyhouse.operators.rescue import recover_columns
 from tallyhouse.quality import landing_checks
 from tallyhouse.sources.csv_exports import read_export, write_export
 from tallyhouse.sources.replay import FileReplay, archived_name
@@ -23,7 +24,8 @@ from tests.support import assert_same_rows, frame, rows_of
 
 HEADER = "order_id,order_dt,return_ts,reason"
 LINES = "feed string, file_name string, line_id long, line_text string"
-HARD_TEXTS = [" padded ", 'a "b", c', "one\ntwo", "one\r\ntwo", "cr\r", "\n\n", '"', "\\", '\\"', "#", "é😀", "\t"]
+HARD_TEXTS = [" padded ", 'a "b", c', "one\ntwo", "one\r\ntwo", "cr\r", "\n\n"]
+HARD_TEXTS += ['"', "\\", '\\"', "#", "é😀", "\t"]
 
 
 @pytest.fixture
@@ -48,7 +50,8 @@ def deliver(tmp_path, landing):
 
 
 def loaded(job, *columns):
-    return [tuple(row) for row in job.table(BRONZE).read().orderBy("arrival").select(*columns).collect()]
+    in_order = job.table(BRONZE).read().orderBy("arrival")
+    return [tuple(row) for row in in_order.select(*columns).collect()]
 
 
 def test_each_file_is_loaded_once(job, landing, deliver):
@@ -72,9 +75,11 @@ def test_each_file_is_loaded_once(job, landing, deliver):
 
 
 def test_what_does_not_fit_is_rescued_as_json(job, landing, deliver):
-    deliver("a+b %.csv", "﻿reason,note,order_id,reason", 'late,"x;y=""z""",one,again,more', end="\r\n")
+    header = "\N{BYTE ORDER MARK}reason,note,order_id,reason"
+    deliver("a+b %.csv", header, 'late,"x;y=""z""",one,again,more', end="\r\n")
     job.load_bronze(landing)
-    ((name, order_id, reason, rescued),) = loaded(job, "source_file", "order_id", "reason", "rescued_data")
+    shown = ["source_file", "order_id", "reason", "rescued_data"]
+    ((name, order_id, reason, rescued),) = loaded(job, *shown)
     assert (name, order_id, reason) == ("a+b %.csv", None, "late")
     assert [tuple(field.values()) for field in json.loads(rescued)] == [
         ("note", 'x;y="z"', "unknown_column"),
@@ -84,14 +89,26 @@ def test_what_does_not_fit_is_rescued_as_json(job, landing, deliver):
     ]
 
 
+def test_rescued_fields_can_be_won_back_as_columns(job, landing, deliver):
+    deliver("a.csv", "order_id,reason,Reason,kg", "1,kept,other,2.5", "2,,found,heavy", "x,,,")
+    job.load_bronze(landing)
+    wanted = {"order_id": "bigint", "reason": "string", "kg": "double"}
+    recovered = recover_columns(job.table(BRONZE).read(), F.col("rescued_data"), wanted)
+    expected = [(1, "kept", 2.5), (2, "found", None), (None, None, None)]
+    assert rows_of(recovered.select(*wanted)) == expected
+
+
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
-def test_records_with_line_breaks_survive_being_split_over_tasks(job, landing, deliver, settings, end):
+def test_records_with_line_breaks_survive_being_split_over_tasks(
+    job, landing, deliver, settings, end
+):
     settings("spark.sql.files.maxPartitionBytes", 150)
     rng = random.Random(end)
     records = [(n, rng.choice([*HARD_TEXTS, "plain", "long\n" * 90])) for n in range(80)]
     deliver("a.csv", "order_id,reason", *[csv_line(list(record)) for record in records], end=end)
     job.load_bronze(replace(landing, multiline=True))
-    assert loaded(job, "order_id", "reason", "rescued_data") == [(*record, None) for record in records]
+    expected = [(*record, None) for record in records]
+    assert loaded(job, "order_id", "reason", "rescued_data") == expected
 
 
 def test_a_stray_quote_spoils_no_other_line(job, landing, deliver):
@@ -111,11 +128,13 @@ def test_bronze_is_never_silently_restarted(job, landing, deliver, folder, lost)
 
 def test_a_long_archived_file_is_replayed_in_parts_and_in_order(spark, job):
     texts = ["reason,order_id", *[f"r,{n}" for n in range(50)]]
-    lines = [("returns", name, n * n, text) for n, text in enumerate(texts) for name in ("_a.csv", "b.txt")]
+    names = ("_a.csv", "b.txt")
+    lines = [("returns", name, n * n, text) for n, text in enumerate(texts) for name in names]
     folder = FileReplay(frame(spark, lines[::-1], LINES), lines_per_part=5).land("returns")
     job.load_bronze(LandingFolder(folder))
     assert job.file_ledger.read().count() == 11
-    assert loaded(job, archived_name(F.col("source_file")), "order_id") == [("_a.csv", n) for n in range(50)]
+    expected = [("_a.csv", n) for n in range(50)]
+    assert loaded(job, archived_name(F.col("source_file")), "order_id") == expected
 
 
 def test_an_inferred_schema_is_kept_and_can_drive_the_loader(spark, warehouse, landing, deliver):
@@ -123,8 +142,9 @@ def test_an_inferred_schema_is_kept_and_can_drive_the_loader(spark, warehouse, l
     files = {"b.csv": ["order_id,kg", "1,2"], "a.csv": ["kg,order_id,day", "2.5,2,2025-01-31"]}
     for name, texts in files.items():
         deliver(name, *texts)
-        lines = frame(spark, [(ORDER_RETURNS.name, name, *line) for line in enumerate(texts)], LINES)
-        report = landing_checks.infer_schemas(lines, landing_checks.csv_headers(lines), kept)
+        numbered = [(ORDER_RETURNS.name, name, *line) for line in enumerate(texts)]
+        lines = frame(spark, numbered, LINES)
+        report = landing_checks.infer_schemas(lines, kept)
     drifted = report.where("misfit_count > 0").select("column_name", "kept_type", "overall_type")
     assert rows_of(drifted) == [("kg", "bigint", "double")]
 
@@ -132,15 +152,18 @@ def test_an_inferred_schema_is_kept_and_can_drive_the_loader(spark, warehouse, l
     assert feed.types == {"order_id": "bigint", "kg": "bigint", "day": "date"}
     job = FactJob(warehouse, replace(RETURNS, feed=feed))
     job.load_bronze(landing)
-    assert loaded(job, "order_id", "kg", F.col("rescued_data").isNull()) == [(2, None, False), (1, 2, True)]
+    fits = F.col("rescued_data").isNull()
+    assert loaded(job, "order_id", "kg", fits) == [(2, None, False), (1, 2, True)]
 
 
 def test_an_export_comes_back_unedited(spark, folder):
     rows = [(text, text) for text in [*HARD_TEXTS, "x", "x", None, "null"]]
-    write_export(frame(spark, [*rows, ("", "y")], "a string, b string").repartition(3), folder / "export")
+    export = frame(spark, [*rows, ("", "y")], "a string, b string")
+    write_export(export.repartition(3), folder / "export")
     read = read_export(folder / "export")
     assert_same_rows(rows_of(business_columns(read)), [*rows, (None, "y")])
-    assert read.where("source_file LIKE '%.csv' AND ingested_at IS NOT NULL").count() == len(rows) + 1
+    has_provenance = "source_file LIKE '%.csv' AND ingested_at IS NOT NULL"
+    assert read.where(has_provenance).count() == len(rows) + 1
 
 
 def test_an_export_whose_files_disagree_on_the_header_fails(tmp_path, folder):

@@ -30,7 +30,8 @@ def results(request, spark):
     def run(job, archive_dir):
         return job(spark, archive_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["job"], case["archive"]): pool.submit(
@@ -48,4 +49,5 @@ def test_job_gives_what_its_sql_gives(job, archive, results, request):
     if archive == "empty_archive" and job.__name__ in ROWS_WITHOUT_INPUT:
         assert result["row_count"].to_pylist() == [0] * ROWS_WITHOUT_INPUT[job.__name__]
     else:
-        assert_matches_sql(result, connect(request.getfixturevalue(archive)), statement(job.__name__))
+        connection = connect(request.getfixturevalue(archive))
+        assert_matches_sql(result, connection, statement(job.__name__))

@@ -33,7 +33,8 @@ def skewed_facts(spark):
 
 @pytest.fixture
 def dimension(spark):
-    return materialize(spark.range(4000).select(F.col("id").alias("key"), F.hash("id").alias("label")))
+    keys = spark.range(4000).toDF("key")
+    return materialize(keys.withColumn("label", F.hash("key")))
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -100,7 +101,11 @@ def test_a_history_gives_the_table_as_of_any_version(spark):
 def test_the_cube_equals_sparks_own(spark):
     rng = random.Random(2)
     rows = [
-        (*rng.choices(["x", "y", None], k=3), rng.choice([1, 1, 1, 2, 3, 4, 5, None]), rng.choice([1, None]))
+        (
+            *rng.choices(["x", "y", None], k=3),
+            rng.choice([1, 1, 1, 2, 3, 4, 5, None]),
+            rng.choice([1, None]),
+        )
         for _ in range(80)
     ]
     facts = frame(spark, rows, "fixed string, a string, b string, who long, amount long")
@@ -108,7 +113,8 @@ def test_the_cube_equals_sparks_own(spark):
         [["fixed", *subset] for subset in ([], ["a"], ["b"], ["a", "b"])], "fixed", "a", "b"
     ).agg(F.grouping_id(), F.sum("amount"), F.count_distinct("who"))
     cube = exact_cube(facts, ["fixed"], ["a", "b"], {"total": F.col("amount")}, {"people": "who"})
-    assert rows_of(cube.select("fixed", "a", "b", "rolled_up", "total", "people")) == rows_of(expected)
+    shown = cube.select("fixed", "a", "b", "rolled_up", "total", "people")
+    assert rows_of(shown) == rows_of(expected)
 
 
 def test_heavy_hitters_are_exact_at_the_threshold(spark):
@@ -123,7 +129,8 @@ def test_components_follow_long_chains_and_stars(spark):
     odd = [(7000, 7000), (7001, None), (8000, 8001), (8001, 8000)]
     labels = connected_components(frame(spark, [*pairwise(chain), *star, *odd], "a long, b long"))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
-    assert sorted(nodes for _, nodes in groups) == [sorted(chain), [*range(5000, 5400)], [8000, 8001]]
+    expected = [sorted(chain), [*range(5000, 5400)], [8000, 8001]]
+    assert sorted(nodes for _, nodes in groups) == expected
     assert all(component in nodes for component, nodes in groups)
 
 

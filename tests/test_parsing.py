@@ -37,7 +37,9 @@ def applied(spark, function, texts):
         ),
         (
             parsing.read_timestamp,
-            dict.fromkeys(["2025-03-09 02:30:00", " 2025-03-09T02:30:00"], datetime(2025, 3, 9, 2, 30)),
+            dict.fromkeys(
+                ["2025-03-09 02:30:00", " 2025-03-09T02:30:00"], datetime(2025, 3, 9, 2, 30)
+            ),
             ["2025-03-09", "2025-03-09 24:00:00", "2025-03-09 10:00:60", "2025-03-09 10:00:00Z"],
         ),
     ],

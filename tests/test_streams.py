@@ -13,10 +13,10 @@ from tallyhouse.plans.sql_statements import statement
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.replay import RowReplay
 from tallyhouse.sources.storage import Location
-from tallyhouse.streaming import live_sales
 from tallyhouse.streaming.alerts import raise_unshipped_alerts
 from tallyhouse.streaming.bounded_dedup import drop_recent_repeats
 from tallyhouse.streaming.fact_job import FactJob
+from tallyhouse.streaming.live_sales import EXACT_DAILY_SUMMARY, HOURLY_SALES, total_arriving_lines
 from tallyhouse.streaming.refunds import update_returned_lines
 from tallyhouse.streaming.runner import Progress
 from tallyhouse.streaming.totals import update_totals
@@ -34,7 +34,8 @@ def archive(spark, awkward_archive):
 @pytest.fixture
 def assert_equals(awkward_archive):
     def check(rows, name):
-        assert_matches_sql(business_columns(rows).toArrow(), connect(awkward_archive), statement(name))
+        result = business_columns(rows).toArrow()
+        assert_matches_sql(result, connect(awkward_archive), statement(name))
 
     return check
 
@@ -83,7 +84,9 @@ def in_no_order(raw, column="row_id"):
         (SHIPMENTS, "gold_order_shipments"),
     ],
 )
-def test_gold_is_the_same_when_files_are_read_in_any_order(archive, warehouse, assert_equals, fact, expected):
+def test_gold_is_the_same_when_files_are_read_in_any_order(
+    archive, warehouse, assert_equals, fact, expected
+):
     job, replay = FactJob(warehouse, fact, batch_bytes=1), in_no_order(archive.raw(fact.feed))
     for delivery in replay:
         job.load_bronze(replay.fact_stream())
@@ -98,7 +101,9 @@ def test_gold_is_the_same_when_files_are_read_in_any_order(archive, warehouse, a
     assert [job.table(layer).commit().version for layer in LAYERS] == versions
 
 
-def test_returns_survive_a_stop_after_every_write(archive, warehouse, assert_equals, with_a_stop_after_every_write):
+def test_returns_survive_a_stop_after_every_write(
+    archive, warehouse, assert_equals, with_a_stop_after_every_write
+):
     job, replay = FactJob(warehouse, RETURNS), in_arrival_order(archive.raw(RETURNS.feed))
     for _ in replay:
         with_a_stop_after_every_write(lambda: job.run(replay.fact_stream()))
@@ -108,7 +113,9 @@ def test_returns_survive_a_stop_after_every_write(archive, warehouse, assert_equ
 
 
 @pytest.mark.parametrize("lost", ["silver_folder", "gold_folder", "audit_folder"])
-def test_a_lost_table_is_restored_with_its_history(archive, warehouse, folder, assert_equals, caplog, lost):
+def test_a_lost_table_is_restored_with_its_history(
+    archive, warehouse, folder, assert_equals, caplog, lost
+):
     replay = RowReplay(archive.raw(RETURNS.feed), "landed_on", [day(30)])
     damaged = replace(warehouse, **{lost: folder / "empty"})
     for state, _ in zip((warehouse, damaged), replay, strict=True):
@@ -132,29 +139,45 @@ def test_runs_go_on_after_a_rebuild(archive, warehouse, assert_equals):
     assert_equals(warehouse.gold(RETURNS.name), "gold_order_returns")
 
 
-def test_totals_follow_corrections_exactly(archive, warehouse, folder, with_a_stop_after_every_write):
+def test_totals_follow_corrections_exactly(
+    archive, warehouse, folder, with_a_stop_after_every_write
+):
     job, replay = FactJob(warehouse, CORRECTED_ITEMS), in_arrival_order(archive.raw(ITEMS.feed))
     totals, progress = warehouse.table(GOLD, "totals"), Progress(folder / "progress")
     for _ in replay:
         job.load_silver(replay.fact_stream())
         with_a_stop_after_every_write(
-            lambda: update_totals(job.table(SILVER), totals, live_sales.EXACT_DAILY_SUMMARY, progress)
+            lambda: update_totals(job.table(SILVER), totals, EXACT_DAILY_SUMMARY, progress)
         )
         expected = summarise(ITEMS.to_gold(warehouse.silver(ITEMS.name)))
         assert_same_rows(rows_of(totals.read()), rows_of(expected))
     assert not totals.changes(kinds=["delete"]).isEmpty()
 
 
-def test_new_lines_rewrite_only_the_totals_that_they_touch(archive, warehouse, folder, assert_equals):
-    job, replay = FactJob(warehouse, ITEMS), RowReplay(archive.raw(ITEMS.feed), "landed_on", [day(48)])
+def test_new_lines_rewrite_only_the_totals_that_they_touch(
+    archive, warehouse, folder, assert_equals
+):
+    job = FactJob(warehouse, ITEMS)
+    replay = RowReplay(archive.raw(ITEMS.feed), "landed_on", [day(48)])
     totals = warehouse.table(GOLD, "totals")
     for _ in replay:
         job.load_silver(replay.fact_stream())
-        update_totals(job.table(SILVER), totals, live_sales.HOURLY_SALES, Progress(folder / "progress"))
+        update_totals(job.table(SILVER), totals, HOURLY_SALES, Progress(folder / "progress"))
     assert 0 < totals.changes(after=0).count() <= job.table(SILVER).changes(after=0).count()
     assert_equals(totals.read(), "stream_hourly_sales")
 
 
+def test_live_totals_count_each_line_once_in_any_order_and_despite_stops(
+    archive, warehouse, assert_equals, with_a_stop_after_every_write
+):
+    replay = in_no_order(archive.raw(ITEMS.feed))
+    for _ in replay:
+        totals = with_a_stop_after_every_write(
+            lambda: total_arriving_lines(warehouse, "hours", HOURLY_SALES, replay.fact_stream())
+        )
+    assert_equals(totals.read(), "stream_hourly_sales")
+
+
 def test_upstream_changes_may_be_read_in_any_order(archive, warehouse, assert_equals):
     replay = in_no_order(archive.table("order_item_changes"), "change_id")
     for _ in replay:
@@ -175,7 +198,9 @@ def test_returns_match_whichever_feed_comes_first(archive, warehouse, assert_equ
     assert_equals(matches.read(), "stream_returned_lines")
 
 
-def test_alerts_are_raised_once_despite_stops(archive, warehouse, assert_equals, with_a_stop_after_every_write):
+def test_alerts_are_raised_once_despite_stops(
+    archive, warehouse, assert_equals, with_a_stop_after_every_write
+):
     lines, shipments = (in_arrival_order(archive.raw(fact.feed)) for fact in (ITEMS, SHIPMENTS))
     for _ in zip(lines, shipments, strict=True):
         alerts = with_a_stop_after_every_write(
@@ -195,7 +220,8 @@ def test_bounded_dedup_forgets_old_lines_and_survives_stops(
         )
     shown = passed.read().select("row_id", "landed_on", *ITEMS.feed.keys, "quantity", "unit_price")
     assert_equals(shown, "stream_dedup_bounded")
-    assert rows_of(memory.read().agg(F.min("landed_on"), F.max("landed_on"))) == [(day(42), day(49))]
+    remembered = memory.read().agg(F.min("landed_on"), F.max("landed_on"))
+    assert rows_of(remembered) == [(day(42), day(49))]
 
 
 def test_bounded_dedup_refuses_deliveries_out_of_order(archive, warehouse, folder):

@@ -93,7 +93,9 @@ def test_the_first_batch_of_another_stream_starts_the_table_anew(table, rows):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
     table.append(rows((1, 1, "a")))
     failing = spark.range(0, 8, 1, 8).select(
-        "id", F.col("id").alias("seq"), F.when(F.col("id") < 7, "ok").otherwise(F.raise_error("disk"))
+        "id",
+        F.col("id").alias("seq"),
+        F.when(F.col("id") < 7, "ok").otherwise(F.raise_error("disk")),
     )
     with pytest.raises(Exception, match="disk"):
         table.append(failing.toDF("id", "seq", "value"))
