@@ -28,6 +28,9 @@ CHANNEL_NAMES = {"web": "Website", "app": "Mobile"}
 # The carriers that deliver within the home market.
 DOMESTIC_CARRIERS = ["ECOMEXPRESS", "DELHIVERY", "XPRESSBEES", "BLUEDART"]
 
+# The key of a gold order line.
+LINE_KEY = ("transaction_id", "seq_no")
+
 # The columns of an order line that its amounts come from.
 PRICE_COLUMNS = ("quantity", "unit_price", "unit_price_currency", "discount_pct", "tax_amount")
 
@@ -192,7 +195,7 @@ def returns_under_policy(policy_days: int) -> Fact:
     )
 
 
-ITEMS = Fact(feeds.ORDER_ITEMS, _item_rules, _item_gold, ("transaction_id", "seq_no"))
+ITEMS = Fact(feeds.ORDER_ITEMS, _item_rules, _item_gold, LINE_KEY)
 CORRECTED_ITEMS = replace(ITEMS, keep="last")
 RETURNS = returns_under_policy(RETURN_POLICY_DAYS)
 SHIPMENTS = Fact(

@@ -7,6 +7,7 @@ closed form in a few sums per category, to which days without sales add nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.layers.facts import LINE_KEY
 from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.scratch import materialize
 
@@ -24,10 +25,10 @@ def forecast_demand(
     """Units per category for each day after the latest sale, fitted on the ``weeks`` before."""
     if weeks < 2:
         raise ValueError("a trend needs at least two weeks of history")
-    sold = lines.select("product_id", "transaction_date", "quantity").dropna()
+    sold = lines.where(F.col("transaction_date").isNotNull() & (F.col("quantity") > 0))
     categories = products.select("product_id", "category_code").dropna()
     daily = materialize(
-        look_up(sold.where(F.col("quantity") > 0), categories, ["product_id"], "inner")
+        look_up(sold, categories, ["product_id"], "inner", row_key=LINE_KEY)
         .groupBy("category_code", "transaction_date")
         .agg(F.sum("quantity").alias("units"))
     )

@@ -20,7 +20,7 @@ CONTEXT = 6
 # A rule needs this share of its product's links, so a product has at most a hundred rules.
 LEAST_SHARE = 0.01
 # Evidence from fewer links than this counts for less than half.
-PRIOR_LINKS = 50
+PRIOR_LINKS = 100
 # Longer histories, as of a shared account, are dealt into runs of about this many purchases.
 RUN_LENGTH = 1000
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import flag
+from tallyhouse.layers.facts import LINE_KEY
 from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.scratch import materialize
 
@@ -43,17 +44,17 @@ def score_return_risk(
 def _orders(lines: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
     """One row per dated order, with the category, channel and customer of its first line."""
     ordered = lines.select(
-        "transaction_id",
-        "seq_no",
+        *LINE_KEY,
         "transaction_date",
         "product_id",
         "channel",
         "customer_id",
         F.least(F.greatest("discount_percent", F.lit(0)), F.lit(100)).alias("discount"),
     )
+    categories = products.select("product_id", "category_code")
     came_back = returns.select("transaction_id", F.lit(True).alias("is_returned"))
     orders = (
-        look_up(ordered, products.select("product_id", "category_code"), ["product_id"])
+        look_up(ordered, categories, ["product_id"], row_key=LINE_KEY)
         .groupBy("transaction_id")
         .agg(
             F.min("transaction_date").alias("order_date"),

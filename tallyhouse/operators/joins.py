@@ -40,19 +40,31 @@ def join_on(
 
 
 def look_up(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    row_key: Sequence[str] = (),
 ) -> DataFrame:
     """Join facts to a dimension with one or a few rows per key, however skewed the facts are.
 
     The dimension is broadcast if the files it is made from are small, so it must not hold more
     rows than they do. Otherwise both sides are shuffled, with the facts of the most frequent
     keys spread over all partitions and only those keys' dimension rows repeated.
+
+    Frequent keys are found in a sample. If the facts were deduplicated by some columns, name
+    them as ``row_key``: the sample is then drawn before that shuffle instead of repeating it.
     """
-    return look_up_all(facts, {tuple(keys): dimension}, how)
+    return look_up_all(facts, {tuple(keys): dimension}, how, row_key=row_key)
 
 
 def look_up_all(
-    facts: DataFrame, dimensions: Mapping[tuple[str, ...], DataFrame], how: str = "left"
+    facts: DataFrame,
+    dimensions: Mapping[tuple[str, ...], DataFrame],
+    how: str = "left",
+    *,
+    row_key: Sequence[str] = (),
 ) -> DataFrame:
     """``look_up`` in several dimensions by their keys, with one search for frequent keys."""
     large = {
@@ -60,12 +72,17 @@ def look_up_all(
         for keys, dimension in dimensions.items()
         if input_bytes_within(dimension, BROADCAST_FILE_BYTES) is None
     }
-    salts = _salts_needed(facts, list(large.values())) if large else {}
+    # The salt depends on the row alone, so a retried task sends each row where it went before.
+    row_hash = F.xxhash64(*map(named, row_key or facts.columns))
+    salts = _salts_needed(_sample_of(facts, row_key), list(large.values())) if large else {}
     for keys, dimension in dimensions.items():
         if keys not in large:
             facts = facts.join(F.broadcast(dimension), list(keys), how)
         elif salts:
-            facts = _salted_join(facts, dimension, keys, _salts_of(large[keys], salts), how)
+            pieces = _salts_of(large[keys], salts)
+            repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+            salted = facts.withColumn("_salt", F.pmod(row_hash, pieces).cast("int"))
+            facts = salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
         else:
             facts = facts.join(dimension, list(keys), how)
     return facts
@@ -76,15 +93,18 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(key).cast("string") for key in keys])
 
 
-def _salts_needed(rows: DataFrame, hashes: Sequence[Column]) -> dict[int, int]:
-    """Into how many pieces to cut each frequent key, by its hash, in proportion to its rows.
+def _sample_of(rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    """The sample only decides how keys are spread out; every row is still joined."""
+    if row_key:
+        return rows.where(F.hash(*row_key).between(0, int(HOT_KEY_SAMPLE * 2**32)))
+    return rows.sample(HOT_KEY_SAMPLE, seed=0)
 
-    The sample only decides how keys are spread out; every row is still joined.
-    """
-    # No hash is null, so the null entry counts the sampled rows.
-    sample = rows.select(F.array(F.lit(None), *hashes).alias("hashes")).sample(HOT_KEY_SAMPLE, 0)
+
+def _salts_needed(sample: DataFrame, hashes: Sequence[Column]) -> dict[int, int]:
+    """Into how many pieces to cut each frequent key, by its hash, in proportion to its rows."""
     frequent = (
-        sample.select(F.explode("hashes").alias("hash"))
+        # No hash is null, so the null entry counts the sampled rows.
+        sample.select(F.explode(F.array(F.lit(None), *hashes)).alias("hash"))
         .groupBy("hash")
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
@@ -92,7 +112,8 @@ def _salts_needed(rows: DataFrame, hashes: Sequence[Column]) -> dict[int, int]:
     )
     counts = dict(frequent.take(HOT_KEYS * len(hashes) + 1))
     sampled = counts.pop(None, 0)
-    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = PIECES_PER_PARTITION * partitions
     salts = {key: math.ceil(pieces * count / sampled) for key, count in counts.items()}
     return {key: needed for key, needed in salts.items() if needed > 1}
 
@@ -102,16 +123,3 @@ def _salts_of(key_hash: Column, salts: Mapping[int, int]) -> Column:
     by_hash = F.create_map(*entries).cast("map<bigint, int>")
     # Spark searches a map entry by entry, so a set keeps the ordinary keys away from it.
     return F.when(key_hash.isin(*salts), by_hash[key_hash]).otherwise(1)
-
-
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], salts: Column, how: str
-) -> DataFrame:
-    # The salt depends on the row alone, so a retried task sends each row where it went before.
-    row_salt = F.pmod(F.hash(*map(named, facts.columns)), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return (
-        facts.withColumn("_salt", row_salt)
-        .join(dimension.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-        .drop("_salt")
-    )

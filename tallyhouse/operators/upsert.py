@@ -79,16 +79,17 @@ def new_images(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFram
     )
 
 
-def preimages(stored: DataFrame, images: DataFrame, rule: MergeRule) -> DataFrame:
-    """The stored rows that the updates among ``images`` replace."""
-    updated = images.where(F.col(CHANGE_TYPE) == POSTIMAGE).select(*rule.keys)
-    return rule.join(stored, updated, "left_semi").withColumn(CHANGE_TYPE, F.lit(PREIMAGE))
+def preimages(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> DataFrame:
+    """The stored rows that ``updates`` replace."""
+    replaced = rule.join(stored, updates.select(*rule.keys), "left_semi")
+    return replaced.withColumn(CHANGE_TYPE, F.lit(PREIMAGE))
 
 
 def change_rows(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
     """Everything an upsert changes: inserted rows, and updated rows before and after."""
     images = new_images(stored, batch, rule)
-    return images.unionByName(preimages(stored, images, rule))
+    updates = images.where(F.col(CHANGE_TYPE) == POSTIMAGE)
+    return images.unionByName(preimages(stored, updates, rule))
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.layers.dimensions import NOT_AVAILABLE
+from tallyhouse.layers.facts import LINE_KEY
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.joins import look_up
 from tallyhouse.reports.sales import order_count
@@ -70,7 +71,7 @@ def return_rates(lines: DataFrame, returns: DataFrame, products: DataFrame) -> D
     names = ["category_name", "brand_name"]
     labels = products.select("product_id", *names)
     holdings = (
-        look_up(lines.select(ORDER, "product_id"), labels, ["product_id"])
+        look_up(lines, labels, ["product_id"], row_key=LINE_KEY)
         .fillna(NOT_AVAILABLE, subset=names)
         .select(ORDER, *names)
         .distinct()
@@ -108,7 +109,7 @@ def carrier_mix(
     """The carriers of each country and region, by the customer on each order's first line."""
     first_lines = first_per_key(lines.select(ORDER, "seq_no", "customer_id"), [ORDER], ["seq_no"])
     places = customers.select("customer_id", "country", "region")
-    destinations = look_up(first_lines, places, ["customer_id"]).select(ORDER, "country", "region")
+    destinations = look_up(first_lines, places, ["customer_id"], row_key=[ORDER])
     consignments = shipments.groupBy(ORDER, "carrier", "carrier_group").agg(
         F.count("*").alias("shipments"), F.sum("is_weekend").alias("weekend_shipments")
     )

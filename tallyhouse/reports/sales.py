@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.layers.facts import LINE_KEY
 from tallyhouse.operators.cube import exact_cube
 from tallyhouse.operators.frames import with_blank_row
 from tallyhouse.operators.joins import look_up_all
@@ -24,8 +25,7 @@ def star(
 ) -> DataFrame:
     """Every order line with its date, customer and product attributes, null where unknown."""
     facts = lines.select(
-        "transaction_id",
-        "seq_no",
+        *LINE_KEY,
         "date_id",
         "customer_id",
         "product_id",
@@ -40,8 +40,8 @@ def star(
         ("product_id",): products.select("product_id", "brand_name", "category_name"),
     }
     attributes = [name for dimension in dimensions.values() for name in dimension.columns]
-    return look_up_all(facts, dimensions).select(
-        "transaction_id", "seq_no", *attributes, "channel", "currency", "quantity", "net_amount"
+    return look_up_all(facts, dimensions, row_key=LINE_KEY).select(
+        *LINE_KEY, *attributes, "channel", "currency", "quantity", "net_amount"
     )
 
 

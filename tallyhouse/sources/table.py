@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import named
 from tallyhouse.operators import upsert
 from tallyhouse.operators.frames import no_rows, union_all, widen_to
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.upsert import CHANGE_TYPE, MergeRule
 from tallyhouse.sources.file_stream import Batch, Stream, file_reader
 from tallyhouse.sources.storage import Location
-from tallyhouse.sources.versions import COMPACTED, KIND, Commit, Versions
-
-COMMIT_VERSION = "_commit_version"
+from tallyhouse.sources.versions import COMMIT_VERSION, COMPACTED, ORIGIN, Commit, Versions
 
 # Below this size, scanning a table costs less than working out which part of it to skip.
 PRUNE_ABOVE_BYTES = 256 << 20
@@ -72,7 +71,7 @@ class Table:
     def stored_rows(self, version: int | None = None) -> DataFrame:
         """All rows that a read goes through, ended ones included, with the ``file`` of each."""
         commit = self.commit(version)
-        rows = self._scan(commit, self._located(commit.image_folders))
+        rows = self._scan(commit, commit.image_folders)
         return rows.withColumn("file", F.col("_metadata.file_path"))
 
     def read_around(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,7 +100,8 @@ class Table:
         last = self.commit(up_to)
         commits = (self.commit(version) for version in range(after + 1, last.version + 1))
         names = [name for c in commits if c.origin == last.origin for name in c.change_folders]
-        return self._scan(last, self._located([n for n in names if n.endswith(tuple(kinds))]))
+        rows = self._scan(last, [name for name in names if name.endswith(tuple(kinds))])
+        return rows.select(*map(named, last.columns.names), CHANGE_TYPE, COMMIT_VERSION)
 
     def last_changes(self) -> DataFrame:
         """The row changes of the last write."""
@@ -114,8 +114,11 @@ class Table:
         reader = file_reader(self.spark).schema(_file_schema(commit))
         if batch_bytes is not None:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
-        changes = reader.parquet(f"{self.folder.pattern}/v*/{commit.origin}/{KIND}=*")
-        return Stream(changes, commit.origin)
+        any_change = commit.folder_of("{" + ",".join(upsert.CHANGE_TYPES) + "}")
+        changes = reader.option("basePath", self.folder.path).parquet(
+            f"{self.folder.pattern}/{COMMIT_VERSION}=*/{any_change}"
+        )
+        return Stream(changes.drop(ORIGIN), commit.origin)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows. Columns that the new rows lack stay in the table, as nulls."""
@@ -163,13 +166,14 @@ class Table:
         _write_changes(upsert.new_images(stored, rows, rule), commit, staged)
 
         # Whole stored rows are read only for the keys that turned out to be updated or gone.
-        updates = staged / commit.origin / f"{KIND}={upsert.POSTIMAGE}"
-        updated = [updates] if updates.exists() else []
-        old_rows = []
-        if self.preimages and updated:
-            old_rows.append(upsert.preimages(stored, self._scan(commit, updated), rule))
+        updates = staged / commit.folder_of(upsert.POSTIMAGE)
+        updated, old_rows = rows.limit(0), []
+        if updates.exists():
+            updated = self.spark.read.schema(commit.columns).parquet(updates.pattern)
+            if self.preimages:
+                old_rows.append(upsert.preimages(stored, updated, rule))
         if covers is not None:
-            matched = rows if rule.sequence else self._scan(commit, updated)
+            matched = rows if rule.sequence else updated
             gone = rule.join(covers(self._rows(base)), matched.select(*rule.keys), "left_anti")
             old_rows.append(gone.withColumn(CHANGE_TYPE, F.lit(upsert.DELETE)))
         if old_rows:
@@ -189,16 +193,16 @@ class Table:
             .repartitionByRange(base.size // file_bytes + 1, *cluster_by)
             .sortWithinPartitions(*cluster_by)
         )
-        _stamped(laid_out, commit, upsert.INSERT).write.parquet((staged / COMPACTED).path)
+        laid_out.write.parquet((staged / commit.folder_of(COMPACTED)).path)
         self.versions.publish_compacted(commit, staged)
 
     def _base_for(self, batch: Batch | None) -> Commit | None:
         return self.versions.latest() if batch is None or batch.number > 0 else None
 
     def _rows(self, commit: Commit) -> DataFrame:
-        rows = self._scan(commit, self._located(commit.image_folders))
+        rows = self._scan(commit, commit.image_folders)
         if commit.ending_folders:
-            endings = self._scan(commit, self._located(commit.ending_folders)).select(
+            endings = self._scan(commit, commit.ending_folders).select(
                 *commit.keys, F.col(COMMIT_VERSION).alias("_ended_in")
             )
             ended = F.col(COMMIT_VERSION) < F.col("_ended_in")
@@ -207,37 +211,31 @@ class Table:
             )
         return rows.drop(CHANGE_TYPE, COMMIT_VERSION)
 
-    def _located(self, names: Sequence[str]) -> list[Location]:
-        return [self.folder / name for name in names]
-
-    def _scan(self, commit: Commit, folders: Sequence[Location]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, _file_schema(commit))
-        reader = self.spark.read.schema(_file_schema(commit))
-        return reader.parquet(*[folder.pattern for folder in folders])
+    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
+        if folders:
+            reader = self.spark.read.option("basePath", self.folder.path)
+            paths = [(self.folder / name).pattern for name in folders]
+            rows = reader.schema(_file_schema(commit)).parquet(*paths)
+        else:
+            rows = no_rows(self.spark, _file_schema(commit))
+        return rows.drop(ORIGIN)
 
     def _insert(self, rows: DataFrame, commit: Commit) -> None:
         staged = self.versions.staging()
-        inserts = staged / commit.origin / f"{KIND}={upsert.INSERT}"
-        _stamped(rows, commit, upsert.INSERT).write.parquet(inserts.path)
+        rows.write.parquet((staged / commit.folder_of(upsert.INSERT)).path)
         self.versions.publish_changes(commit, staged)
 
 
 def _write_changes(changes: DataFrame, commit: Commit, staged: Location) -> None:
     (
-        _stamped(changes, commit)
-        .withColumn(KIND, F.col(CHANGE_TYPE))
-        .sortWithinPartitions(KIND, *commit.keys)
+        changes.sortWithinPartitions(CHANGE_TYPE, *commit.keys)
         .write.mode("append")
-        .partitionBy(KIND)
-        .parquet((staged / commit.origin).path)
+        .partitionBy(CHANGE_TYPE)
+        .parquet((staged / commit.data_folder).path)
     )
 
 
 def _file_schema(commit: Commit) -> StructType:
-    return commit.columns.add(CHANGE_TYPE, "string").add(COMMIT_VERSION, "long")
-
-
-def _stamped(rows: DataFrame, commit: Commit, change_type: str | None = None) -> DataFrame:
-    kind = F.col(CHANGE_TYPE) if change_type is None else F.lit(change_type)
-    return rows.withColumns({CHANGE_TYPE: kind, COMMIT_VERSION: F.lit(commit.version).cast("long")})
+    """A version's own columns, followed by those that its folders are named by."""
+    schema = commit.columns.add(COMMIT_VERSION, "long")
+    return schema.add(ORIGIN, "string").add(CHANGE_TYPE, "string")

@@ -1,12 +1,12 @@
 """The numbered versions of a table, and how a finished write becomes the next one.
 
 A write goes to a staging folder that is renamed to the next version when it is complete, so
-readers never see half of one::
+readers never see half of one. Folders are named like partitions, so that a row's version and
+type of change are read as columns without being stored with it::
 
-    order_items/v0000000007/_commit.json
-    order_items/v0000000007/<origin>/_kind=insert/
-    order_items/v0000000007/<origin>/_kind=update_postimage/
-    order_items/v0000000007/<origin>/_kind=update_preimage/
+    order_items/_commit_version=0000000007/_commit.json
+    order_items/_commit_version=0000000007/_origin=5c1f/_change_type=insert/
+    order_items/_commit_version=0000000007/_origin=5c1f/_change_type=update_postimage/
 """
 
 import json
@@ -16,12 +16,14 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.upsert import ENDINGS, NEW_IMAGES
+from tallyhouse.operators.upsert import CHANGE_TYPE, CHANGE_TYPES, ENDINGS, NEW_IMAGES
 from tallyhouse.sources.file_stream import Batch
 from tallyhouse.sources.storage import Location
 
-KIND = "_kind"
-COMPACTED = "rows"
+COMMIT_VERSION = "_commit_version"
+ORIGIN = "_origin"
+# Stands in place of a type of change for rows that were only rewritten.
+COMPACTED = "compacted"
 
 _RECORD = "_commit.json"
 
@@ -76,6 +78,14 @@ class Commit:
         """Whether this version updates or deletes stored rows."""
         return any(folder in self.ending_folders for folder in self.change_folders)
 
+    @property
+    def data_folder(self) -> str:
+        """Where this version's rows lie within its folder."""
+        return f"{ORIGIN}={self.origin}"
+
+    def folder_of(self, change_type: str) -> str:
+        return f"{self.data_folder}/{CHANGE_TYPE}={change_type}"
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether this batch of its stream was written by this version or before."""
         return bool(batch) and self.stream == batch.stream and self.batch_number >= batch.number
@@ -92,8 +102,8 @@ class Versions:
 
     def latest(self) -> Commit | None:
         """The current version, or None if nothing was ever written."""
-        name = self.folder.last_name("v")
-        return self.get(int(name[1:])) if name else None
+        name = self.folder.last_name(f"{COMMIT_VERSION}=")
+        return self.get(int(name.partition("=")[2])) if name else None
 
     def get(self, version: int) -> Commit:
         return Commit(**json.loads((self.folder / _name_of(version) / _RECORD).read_text()))
@@ -105,9 +115,9 @@ class Versions:
     def publish_changes(self, commit: Commit, staged: Location) -> None:
         """Make the row changes in a staging folder a version of the table."""
         written = {
-            name.removeprefix(f"{KIND}="): f"{_name_of(commit.version)}/{commit.origin}/{name}"
-            for name in (staged / commit.origin).names()
-            if name.startswith(f"{KIND}=")
+            kind: f"{_name_of(commit.version)}/{commit.folder_of(kind)}"
+            for kind in CHANGE_TYPES
+            if (staged / commit.folder_of(kind)).exists()
         }
         images = [written[kind] for kind in NEW_IMAGES if kind in written]
         endings = [written[kind] for kind in ENDINGS if kind in written]
@@ -126,7 +136,7 @@ class Versions:
 
     def publish_compacted(self, commit: Commit, staged: Location) -> None:
         """Make a rewritten copy of all current rows a version that changes none of them."""
-        size, rows = staged.size(), f"{_name_of(commit.version)}/{COMPACTED}"
+        size, rows = staged.size(), f"{_name_of(commit.version)}/{commit.folder_of(COMPACTED)}"
         self._publish(
             replace(commit, size=size, compact_size=size, image_folders=[rows], ending_folders=[]),
             staged,
@@ -151,4 +161,4 @@ class Versions:
 
 
 def _name_of(version: int) -> str:
-    return f"v{version:010d}"
+    return f"{COMMIT_VERSION}={version:010d}"

@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.bookkeeping import PROCESSED_TIME, SOURCE_VERSION
+from tallyhouse.bookkeeping import ARRIVAL, PROCESSED_TIME, SOURCE_VERSION
 from tallyhouse.layers.facts import Fact
 from tallyhouse.operators.upsert import CHANGE_TYPE, NEW_IMAGES, MergeRule
 from tallyhouse.sources.file_stream import BATCH_BYTES, Batch, Stream
-from tallyhouse.sources.table import COMMIT_VERSION, Table
+from tallyhouse.sources.table import Table
+from tallyhouse.sources.versions import COMMIT_VERSION
 from tallyhouse.streaming.ingest import LandingFolder, ingest_files
 from tallyhouse.streaming.runner import Progress, catch_up
 from tallyhouse.warehouse import BRONZE, GOLD, SILVER, Warehouse
@@ -59,15 +60,19 @@ class FactJob:
 
     def load_silver(self, bronze: Stream | None = None) -> None:
         """Clean the new rows of bronze, or of another stream of such rows, and upsert them."""
+        silver, remembers_resends = self.table(SILVER), bool(self.fact.repeat_columns)
+
+        def write(rows: DataFrame, batch: Batch | None) -> None:
+            cleaned = self.fact.clean(rows).withColumn(PROCESSED_TIME, F.current_timestamp())
+            if remembers_resends:
+                self._upsert_unless_resent(cleaned, batch)
+            else:
+                silver.merge(cleaned, self.fact.silver_rule, batch)
+
         source = bronze or self.table(BRONZE).change_stream(self.batch_bytes)
-        cleaned = source.transform(
-            lambda rows: self.fact.clean(rows).withColumn(PROCESSED_TIME, F.current_timestamp())
-        )
-        if self.fact.repeat_columns:
-            write, tables = self._upsert_unless_resent, [self._seen, self.table(SILVER)]
-        else:
-            write, tables = self._upsert_silver, [self.table(SILVER)]
-        catch_up(cleaned, write, tables, self._progress(SILVER))
+        needed = source.transform(lambda rows: rows.select(*self.fact.feed.columns, ARRIVAL))
+        tables = [self._seen, silver] if remembers_resends else [silver]
+        catch_up(needed, write, tables, self._progress(SILVER))
 
     def load_gold(self, changes: Stream | None = None) -> None:
         """Upsert gold from the rows that silver, or another change feed, inserted or updated."""
@@ -91,9 +96,6 @@ class FactJob:
     def _seen(self) -> Table:
         return self.warehouse.audit(f"{self.fact.name}_seen")
 
-    def _upsert_silver(self, rows: DataFrame, batch: Batch | None) -> None:
-        self.table(SILVER).merge(rows, self.fact.silver_rule, batch)
-
     def _upsert_unless_resent(self, rows: DataFrame, batch: Batch | None) -> None:
         """Remember every different row, so that resending an old one can't undo a newer one."""
         seen, keys = self._seen, self.fact.feed.keys

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import on_days
 from tallyhouse.operators.upsert import CHANGE_TYPE, INSERT, MergeRule
 from tallyhouse.sources.file_stream import Batch, Stream
-from tallyhouse.sources.table import COMMIT_VERSION, Table
+from tallyhouse.sources.table import Table
+from tallyhouse.sources.versions import COMMIT_VERSION
 from tallyhouse.streaming.runner import Progress, catch_up
 
 

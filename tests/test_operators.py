@@ -37,13 +37,13 @@ def dimension(spark):
     return materialize(keys.withColumn("label", F.hash("key")))
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize(("how", "row_key"), [("left", []), ("inner", []), ("left", ["id"])])
 def test_a_large_dimension_is_joined_with_hot_keys_spread(
-    skewed_facts, dimension, monkeypatch, settings, many_partitions, how
+    skewed_facts, dimension, monkeypatch, settings, many_partitions, how, row_key
 ):
     monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 100)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    joined = joins.look_up(skewed_facts, dimension, ["key"], how)
+    joined = joins.look_up(skewed_facts, dimension, ["key"], how, row_key=row_key)
 
     assert "Broadcast" not in plan_of(joined)
     assert rows_of(joined) == rows_of(skewed_facts.join(dimension, "key", how))

@@ -66,6 +66,18 @@ def test_an_upsert_reads_only_the_keys_of_stored_rows(spark, stored_lines, setti
     assert operators_of(plan).count("Exchange") == 2
 
 
+def test_frequent_keys_are_sampled_before_order_lines_are_shuffled(
+    spark, sample_archive, monkeypatch
+):
+    samples = []
+    monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr(joins, "_salts_needed", lambda sample, _: samples.append(sample))
+    reports.star_order_items(spark, sample_archive)
+    _of_products, of_lines = samples
+    details = plan_of(of_lines).partition("(1) Scan")[2]
+    assert details.index("hash(order_id") < details.index("Exchange")
+
+
 @pytest.mark.parametrize(
     "report",
     [
