@@ -14,7 +14,7 @@ from tallyhouse.operators.rescue import recover_columns, rescued_as_text
 from tallyhouse.quality import landing_checks
 from tallyhouse.session import run_together
 from tallyhouse.sources.archive import Archive
-from tallyhouse.sources.replay import FileReplay, archived_name
+from tallyhouse.sources.file_replay import FileReplay, archived_name
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.fact_job import FactJob
 from tallyhouse.streaming.ingest import LandingFolder, ingest_files
@@ -111,7 +111,7 @@ def _shown_bronze(spark: SparkSession, archive_dir: str, fact: Fact) -> DataFram
 def _load_in_three_runs(replay: FileReplay, warehouse: Warehouse, name: str) -> DataFrame:
     """A row for each file in the feed's ledger after each run, and one for each bronze row."""
     # A feed without declared columns is loaded too, with all its fields rescued.
-    feed, files = FEEDS.get(name, Feed(name, keys=(), types={})), replay.file_names(name)
+    feed = FEEDS.get(name, Feed(name, keys=(), types={}))
     bronze, ledger = warehouse.table(BRONZE, name), warehouse.audit(f"{name}_files")
     progress = Progress(warehouse.checkpoints / BRONZE / name)
 
@@ -123,8 +123,9 @@ def _load_in_three_runs(replay: FileReplay, warehouse: Warehouse, name: str) ->
             F.lit(rows).alias("rows"),
         )
 
+    files = range(replay.file_count(name))
     half, ledgers = (len(files) + 1) // 2, []
-    for run, arriving in enumerate([files[:half], files[half:], []], start=1):
+    for run, arriving in enumerate([files[:half], files[half:], range(0)], start=1):
         ingest_files(LandingFolder(replay.land(name, arriving)), feed, bronze, ledger, progress)
         ledgers.append(sighted(ledger, run, rows=0))
     return union_all([*ledgers, sighted(bronze, None, rows=1)])

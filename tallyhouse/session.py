@@ -18,6 +18,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs hundreds of different stages; the default of 100 would compile each many times.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream has a session of its own, and isolated sessions don't share compiled stages.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

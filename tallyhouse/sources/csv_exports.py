@@ -1,8 +1,10 @@
 """Full exports as folders of CSV files with headers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import with_provenance
+from tallyhouse.functions.columns import named
 from tallyhouse.sources.storage import Location
 
 # Standard CSV: quotes inside a field are doubled, and spaces belong to the value.
@@ -28,5 +30,16 @@ def read_export(folder: Location, multiline: bool = True) -> DataFrame:
 
 
 def write_export(rows: DataFrame, folder: Location) -> None:
-    """Write rows to a new folder as CSV files, one per partition, named in partition order."""
-    rows.write.options(**_DIALECT).csv(folder.path)
+    """Write rows to a new folder as CSV files, one per partition, named in partition order.
+
+    Times and numbers are spelt as the feeds spell them: no T after the date, and no exponent.
+    """
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    writer = rows.withColumns({name: _in_plain_digits(named(name)) for name in doubles}).write
+    writer.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(folder.path)
+
+
+def _in_plain_digits(number: Column) -> Column:
+    text = number.cast("string")
+    expanded = F.when(text.contains("E"), text.try_cast("decimal(38, 20)").try_cast("string"))
+    return F.coalesce(expanded, text)

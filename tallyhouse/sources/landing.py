@@ -91,8 +91,7 @@ def join_broken_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
 
 def bronze_rows(records: DataFrame, splits: DataFrame, feed: Feed) -> DataFrame:
     """One typed row per non-empty record after a header, with rescued fields and provenance."""
-    delivery = F.substring_index(SOURCE_FILE, "/", 1).alias("delivery")
-    files = splits.select("path", "split", "first_line", SOURCE_FILE, delivery, "header")
+    files = splits.select("path", "split", "first_line", SOURCE_FILE, "header")
     is_header = (F.col("split") == 0) & (F.col("line") == F.col("first_line"))
     split_up = (
         records.where(~F.col("text").isin("", "\r"))
@@ -105,7 +104,7 @@ def bronze_rows(records: DataFrame, splits: DataFrame, feed: Feed) -> DataFrame:
         F.to_json("rescued").alias(RESCUED_DATA),
         SOURCE_FILE,
         F.current_timestamp().alias(INGESTED_AT),
-        F.struct("delivery", SOURCE_FILE, "split", "line").alias(ARRIVAL),
+        F.struct(SOURCE_FILE, "split", "line").alias(ARRIVAL),
     )
 
 

@@ -4,28 +4,24 @@ This is how a new warehouse is filled from the archive by the same jobs that the
 and how recovery is rehearsed on real history.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import with_provenance
 from tallyhouse.feeds import FACT_FEEDS, Feed
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import look_up
 from tallyhouse.session import run_together
 from tallyhouse.sources.archive import LANDING_COLUMNS, Archive, spread_if_small, with_arrival
 from tallyhouse.sources.csv_exports import write_export
 from tallyhouse.sources.file_stream import Stream, file_reader
-from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.storage import Location
 
 CATCH_UP_DAYS = 14
-LINES_PER_PART = 1_000_000
-# Put before replayed names, which also keeps Spark from taking any of them for a hidden file.
-REPLAY_MARK = "replayed-"
 
 
 def catch_up_cutoff(*feeds: DataFrame, days: int = CATCH_UP_DAYS) -> date:
@@ -112,82 +108,3 @@ class RowReplay:
     def fact_stream(self) -> Stream:
         """The rows that have landed, as bronze rows."""
         return self.stream().transform(with_provenance).transform(with_arrival)
-
-
-class FileReplay:
-    """Archived lines of text that land again as the files they came from.
-
-    A file too long for one task lands as a folder of that name, holding parts that each begin
-    with the header.
-    """
-
-    def __init__(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART):
-        self._folder = scratch_folder(lines.sparkSession)
-        files = materialize(
-            lines.groupBy("feed", "file_name").agg(
-                F.min("line_id").alias("first_id"),
-                F.max("line_id").alias("last_id"),
-                F.min_by("line_text", "line_id").alias("header"),
-                F.ceil(F.count("*") / lines_per_part).alias("parts"),
-                F.md5(F.concat_ws("/", "feed", "file_name")).alias("file_id"),
-            )
-        )
-        self._stage(lines, files)
-        self.files = files.select("feed", "file_name")
-        # The list of files, which Spark's file source holds in memory too.
-        listing = files.select("feed", "file_name", "file_id", "parts").collect()
-        self._listing = {(file.feed, file.file_name): file for file in listing}
-
-    def _stage(self, lines: DataFrame, files: DataFrame) -> None:
-        first, last, parts = F.col("first_id"), F.col("last_id"), F.col("parts")
-        bucket = F.width_bucket("line_id", first, last, parts)
-        body = (
-            look_up(lines, files.drop("header"), ["feed", "file_name"], "inner")
-            .where(F.col("line_id") > first)
-            .select("file_id", F.least(bucket, parts).alias("part"), "line_id", "line_text")
-        )
-        headers = files.select(
-            "file_id", F.explode(F.sequence(F.lit(1), parts)), "first_id", "header"
-        )
-        (
-            body.union(headers)
-            .repartition("file_id", "part")
-            .sortWithinPartitions("file_id", "part", "line_id")
-            .drop("line_id")
-            .write.partitionBy("file_id", "part")
-            .option("maxRecordsPerFile", 0)
-            .text((self._folder / "staged").path)
-        )
-
-    @property
-    def feeds(self) -> list[str]:
-        return sorted({feed for feed, _ in self._listing})
-
-    def file_names(self, feed: str) -> list[str]:
-        """The names of a feed's files, in the order in which they first landed."""
-        return sorted(name for its_feed, name in self._listing if its_feed == feed)
-
-    def land(self, feed: str, names: Iterable[str] | None = None) -> Location:
-        """Put some files of a feed, by default all, into its landing folder, and return that."""
-        landing = self._folder / "landing" / _replayed(feed)
-        landing.make_folder()
-        for name in self.file_names(feed) if names is None else names:
-            file, target = self._listing[feed, name], landing / _replayed(name)
-            for part in range(1, file.parts + 1):
-                staged = self._folder / f"staged/file_id={file.file_id}/part={part}"
-                (written,) = staged.names()
-                (staged / written).publish_as(
-                    target if file.parts == 1 else target / f"{part:09d}-{name}"
-                )
-        return landing
-
-
-def archived_name(source_file: Column) -> Column:
-    """The name in the archive of a file, or part of one, that ``FileReplay`` landed."""
-    return F.substr(F.substring_index(source_file, "/", 1), F.lit(len(REPLAY_MARK) + 1))
-
-
-def _replayed(name: str) -> str:
-    if "/" in name or ":" in name:
-        raise ValueError(f"{name!r} can't be the name of a file on a Hadoop file system")
-    return REPLAY_MARK + name

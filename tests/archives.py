@@ -185,6 +185,7 @@ def _landing_lines(rng: random.Random) -> list[dict]:
             "04.csv": [*columns[1:-1], columns[-1].title(), ""],
             "05.csv.tmp": columns,
             "06.CSV": columns,
+            "01/at 10:00.csv": columns,
             "Z=1.csv": [*columns, "never_filled"][::-1],
         }
         for name, header in headers.items():

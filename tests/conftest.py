@@ -10,14 +10,22 @@ from tallyhouse.sources.storage import Location
 from tallyhouse.warehouse import Warehouse
 from tests.archives import awkward_tables, write_archive
 
+# On a local disk, Spark's default starts several processes for each progress record it renames.
+PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A task may run twice, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.streaming.checkpointFileManagerClass": PLAIN_RENAMES,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with clock changes, which zoneless timestamps must not notice.
             "spark.sql.session.timeZone": "America/New_York",

@@ -14,7 +14,7 @@ from tallyhouse.layers.facts import RETURNS
 from tallyhouse.operators.rescue import recover_columns
 from tallyhouse.quality import landing_checks
 from tallyhouse.sources.csv_exports import read_export, write_export
-from tallyhouse.sources.replay import FileReplay, archived_name
+from tallyhouse.sources.file_replay import FileReplay, archived_name
 from tallyhouse.streaming.fact_job import FactJob
 from tallyhouse.streaming.ingest import LandingFolder
 from tallyhouse.streaming.runner import ProgressMismatch

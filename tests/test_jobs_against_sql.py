@@ -1,6 +1,7 @@
-"""Every job whose result SQL can state gives that result, on sample, awkward and empty archives."""
+"""Every job runs on sample, awkward and empty archives, and gives what its SQL gives."""
 
 import importlib
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -10,17 +11,28 @@ import tallyhouse.plans
 from tallyhouse.plans.sql_statements import statement
 from tests.support import assert_matches_sql, connect
 
-ARCHIVES = ["sample_archive", "awkward_archive", "empty_archive"]
+PLANS = Path(tallyhouse.plans.__file__).parent
 
-# These describe each column or feed even if it has no rows, which their SQL doesn't.
-ROWS_WITHOUT_INPUT = {"bronze_dimensions": 27, "null_profile": 48, "fact_date_ranges": 6}
+# These describe each column, feed or table even if it has no rows, which their SQL doesn't.
+ROWS_WITHOUT_INPUT = {
+    "bronze_dimensions": 27,
+    "null_profile": 48,
+    "fact_date_ranges": 6,
+    "gold_table_clustering": 4,
+}
 
+pytestmark = pytest.mark.parametrize(
+    "archive", ["sample_archive", "awkward_archive", "empty_archive"]
+)
 
-def jobs_with_sql():
-    for path in sorted(Path(tallyhouse.plans.__file__).parent.glob("*/*.sql")):
+
+def jobs(with_sql: bool):
+    for path in sorted(PLANS.glob("*/jobs.py")):
         module = importlib.import_module(f"tallyhouse.plans.{path.parent.name}.jobs")
-        if hasattr(module, path.stem):
-            yield getattr(module, path.stem)
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            is_job = job.__module__ == module.__name__ and not name.startswith("_")
+            if is_job and path.with_name(f"{name}.sql").exists() == with_sql:
+                yield job
 
 
 @pytest.fixture(scope="module")
@@ -42,8 +54,7 @@ def results(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("archive", ARCHIVES)
-@pytest.mark.parametrize("job", list(jobs_with_sql()))
+@pytest.mark.parametrize("job", list(jobs(with_sql=True)))
 def test_job_gives_what_its_sql_gives(job, archive, results, request):
     result = results[job, archive].result()
     if archive == "empty_archive" and job.__name__ in ROWS_WITHOUT_INPUT:
@@ -51,3 +62,12 @@ def test_job_gives_what_its_sql_gives(job, archive, results, request):
     else:
         connection = connect(request.getfixturevalue(archive))
         assert_matches_sql(result, connection, statement(job.__name__))
+
+
+@pytest.mark.parametrize("job", list(jobs(with_sql=False)))
+def test_job_without_sql_gives_rows_exactly_if_there_is_input(job, archive, results):
+    rows = results[job, archive].result().num_rows
+    if archive == "empty_archive":
+        assert rows == ROWS_WITHOUT_INPUT.get(job.__name__, 0)
+    else:
+        assert rows > 0
