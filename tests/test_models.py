@@ -106,7 +106,11 @@ def test_the_forecast_equals_a_least_squares_fit(spark):
     ]
     too_old, next_day = LATE - timedelta(days=364), LATE + timedelta(days=1)
     odd = [("UP", too_old, 99), ("UP", None, 9), ("UP", next_day, -5), ("other", next_day, 1)]
-    lines = frame(spark, rows + odd, "product_id string, transaction_date date, quantity int")
+    lines = frame(
+        spark,
+        [(order, 1, *row) for order, row in enumerate(rows + odd)],
+        "transaction_id long, seq_no int, product_id string, transaction_date date, quantity int",
+    )
     products = frame(spark, [("UP", "UP"), ("DOWN", "DOWN"), ("other", None)], CATALOGUE)
 
     days = np.arange(364 + 28)
