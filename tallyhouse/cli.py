@@ -62,7 +62,9 @@ def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
-    return upkeep.cluster_by_date(warehouse)
+    layouts = upkeep.cluster_by_date(warehouse)
+    upkeep.compact_fragmented(table for _, _, table in warehouse.tables())
+    return layouts
 
 
 def _unused(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
@@ -139,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = command("rebuild", _rebuild, "redo silver and gold from bronze", _load_options())
     rebuild.add_argument("feed", choices=[fact.name for fact in facts.FACTS])
 
-    command("compact", _compact, "rewrite the gold facts and summary into files laid out by date")
+    command("compact", _compact, "lay the gold facts out by date, and compact fragmented tables")
     command("unused", _unused, "list the data folders that only earlier table versions need")
 
     command("show", _show, "preview a table", _table_options())

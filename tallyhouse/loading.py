@@ -84,7 +84,8 @@ def load_warehouse(
     ]
     run_together(spark, call, steps)
     update_summary(warehouse, settings.window_days)
-    upkeep.compact_fragmented(warehouse)
+    upserted = [table for fact in FACTS for table in FactJob(warehouse, fact).upserted_tables]
+    upkeep.compact_fragmented([*upserted, warehouse.table(GOLD, summary.DAILY_SUMMARY)])
     return warehouse
 
 

@@ -1,6 +1,6 @@
 """Items that occur in baskets together, from distinct rows of ``basket`` and ``item``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
@@ -10,6 +10,8 @@ from tallyhouse.sources.scratch import materialize
 
 # About this many items of a basket are held in one row.
 TILE_ITEMS = 256
+# Once no set can grow by more items than this, all its ways to grow are counted in one step.
+LAST_STEP_ITEMS = 8
 
 
 def frequent_pairs(
@@ -38,12 +40,8 @@ def frequent_pairs(
     remaining = large.join(aside, ["item", "basket"], "left_anti")
     pairs = _pairs_of_small(sized.where(F.col("size").isNull()))
     suggested = materialize(_counted(pairs.union(_pairs_of_large(remaining, tile_items))))
-    return (
-        suggested.union(_counted(_shared_set_aside(suggested, aside, large)))
-        .groupBy("a", "b")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-    )
+    counts = suggested.union(_counted(_shared_set_aside(suggested, aside, large)))
+    return _weighed(counts, "a", "b").where(F.col("baskets") >= min_baskets)
 
 
 def _frequent_only(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -95,7 +93,9 @@ def _shared_set_aside(pairs: DataFrame, aside: DataFrame, large: DataFrame) -> D
     return found.select("a", "b", "basket").distinct()
 
 
-def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_sets(
+    contents: DataFrame, min_baskets: int, last_step_items: int = LAST_STEP_ITEMS
+) -> DataFrame:
     """Every sorted set of two or more ``items`` that at least ``min_baskets`` ``baskets`` hold.
 
     Baskets are first cut down to the items that are frequent themselves, which bounds their size
@@ -110,27 +110,39 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .select(F.slice("rest", 1, 0).alias("items"), "rest", F.lit(1).alias("baskets"))
     )
-    baskets = F.sum("baskets").alias("baskets")
-    extended = F.array_append("items", F.col("item")).alias("items")
-    after_it = F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest")
     levels = []
     while True:
-        longer = (
-            materialize(growing.where(F.size("rest") > 1).groupBy("items", "rest").agg(baskets))
-            .select("*", F.posexplode("rest").alias("at", "item"))
-            .select(extended, after_it, "baskets")
-        )
-        found = materialize(
-            longer.select("items", F.explode("rest").alias("item"), "baskets")
-            .groupBy("items", "item")
-            .agg(baskets)
-            .where(F.col("baskets") >= min_baskets)
+        growing = materialize(_weighed(growing.where(F.size("rest") > 1), "items", "rest"))
+        if growing.where(F.size("rest") > last_step_items).isEmpty():
+            last = _weighed(_every_extension(growing), "items")
+            return union_all([*levels, last.where(F.col("baskets") >= min_baskets)])
+
+        longer = growing.select("*", F.posexplode("rest").alias("at", "item")).select(
+            _with_item(), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "baskets"
         )
-        levels.append(found.select(extended, "baskets"))
+        extensions = _weighed(longer.withColumn("item", F.explode("rest")), "items", "item")
+        found = materialize(extensions.where(F.col("baskets") >= min_baskets))
+        levels.append(found.select(_with_item(), "baskets"))
         options = found.groupBy("items").agg(F.collect_list("item").alias("options"))
-        options = options.where(F.size("options") > 1)
-        if options.isEmpty():
-            return union_all(levels)
         growing = look_up(longer, options, ["items"], "inner").withColumn(
             "rest", F.array_intersect("rest", "options")
         )
+
+
+def _weighed(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.sum("baskets").alias("baskets"))
+
+
+def _with_item() -> Column:
+    return F.array_append("items", F.col("item")).alias("items")
+
+
+def _every_extension(growing: DataFrame) -> DataFrame:
+    """Each row's ``items`` together with each choice of two or more from its ``rest``."""
+    choices = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("rest")).cast("int") - 1)
+    chosen = F.filter("rest", lambda _, at: F.bit_get("choice", at) == 1)
+    return (
+        growing.withColumn("choice", F.explode(choices))
+        .where(F.bit_count("choice") > 1)
+        .select(F.concat("items", chosen).alias("items"), "baskets")
+    )

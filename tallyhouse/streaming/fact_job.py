@@ -38,6 +38,10 @@ class FactJob:
         """One row per landing file that has been loaded."""
         return self.warehouse.audit(f"{self.fact.name}_files")
 
+    @property
+    def upserted_tables(self) -> list[Table]:
+        return [*self._silver_tables, self.table(GOLD)]
+
     def run(self, source: LandingFolder | Stream) -> None:
         """Take everything that is new in the source through all three layers."""
         self.load_bronze(source)
@@ -60,19 +64,17 @@ class FactJob:
 
     def load_silver(self, bronze: Stream | None = None) -> None:
         """Clean the new rows of bronze, or of another stream of such rows, and upsert them."""
-        silver, remembers_resends = self.table(SILVER), bool(self.fact.repeat_columns)
 
         def write(rows: DataFrame, batch: Batch | None) -> None:
             cleaned = self.fact.clean(rows).withColumn(PROCESSED_TIME, F.current_timestamp())
-            if remembers_resends:
+            if self.fact.repeat_columns:
                 self._upsert_unless_resent(cleaned, batch)
             else:
-                silver.merge(cleaned, self.fact.silver_rule, batch)
+                self.table(SILVER).merge(cleaned, self.fact.silver_rule, batch)
 
         source = bronze or self.table(BRONZE).change_stream(self.batch_bytes)
         needed = source.transform(lambda rows: rows.select(*self.fact.feed.columns, ARRIVAL))
-        tables = [self._seen, silver] if remembers_resends else [silver]
-        catch_up(needed, write, tables, self._progress(SILVER))
+        catch_up(needed, write, self._silver_tables, self._progress(SILVER))
 
     def load_gold(self, changes: Stream | None = None) -> None:
         """Upsert gold from the rows that silver, or another change feed, inserted or updated."""
@@ -96,6 +98,11 @@ class FactJob:
     def _seen(self) -> Table:
         return self.warehouse.audit(f"{self.fact.name}_seen")
 
+    @property
+    def _silver_tables(self) -> list[Table]:
+        memory = [self._seen] if self.fact.repeat_columns else []
+        return [*memory, self.table(SILVER)]
+
     def _upsert_unless_resent(self, rows: DataFrame, batch: Batch | None) -> None:
         """Remember every different row, so that resending an old one can't undo a newer one."""
         seen, keys = self._seen, self.fact.feed.keys

@@ -1,7 +1,7 @@
 """Looking after stored tables: what they hold, what each run did to them, and their layout."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from tallyhouse.operators.upsert import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE,
 from tallyhouse.session import run_together
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.versions import COMMIT_VERSION
-from tallyhouse.warehouse import BRONZE, GOLD, LAYERS, Warehouse
+from tallyhouse.warehouse import GOLD, LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -83,15 +83,15 @@ def changed_keys(table: Table, before: int, after: int) -> DataFrame:
     return paired.where(F.col("old") != F.col("new")).select(*rule.keys)
 
 
-def compact_fragmented(warehouse: Warehouse) -> None:
-    """Compact the keyed tables that many writes have made slow to read. Bronze stays as it came."""
-    for layer, _, table in warehouse.tables():
+def compact_fragmented(tables: Iterable[Table]) -> None:
+    """Compact those keyed tables that many writes have made slow to read."""
+    for table in tables:
         commit = table.commit()
         is_fragmented = (
             len(commit.image_folders) >= FRAGMENTED_FOLDERS
             and commit.size >= FRAGMENTED_GROWTH * commit.compact_size
         )
-        if is_fragmented and commit.keys and layer != BRONZE:
+        if is_fragmented and commit.keys:
             log.info("compacting %s", table.folder)
             table.compact(_file_order(table))
 

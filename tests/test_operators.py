@@ -157,7 +157,8 @@ def test_huge_baskets_count_without_being_expanded(spark):
     assert rows_of(pairs) == [(n, n + 1, 3) for n in everything[::2]]
 
 
-def test_frequent_sets_equal_counting_all_subsets(spark):
+@pytest.mark.parametrize("last_step_items", [1, 4, 8])
+def test_frequent_sets_equal_counting_all_subsets(spark, last_step_items):
     rng = random.Random(5)
     baskets = [rng.sample(range(12), rng.randint(1, 6)) for _ in range(60)] + [range(7)] * 4
     counts = Counter(
@@ -167,7 +168,7 @@ def test_frequent_sets_equal_counting_all_subsets(spark):
         for subset in combinations(sorted(items), size)
     )
     assert_same_rows(
-        rows_of(frequent_sets(contents_of(spark, baskets), min_baskets=4)),
+        rows_of(frequent_sets(contents_of(spark, baskets), 4, last_step_items)),
         [(list(subset), count) for subset, count in counts.items() if count >= 4],
     )
 

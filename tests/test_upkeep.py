@@ -18,7 +18,7 @@ def test_a_table_is_compacted_only_once_it_is_fragmented(spark, warehouse, monke
     table, stored = warehouse.table(SILVER, "things"), []
     for value in range(4):
         table.merge(frame(spark, [(1, value)], "id long, value long"), MergeRule(("id",)))
-        upkeep.compact_fragmented(warehouse)
+        upkeep.compact_fragmented([table])
         stored.append(table.stored_rows().count())
         assert rows_of(table.read()) == [(1, value)]
         assert (1, value) in rows_of(table.last_changes().select("id", "value"))
