@@ -128,7 +128,7 @@ def backfill_gold(lines: Table, archived: DataFrame) -> None:
     For one-off work, this saves writing bronze and silver copies of what the archive holds.
     """
     priced = ITEMS.to_gold(ITEMS.to_silver(with_arrival(archived)), ARRIVAL)
-    lines.merge(priced, MergeRule(ITEMS.gold_keys, ARRIVAL, ITEMS.keep))
+    lines.merge(priced, MergeRule(ITEMS.gold_keys, ARRIVAL, ITEMS.keep, deduplicated=True))
 
 
 def refresh_dimensions(

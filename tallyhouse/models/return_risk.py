@@ -1,25 +1,24 @@
 """How likely an order is to be returned, from what is known when it is placed.
 
-Category, channel and customer enter a logistic regression as their past return rates. An order
-that is learned from is left out of its own rates, or a customer's only order would predict itself.
+A logistic regression weighs the order's size and discount, and each category and channel that
+occurs in it. Those are hashed into a fixed number of features, so the model needs no vocabulary
+and an unknown value needs no special case.
 """
 
-import math
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import flag
 from tallyhouse.layers.facts import LINE_KEY
 from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.scratch import materialize
 
-# A past rate counts as much as the overall rate once it rests on this many orders.
-PRIOR_ORDERS = 10
-RATED = ["category_code", "channel", "customer_id"]
+HASHED_FEATURES = 4096
 
 
 def score_return_risk(
@@ -27,63 +26,53 @@ def score_return_risk(
 ) -> DataFrame:
     """Learn from the orders dated before ``score_from``, and score all later ones."""
     orders = materialize(_orders(lines, returns, products))
-    is_past = F.col("order_date") < score_from
-    known, returned = orders.where(is_past).agg(F.count("*"), F.sum("returned")).first()
-    base_rate = ((returned or 0) + 1) / (known + 2)
+    past = orders.where(F.col("order_date") < score_from)
+    later = orders.where(F.col("order_date") >= score_from)
+    known, returned = past.agg(F.count("*"), F.count_if(F.col("returned") == 1)).first()
+    if 0 < returned < known:
+        later = _model(known).fit(past).transform(later)
+        risk = vector_to_array("probability")[1]
+    else:
+        # With only one outcome there is nothing to tell apart, so all get the smoothed rate.
+        risk = F.lit((returned + 1) / (known + 2))
     shown = ["transaction_id", "order_date", "returned"]
-    if returned in (None, 0, known):
-        return orders.where(~is_past).select(*shown, F.lit(base_rate).alias("return_probability"))
-
-    described = materialize(_with_features(orders, is_past, base_rate).select(*shown, "features"))
-    vectors = described.withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(labelCol="returned", regParam=1 / known, tol=1e-4, maxIter=50)
-    scored = model.fit(vectors.where(is_past)).transform(vectors.where(~is_past))
-    return scored.select(*shown, vector_to_array("probability")[1].alias("return_probability"))
+    return later.select(*shown, risk.alias("return_probability"))
 
 
 def _orders(lines: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per dated order, with the category, channel and customer of its first line."""
-    ordered = lines.select(
-        *LINE_KEY,
-        "transaction_date",
-        "product_id",
-        "channel",
-        "customer_id",
-        F.least(F.greatest("discount_percent", F.lit(0)), F.lit(100)).alias("discount"),
-    )
+    """One row per dated order, with its features and whether it came back."""
     categories = products.select("product_id", "category_code")
-    came_back = returns.select("transaction_id", F.lit(True).alias("is_returned"))
-    orders = (
-        look_up(ordered, categories, ["product_id"], row_key=LINE_KEY)
+    came_back = returns.select("transaction_id", F.lit(1).alias("returned"))
+    discount = F.least(F.greatest("discount_percent", F.lit(0)), F.lit(100)) / 100
+    return (
+        look_up(lines, categories, ["product_id"], row_key=LINE_KEY)
         .groupBy("transaction_id")
         .agg(
             F.min("transaction_date").alias("order_date"),
-            F.count("*").alias("line_count"),
-            F.avg("discount").alias("mean_discount"),
-            F.min(F.struct("seq_no", "discount", *RATED)).alias("first_line"),
+            F.log(F.count("*")).alias("size"),
+            F.avg(discount).alias("discount"),
+            F.concat(_values_of("category_code"), _values_of("channel")).alias("traits"),
         )
         .dropna(subset=["order_date"])
         .join(came_back, "transaction_id", "left")
+        .fillna({"returned": 0})
     )
-    returned = flag(F.col("is_returned")).alias("returned")
-    return orders.select("*", "first_line.*", returned).drop("first_line", "seq_no", "is_returned")
 
 
-def _with_features(orders: DataFrame, is_past: Column, base_rate: float) -> DataFrame:
-    features = [F.log("line_count"), F.col("mean_discount") / 100, F.col("discount") / 100]
-    own_order = flag(is_past)
-    described = orders
-    for name in RATED:
-        count, returned = f"{name}_orders", f"{name}_returns"
-        past = (
-            orders.where(is_past)
-            .groupBy(name)
-            .agg(F.count("*").alias(count), F.sum("returned").alias(returned))
-        )
-        described = look_up(described, materialize(past), [name])
-        rate = (F.col(returned) - own_order * F.col("returned") + PRIOR_ORDERS * base_rate) / (
-            F.col(count) - own_order + PRIOR_ORDERS
-        )
-        log_odds = F.log(rate / (1 - rate))
-        features.append(F.coalesce(log_odds, F.lit(math.log(base_rate / (1 - base_rate)))))
-    return described.withColumn("features", F.array(*features))
+def _values_of(column: str) -> Column:
+    """Hashed before they are gathered, which bounds the set however many lines an order has."""
+    return F.collect_set(F.pmod(F.hash(F.lit(column), column), F.lit(HASHED_FEATURES)))
+
+
+def _model(known_orders: int) -> Pipeline:
+    # The penalty equals a standard normal prior on each weight, so rare values count for little.
+    regression = LogisticRegression(
+        labelCol="returned", regParam=1 / known_orders, standardization=False, tol=1e-4, maxIter=50
+    )
+    return Pipeline(
+        stages=[
+            HashingTF(inputCol="traits", outputCol="present", numFeatures=HASHED_FEATURES),
+            VectorAssembler(inputCols=["size", "discount", "present"], outputCol="features"),
+            regression,
+        ]
+    )

@@ -31,6 +31,7 @@ class MergeRule:
     With a ``sequence`` column, the first or last row by that column wins, whether it is stored
     already or arrives now. The outcome then depends neither on how rows are batched nor on the
     order of the batches. Without one, a batch must hold one row per key, which always wins.
+    ``deduplicated`` promises one row per key even with a sequence, which saves a sort.
 
     Rows with a null in the key are left out, unless ``null_safe`` makes null a value.
     """
@@ -39,6 +40,7 @@ class MergeRule:
     sequence: str | None = None
     keep: Keep = "last"
     null_safe: bool = False
+    deduplicated: bool = False
 
     def __post_init__(self):
         if self.keep not in ("first", "last"):
@@ -49,7 +51,7 @@ class MergeRule:
     def winners(self, rows: DataFrame) -> DataFrame:
         """Reduce a batch to its one row per key."""
         keyed = rows if self.null_safe else rows.dropna(subset=list(self.keys))
-        if self.sequence is None:
+        if self.sequence is None or self.deduplicated:
             return keyed
         pick = first_per_key if self.keep == "first" else last_per_key
         return pick(keyed, self.keys, [self.sequence])

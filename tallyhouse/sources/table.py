@@ -5,12 +5,13 @@ The same files are both the table and its change feed: the table is all new row
 later version has ended. One job at a time may write to a table.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators import upsert
@@ -23,8 +24,10 @@ from tallyhouse.sources.versions import COMMIT_VERSION, COMPACTED, ORIGIN, Commi
 
 # Below this size, scanning a table costs less than working out which part of it to skip.
 PRUNE_ABOVE_BYTES = 256 << 20
-# Up to this many keys of a batch are broadcast, as 8-byte hashes.
+# Up to this many keys of a batch, or stretches of keys, are broadcast, as 8-byte hashes.
 BROADCAST_KEYS = 2_000_000
+# Compaction aims for large files, but for smaller ones where that would leave cores idle.
+FILE_BYTES, LEAST_FILE_BYTES = 256 << 20, 2 << 20
 
 
 class Table:
@@ -77,8 +80,9 @@ class Table:
     def read_around(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least those rows whose key is in ``wanted``, and few others.
 
-        The range of the first key column lets the scan skip older files and row groups. If
-        there are few enough keys, the other rows are dropped before any shuffle.
+        The range of the first key column lets the scan skip older files and row groups. Of the
+        rest, rows are dropped before any shuffle by their key if few are wanted, and otherwise by
+        their stretch of that range, so that one stray old key doesn't bring in all history.
         """
         commit = self.commit()
         stored = self._rows(commit)
@@ -87,11 +91,14 @@ class Table:
         lead = F.col(keys[0])
         count, low, high = wanted.agg(F.count("*"), F.min(lead), F.max(lead)).first()
         stored = stored.where(lead.between(low, high) | lead.isNull())
-        if count > BROADCAST_KEYS:
+        if count <= BROADCAST_KEYS:
+            mark = F.xxhash64(*[F.col(key).cast(stored.schema[key].dataType) for key in keys])
+        elif isinstance(stored.schema[keys[0]].dataType, NumericType):
+            mark = F.xxhash64(F.width_bucket(lead, F.lit(low), F.lit(high), BROADCAST_KEYS))
+        else:
             return stored
-        key_hash = F.xxhash64(*[F.col(key).cast(stored.schema[key].dataType) for key in keys])
-        hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
-        return stored.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+        marks = F.broadcast(wanted.select(mark.alias("_wanted")).distinct())
+        return stored.join(marks, mark == F.col("_wanted"), "left_semi")
 
     def changes(
         self, after: int = -1, up_to: int | None = None, kinds: Sequence[str] = upsert.CHANGE_TYPES
@@ -180,7 +187,7 @@ class Table:
             _write_changes(union_all(old_rows), commit, staged)
         self.versions.publish_changes(commit, staged)
 
-    def compact(self, cluster_by: Sequence[str], file_bytes: int = 256 << 20) -> None:
+    def compact(self, cluster_by: Sequence[str], file_bytes: int | None = None) -> None:
         """Rewrite the current rows into few files, each with its own range of ``cluster_by``.
 
         Reads no longer need to join out ended rows, and filters on the leading column skip most
@@ -188,9 +195,12 @@ class Table:
         """
         base, staged = self.commit(), self.versions.staging()
         commit = base.following(base.columns, None)
+        if file_bytes is None:
+            per_core = math.ceil(base.size / self.spark.sparkContext.defaultParallelism)
+            file_bytes = min(max(per_core, LEAST_FILE_BYTES), FILE_BYTES)
         laid_out = (
             self._rows(base)
-            .repartitionByRange(base.size // file_bytes + 1, *cluster_by)
+            .repartitionByRange(math.ceil(base.size / file_bytes), *cluster_by)
             .sortWithinPartitions(*cluster_by)
         )
         laid_out.write.parquet((staged / commit.folder_of(COMPACTED)).path)

@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.streaming.checkpointFileManagerClass": PLAIN_RENAMES,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

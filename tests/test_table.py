@@ -28,7 +28,9 @@ def rows(spark):
 
 
 @pytest.mark.parametrize("keep", ["first", "last"])
-@pytest.mark.parametrize("broadcast_keys", [None, 1000, 0], ids=["whole", "by keys", "by range"])
+@pytest.mark.parametrize(
+    "broadcast_keys", [None, 1000, 8, 0], ids=["whole", "by keys", "by stretches", "by range"]
+)
 def test_merging_in_any_order_keeps_the_same_rows(table, rows, monkeypatch, keep, broadcast_keys):
     if broadcast_keys is not None:
         monkeypatch.setattr(table_module, "PRUNE_ABOVE_BYTES", 0)
@@ -43,6 +45,16 @@ def test_merging_in_any_order_keeps_the_same_rows(table, rows, monkeypatch, keep
     assert_same_rows(rows_of(table.read()), winners.values())
 
 
+def test_one_old_key_does_not_bring_in_all_history(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "PRUNE_ABOVE_BYTES", 0)
+    monkeypatch.setattr(table_module, "BROADCAST_KEYS", 50)
+    table.append(spark.range(10_000))
+    wanted = spark.range(1).union(spark.range(9900, 10_100))
+    found = {row.id for row in table.read_around(wanted, ["id"]).collect()}
+    assert found >= {0, *range(9900, 10_000)}
+    assert len(found) < 500
+
+
 def test_changes_and_earlier_versions_describe_each_upsert(table, rows):
     table.merge(rows((1, 1, "old"), (2, 1, "kept"), (None, 1, "keyless")), LATEST)
     first = table.read()
