@@ -112,7 +112,7 @@ def _load_options() -> argparse.ArgumentParser:
     add("--apply-corrections", action="store_true", help="let a resent line replace the first")
     add("--policy-days", type=int, default=facts.RETURN_POLICY_DAYS, help="days to return an order")
     add("--window-days", type=int, default=WINDOW_DAYS, help="latest days of the summary to redo")
-    add("--exact-summary", action="store_true", help="redo every changed day, however old")
+    add("--exact-summary", action="store_true", help="follow every change, however old its day")
     add("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
     return options
 

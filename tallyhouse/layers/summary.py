@@ -23,21 +23,13 @@ TOTALS = {
     "total_tax_amount": "tax_amount",
     "total_amount": "net_amount",
 }
-LINE_COLUMNS = ("date_id", "unit_price_currency", *TOTALS.values())
-
-
-def contributions(lines: DataFrame) -> DataFrame:
-    """What each gold order line adds to the summary, under the summary's names."""
-    return lines.select(
-        "date_id",
-        F.col("unit_price_currency").alias("currency"),
-        *[F.col(column).alias(total) for total, column in TOTALS.items()],
-    )
+SOURCES = {"date_id": "date_id", "currency": "unit_price_currency"} | TOTALS
 
 
 def summarise(lines: DataFrame) -> DataFrame:
     """Sum gold order lines by day and currency."""
-    return contributions(lines).groupBy(*GROUPS).agg(*[F.sum(name).alias(name) for name in TOTALS])
+    groups = [F.col(SOURCES[name]).alias(name) for name in GROUPS]
+    return lines.groupBy(*groups).agg(*[F.sum(SOURCES[name]).alias(name) for name in TOTALS])
 
 
 def high_water_mark(lines: DataFrame, summarised: DataFrame) -> date | None:

@@ -43,7 +43,7 @@ class Settings:
 
     ``apply_corrections`` lets a later row of an order line replace the first, and ``policy_days``
     is the time allowed for a return; after changing either, rebuild the fact. ``window_days`` is
-    how many of its latest days the summary recomputes, or None for every day that has changed.
+    how many of its latest days the summary recomputes, or None to follow every change.
     ``multiline`` says that quoted CSV fields may hold line breaks.
     """
 
@@ -103,7 +103,7 @@ def load_facts(
 
 
 def update_summary(warehouse: Warehouse, window_days: int | None = summary.WINDOW_DAYS) -> None:
-    """Recompute the summary's latest days, or without a window, the days whose lines changed."""
+    """Recompute the summary's latest days, or without a window, apply every changed line."""
     table = warehouse.table(GOLD, summary.DAILY_SUMMARY)
     progress = Progress(warehouse.checkpoints / GOLD / summary.DAILY_SUMMARY)
     if window_days is None:

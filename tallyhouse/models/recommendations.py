@@ -95,11 +95,11 @@ def _bestsellers(history: DataFrame, customers: DataFrame, count: int) -> DataFr
         with_running_totals(buyers, [], [F.desc("count"), "product_id"], {"place": F.lit(1)})
     )
     needed, start = F.col("purchases") + count, F.col("start")
-    places = customers.withColumn(
-        "start", F.explode(F.sequence(F.lit(1), needed, F.lit(RUN_LENGTH)))
-    ).select(
-        "customer_id",
-        F.explode(F.sequence(start, F.least(start + RUN_LENGTH - 1, needed))).alias("place"),
+    in_run = F.sequence(start, F.least(start + RUN_LENGTH - 1, needed))
+    places = (
+        customers.withColumn("start", F.explode(F.sequence(F.lit(1), needed, F.lit(RUN_LENGTH))))
+        .repartition("customer_id", "start")
+        .select("customer_id", F.explode(in_run).alias("place"))
     )
     # Small enough to only break ties between related products.
     score = (1e-6 / F.col("place")).alias("score")

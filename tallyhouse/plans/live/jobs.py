@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.feeds import ORDER_ITEMS, ORDER_SHIPMENTS
 from tallyhouse.layers.facts import ITEMS, RETURNS
 from tallyhouse.layers.views import Views
+from tallyhouse.operators.rollup import Rollup
 from tallyhouse.session import run_together
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.replay import RowReplay, even_cutoffs
@@ -18,7 +19,6 @@ from tallyhouse.streaming.alerts import raise_unshipped_alerts
 from tallyhouse.streaming.bounded_dedup import drop_recent_repeats
 from tallyhouse.streaming.fact_job import FactJob
 from tallyhouse.streaming.runner import Progress
-from tallyhouse.streaming.totals import Rollup
 from tallyhouse.warehouse import SILVER, Warehouse
 
 DELIVERIES = 3

@@ -51,10 +51,6 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.folder}")
         return latest
 
-    def last_write(self) -> Commit:
-        """The newest version that took rows, passing over any compaction since."""
-        return self.commit(self.commit().last_write)
-
     def exists(self) -> bool:
         return self.versions.latest() is not None
 

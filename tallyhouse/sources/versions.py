@@ -73,11 +73,6 @@ class Commit:
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
 
-    @property
-    def revises(self) -> bool:
-        """Whether this version updates or deletes stored rows."""
-        return any(folder in self.ending_folders for folder in self.change_folders)
-
     @property
     def data_folder(self) -> str:
         """Where this version's rows lie within its folder."""

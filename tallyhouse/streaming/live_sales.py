@@ -1,15 +1,16 @@
 """The sales figures that are kept current as order lines arrive or change."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.layers import summary
 from tallyhouse.layers.facts import ITEMS, PRICE_COLUMNS
 from tallyhouse.operators.joins import look_up_all
+from tallyhouse.operators.rollup import Rollup
 from tallyhouse.sources.file_stream import Stream
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import Progress
-from tallyhouse.streaming.totals import Rollup, upsert_and_total
+from tallyhouse.streaming.totals import upsert_and_total
 from tallyhouse.warehouse import GOLD, Warehouse
 
 _SALES = ("line_count", "units_sold", "net_sales")
@@ -32,24 +33,27 @@ def total_arriving_lines(warehouse: Warehouse, name: str, rollup: Rollup, bronze
     return totals
 
 
-def _sales_columns() -> list[Column]:
-    return [
-        F.col("unit_price_currency").alias("currency"),
-        F.lit(1).alias("line_count"),
-        F.col("quantity").alias("units_sold"),
-        ITEMS.gold_columns()["net_amount"].alias("net_sales"),
-    ]
+def _with_sales(silver: DataFrame) -> DataFrame:
+    return silver.withColumns(
+        {
+            "currency": F.col("unit_price_currency"),
+            "line_count": F.lit(1),
+            "units_sold": F.col("quantity"),
+            "net_sales": ITEMS.gold_columns()["net_amount"],
+        }
+    )
 
 
 def _by_hour(silver: DataFrame) -> DataFrame:
     ordered = F.col("order_ts")
     # Truncating by arithmetic keeps the session's time zone and its clock changes out of it.
     hour = F.timestamp_add("HOUR", F.hour(ordered), ordered.cast("date").cast("timestamp_ntz"))
-    return silver.where(ordered.isNotNull()).select(hour.alias("hour_start"), *_sales_columns())
+    return _with_sales(silver.where(ordered.isNotNull())).withColumn("hour_start", hour)
 
 
 def _by_day(silver: DataFrame) -> DataFrame:
-    return summary.contributions(silver.select(*ITEMS.in_gold(*summary.LINE_COLUMNS)))
+    gold = ITEMS.gold_columns()
+    return silver.withColumns({name: gold[source] for name, source in summary.SOURCES.items()})
 
 
 HOURLY_SALES = Rollup(
@@ -74,9 +78,8 @@ def sales_by_region_and_category(dim_customers: DataFrame, dim_products: DataFra
     }
 
     def enrich(silver: DataFrame) -> DataFrame:
-        ordered = F.col("order_ts").alias("last_order_ts")
-        lines = silver.select("customer_id", "product_id", *_sales_columns(), ordered)
-        return look_up_all(lines, dimensions).drop("customer_id", "product_id")
+        lines = look_up_all(silver, dimensions, row_key=ITEMS.feed.keys)
+        return _with_sales(lines).withColumn("last_order_ts", F.col("order_ts"))
 
     return Rollup(
         enrich,

@@ -1,61 +1,28 @@
-"""Keeping grouped totals of a table exact from its row changes.
+"""Keeping grouped totals of a table current from its row changes.
 
 Spark's streaming aggregates can only add rows, and need a watermark to bound their state, which
 drops late ones. Here the totals are a table, and a row may be of any age, corrected or deleted.
+The source table must record its rows before updates.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import on_days
-from tallyhouse.operators.upsert import CHANGE_TYPE, INSERT, MergeRule
+from tallyhouse.operators.rollup import IS_DOUBTFUL, Rollup
+from tallyhouse.operators.upsert import MergeRule
 from tallyhouse.sources.file_stream import Batch, Stream
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
 from tallyhouse.sources.versions import COMMIT_VERSION
 from tallyhouse.streaming.runner import Progress, catch_up
 
 
-@dataclass(frozen=True)
-class Rollup:
-    """Sums and maxima by group. Null is a group value like any other.
-
-    ``contributions`` maps source rows, of which it ``reads`` some columns, to their groups and to
-    what they add to each measure, under the measure's name. If all rows of a group share one
-    value of a date column, ``day`` names it, and recomputing then reads only the days concerned.
-    """
-
-    contributions: Callable[[DataFrame], DataFrame]
-    reads: tuple[str, ...]
-    groups: tuple[str, ...]
-    sums: tuple[str, ...]
-    maxima: tuple[str, ...] = ()
-    day: str | None = None
-
-    @property
-    def rule(self) -> MergeRule:
-        return MergeRule(self.groups, null_safe=True)
-
-    def combine(self, parts: DataFrame, *extra: Column) -> DataFrame:
-        """Total contributions, earlier totals, or both together."""
-        sums = [F.sum(name).alias(name) for name in self.sums]
-        maxima = [F.max(name).alias(name) for name in self.maxima]
-        return parts.groupBy(*self.groups).agg(*sums, *maxima, *extra)
-
-
 def update_totals(source: Table, totals: Table, rollup: Rollup, progress: Progress) -> None:
     """Bring ``totals`` up to date with a table that another job keeps, from its change feed."""
 
     def write(changes: DataFrame, batch: Batch | None) -> None:
-        version, revised = changes.agg(
-            F.max(COMMIT_VERSION), F.bool_or(F.col(CHANGE_TYPE) != INSERT)
-        ).first()
-        if revised:
-            _recompute(source.read(version), changes, totals, rollup, batch)
-        else:
-            _add(changes, totals, rollup, batch)
+        _apply(changes, source, totals, rollup, batch)
 
     catch_up(source.change_stream(), write, [totals], progress)
 
@@ -67,37 +34,42 @@ def upsert_and_total(
 
     def write(rows: DataFrame, batch: Batch | None) -> None:
         kept.merge(rows, rule, batch)
-        if kept.last_write().revises:
-            _recompute(kept.read(), kept.last_changes(), totals, rollup, batch)
-        else:
-            _add(kept.last_changes(), totals, rollup, batch)
+        _apply(kept.last_changes(), kept, totals, rollup, batch)
 
     catch_up(source, write, [kept, totals], progress)
 
 
-def _add(inserts: DataFrame, totals: Table, rollup: Rollup, batch: Batch | None) -> None:
-    """Add new rows to the stored totals of their groups, without reading any older row."""
-    parts = rollup.contributions(inserts).withColumn("_touched", F.lit(True))
-    if totals.continues(batch):
-        parts = parts.unionByName(totals.read().withColumn("_touched", F.lit(False)))
-    combined = rollup.combine(parts, F.bool_or("_touched").alias("_touched"))
-    totals.merge(combined.where("_touched").drop("_touched"), rollup.rule, batch)
-
-
-def _recompute(
-    rows: DataFrame, changes: DataFrame, totals: Table, rollup: Rollup, batch: Batch | None
+def _apply(
+    changes: DataFrame, source: Table, totals: Table, rollup: Rollup, batch: Batch | None
 ) -> None:
-    """Sum the groups that changes touch afresh, and remove those left without rows.
-
-    A maximum can't be taken back, and subtracting floating-point amounts leaves errors behind.
-    """
-    if rollup.day is not None:
-        (days,) = changes.agg(F.collect_set(rollup.day)).first()
-        rows = rows.where(on_days(F.col(rollup.day), days) | F.col(rollup.day).isNull())
-    groups = rollup.contributions(changes).select(*rollup.groups).distinct()
-
-    def touched(frame: DataFrame) -> DataFrame:
-        return rollup.rule.join(frame, groups, "left_semi")
-
-    fresh = touched(rollup.combine(rollup.contributions(rows)))
-    totals.merge(fresh, rollup.rule, batch, covers=touched)
+    """Write the groups that changes touch. Older rows are read only for the doubtful ones."""
+    if totals.holds(batch):
+        return
+    revised = rollup.revise(totals.read() if totals.continues(batch) else None, changes)
+    if source.commit().only_inserts:
+        totals.merge(revised.select(*rollup.columns), rollup.rule, batch)
+        return
+
+    revised = materialize(revised)
+    doubtful = revised.where(F.col(IS_DOUBTFUL))
+
+    def in_doubt(groups: DataFrame) -> DataFrame:
+        return rollup.rule.join(groups, doubtful.select(*rollup.groups), "left_semi")
+
+    recounted = in_doubt(rollup.total(_rows_behind(doubtful, changes, source, rollup.day)))
+    sure = revised.where(~F.col(IS_DOUBTFUL)).select(*rollup.columns)
+    totals.merge(sure.unionByName(recounted), rollup.rule, batch, covers=in_doubt)
+
+
+def _rows_behind(
+    groups: DataFrame, changes: DataFrame, source: Table, day: str | None
+) -> DataFrame:
+    """At least the source rows of some groups, as they were once ``changes`` had been made."""
+    if groups.isEmpty():
+        return source.read().limit(0)
+    (version,) = changes.agg(F.max(COMMIT_VERSION)).first()
+    rows = source.read(version)
+    if day is None:
+        return rows
+    days, has_undated = groups.agg(F.collect_set(day), F.bool_or(F.col(day).isNull())).first()
+    return rows.where(on_days(F.col(day), days) | (F.col(day).isNull() & has_undated))

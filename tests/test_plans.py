@@ -53,7 +53,7 @@ def test_a_rolling_refresh_pushes_its_window_into_the_scan(warehouse, stored_lin
     (latest,) = stored_lines.agg(F.max("transaction_date")).first()
     start = date.fromordinal(latest.toordinal() - summary.WINDOW_DAYS)
     assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\(transaction_date,{start}\)", plan)
-    assert columns_read(plan) == [{"transaction_date", *summary.LINE_COLUMNS}]
+    assert columns_read(plan) == [{"transaction_date", *summary.SOURCES.values()}]
     assert operators_of(plan).count("Exchange") == 1
 
 
