@@ -51,11 +51,18 @@ class Fact:
     gold_keys: tuple[str, ...]
     keep: Keep = "first"
     repeat_columns: tuple[str, ...] = ()
+    policy_days: int | None = None
 
     @property
     def name(self) -> str:
         return self.feed.name
 
+    @property
+    def options(self) -> str:
+        """The choices that stored rows depend on, in words."""
+        policy = "" if self.policy_days is None else f", {self.policy_days} days to return"
+        return f"keep {self.keep}{policy}"
+
     @property
     def silver_rule(self) -> MergeRule:
         return MergeRule(self.feed.keys, ARRIVAL, self.keep)
@@ -192,6 +199,7 @@ def returns_under_policy(policy_days: int) -> Fact:
         gold_keys=("transaction_id",),
         keep="last",
         repeat_columns=("order_id", "order_dt", "return_ts"),
+        policy_days=policy_days,
     )
 
 

@@ -42,7 +42,7 @@ class Settings:
     """The choices that a load leaves open.
 
     ``apply_corrections`` lets a later row of an order line replace the first, and ``policy_days``
-    is the time allowed for a return; after changing either, rebuild the fact. ``window_days`` is
+    is the time allowed for a return; to change either, rebuild the fact. ``window_days`` is
     how many of its latest days the summary recomputes, or None to follow every change.
     ``multiline`` says that quoted CSV fields may hold line breaks.
     """

@@ -7,7 +7,7 @@ one summary row each.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_on
@@ -83,6 +83,6 @@ def _sliced(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
-def _slices_of(groups: Sequence[str]):
+def _slices_of(groups: Sequence[str]) -> WindowSpec:
     """A window over summary rows, of which there is at most one per shuffle partition."""
     return Window.partitionBy(*groups)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of
-from tallyhouse.operators.upsert import CHANGE_TYPE, NEW_IMAGES, MergeRule
+from tallyhouse.operators.upsert import CHANGE_TYPE, COMMIT_VERSION, NEW_IMAGES, MergeRule
 
 IS_DOUBTFUL = "_is_doubtful"
 
@@ -49,7 +49,8 @@ class Rollup:
 
         Subtraction can't tell whether a group or a sum has lost its last value, can't take back a
         maximum, and leaves only rounding errors of a sum that it all but cancels. Groups where
-        any of this may have happened are marked as doubtful, and come with their ``day``.
+        any of this may have happened are marked as doubtful. To find their rows by, groups come
+        with their ``day`` and the version of their last change.
         """
         sign = F.when(F.col(CHANGE_TYPE).isin(*NEW_IMAGES), 1).otherwise(-1).cast("long")
         parts = self.contributions(changes).withColumn("_sign", sign)
@@ -63,10 +64,9 @@ class Rollup:
                 *self._maxima(),
                 *([F.max(self.day).alias(self.day)] if self.day else []),
                 self._is_doubtful(sums).alias(IS_DOUBTFUL),
-                F.count("_sign").alias("_changes"),
+                F.max(COMMIT_VERSION).alias(COMMIT_VERSION),
             )
-            .where(F.col("_changes") > 0)
-            .drop("_changes")
+            .dropna(subset=[COMMIT_VERSION])
         )
 
     def _maxima(self) -> list[Column]:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.dedup import first_per_key, last_per_key
 from tallyhouse.operators.joins import join_on
 
+# The two columns that a change has beside those of its table.
 CHANGE_TYPE = "_change_type"
+COMMIT_VERSION = "_commit_version"
 
 INSERT = "insert"
 PREIMAGE = "update_preimage"

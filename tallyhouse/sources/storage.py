@@ -53,7 +53,7 @@ class Location:
         entries = self._system.listStatus(self._hadoop_path)
         return sorted(entries[at].getPath().getName() for at in range(len(entries)))
 
-    def last_name(self, prefix: str) -> str | None:
+    def last_name(self, prefix: str = "") -> str | None:
         """The greatest name in this folder that begins with ``prefix``, if there is one."""
         wildcard = Location(self.spark, f"{self.pattern}/{prefix}*")
         entries = self._system.globStatus(wildcard._hadoop_path)

@@ -17,10 +17,10 @@ from tallyhouse.functions.columns import named
 from tallyhouse.operators import upsert
 from tallyhouse.operators.frames import no_rows, union_all, widen_to
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.upsert import CHANGE_TYPE, MergeRule
+from tallyhouse.operators.upsert import CHANGE_TYPE, COMMIT_VERSION, MergeRule
 from tallyhouse.sources.file_stream import Batch, Stream, file_reader
 from tallyhouse.sources.storage import Location
-from tallyhouse.sources.versions import COMMIT_VERSION, COMPACTED, ORIGIN, Commit, Versions
+from tallyhouse.sources.versions import COMPACTED, ORIGIN, Commit, Versions
 
 # Below this size, scanning a table costs less than working out which part of it to skip.
 PRUNE_ABOVE_BYTES = 256 << 20

@@ -16,11 +16,16 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.upsert import CHANGE_TYPE, CHANGE_TYPES, ENDINGS, NEW_IMAGES
+from tallyhouse.operators.upsert import (
+    CHANGE_TYPE,
+    CHANGE_TYPES,
+    COMMIT_VERSION,
+    ENDINGS,
+    NEW_IMAGES,
+)
 from tallyhouse.sources.file_stream import Batch
 from tallyhouse.sources.storage import Location
 
-COMMIT_VERSION = "_commit_version"
 ORIGIN = "_origin"
 # Stands in place of a type of change for rows that were only rewritten.
 COMPACTED = "compacted"

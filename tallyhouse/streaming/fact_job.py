@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import ARRIVAL, PROCESSED_TIME, SOURCE_VERSION
 from tallyhouse.layers.facts import Fact
-from tallyhouse.operators.upsert import CHANGE_TYPE, NEW_IMAGES, MergeRule
+from tallyhouse.operators.upsert import CHANGE_TYPE, COMMIT_VERSION, NEW_IMAGES, MergeRule
 from tallyhouse.sources.file_stream import BATCH_BYTES, Batch, Stream
 from tallyhouse.sources.table import Table
-from tallyhouse.sources.versions import COMMIT_VERSION
 from tallyhouse.streaming.ingest import LandingFolder, ingest_files
 from tallyhouse.streaming.runner import Progress, catch_up
 from tallyhouse.warehouse import BRONZE, GOLD, SILVER, Warehouse
@@ -114,4 +113,5 @@ class FactJob:
 
     def _progress(self, layer: str) -> Progress:
         listener = self.after_write and partial(self.after_write, layer)
-        return Progress(self.warehouse.checkpoints / layer / self.fact.name, listener)
+        rules = "" if layer == BRONZE else self.fact.options
+        return Progress(self.warehouse.checkpoints / layer / self.fact.name, listener, rules)

@@ -30,24 +30,35 @@ class Progress:
 
     Each time the job starts over, it gets a new Spark checkpoint in this folder; earlier ones
     are left alone. ``after_write`` is called when a batch is in its tables but not yet recorded.
+    ``rules`` describes the job's options; it may go on only under those that it started with.
     """
 
     folder: Location
     after_write: Callable[[Batch], None] | None = None
+    rules: str = ""
 
     def current(self, origin: str) -> str | None:
         """The name of the checkpoint in use, if it follows this history of the source."""
-        names = self.folder.names()
-        return names[-1] if names and names[-1].endswith(f"_{origin}") else None
+        newest = self.folder.last_name()
+        return newest if newest and newest.endswith(f"_{origin}") else None
 
     def start_over(self, origin: str) -> str:
         """Make the next run read its source from the beginning and replace its tables."""
-        names = self.folder.names()
-        number = int(names[-1].split("_")[0]) + 1 if names else 0
+        newest = self.folder.last_name()
+        number = int(newest.split("_")[0]) + 1 if newest else 0
         name = f"{number:06d}_{uuid.uuid4().hex[:12]}_{origin}"
-        (self.folder / name).make_folder()
+        (self.folder / name / "rules").write_text(self.rules)
         return name
 
+    def check_rules(self, name: str) -> None:
+        """Refuse to mix rows in one table that were made under different options."""
+        recorded = (self.folder / name / "rules").read_text()
+        if recorded != self.rules:
+            raise ProgressMismatch(
+                f"{self.folder} was started with '{recorded}' and can't go on with '{self.rules}';"
+                " use the earlier options, or rebuild it"
+            )
+
     def abandon(self) -> None:
         """Give up the checkpoint in use, if any, because its tables are now written otherwise."""
         if self.folder.exists() and not self.current(_ABANDONED):
@@ -105,6 +116,7 @@ def _checkpoint_for(
         astray = [table for table in tables if table.exists() and table.commit().stream]
         problem = "has no progress record for its present source"
     else:
+        progress.check_rules(name)
         done = progress.last_batch(name)
         astray = [table for table in tables if done and not table.holds(done)]
         problem = "lacks batches that its progress record shows as written"

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import on_days
 from tallyhouse.operators.rollup import IS_DOUBTFUL, Rollup
-from tallyhouse.operators.upsert import MergeRule
+from tallyhouse.operators.upsert import COMMIT_VERSION, MergeRule
 from tallyhouse.sources.file_stream import Batch, Stream
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
-from tallyhouse.sources.versions import COMMIT_VERSION
 from tallyhouse.streaming.runner import Progress, catch_up
 
 
@@ -56,20 +55,15 @@ def _apply(
     def in_doubt(groups: DataFrame) -> DataFrame:
         return rollup.rule.join(groups, doubtful.select(*rollup.groups), "left_semi")
 
-    recounted = in_doubt(rollup.total(_rows_behind(doubtful, changes, source, rollup.day)))
+    recounted = in_doubt(rollup.total(_rows_behind(doubtful, source, rollup.day)))
     sure = revised.where(~F.col(IS_DOUBTFUL)).select(*rollup.columns)
     totals.merge(sure.unionByName(recounted), rollup.rule, batch, covers=in_doubt)
 
 
-def _rows_behind(
-    groups: DataFrame, changes: DataFrame, source: Table, day: str | None
-) -> DataFrame:
-    """At least the source rows of some groups, as they were once ``changes`` had been made."""
-    if groups.isEmpty():
-        return source.read().limit(0)
-    (version,) = changes.agg(F.max(COMMIT_VERSION)).first()
-    rows = source.read(version)
-    if day is None:
-        return rows
-    days, has_undated = groups.agg(F.collect_set(day), F.bool_or(F.col(day).isNull())).first()
-    return rows.where(on_days(F.col(day), days) | (F.col(day).isNull() & has_undated))
+def _rows_behind(groups: DataFrame, source: Table, day_column: str | None) -> DataFrame:
+    """At least the source rows of some revised groups, as they were after their last change."""
+    day = F.col(day_column) if day_column else F.lit(None).cast("date")
+    version, days, has_undated = groups.agg(
+        F.max(COMMIT_VERSION), F.collect_set(day), F.bool_or(day.isNull())
+    ).first()
+    return source.read(version).where(on_days(day, days) | (day.isNull() & bool(has_undated)))

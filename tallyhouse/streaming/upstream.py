@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import SOURCE_VERSION
 from tallyhouse.feeds import ORDER_ITEMS
-from tallyhouse.operators.upsert import CHANGE_TYPE, DELETE, NEW_IMAGES, MergeRule
+from tallyhouse.operators.upsert import CHANGE_TYPE, COMMIT_VERSION, DELETE, NEW_IMAGES, MergeRule
 from tallyhouse.sources.file_stream import Stream
 from tallyhouse.sources.table import Table
-from tallyhouse.sources.versions import COMMIT_VERSION
 from tallyhouse.streaming.live_sales import EXACT_DAILY_SUMMARY
 from tallyhouse.streaming.runner import Progress
 from tallyhouse.streaming.totals import upsert_and_total

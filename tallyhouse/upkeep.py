@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from tallyhouse.bookkeeping import business_columns
 from tallyhouse.layers.summary import DAILY_SUMMARY
 from tallyhouse.operators.frames import labelled_union, union_all
-from tallyhouse.operators.upsert import CHANGE_TYPE, DELETE, INSERT, POSTIMAGE, MergeRule
+from tallyhouse.operators.upsert import (
+    CHANGE_TYPE,
+    COMMIT_VERSION,
+    DELETE,
+    INSERT,
+    POSTIMAGE,
+    MergeRule,
+)
 from tallyhouse.session import run_together
 from tallyhouse.sources.table import Table
-from tallyhouse.sources.versions import COMMIT_VERSION
 from tallyhouse.warehouse import GOLD, LAYERS, Warehouse
 
 log = logging.getLogger(__name__)

@@ -18,7 +18,7 @@ from tallyhouse.streaming.bounded_dedup import drop_recent_repeats
 from tallyhouse.streaming.fact_job import FactJob
 from tallyhouse.streaming.live_sales import EXACT_DAILY_SUMMARY, HOURLY_SALES, total_arriving_lines
 from tallyhouse.streaming.refunds import update_returned_lines
-from tallyhouse.streaming.runner import Progress
+from tallyhouse.streaming.runner import Progress, ProgressMismatch
 from tallyhouse.streaming.totals import update_totals
 from tallyhouse.streaming.upstream import update_upstream_summary
 from tallyhouse.warehouse import BRONZE, GOLD, LAYERS, SILVER
@@ -129,6 +129,8 @@ def test_runs_go_on_after_a_rebuild(archive, warehouse, assert_equals):
     next(replay)
     FactJob(warehouse, returns_under_policy(0)).run(replay.fact_stream())
     job = FactJob(warehouse, RETURNS)
+    with pytest.raises(ProgressMismatch, match="0 days to return"):
+        job.run(replay.fact_stream())
     bronze = job.table(BRONZE).commit()
     job.rebuild()
     assert job.table(BRONZE).commit() == bronze
