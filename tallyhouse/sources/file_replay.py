@@ -12,7 +12,8 @@ from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.storage import Location
 
-LINES_PER_PART = 1_000_000
+# A part holds about half of one core's share of all lines, within these bounds.
+LEAST_PART_LINES, MOST_PART_LINES = 5_000, 1_000_000
 
 _RANK_DIGITS = 9
 
@@ -25,17 +26,19 @@ class FileReplay:
     archived names whatever has to be escaped in them.
     """
 
-    def __init__(self, lines: DataFrame, lines_per_part: int = LINES_PER_PART):
+    def __init__(self, lines: DataFrame, lines_per_part: int | None = None):
         self._folder = scratch_folder(lines.sparkSession)
         files = materialize(
             lines.groupBy("feed", "file_name").agg(
                 F.min("line_id").alias("first_id"),
                 F.max("line_id").alias("last_id"),
                 F.min_by("line_text", "line_id").alias("header"),
-                F.ceil(F.count("*") / lines_per_part).alias("parts"),
+                F.count("*").alias("line_count"),
                 F.md5(F.to_json(F.struct("feed", "file_name"))).alias("file_id"),
             )
         )
+        part_lines = lines_per_part or _even_part(files)
+        files = files.withColumn("parts", F.ceil(F.col("line_count") / part_lines))
         self._stage(lines, files)
         self.files = files.select("feed", "file_name")
         # The list of files, which Spark's file source holds in memory too.
@@ -96,6 +99,12 @@ def archived_name(source_file: Column) -> Column:
     return F.url_decode(F.substr(landed, F.lit(len(_ranked(0, "")) + 1)))
 
 
+def _even_part(files: DataFrame) -> int:
+    (lines,) = files.agg(F.sum("line_count")).first()
+    share = (lines or 0) // (2 * files.sparkSession.sparkContext.defaultParallelism)
+    return min(max(share, LEAST_PART_LINES), MOST_PART_LINES)
+
+
 def _ranked(rank: int, name: str) -> str:
     return f"{rank:0{_RANK_DIGITS}d}-{_escaped(name)}"
 
