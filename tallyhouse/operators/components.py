@@ -5,6 +5,8 @@ next graph. The graph shrinks by a constant factor per step whatever its shape,
 chain needs only a logarithmic number of steps.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,24 @@ from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges from ``a`` to ``b``: each linked ``node``, and one node of its ``component``."""
+def connected_components(
+    edges: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+    finish_edges: int = 0,
+) -> DataFrame:
+    """For edges from ``a`` to ``b``: each linked ``node``, and one node of its ``component``.
+
+    Once at most ``finish_edges`` are left, ``finish`` takes the place of all remaining steps. It
+    must give each ``node`` of those edges the ``leader`` of its whole component.
+    """
     edges = materialize(_simplified(edges))
     steps = []
-    while not edges.isEmpty():
+    while (left := edges.count()) > finish_edges:
         leaders = materialize(_leaders(edges, seed=len(steps)))
         steps.append(leaders)
         edges = materialize(_simplified(_follow(_follow(edges, "a", leaders), "b", leaders)))
+    if left:
+        steps.append(materialize(finish(edges)))
     if not steps:
         return edges.toDF("node", "component")
 

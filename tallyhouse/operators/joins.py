@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import named
 from tallyhouse.sources.storage import input_bytes_within
 
-BROADCAST_FILE_BYTES = 16 << 20
+# Compressed files can take twenty times their size as a hash table.
+BROADCAST_FILE_BYTES = 4 << 20
 # Any key outside the thousand most frequent holds less than a thousandth of the rows.
 HOT_KEYS = 1000
 # A key with fewer rows than this can't hold up a task.
