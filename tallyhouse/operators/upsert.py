@@ -87,22 +87,3 @@ def preimages(stored: DataFrame, updates: DataFrame, rule: MergeRule) -> DataFra
     """The stored rows that ``updates`` replace."""
     replaced = rule.join(stored, updates.select(*rule.keys), "left_semi")
     return replaced.withColumn(CHANGE_TYPE, F.lit(PREIMAGE))
-
-
-def change_rows(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
-    """Everything an upsert changes: inserted rows, and updated rows before and after."""
-    images = new_images(stored, batch, rule)
-    updates = images.where(F.col(CHANGE_TYPE) == POSTIMAGE)
-    return images.unionByName(preimages(stored, updates, rule))
-
-
-def apply_changes(stored: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
-    """The rows of a table after the changes of one commit."""
-    ended = changes.where(F.col(CHANGE_TYPE).isin(*ENDINGS)).select(*rule.keys)
-    added = changes.where(F.col(CHANGE_TYPE).isin(*NEW_IMAGES)).drop(CHANGE_TYPE)
-    return rule.join(stored, ended, "left_anti").unionByName(added)
-
-
-def upsert(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
-    """The rows of a table after a batch: matched keys updated, new keys added, others kept."""
-    return apply_changes(stored, new_images(stored, batch, rule), rule)

@@ -9,9 +9,9 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators import upsert
@@ -19,6 +19,7 @@ from tallyhouse.operators.frames import no_rows, union_all, widen_to
 from tallyhouse.operators.joins import join_on
 from tallyhouse.operators.upsert import CHANGE_TYPE, COMMIT_VERSION, MergeRule
 from tallyhouse.sources.file_stream import Batch, Stream, file_reader
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.versions import COMPACTED, ORIGIN, Commit, Versions
 
@@ -73,28 +74,30 @@ class Table:
         rows = self._scan(commit, commit.image_folders)
         return rows.withColumn("file", F.col("_metadata.file_path"))
 
-    def read_around(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """At least those rows whose key is in ``wanted``, and few others.
+    def read_around(
+        self, wanted: DataFrame, keys: Sequence[str], version: int | None = None
+    ) -> DataFrame:
+        """At least those rows whose ``keys``, all or some of the table's, are in ``wanted``.
 
         The range of the first key column lets the scan skip older files and row groups. Of the
-        rest, rows are dropped before any shuffle by their key if few are wanted, and otherwise by
-        their stretch of that range, so that one stray old key doesn't bring in all history.
+        rest, rows and the records of their endings are dropped before any shuffle: by their key if
+        few are wanted, and otherwise by their stretch of keys, so stray keys bring in little.
         """
-        commit = self.commit()
-        stored = self._rows(commit)
+        commit = self.commit(version)
         if commit.size <= PRUNE_ABOVE_BYTES:
-            return stored
+            return self._rows(commit)
         lead = F.col(keys[0])
         count, low, high = wanted.agg(F.count("*"), F.min(lead), F.max(lead)).first()
-        stored = stored.where(lead.between(low, high) | lead.isNull())
+        in_range = lead.between(low, high) | lead.isNull()
         if count <= BROADCAST_KEYS:
-            mark = F.xxhash64(*[F.col(key).cast(stored.schema[key].dataType) for key in keys])
-        elif isinstance(stored.schema[keys[0]].dataType, NumericType):
-            mark = F.xxhash64(F.width_bucket(lead, F.lit(low), F.lit(high), BROADCAST_KEYS))
+            mark = F.xxhash64(*[F.col(key).cast(commit.columns[key].dataType) for key in keys])
+        elif isinstance(commit.columns[keys[0]].dataType, IntegralType):
+            mark = F.xxhash64(_narrowest_stretch(wanted, lead))
         else:
-            return stored
+            return self._rows(commit, lambda scan: scan.where(in_range))
         marks = F.broadcast(wanted.select(mark.alias("_wanted")).distinct())
-        return stored.join(marks, mark == F.col("_wanted"), "left_semi")
+        is_wanted = mark == F.col("_wanted")
+        return self._rows(commit, lambda scan: scan.where(in_range).join(marks, is_wanted, "semi"))
 
     def changes(
         self, after: int = -1, up_to: int | None = None, kinds: Sequence[str] = upsert.CHANGE_TYPES
@@ -165,6 +168,9 @@ class Table:
 
         rows = widen_to(rows, base.columns)
         commit = replace(base.following(rows.schema, batch), **keyed)
+        if covers is not None or base.size > PRUNE_ABOVE_BYTES:
+            # The batch is needed several times, and may be costly to compute.
+            rows, rule = materialize(rule.winners(rows)), replace(rule, deduplicated=True)
         stored, staged = self.read_around(rows, rule.keys), self.versions.staging()
         _write_changes(upsert.new_images(stored, rows, rule), commit, staged)
 
@@ -205,10 +211,12 @@ class Table:
     def _base_for(self, batch: Batch | None) -> Commit | None:
         return self.versions.latest() if batch is None or batch.number > 0 else None
 
-    def _rows(self, commit: Commit) -> DataFrame:
-        rows = self._scan(commit, commit.image_folders)
+    def _rows(
+        self, commit: Commit, by_key: Callable[[DataFrame], DataFrame] = lambda scan: scan
+    ) -> DataFrame:
+        rows = by_key(self._scan(commit, commit.image_folders))
         if commit.ending_folders:
-            endings = self._scan(commit, commit.ending_folders).select(
+            endings = by_key(self._scan(commit, commit.ending_folders)).select(
                 *commit.keys, F.col(COMMIT_VERSION).alias("_ended_in")
             )
             ended = F.col(COMMIT_VERSION) < F.col("_ended_in")
@@ -232,6 +240,14 @@ class Table:
         self.versions.publish_changes(commit, staged)
 
 
+def _narrowest_stretch(wanted: DataFrame, key: Column) -> Column:
+    """A key without as few of its low bits as leave few enough different values to broadcast."""
+    stretches = [F.shiftright(key.cast("long"), bits) for bits in range(0, 64, 3)]
+    counts = wanted.agg(*map(F.approx_count_distinct, stretches)).first()
+    few = (stretch for stretch, count in zip(stretches, counts) if count <= BROADCAST_KEYS)
+    return next(few, stretches[-1])
+
+
 def _write_changes(changes: DataFrame, commit: Commit, staged: Location) -> None:
     (
         changes.sortWithinPartitions(CHANGE_TYPE, *commit.keys)

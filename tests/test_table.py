@@ -1,17 +1,17 @@
 """Stored tables: upserts, change feeds, versions, and what happens when a write fails."""
 
 import random
+import re
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import upsert
 from tallyhouse.operators.upsert import MergeRule
 from tallyhouse.sources import table as table_module
 from tallyhouse.sources.file_stream import Batch
 from tallyhouse.sources.table import Table
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 SCHEMA = "id long, seq long, value string"
 LATEST = MergeRule(("id",), "seq", "last")
@@ -45,14 +45,43 @@ def test_merging_in_any_order_keeps_the_same_rows(table, rows, monkeypatch, keep
     assert_same_rows(rows_of(table.read()), winners.values())
 
 
-def test_one_old_key_does_not_bring_in_all_history(spark, table, monkeypatch):
+@pytest.fixture
+def updated_table(spark, table, monkeypatch, settings):
+    """A table with updated rows that is treated as a large one."""
     monkeypatch.setattr(table_module, "PRUNE_ABOVE_BYTES", 0)
-    monkeypatch.setattr(table_module, "BROADCAST_KEYS", 50)
-    table.append(spark.range(10_000))
-    wanted = spark.range(1).union(spark.range(9900, 10_100))
-    found = {row.id for row in table.read_around(wanted, ["id"]).collect()}
-    assert found >= {0, *range(9900, 10_000)}
-    assert len(found) < 500
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    for seq, step in [(0, 1), (1, 10)]:
+        table.merge(spark.range(0, 10_000, step).withColumn("seq", F.lit(seq)), LATEST)
+    return table
+
+
+@pytest.mark.parametrize("broadcast_keys", [1000, 50], ids=["by keys", "by stretches"])
+def test_stray_keys_bring_in_no_history_and_none_is_shuffled(
+    spark, updated_table, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(table_module, "BROADCAST_KEYS", broadcast_keys)
+    wanted = frame(spark, zip([0, *range(9900, 10_100), 2**62]), "id long")
+    around = updated_table.read_around(wanted, ["id"])
+    steps = " ".join(re.findall(r"^\(\d+\) (\w+)", plan_of(around), re.MULTILINE))
+    up_to_shuffles = re.findall(r"\bScan\b.*?\bExchange\b", steps)
+    assert len(up_to_shuffles) == 2 and all("BroadcastHashJoin" in way for way in up_to_shuffles)
+
+    found = set(rows_of(around))
+    assert found >= {(key, int(key % 10 == 0)) for key in [0, *range(9900, 10_000)]}
+    assert len({key for key, _ in found}) == len(found) < 120
+
+
+def test_a_batch_is_computed_once(spark, updated_table):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    batch = spark.range(9990, 10_010).withColumn("seq", F.lit(2))
+    updated_table.merge(batch.mapInArrow(counting, batch.schema), LATEST)
+    assert computed.value == updated_table.read().where("seq = 2").count() == 20
 
 
 def test_changes_and_earlier_versions_describe_each_upsert(table, rows):
@@ -69,15 +98,6 @@ def test_changes_and_earlier_versions_describe_each_upsert(table, rows):
     ]
 
 
-def test_applying_change_rows_equals_the_upsert(rows):
-    stored, batch = rows((1, 1, "a"), (2, 1, "b")), rows((2, 2, "c"), (2, 3, "d"), (3, 1, "e"))
-    changes = upsert.change_rows(stored, batch, LATEST)
-    expected = [(1, 1, "a"), (2, 3, "d"), (3, 1, "e")]
-    assert (2, 1, "b", "update_preimage") in rows_of(changes)
-    assert rows_of(upsert.apply_changes(stored, changes, LATEST)) == expected
-    assert rows_of(upsert.upsert(stored, batch, LATEST)) == expected
-
-
 @pytest.mark.parametrize("rule", [MergeRule(("id",)), LATEST], ids=["unsequenced", "sequenced"])
 def test_covered_rows_that_are_missing_are_deleted_and_may_return(table, rows, rule):
     table.merge(rows((1, 1, "a"), (2, 1, "b"), (3, 1, "c")), rule)
