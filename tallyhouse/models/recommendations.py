@@ -1,35 +1,40 @@
-"""Suggesting products from what the buyers of a customer's products bought as well.
+"""Suggesting products from the families of products that a customer buys from.
 
-The model is a set of rules of the form "who buys this also buys that", learned from purchases
-that follow each other closely. Learning and scoring both take time in proportion to the
-purchases; no customer is ever scored against the whole catalogue.
+What a customer first buys on one day is a basket, and its most widely bought product leads it. A
+product joins the family of the leader that it follows most clearly beyond chance. A customer's next
+purchase is modelled in two steps: a family, by their own purchases and by everyone's, and then a
+product, by its share of that family's buyers.
+
+Every purchase counts once, whatever the size of its basket or history, and the suggestions are
+exactly the model's likeliest products. Still no pairs are formed, and nobody is scored against the
+catalogue: within a family, and outside a customer's families, the order is that of the bestsellers.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ranking import top_per_group, with_running_totals
 from tallyhouse.sources.scratch import materialize
 
 SUGGESTIONS = 10
-# Two purchases of a customer are linked if they are at most this many purchases apart.
-CONTEXT = 6
-# A rule needs this share of its product's links, so a product has at most a hundred rules.
-LEAST_SHARE = 0.01
-# Evidence from fewer links than this counts for less than half.
-PRIOR_LINKS = 100
-# Longer histories, as of a shared account, are dealt into runs of about this many purchases.
-RUN_LENGTH = 1000
+# A product follows a leader if its count is so many standard errors above LIFT times chance.
+STANDARD_ERRORS = 2.5
+LIFT = 2
+# Everyone's taste counts like this many of a customer's own purchases.
+PRIOR_PURCHASES = 100
+# Long lists of candidates are spelt out in pieces, by several tasks. This changes no result.
+PIECE_PLACES = 1000
 
 
 def suggest_products(lines: DataFrame, learn_before: date, count: int = SUGGESTIONS) -> DataFrame:
-    """For each customer, the best ``count`` products that they hadn't bought before the date.
+    """For each customer, the ``count`` likeliest products that they hadn't bought before the date.
 
-    Only purchases before ``learn_before`` are used. Where related products run out, the most
-    widely bought ones fill the list, so it is short only if the catalogue is.
+    Only purchases before ``learn_before`` are used. ``score`` is the model's probability that the
+    product is the customer's next. A list is short only if the catalogue is.
     """
     history = materialize(
         lines.where(F.col("transaction_date") < learn_before)
@@ -37,70 +42,75 @@ def suggest_products(lines: DataFrame, learn_before: date, count: int = SUGGESTI
         .groupBy("customer_id", "product_id")
         .agg(F.min("transaction_date").alias("bought_on"))
     )
-    customers = materialize(history.groupBy("customer_id").agg(F.count("*").alias("purchases")))
-    related = materialize(_rules(history, customers))
+    purchases = history.count()
+    products = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    families = _families(history, products, purchases)
+    customers = materialize(history.groupBy("customer_id").agg(F.count("*").alias("owned")))
 
-    by_taste = look_up(history.drop("bought_on"), related, ["product_id"], "inner").select(
-        "customer_id", F.inline("related")
+    # Everyone's taste is one more chart, of all products, which gets the prior's weight alone.
+    everything = F.lit("").alias("chart")
+    family = F.concat(F.lit("family "), "family").alias("chart")
+    members = families.join(products, "product_id").select(family, "product_id", "buyers")
+    charts = _ranked(members.unionByName(products.select(everything, "*")))
+    tastes = (
+        look_up(history, families, ["product_id"], "inner")
+        .groupBy("customer_id", family)
+        .agg(F.count("*").alias("owned"), F.count("*").alias("weight"))
+        .unionByName(customers.select("*", everything, F.lit(0).alias("weight")))
+    )
+    per_buyer = F.col("weight") / F.col("chart_buyers") + PRIOR_PURCHASES / max(purchases, 1)
+    candidates = look_up(_places(tastes, count), charts, ["chart", "place"], "inner").select(
+        "customer_id", "product_id", (F.col("buyers") * per_buyer).alias("odds")
     )
-    owned = history.select("customer_id", "product_id", F.lit(None).alias("score"))
-    scores = (
-        by_taste.unionByName(_bestsellers(history, customers, count))
-        .unionByName(owned)
+    new = (
+        candidates.unionByName(history.drop("bought_on"), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_owned"))
+        .agg(F.max("odds").alias("odds"), F.bool_or(F.col("odds").isNull()).alias("is_owned"))
         .where(~F.col("is_owned"))
     )
-    best_first = [F.desc("score"), "product_id"]
-    return top_per_group(scores, ["customer_id"], best_first, count, "suggestion_rank").select(
-        "customer_id", "suggestion_rank", "product_id", "score"
+    best_first = [F.desc("odds"), "product_id"]
+    score = (F.col("odds") / (F.col("owned") + PRIOR_PURCHASES)).alias("score")
+    return (
+        top_per_group(new, ["customer_id"], best_first, count, "suggestion_rank")
+        .join(customers, "customer_id")
+        .select("customer_id", "suggestion_rank", "product_id", score)
     )
 
 
-def _rules(history: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per product, those often bought near it in time by the same customer, with their shares."""
-    places = {
-        "run": F.pmod(F.xxhash64("product_id"), F.ceil(F.col("purchases") / RUN_LENGTH)),
-        "within_day": F.xxhash64("customer_id", "product_id"),
-    }
-    in_time = Window.partitionBy("customer_id", "run").orderBy("bought_on", "within_day")
-    later = F.array(*[F.lead("product_id", step).over(in_time) for step in range(1, CONTEXT + 1)])
-    pairs = materialize(
-        look_up(history, customers, ["customer_id"], "inner")
-        .withColumns(places)
-        .select("product_id", later.alias("later"))
-        .select("product_id", F.explode("later").alias("other"))
-        .dropna()
-        .groupBy(F.least("product_id", "other"), F.greatest("product_id", "other"))
-        .count()
-        .toDF("a", "b", "count")
-    )
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "other")
-    links = pairs.select(both_ways, "count")
-    totals = materialize(links.groupBy("product_id").agg(F.sum("count").alias("links")))
-    share = F.col("count") / (F.col("links") + PRIOR_LINKS)
-    entry = F.struct(F.col("other").alias("product_id"), share.alias("score"))
-    return (
-        look_up(links, totals, ["product_id"], "inner")
-        .where(share >= LEAST_SHARE)
-        .groupBy("product_id")
-        .agg(F.collect_list(entry).alias("related"))
+def _families(history: DataFrame, products: DataFrame, purchases: int) -> DataFrame:
+    """The ``family`` of each product that follows another or is followed."""
+    basket = ["customer_id", "bought_on"]
+    bought = look_up(history, products, ["product_id"], "inner")
+    leader = F.min_by("product_id", F.struct(-F.col("buyers"), "product_id")).alias("leader")
+    follows = materialize(
+        look_up(bought, materialize(bought.groupBy(*basket).agg(leader)), basket, "inner")
+        .where(F.col("product_id") != F.col("leader"))
+        .groupBy("product_id", "buyers", "leader")
+        .agg(F.count("*").alias("times"))
     )
+    followers = follows.groupBy("leader").agg(F.sum("times").alias("followers"))
+    by_chance = F.col("buyers") / max(purchases, 1) * F.col("followers")
+    # Twice the root of a count of chance events has a standard error of 1.
+    excess = 2 * (F.sqrt("times") - F.sqrt(LIFT * by_chance))
+    clear = look_up(follows, followers, ["leader"], "inner").where(excess > STANDARD_ERRORS)
+    links = top_per_group(clear, ["product_id"], [excess.desc(), "leader"], 1, "place")
+    edges = links.select("product_id", "leader").toDF("a", "b")
+    return connected_components(edges).toDF("product_id", "family")
 
 
-def _bestsellers(history: DataFrame, customers: DataFrame, count: int) -> DataFrame:
-    """For each customer, so many of the most widely bought products that ``count`` must be new."""
-    buyers = history.groupBy("product_id").count()
-    chart = materialize(
-        with_running_totals(buyers, [], [F.desc("count"), "product_id"], {"place": F.lit(1)})
-    )
-    needed, start = F.col("purchases") + count, F.col("start")
-    in_run = F.sequence(start, F.least(start + RUN_LENGTH - 1, needed))
-    places = (
-        customers.withColumn("start", F.explode(F.sequence(F.lit(1), needed, F.lit(RUN_LENGTH))))
+def _ranked(entries: DataFrame) -> DataFrame:
+    """Each product's ``place`` in its chart, and the ``chart_buyers`` of all products there."""
+    totals = entries.groupBy("chart").agg(F.sum("buyers").alias("chart_buyers"))
+    order = [F.desc("buyers"), "product_id"]
+    placed = with_running_totals(entries, ["chart"], order, {"place": F.lit(1)})
+    return materialize(look_up(placed, totals, ["chart"], "inner"))
+
+
+def _places(tastes: DataFrame, count: int) -> DataFrame:
+    """So many of a chart's first places that ``count`` of them must be new to the customer."""
+    needed, start = F.col("owned") + count, F.col("start")
+    return (
+        tastes.withColumn("start", F.explode(F.sequence(F.lit(1), needed, F.lit(PIECE_PLACES))))
         .repartition("customer_id", "start")
-        .select("customer_id", F.explode(in_run).alias("place"))
+        .withColumn("place", F.explode(F.sequence(start, F.least(start + PIECE_PLACES - 1, needed))))
     )
-    # Small enough to only break ties between related products.
-    score = (1e-6 / F.col("place")).alias("score")
-    return look_up(places, chart, ["place"], "inner").select("customer_id", "product_id", score)

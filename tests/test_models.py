@@ -3,14 +3,17 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import islice
 
 import numpy as np
 import pytest
 
+from tallyhouse.layers.views import Views
 from tallyhouse.models import recommendations
 from tallyhouse.models.forecast import forecast_demand
 from tallyhouse.models.return_risk import score_return_risk
 from tallyhouse.models.segments import segment_customers
+from tallyhouse.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, rows_of
 
 HOLD_OUT = date(2025, 7, 1)
@@ -32,6 +35,10 @@ def test_segments_are_tight_and_every_customer_is_nearest_to_their_own(spark):
     found = segment_customers(frame(spark, rows + odd, VISITS)).toPandas()
 
     assert dict(zip(found.customer_id, found.line_count)) == Counter(row[0] for row in rows)
+    assert_tight_segments(found)
+
+
+def assert_tight_segments(found):
     points = np.log1p(found[["recency_days", "order_count", "line_count"]].to_numpy(float))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = found.segment.to_numpy()
@@ -75,14 +82,18 @@ def risky_shop(spark):
     return score, returned
 
 
+def assert_ranks_returns(scored, least_area: float):
+    risk, came_back = scored.return_probability, scored.returned == 1
+    ahead = risk.rank()[came_back].mean() - (came_back.sum() + 1) / 2
+    assert ahead / (~came_back).sum() > least_area
+    assert abs(risk.mean() - came_back.mean()) < 0.03
+
+
 def test_return_risk_ranks_later_orders_without_seeing_their_returns(risky_shop):
     score, returned = risky_shop
     scored = score(returned)
     assert list(scored.transaction_id) == list(range(1, 6000, 2))
-    risk, came_back = scored.return_probability, scored.returned == 1
-    ahead = risk.rank()[came_back].mean() - (came_back.sum() + 1) / 2
-    assert ahead / (~came_back).sum() > 0.7
-    assert abs(risk.mean() - came_back.mean()) < 0.03
+    assert_ranks_returns(scored, least_area=0.7)
 
     blind = score([order for order in returned if order % 2 == 0])
     np.testing.assert_allclose(blind.return_probability, risk, atol=1e-6)
@@ -156,7 +167,7 @@ def test_suggestions_beat_bestsellers_on_later_purchases(spark):
 
 
 def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark, monkeypatch):
-    monkeypatch.setattr(recommendations, "RUN_LENGTH", 16)
+    monkeypatch.setattr(recommendations, "PIECE_PLACES", 16)
     rows = [("guest", f"p{n}", EARLY) for n in range(200)] * 2
     rows += [("small", product, EARLY) for product in ("x", "y")]
     odd = [(None, "z", EARLY), ("nothing", None, EARLY), ("new", "z", LATE), ("undated", "z", None)]
@@ -164,3 +175,62 @@ def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark, monkeypatch)
     assert suggested.keys() == {"guest", "small"}
     assert suggested["guest"] == ["x", "y"]
     assert len(suggested["small"]) == 10
+
+
+@pytest.mark.parametrize("piece_places", [2, 1000])
+def test_suggestions_are_the_best_of_the_whole_catalogue(spark, monkeypatch, piece_places):
+    monkeypatch.setattr(recommendations, "PIECE_PLACES", piece_places)
+    family = {f"p{n}": f"f{n % 3}" for n in range(60)}
+    families = frame(spark, family.items(), "product_id string, family string")
+    monkeypatch.setattr(recommendations, "_families", lambda *_: families)
+    rng = random.Random(5)
+    catalogue = [f"p{n}" for n in range(80)]
+    owned = {str(n): rng.sample(catalogue, rng.choice([1, 3, 8, 75])) for n in range(40)}
+    buyers = Counter(sum(owned.values(), []))
+
+    def odds(product: str, history: list[str]) -> float:
+        kin = [other for other in family if family[other] == family.get(product)]
+        taste = sum(other in kin for other in history) / sum(map(buyers.get, kin)) if kin else 0
+        return buyers[product] * (taste + recommendations.PRIOR_PURCHASES / buyers.total())
+
+    rows = [(customer, product, EARLY) for customer in owned for product in owned[customer]]
+    assert suggestions_for(spark, rows) == {
+        customer: sorted(buyers.keys() - history, key=lambda p: (-odds(p, history), p))[:10]
+        for customer, history in owned.items()
+    }
+
+
+@pytest.fixture(scope="module")
+def large_sample(spark, data_dir):
+    """The largest sample's views, and its gold order lines."""
+    views = Views(spark, str(data_dir / "sf0.1"))
+    return views, materialize(views.gold("order_items"))
+
+
+def test_segments_of_the_large_sample_are_tight(large_sample):
+    assert_tight_segments(segment_customers(large_sample[1]).toPandas())
+
+
+def test_return_risk_ranks_the_orders_of_two_half_years_of_the_large_sample(large_sample):
+    views, lines = large_sample
+    others = views.gold("order_returns"), views.silver("products")
+    history = lines.where(lines.transaction_date < HOLD_OUT)
+    for known, score_from in [(history, date(2025, 1, 1)), (lines, HOLD_OUT)]:
+        assert_ranks_returns(score_return_risk(known, *others, score_from).toPandas(), 0.65)
+
+
+def test_suggestions_beat_bestsellers_on_the_large_sample(large_sample):
+    _, lines = large_sample
+    bought = lines.select("customer_id", "product_id", lines.transaction_date < HOLD_OUT).dropna()
+    owned, later, suggested = defaultdict(set), defaultdict(set), defaultdict(set)
+    for customer, product, is_history in bought.toPandas().itertuples(index=False):
+        (owned if is_history else later)[customer].add(product)
+    for row in recommendations.suggest_products(lines, HOLD_OUT).toArrow().to_pylist():
+        suggested[row["customer_id"]].add(row["product_id"])
+
+    buyers = Counter(product for products in owned.values() for product in products)
+    chart = sorted(buyers, key=lambda product: (-buyers[product], product))
+    popular = {c: set(islice((p for p in chart if p not in owned[c]), 10)) for c in owned}
+    assert all(len(suggested[customer] - owned[customer]) == 10 for customer in owned)
+    hits = [sum(bool(lists[c] & later[c]) for c in owned) for lists in (suggested, popular)]
+    assert hits[0] > 1.05 * hits[1]
