@@ -22,8 +22,8 @@ def frequent_pairs(
     Items too rare to reach the threshold are never paired. Nor is a huge basket expanded just for
     being huge: the smallest basket that a frequent pair shares can't be among the
     ``min_baskets`` - 1 largest of either item. Those memberships of oversized baskets are set
-    aside, and only looked up for pairs that other baskets suggest. What remains of a basket is
-    cut into tiles, so that the work per row is bounded.
+    aside, and only looked up for pairs that other baskets suggest and that they could still lift
+    to the threshold. What remains of a basket is cut into tiles, so the work per row is bounded.
     """
     contents = _frequent_only(contents, min_baskets)
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
@@ -31,6 +31,10 @@ def frequent_pairs(
     if oversized.isEmpty():
         return _counted(_pairs_of_small(contents)).where(F.col("baskets") >= min_baskets)
 
+    # From here on, an item travels with the number of oversized baskets that hold it.
+    spare = look_up(contents, oversized, ["basket"], "inner").groupBy("item").count()
+    item = F.struct("item", F.zeroifnull("count").alias("spare")).alias("item")
+    contents = look_up(contents, materialize(spare), ["item"]).select("basket", item)
     sized = look_up(contents, oversized, ["basket"])
     large = materialize(sized.where(F.col("size").isNotNull()))
     by_size = [F.desc("size"), "basket"]
@@ -39,8 +43,14 @@ def frequent_pairs(
     )
     remaining = large.join(aside, ["item", "basket"], "left_anti")
     pairs = _pairs_of_small(sized.where(F.col("size").isNull()))
-    suggested = materialize(_counted(pairs.union(_pairs_of_large(remaining, tile_items))))
-    counts = suggested.union(_counted(_shared_set_aside(suggested, aside, large)))
+    may_gain = F.least("a.spare", "b.spare")
+    suggested = materialize(
+        _counted(pairs.union(_pairs_of_large(remaining, tile_items))).where(
+            F.col("baskets") + may_gain >= min_baskets
+        )
+    )
+    gained = _counted(_shared_set_aside(suggested.where(may_gain > 0), aside, large))
+    counts = suggested.union(gained).withColumns({"a": F.col("a.item"), "b": F.col("b.item")})
     return _weighed(counts, "a", "b").where(F.col("baskets") >= min_baskets)
 
 

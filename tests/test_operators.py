@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import baskets as baskets_module
 from tallyhouse.operators import joins
 from tallyhouse.operators.baskets import frequent_pairs, frequent_sets
 from tallyhouse.operators.change_feed import as_of, version_history
@@ -157,6 +158,20 @@ def test_huge_baskets_count_without_being_expanded(spark):
     assert rows_of(pairs) == [(n, n + 1, 3) for n in everything[::2]]
 
 
+def test_an_oversized_basket_makes_no_hopeless_pair_be_written(spark, monkeypatch):
+    written = []
+
+    def recording(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(baskets_module, "materialize", recording)
+    baskets = [*combinations(range(30), 2), (0, 1), range(10)]
+    pairs = frequent_pairs(contents_of(spark, baskets), min_baskets=3, tile_items=4)
+    assert rows_of(pairs) == [(0, 1, 3)]
+    assert [rows.count() for rows in written if "a" in rows.columns] == [1]
+
+
 @pytest.mark.parametrize("last_step_items", [1, 4, 8])
 def test_frequent_sets_equal_counting_all_subsets(spark, last_step_items):
     rng = random.Random(5)
