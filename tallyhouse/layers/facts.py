@@ -122,7 +122,9 @@ def _item_rules() -> dict[str, Column]:
 def _item_gold() -> dict[str, Column]:
     # Discounts are rounded up in floating point, in this order: 700 at 7 percent gives 50.
     gross = F.col("quantity") * F.col("unit_price")
-    discount = F.ceil(gross * (F.col("discount_pct") / 100))
+    unrounded = gross * (F.col("discount_pct") / 100)
+    # A discount too large for its column is null there. As a double, it is whole already.
+    discount = F.when(F.abs(unrounded) < 2.0**63, F.ceil(unrounded))
     return {
         "date_id": date_key(F.col("dt")),
         "transaction_date": F.col("dt"),
@@ -141,7 +143,7 @@ def _item_gold() -> dict[str, Column]:
         "discount_percent": F.col("discount_pct"),
         "discount_amount": discount,
         "tax_amount": F.col("tax_amount"),
-        "net_amount": gross - discount + F.col("tax_amount"),
+        "net_amount": gross - F.coalesce(discount, unrounded) + F.col("tax_amount"),
     }
 
 

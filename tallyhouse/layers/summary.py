@@ -27,9 +27,9 @@ SOURCES = {"date_id": "date_id", "currency": "unit_price_currency"} | TOTALS
 
 
 def summarise(lines: DataFrame) -> DataFrame:
-    """Sum gold order lines by day and currency."""
+    """Sum gold order lines by day and currency. A whole total beyond 64 bits is null."""
     groups = [F.col(SOURCES[name]).alias(name) for name in GROUPS]
-    return lines.groupBy(*groups).agg(*[F.sum(SOURCES[name]).alias(name) for name in TOTALS])
+    return lines.groupBy(*groups).agg(*[F.try_sum(SOURCES[name]).alias(name) for name in TOTALS])
 
 
 def high_water_mark(lines: DataFrame, summarised: DataFrame) -> date | None:

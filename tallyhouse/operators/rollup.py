@@ -41,7 +41,7 @@ class Rollup:
 
     def total(self, rows: DataFrame) -> DataFrame:
         """The totals of some source rows."""
-        sums = [F.sum(name).alias(name) for name in self.sums]
+        sums = [F.try_sum(name).alias(name) for name in self.sums]
         return self.contributions(rows).groupBy(*self.groups).agg(*sums, *self._maxima())
 
     def revise(self, stored: DataFrame | None, changes: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ class Rollup:
         parts = self.contributions(changes).withColumn("_sign", sign)
         if stored is not None:
             parts = parts.unionByName(stored, allowMissingColumns=True)
-        sums = {name: F.sum(F.col(name) * F.coalesce("_sign", F.lit(1))) for name in self.sums}
+        sums = {name: F.try_sum(F.col(name) * F.coalesce("_sign", F.lit(1))) for name in self.sums}
         return (
             parts.groupBy(*self.groups)
             .agg(
@@ -74,7 +74,7 @@ class Rollup:
 
     def _is_doubtful(self, sums: dict[str, Column]) -> Column:
         is_taken = F.col("_sign") < 0
-        taken = {name: F.sum(F.when(is_taken, F.abs(name))) for name in sums}
+        taken = {name: F.sum(F.when(is_taken, F.abs(name).cast("double"))) for name in sums}
         cancelled = [
             F.nanvl(F.abs(total), F.lit(0)) <= LEAST_REMAINDER * taken[name]
             for name, total in sums.items()

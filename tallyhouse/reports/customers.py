@@ -130,9 +130,11 @@ def _score_steps(measured: DataFrame, merits: dict[str, Column]) -> DataFrame:
 def identity_groups(raw_customers: DataFrame) -> DataFrame:
     """Group the accounts that share phone numbers, directly or through other accounts."""
     accounts = raw_customers.dropna(subset=["customer_id"])
-    numbers = accounts.select(
-        "customer_id", F.regexp_replace("phone", "[^0-9]", "").alias("number")
-    ).where(F.col("number").rlike("[1-9]"))
+    numbers = materialize(
+        accounts.select("customer_id", F.regexp_replace("phone", "[^0-9]", "").alias("number"))
+        .where(F.col("number").rlike("[1-9]"))
+        .distinct()
+    )
     # Linking each account to one holder of its number connects as much as linking all of them.
     holders = materialize(
         numbers.groupBy("number")

@@ -46,19 +46,34 @@ def star(
 
 
 def headline_figures(lines: DataFrame) -> DataFrame:
-    """Lines, orders, customers, units and sales per currency, and all but sales overall."""
+    """Lines, orders, customers, units and sales per currency, and all but sales overall.
+
+    Lines are summed per order and customer first. Only those sums are copied, once for each of the
+    four lists whose entries are counted: orders and customers, per currency and overall.
+    """
     sales = lines.select(currency(), "transaction_id", "customer_id", "quantity", "net_amount")
-    per_currency = F.grouping("currency") == 0
+    orders = with_blank_row(
+        sales.groupBy("currency", "transaction_id", "customer_id").agg(
+            F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("net_amount").alias("net")
+        )
+    )
+    counted = ("transaction_id", "customer_id")
+    lists = [[*scope, name] for name in counted for scope in (["currency"], [])]
+    per_currency, is_order = F.grouping("currency") == 0, F.grouping("transaction_id") == 0
+    entries = orders.groupingSets(lists, "currency", *counted).agg(
+        F.when(per_currency, "currency").otherwise("all").alias("scope"),
+        F.when(is_order, F.sum("lines")).alias("lines"),
+        F.when(is_order, F.sum("units")).alias("units"),
+        F.when(is_order & per_currency, F.sum("net")).alias("net"),
+    )
     return (
-        with_blank_row(sales)
-        .rollup("currency")
+        entries.groupBy("scope", "currency")
         .agg(
-            F.when(per_currency, "currency").otherwise("all").alias("scope"),
-            F.count("transaction_id").alias("line_count"),
-            order_count(),
-            F.count_distinct("customer_id").alias("customer_count"),
-            F.sum("quantity").alias("units_sold"),
-            F.when(per_currency, F.sum("net_amount")).alias("total_sales"),
+            F.coalesce(F.sum("lines"), F.lit(0)).alias("line_count"),
+            F.count("transaction_id").alias("order_count"),
+            F.count("customer_id").alias("customer_count"),
+            F.sum("units").alias("units_sold"),
+            F.sum("net").alias("total_sales"),
         )
         .where((F.col("scope") == "all") | (F.col("line_count") > 0))
         .select(
@@ -97,7 +112,7 @@ def by_coupon(lines: DataFrame) -> DataFrame:
             order_count(),
             F.count_distinct("customer_id").alias("customer_count"),
             F.sum("gross_amount").alias("gross_sales"),
-            F.sum("discount_amount").alias("discount_total"),
+            F.try_sum("discount_amount").alias("discount_total"),
             F.sum("net_amount").alias("net_sales"),
         )
         .withColumn("discount_rate", F.try_divide("discount_total", "gross_sales"))

@@ -11,6 +11,7 @@ from tallyhouse.layers.views import Views
 from tallyhouse.operators import joins, upsert
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.plans.reports import jobs as reports
+from tallyhouse.reports.sales import headline_figures
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse import GOLD
 from tests.support import plan_of
@@ -43,6 +44,12 @@ def test_a_report_reads_only_the_raw_columns_that_it_needs(spark, sample_archive
     assert columns == {"landed_on", "row_id", "order_id", "item_seq", "dt", "customer_id"}
 
 
+def test_headline_figures_sum_lines_before_they_copy_any(stored_lines):
+    operators = operators_of(plan_of(headline_figures(stored_lines)))
+    assert operators.count("Expand") == 1
+    assert operators.index("HashAggregate") < operators.index("Expand")
+
+
 def test_a_rolling_refresh_pushes_its_window_into_the_scan(warehouse, stored_lines, monkeypatch):
     table, written = warehouse.table(GOLD, summary.DAILY_SUMMARY), []
     summary.refresh_summary(stored_lines, table)
