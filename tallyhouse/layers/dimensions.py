@@ -20,6 +20,8 @@ from tallyhouse.operators.joins import look_up
 
 NOT_AVAILABLE = "Not Available"
 NO_REGION = "other"
+# The key of the dimension row that stands for all facts without a key.
+UNKNOWN_MEMBER = "(unknown)"
 
 # Category codes that the brand feed spells out, and the codes that the category feed uses.
 CATEGORY_CODES = {"GROCERY": "GRCY", "BOOKS": "BKS", "TOYS": "TOY"}
@@ -180,12 +182,19 @@ def dim_customers(customers: DataFrame) -> DataFrame:
     return _leading(placed, [*CUSTOMERS.columns, "region"])
 
 
+def with_member_key(facts: DataFrame, key: str) -> DataFrame:
+    """Point the facts that lack a key at the unknown member."""
+    return facts.fillna({key: UNKNOWN_MEMBER})
+
+
 def with_inferred_members(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Add a blank row, marked ``is_inferred``, for each key that only the facts know so far.
 
-    A tool that joins facts to the dimension one-to-many then loses none of them.
+    That includes the unknown member, if a fact lacks its key. A one-to-many join of the facts
+    ``with_member_key`` to this dimension therefore keeps each of them exactly once.
     """
-    unknown = facts.select(key).dropna().distinct().join(dimension, key, "left_anti")
+    used = with_member_key(facts, key).select(key).distinct()
+    unknown = used.join(dimension, key, "left_anti")
     return dimension.withColumn("is_inferred", F.lit(False)).unionByName(
         unknown.withColumn("is_inferred", F.lit(True)), allowMissingColumns=True
     )

@@ -1,17 +1,24 @@
 """The dimension feeds, from CSV exports to the gold dimensions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import feeds, loading
 from tallyhouse.bookkeeping import business_columns, with_provenance
-from tallyhouse.layers import dimensions
+from tallyhouse.layers import dimensions, history
+from tallyhouse.layers.facts import LINE_KEY
 from tallyhouse.layers.views import Views
 from tallyhouse.operators.change_feed import snapshot_changes
 from tallyhouse.operators.frames import labelled_union
 from tallyhouse.operators.profile import text_profile
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.replay import export_as_csv
-from tallyhouse.warehouse import BRONZE, Warehouse
+from tallyhouse.warehouse import BRONZE, GOLD, Warehouse
+
+# The day from which the next product export holds.
+NEXT_EXPORT_DAY = date(2025, 7, 1)
 
 
 def bronze_dimensions(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -66,7 +73,7 @@ def gold_dim_date(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def dim_customers_completed(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The customer dimension with a placeholder for each buyer that the customer feed lacks."""
+    """The customer dimension with a placeholder for each unlisted buyer, and for unnamed ones."""
     views = Views(spark, archive_dir)
     customers, lines = views.gold("dim_customers"), views.gold("order_items")
     return dimensions.with_inferred_members(customers, lines, "customer_id").fillna(
@@ -85,11 +92,32 @@ def products_refresh_new_schema(spark: SparkSession, archive_dir: str) -> DataFr
 
 def products_refresh_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
     """What the next product export would add, remove or change, in the columns that both have."""
-    archive = Archive(spark, archive_dir)
+    return snapshot_changes(*_product_exports(Archive(spark, archive_dir)), feeds.PRODUCTS.keys)
+
+
+def product_history_as_ordered(
+    spark: SparkSession, archive_dir: str, takes_effect: date = NEXT_EXPORT_DAY
+) -> DataFrame:
+    """Keep the products' versions across both exports; show each line's product as it was ordered."""
+    views, keys = Views(spark, archive_dir), feeds.PRODUCTS.keys
+    versions = Warehouse.scratch(spark).table(GOLD, "product_history")
+    first, following = _product_exports(views.archive)
+    history.apply_export(versions, first, keys)
+    history.apply_export(versions, following, keys, takes_effect)
+    lines = views.gold("order_items").select(*LINE_KEY, "transaction_date", *keys)
+    shown = ["category_code", "brand_code", "color", "material", "weight_grams", "rating_count"]
+    return history.with_version(lines, versions.read(), keys, "transaction_date", LINE_KEY).select(
+        *lines.columns,
+        F.col("version").isNotNull().alias("matched"),
+        *[f"version.{name}" for name in (*history.VALIDITY, *shown)],
+    )
+
+
+def _product_exports(archive: Archive) -> list[DataFrame]:
+    """The present and the next product export, cleaned, in the columns that both have."""
     old, new = archive.table("raw_products"), archive.table("raw_products_next")
     shared = [name for name in old.columns if name in new.columns]
-    cleaned = [dimensions.clean_products(export.select(*shared)) for export in (old, new)]
-    return snapshot_changes(*cleaned, feeds.PRODUCTS.keys)
+    return [dimensions.clean_products(export.select(*shared)) for export in (old, new)]
 
 
 def _refreshed_silver(spark: SparkSession, archive_dir: str, feed: feeds.Feed) -> DataFrame:
