@@ -12,7 +12,7 @@ from tallyhouse.layers.views import Views
 from tallyhouse.operators.rollup import Rollup
 from tallyhouse.session import run_together
 from tallyhouse.sources.archive import Archive
-from tallyhouse.sources.replay import RowReplay, even_cutoffs
+from tallyhouse.sources.replay import RowReplay, catch_up_cutoff, even_cutoffs
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming import live_sales, refunds
 from tallyhouse.streaming.alerts import raise_unshipped_alerts
@@ -60,8 +60,11 @@ def stream_unshipped_orders(spark: SparkSession, archive_dir: str) -> DataFrame:
     archive, warehouse = Archive(spark, archive_dir), Warehouse.scratch(spark)
     feeds = [archive.raw(ORDER_ITEMS), archive.raw(ORDER_SHIPMENTS)]
     lines, shipments = _replayed_together([raw.select("order_id", "landed_on") for raw in feeds])
-    for _ in zip(lines, shipments, strict=True):
-        alerts = raise_unshipped_alerts(warehouse, lines.stream(), shipments.stream())
+    last_day = catch_up_cutoff(*feeds, days=0)
+    for delivery, _ in zip(lines, shipments, strict=True):
+        # Once the whole archive has landed, a feed that ends earlier is known to be just quiet.
+        complete = last_day if delivery == DELIVERIES - 1 else None
+        alerts = raise_unshipped_alerts(warehouse, lines.stream(), shipments.stream(), complete)
     return alerts.read()
 
 

@@ -1,14 +1,18 @@
 """Alerts for orders that have no shipment some days after they landed.
 
 Time is the landing day of the data, not the wall clock, so a backfill raises the same alerts as
-the daily runs would have. Both feeds must be delivered in the order of their landing days.
+the daily runs would have. Each feed must be delivered in the order of its landing days, but one
+may be ahead of the other: each has its own clock, and orders are judged by the slower.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.upsert import MergeRule
 from tallyhouse.sources.file_stream import Batch, Stream
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import Progress, catch_up
 from tallyhouse.warehouse import GOLD, Warehouse
@@ -20,44 +24,71 @@ _FIRST_SIGHTING = MergeRule(("order_id", "is_shipment"), "landed_on", "first")
 
 
 def raise_unshipped_alerts(
-    warehouse: Warehouse, lines: Stream, shipments: Stream, days_to_ship: int = DAYS_TO_SHIP
+    warehouse: Warehouse,
+    lines: Stream,
+    shipments: Stream,
+    complete_before: date | None = None,
+    days_to_ship: int = DAYS_TO_SHIP,
 ) -> Table:
     """Append an alert, once, for each order whose deadline has passed without a shipment.
 
+    A feed is taken to be complete before the latest landing day that it has shown. For a feed that
+    has gone quiet, the caller can state a later day that both are ``complete_before``. A delivery
+    with rows from before a day that was judged already is refused.
+
     The first sighting of each order in each feed is kept in a table for good: a shipment may come
     any time before its order, and a resent order must never start a new deadline.
     """
-    sightings, alerts = warehouse.audit("order_sightings"), warehouse.table(GOLD, _NAME)
+    sightings, clocks = warehouse.audit("order_sightings"), warehouse.audit(f"{_NAME}_clocks")
+    alerts, judged = warehouse.table(GOLD, _NAME), warehouse.audit(f"{_NAME}_judged")
+    judged_before = judged.read().first()[0] if judged.exists() and alerts.exists() else None
 
     def sighted(feed: Stream, is_shipment: bool) -> Stream:
         kind = F.lit(is_shipment).alias("is_shipment")
         return feed.transform(lambda rows: rows.select("order_id", kind, "landed_on"))
 
     def write(rows: DataFrame, batch: Batch | None) -> None:
+        days = rows.drop("order_id")
+        if clocks.continues(batch) and not clocks.holds(batch):
+            if not days.where(F.col("landed_on") < F.lit(judged_before)).isEmpty():
+                raise ValueError(f"a delivery holds rows that landed before {judged_before}")
+            days = days.unionByName(clocks.read())
         sightings.merge(rows, _FIRST_SIGHTING, batch)
-        (today,) = rows.agg(F.max("landed_on")).first()
-        landed_on = F.col("landed_on")
-        due = sightings.read().where(
-            ~F.col("is_shipment") & (landed_on < F.date_sub(F.lit(today), days_to_ship))
-        )
-        if alerts.continues(batch):
-            # All orders that landed up to the day of the newest alerted one have been judged.
-            (judged,) = alerts.read().agg(F.max("first_landed_on")).first()
-            due = due if judged is None else due.where(landed_on > judged)
-        shipped = sightings.read_around(due, ["order_id"]).where("is_shipment")
-        alerts.append(_overdue(due, shipped, days_to_ship), batch)
+        clocks.replace(days.groupBy("is_shipment").agg(F.max("landed_on").alias("landed_on")), batch)
 
     source = sighted(lines, False).union(sighted(shipments, True))
-    catch_up(source, write, [sightings, alerts], Progress(warehouse.checkpoints / GOLD / _NAME))
+    catch_up(source, write, [sightings, clocks], Progress(warehouse.checkpoints / GOLD / _NAME))
+
+    shown = [clock.landed_on for clock in clocks.read().collect()]
+    slower = min(shown) if len(shown) == 2 else None
+    today = max(filter(None, [slower, complete_before, judged_before]), default=None)
+    if today != judged_before or not alerts.exists():
+        _alert(alerts, _overdue(sightings, judged_before, today, days_to_ship))
+    if today != judged_before:
+        judged.replace(warehouse.spark.range(0, 1, 1, 1).select(F.lit(today).alias("before")))
     return alerts
 
 
-def _overdue(orders: DataFrame, shipments: DataFrame, days_to_ship: int) -> DataFrame:
-    deadlines = orders.select(
-        "order_id",
-        F.col("landed_on").alias("first_landed_on"),
-        F.date_add("landed_on", days_to_ship).alias("deadline"),
+def _overdue(sightings: Table, since: date | None, today: date | None, days: int) -> DataFrame:
+    """The unshipped orders whose deadline is before ``today``, but not before ``since``."""
+    landed_on = F.col("landed_on")
+    due = sightings.read().where(~F.col("is_shipment") & (landed_on < F.date_sub(F.lit(today), days)))
+    if since is not None:
+        due = due.where(landed_on >= F.date_sub(F.lit(since), days))
+    shipped = sightings.read_around(due, ["order_id"]).where("is_shipment")
+    shipped = shipped.select(F.col("order_id").alias("shipped_order"), "landed_on")
+    deadlines = due.select(
+        "order_id", landed_on.alias("first_landed_on"), F.date_add(landed_on, days).alias("deadline")
     )
-    shipped = shipments.select(F.col("order_id").alias("shipped_order"), "landed_on")
-    in_time = [F.col("order_id") == F.col("shipped_order"), F.col("landed_on") <= F.col("deadline")]
+    in_time = [F.col("order_id") == F.col("shipped_order"), landed_on <= F.col("deadline")]
     return deadlines.join(shipped, in_time, "left_anti")
+
+
+def _alert(alerts: Table, overdue: DataFrame) -> None:
+    """A run that was stopped before it recorded its day may have raised these alerts already."""
+    if alerts.exists():
+        raised = alerts.read_around(overdue, ["order_id"])
+        overdue = materialize(overdue.join(raised, "order_id", "left_anti"))
+        if overdue.isEmpty():
+            return
+    alerts.append(overdue)
