@@ -12,6 +12,8 @@ ARRIVAL = "arrival"
 # The place in the upstream change feed that a row was last written from.
 SOURCE_VERSION = "source_version"
 
+BOOKKEEPING = (SOURCE_FILE, INGESTED_AT, RESCUED_DATA, PROCESSED_TIME, ARRIVAL, SOURCE_VERSION)
+
 
 def with_provenance(scan: DataFrame) -> DataFrame:
     """Add the source file and the ingestion time to rows that come straight from files."""
@@ -22,6 +24,4 @@ def with_provenance(scan: DataFrame) -> DataFrame:
 
 def business_columns(rows: DataFrame) -> DataFrame:
     """Leave out every bookkeeping column."""
-    return rows.drop(
-        SOURCE_FILE, INGESTED_AT, RESCUED_DATA, PROCESSED_TIME, ARRIVAL, SOURCE_VERSION
-    )
+    return rows.drop(*BOOKKEEPING)

@@ -10,6 +10,7 @@ from tallyhouse import loading, upkeep
 from tallyhouse.layers import facts
 from tallyhouse.layers.summary import WINDOW_DAYS
 from tallyhouse.operators.profile import null_profile
+from tallyhouse.publishing import publish_gold, published_months
 from tallyhouse.quality import landing_checks
 from tallyhouse.reports.catalog import REPORTS
 from tallyhouse.session import build_session
@@ -45,7 +46,8 @@ def _settings(options: argparse.Namespace) -> loading.Settings:
         apply_corrections=options.apply_corrections,
         policy_days=options.policy_days,
         window_days=None if options.exact_summary else options.window_days,
-        multiline=options.multiline,
+        multiline=not options.single_line,
+        infer_types=options.infer_types,
     )
 
 
@@ -61,6 +63,17 @@ def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return upkeep.row_counts(warehouse)
 
 
+def _withdraw(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    loading.withdraw_deliveries(warehouse, options.feed, options.files, _settings(options))
+    return upkeep.row_counts(warehouse)
+
+
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    place = Location(warehouse.spark, options.to)
+    publish_gold(warehouse, place)
+    return published_months(warehouse, place).select("table_name", "month_id", "row_count")
+
+
 def _compact(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
     layouts = upkeep.cluster_by_date(warehouse)
     upkeep.compact_fragmented(table for _, _, table in warehouse.tables())
@@ -113,7 +126,8 @@ def _load_options() -> argparse.ArgumentParser:
     add("--policy-days", type=int, default=facts.RETURN_POLICY_DAYS, help="days to return an order")
     add("--window-days", type=int, default=WINDOW_DAYS, help="latest days of the summary to redo")
     add("--exact-summary", action="store_true", help="follow every change, however old its day")
-    add("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
+    add("--single-line", action="store_true", help="read every CSV line as a row of its own")
+    add("--infer-types", action="store_true", help="type a fact's bronze table by its first file")
     return options
 
 
@@ -141,6 +155,13 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = command("rebuild", _rebuild, "redo silver and gold from bronze", _load_options())
     rebuild.add_argument("feed", choices=[fact.name for fact in facts.FACTS])
 
+    withdraw = command("withdraw", _withdraw, "take faulty files back out", _load_options())
+    withdraw.add_argument("feed", choices=[fact.name for fact in facts.FACTS])
+    withdraw.add_argument("files", nargs="+", help="names within the feed's landing folder")
+
+    publish = command("publish", _publish, "write the gold tables as plain Parquet for other tools")
+    publish.add_argument("--to", required=True, help="folder of the published tables")
+
     command("compact", _compact, "lay the gold facts out by date, and compact fragmented tables")
     command("unused", _unused, "list the data folders that only earlier table versions need")
 

@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the regex engine from recursing, however long a field is.
-_QUOTED = '"(?:[^"]++|"")*+"'
+_TEXT = '(?:[^"]++|"")*+'
+_QUOTED = f'"{_TEXT}"'
+_UNCLOSED = rf'"{_TEXT}\z'
 _FIELD_AFTER_COMMA = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 
 
@@ -24,5 +26,16 @@ def _unquote(field: Column) -> Column:
 
 
 def has_open_quote(line: Column) -> Column:
-    """Whether a line holds an odd number of quotes, so that a field begins or ends beyond it."""
-    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    """Whether a record that begins with this line ends it inside a field that a quote started."""
+    earlier_fields = f"(?:(?!{_UNCLOSED})(?:{_QUOTED}(?=,)|[^,]*+),)*+"
+    return line.contains('"') & line.rlike(rf"\A{earlier_fields}{_UNCLOSED}")
+
+
+def has_unpaired_quote(line: Column) -> Column:
+    """Whether a line couldn't lie wholly inside a quoted field."""
+    return line.contains('"') & ~line.rlike(rf"\A{_TEXT}\z")
+
+
+def closes_field(line: Column) -> Column:
+    """Whether a quoted field that is open before this line is properly closed in it."""
+    return line.rlike(rf'\A{_TEXT}"(,|\r?\z)')

@@ -23,6 +23,8 @@ _EXACT_SPELLINGS = {
     "timestamp_ntz": TIMESTAMP,
     "timestamp": ISO_OR_PLAIN_TIMESTAMP,
 }
+# A number format with room for the fraction of the smallest double.
+_ALL_DIGITS = "0." + "#" * 340
 
 
 def _cast_if_spelt(text: Column, spelling: str, type_name: str) -> Column:
@@ -30,10 +32,18 @@ def _cast_if_spelt(text: Column, spelling: str, type_name: str) -> Column:
 
 
 def read_exactly(text: Column, type_name: str) -> Column:
-    """Read a field as a loader does: as it stands, without trimming."""
+    """Read a field as a loader does: as it stands, without trimming. No time has a zone."""
     if type_name == "string":
         return text
-    return _cast_if_spelt(text, _EXACT_SPELLINGS[type_name], type_name)
+    stored_as = "timestamp_ntz" if type_name == "timestamp" else type_name
+    return _cast_if_spelt(text, _EXACT_SPELLINGS[type_name], stored_as)
+
+
+def written_plainly(value: Column, type_name: str) -> Column:
+    """A value as a feed would write it: numbers without an exponent or a needless fraction."""
+    if type_name == "double":
+        return F.call_function("format_number", value, F.lit(_ALL_DIGITS))
+    return value.cast("string")
 
 
 def read_int(text: Column) -> Column:

@@ -1,7 +1,8 @@
 """The warehouse load: dimensions in full, facts incrementally, and the daily summary last."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from operator import call
 
@@ -27,10 +28,10 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.archive import with_arrival
 from tallyhouse.sources.csv_exports import read_export
 from tallyhouse.sources.file_stream import Stream
+from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.fact_job import FactJob
-from tallyhouse.streaming.ingest import LandingFolder
 from tallyhouse.streaming.live_sales import EXACT_DAILY_SUMMARY
 from tallyhouse.streaming.runner import Progress
 from tallyhouse.streaming.totals import update_totals
@@ -44,19 +45,25 @@ class Settings:
     ``apply_corrections`` lets a later row of an order line replace the first, and ``policy_days``
     is the time allowed for a return; to change either, rebuild the fact. ``window_days`` is
     how many of its latest days the summary recomputes, or None to follow every change.
-    ``multiline`` says that quoted CSV fields may hold line breaks.
+    ``multiline`` says that quoted CSV fields may hold line breaks. With ``infer_types``, a fact's
+    bronze table takes its columns and types, for good, from the feed's first file.
     """
 
     apply_corrections: bool = False
     policy_days: int = RETURN_POLICY_DAYS
     window_days: int | None = summary.WINDOW_DAYS
-    multiline: bool = False
+    multiline: bool = True
+    infer_types: bool = False
 
     @property
     def facts(self) -> list[Fact]:
         items = CORRECTED_ITEMS if self.apply_corrections else ITEMS
         return [items, returns_under_policy(self.policy_days), SHIPMENTS]
 
+    def fact(self, name: str) -> Fact:
+        (fact,) = [fact for fact in self.facts if fact.name == name]
+        return fact
+
 
 DEFAULT_SETTINGS = Settings()
 
@@ -73,7 +80,10 @@ def load_warehouse(
     It is safe to run again at any time, also after a failure: only new fact files are read.
     """
     warehouse, root = Warehouse.at(spark, tables, checkpoints), Location(spark, landing)
-    sources = {fact.name: LandingFolder(root / fact.name, settings.multiline) for fact in FACTS}
+    sources = {
+        fact.name: LandingFolder(root / fact.name, settings.multiline, settings.infer_types)
+        for fact in FACTS
+    }
 
     def export(feed: Feed) -> DataFrame:
         return read_export(root / feed.name, settings.multiline)
@@ -116,8 +126,19 @@ def update_summary(warehouse: Warehouse, window_days: int | None = summary.WINDO
 
 def rebuild_fact(warehouse: Warehouse, name: str, settings: Settings = DEFAULT_SETTINGS) -> None:
     """Replace a fact's silver and gold tables, and all that is summed from them, from bronze."""
-    (fact,) = [fact for fact in settings.facts if fact.name == name]
-    FactJob(warehouse, fact).rebuild()
+    FactJob(warehouse, settings.fact(name)).rebuild()
+    if name == ITEMS.name:
+        update_summary(warehouse, window_days=None)
+
+
+def withdraw_deliveries(
+    warehouse: Warehouse,
+    name: str,
+    deliveries: Collection[date | str],
+    settings: Settings = DEFAULT_SETTINGS,
+) -> None:
+    """Take faulty deliveries of a fact out of silver, gold and the summary, however old they are."""
+    FactJob(warehouse, settings.fact(name)).withdraw(deliveries)
     if name == ITEMS.name:
         update_summary(warehouse, window_days=None)
 

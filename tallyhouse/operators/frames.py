@@ -3,10 +3,12 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.parsing import read_exactly, written_plainly
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
@@ -31,6 +33,20 @@ def widen_to(rows: DataFrame, earlier: StructType) -> DataFrame:
     return no_rows(rows.sparkSession, earlier).unionByName(rows, allowMissingColumns=True)
 
 
+def in_types(rows: DataFrame, types: Mapping[str, str]) -> list[Column]:
+    """Columns in their declared types: null if missing, and read anew if stored in another type."""
+    stored = dict(rows.dtypes)
+
+    def declared(name: str, type_name: str) -> Column:
+        if name not in stored:
+            return F.lit(None).cast(type_name)
+        if stored[name] == type_name:
+            return F.col(name)
+        return read_exactly(written_plainly(F.col(name), stored[name]), type_name)
+
+    return [declared(name, type_name).alias(name) for name, type_name in types.items()]
+
+
 def with_blank_row(rows: DataFrame) -> DataFrame:
     """Add one row of nulls, so that a grand total among grouped rows exists even without input."""
     return rows.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)

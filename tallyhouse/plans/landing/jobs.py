@@ -1,13 +1,14 @@
 """Jobs on the archived landing folder, which the table ``landing_lines`` holds line by line."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.bookkeeping import RESCUED_DATA, SOURCE_FILE
+from tallyhouse.bookkeeping import ARRIVAL, RESCUED_DATA, SOURCE_FILE, business_columns
 from tallyhouse.feeds import FEEDS, Feed
-from tallyhouse.layers.facts import ITEMS, RETURNS, SHIPMENTS, Fact
+from tallyhouse.layers.facts import FACTS, ITEMS, RETURNS, SHIPMENTS, Fact
 from tallyhouse.layers.summary import DAILY_SUMMARY, refresh_summary
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.rescue import recover_columns, rescued_as_text
@@ -15,11 +16,12 @@ from tallyhouse.quality import landing_checks
 from tallyhouse.session import run_together
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.file_replay import FileReplay, archived_name
+from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.fact_job import FactJob
-from tallyhouse.streaming.ingest import LandingFolder, ingest_files
+from tallyhouse.streaming.ingest import ingest_files
 from tallyhouse.streaming.runner import Progress
-from tallyhouse.warehouse import BRONZE, GOLD, Warehouse
+from tallyhouse.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 
 def bronze_order_items(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -48,9 +50,11 @@ def landing_files_to_summary(spark: SparkSession, archive_dir: str) -> DataFrame
 
 def ingested_file_state(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load half of the files, then the rest, then nothing; show which run took which file."""
-    replay, warehouse = FileReplay(_lines(spark, archive_dir)), Warehouse.scratch(spark)
+    replay = FileReplay(_lines(spark, archive_dir), lambda rank, files: rank > F.ceil(files / 2))
+    warehouse = Warehouse.scratch(spark)
+    names = [row.feed for row in replay.files.select("feed").distinct().collect()]
     every_file = replay.files.withColumns({"run": F.lit(None).cast("int"), "rows": F.lit(0)})
-    sightings = run_together(spark, partial(_load_in_three_runs, replay, warehouse), replay.feeds)
+    sightings = run_together(spark, partial(_load_in_three_runs, replay, warehouse), names)
     return (
         union_all([every_file, *sightings])
         .groupBy("feed", "file_name")
@@ -64,6 +68,20 @@ def landing_schema_inference(spark: SparkSession, archive_dir: str) -> DataFrame
     return landing_checks.infer_schemas(_lines(spark, archive_dir), kept)
 
 
+def inferred_schema_load(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Load each fact's first file, then the others on its types; show what each file brought."""
+    lines = _lines(spark, archive_dir).where(F.col("file_name").endswith(".csv"))
+    replay, warehouse = FileReplay(lines, lambda rank, _files: rank > 1), Warehouse.scratch(spark)
+
+    def load(fact: Fact) -> DataFrame:
+        job = FactJob(warehouse, fact)
+        for delivery in (0, 1):
+            job.run(replace(replay.land(fact.name, delivery), infer_types=True))
+        return _contributions(job)
+
+    return union_all(run_together(spark, load, FACTS))
+
+
 def landing_header_drift(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Find the files with new, missing or reordered columns against their feed's first file."""
     return landing_checks.header_drift(_lines(spark, archive_dir))
@@ -94,7 +112,7 @@ def _lines(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def _landed(spark: SparkSession, archive_dir: str, fact: Fact) -> LandingFolder:
     replay = FileReplay(_lines(spark, archive_dir).where(F.col("feed") == fact.name))
-    return LandingFolder(replay.land(fact.name))
+    return replay.land(fact.name)
 
 
 def _loaded_bronze(spark: SparkSession, archive_dir: str, fact: Fact) -> DataFrame:
@@ -123,9 +141,30 @@ def _load_in_three_runs(replay: FileReplay, warehouse: Warehouse, name: str) ->
             F.lit(rows).alias("rows"),
         )
 
-    files = range(replay.file_count(name))
-    half, ledgers = (len(files) + 1) // 2, []
-    for run, arriving in enumerate([files[:half], files[half:], range(0)], start=1):
-        ingest_files(LandingFolder(replay.land(name, arriving)), feed, bronze, ledger, progress)
+    ledgers = []
+    for run in (1, 2, 3):
+        ingest_files(replay.land(name, delivery=run - 1), feed, bronze, ledger, progress)
         ledgers.append(sighted(ledger, run, rows=0))
     return union_all([*ledgers, sighted(bronze, None, rows=1)])
+
+
+def _contributions(job: FactJob) -> DataFrame:
+    """Per landed file of a fact: its bronze rows, and the gold rows that stem from it."""
+    fact, bronze, gold = job.fact, job.table(BRONZE).read(), job.table(GOLD).read()
+    types = [kind.removesuffix("_ntz") for _, kind in business_columns(bronze).dtypes]
+    origins = job.table(SILVER).read().select(*fact.in_gold(*fact.gold_keys), f"{ARRIVAL}.{SOURCE_FILE}")
+    absent = {name: F.lit(None).cast("int") for name in {"net_amount", "quantity"} - {*gold.columns}}
+    kept = gold.join(origins, list(fact.gold_keys)).withColumns(absent | {"is_gold": F.lit(True)})
+    return (
+        kept.unionByName(bronze.select(SOURCE_FILE, RESCUED_DATA), allowMissingColumns=True)
+        .groupBy(F.lit(fact.name).alias("feed"), archived_name(F.col(SOURCE_FILE)).alias(SOURCE_FILE))
+        .agg(
+            F.lit(",".join(types)).alias("bronze_types"),
+            F.count_if(F.col("is_gold").isNull()).alias("bronze_rows"),
+            F.count(RESCUED_DATA).alias("rescued_rows"),
+            F.count("is_gold").alias("gold_rows"),
+            F.count("date_id").alias("dated_rows"),
+            F.count("net_amount").alias("priced_rows"),
+            F.zeroifnull(F.sum("quantity")).alias("units"),
+        )
+    )

@@ -1,17 +1,24 @@
 """Operating the warehouse, rehearsed on the archive: loads, restarts, recovery and upkeep."""
 
+from collections.abc import Collection
 from dataclasses import replace
+from datetime import date
+from functools import partial
+from operator import call
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import loading, upkeep
-from tallyhouse.bookkeeping import business_columns
+from tallyhouse.bookkeeping import business_columns, with_provenance
 from tallyhouse.feeds import FEEDS
+from tallyhouse.layers import summary
 from tallyhouse.layers.facts import FACTS, ITEMS, RETURNS, SHIPMENTS, returns_under_policy
 from tallyhouse.layers.summary import DAILY_SUMMARY, refresh_summary
 from tallyhouse.operators.frames import labelled_union, union_all
+from tallyhouse.operators.joins import join_on
+from tallyhouse.publishing import MONTH, publish_gold, published_months
 from tallyhouse.session import run_together
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.file_stream import Batch
@@ -23,18 +30,19 @@ from tallyhouse.sources.replay import (
     export_as_csv,
     weekly_cutoffs,
 )
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.streaming.fact_job import FactJob
 from tallyhouse.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
 
+# The landing days of a week of faulty deliveries.
+FAULTY_DAYS = tuple(date(2025, 12, day) for day in range(8, 15))
+
 
 def warehouse_full_load(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Build the whole warehouse from CSV exports of the eight feeds, and count every table."""
     landing = export_as_csv(Archive(spark, archive_dir), list(FEEDS.values()))
     tables, checkpoints = scratch_folder(spark), scratch_folder(spark)
-    warehouse = loading.load_warehouse(
-        spark, landing.path, tables.path, checkpoints.path, loading.Settings(multiline=True)
-    )
+    warehouse = loading.load_warehouse(spark, landing.path, tables.path, checkpoints.path)
     return upkeep.row_counts(warehouse)
 
 
@@ -69,6 +77,63 @@ def warehouse_incremental_run(spark: SparkSession, archive_dir: str) -> DataFram
     return union_all(gains)
 
 
+def gold_publish_for_bi(spark: SparkSession, archive_dir: str, place: str | None = None) -> DataFrame:
+    """Load and publish the history, then the last two weeks; show which months were rewritten."""
+    archive, warehouse = Archive(spark, archive_dir), Warehouse.scratch(spark)
+    folder = Location(spark, place) if place else scratch_folder(spark)
+    facts = loading.Settings(apply_corrections=True).facts
+    feeds = [archive.raw(fact.feed) for fact in facts]
+    cutoff = catch_up_cutoff(*feeds)
+    replays = run_together(spark, lambda raw: RowReplay(raw, "landed_on", [cutoff]), feeds)
+
+    publications = {}
+    for name, *_ in zip(("before", "after"), *replays, strict=True):
+        sources = {f.name: replay.fact_stream() for f, replay in zip(facts, replays, strict=True)}
+        loads = [
+            partial(loading.refresh_dimensions, warehouse, lambda f: with_provenance(archive.raw(f))),
+            partial(loading.load_facts, warehouse, sources, facts),
+        ]
+        run_together(spark, call, loads)
+        loading.update_summary(warehouse, window_days=None)
+        publish_gold(warehouse, folder)
+        publications[name] = materialize(published_months(warehouse, folder))
+
+    def figure(publication: str, name: str) -> Column:
+        return F.max(F.when(F.col("publication") == publication, F.col(name)))
+
+    return (
+        labelled_union("publication", publications)
+        .groupBy("table_name", MONTH)
+        .agg(
+            F.zeroifnull(figure("before", "row_count")).alias("rows_before"),
+            F.zeroifnull(figure("after", "row_count")).alias("rows_after"),
+            F.zeroifnull(figure("after", "key_count")).alias("key_count"),
+            figure("after", "control_total").alias("control_total"),
+            (~figure("before", "first_file").eqNullSafe(figure("after", "first_file"))).alias("rewritten"),
+        )
+    )
+
+
+def order_items_withdraw_deliveries(
+    spark: SparkSession, archive_dir: str, days: Collection[date] = FAULTY_DAYS
+) -> DataFrame:
+    """Load all order lines, withdraw those that landed on some days, and show the summary after."""
+    warehouse = Warehouse.scratch(spark)
+    FactJob(warehouse, ITEMS).run(Archive(spark, archive_dir).fact_stream(ITEMS.feed))
+    loading.update_summary(warehouse, window_days=None)
+    before = warehouse.gold(ITEMS.name)
+    loading.withdraw_deliveries(warehouse, ITEMS.name, days)
+
+    states = {"lines_before": before, "lines_after": warehouse.gold(ITEMS.name)}
+    lines = (
+        labelled_union("state", states)
+        .groupBy("date_id", F.col("unit_price_currency").alias("currency"))
+        .agg(*[F.count_if(F.col("state") == name).alias(name) for name in states])
+    )
+    totals = warehouse.gold(DAILY_SUMMARY).select(F.lit(True).alias("in_summary"), "*")
+    return join_on(lines, totals, summary.GROUPS, "left").fillna({"in_summary": False})
+
+
 class DrillStop(Exception):
     """Raised on purpose, to stop a job between writing a batch and recording it."""
 

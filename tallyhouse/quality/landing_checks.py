@@ -3,16 +3,14 @@
 Each takes their lines as ``feed``, ``file_name``, ``line_text`` and a ``line_id`` that orders them.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FACT_FEEDS, Feed
 from tallyhouse.functions.csv_fields import split_fields
-from tallyhouse.functions.parsing import read_exactly
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.frames import labelled_union
+from tallyhouse.operators.inference import INFERRED_TYPES, narrowest_type, type_fits
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.ranking import with_running_totals
 from tallyhouse.operators.rescue import fit_to_schema, with_layout
@@ -26,19 +24,18 @@ COLUMN = ["feed", "column_name"]
 # The audit table that holds the inferred type of each feed's columns.
 KEPT_SCHEMAS = "landing_schemas"
 
-# A column gets the first of these types that fits all its values, or else stays text.
-INFERRED_TYPES = ("bigint", "double", "date", "timestamp")
-
 
 def _csv_headers(lines: DataFrame) -> DataFrame:
     """One row per .csv file: its ``header``, that line's id, and its number of data rows."""
     is_filled = F.col("line_text") != ""
+    # Spark's text reader drops a byte-order mark, so the loader never sees one.
+    header = F.regexp_replace(F.min_by("line_text", "line_id"), "^\N{BYTE ORDER MARK}", "")
     return materialize(
         lines.where(F.col("file_name").endswith(".csv"))
         .groupBy(*FILE)
         .agg(
             F.min("line_id").alias("header_id"),
-            split_fields(F.min_by("line_text", "line_id")).alias("header"),
+            split_fields(header).alias("header"),
             (F.count_if(is_filled) - F.min_by(is_filled.cast("int"), "line_id")).alias("data_rows"),
         )
     )
@@ -106,9 +103,10 @@ def infer_schemas(lines: DataFrame, kept: Table) -> DataFrame:
 
     A column's type comes from the first file that names it, and later runs never change it.
     """
-    fits = materialize(_type_fits(lines, _csv_headers(lines)))
+    headers = _csv_headers(lines)
+    fits = materialize(type_fits(_records(lines, headers), headers, FILE))
     first_seen = first_per_key(fits, COLUMN, ["file_name"]).select(
-        *COLUMN, F.col("file_name").alias("first_file"), "place", _narrowest().alias("kept_type")
+        *COLUMN, F.col("file_name").alias("first_file"), narrowest_type().alias("kept_type")
     )
     if kept.exists():
         first_seen = first_seen.join(kept.read(), COLUMN, "left_anti")
@@ -121,42 +119,12 @@ def infer_schemas(lines: DataFrame, kept: Table) -> DataFrame:
         *COLUMN,
         "first_file",
         "kept_type",
-        _narrowest().alias("overall_type"),
+        narrowest_type().alias("overall_type"),
         "value_count",
         (F.col("value_count") - F.coalesce(*fitting, "value_count")).alias("misfit_count"),
     )
 
 
-def with_kept_schema(feed: Feed, kept: Table) -> Feed:
-    """The feed with its inferred columns and types, for a loader that has no declared ones."""
-    columns = kept.read().where(F.col("feed") == feed.name).orderBy("first_file", "place").collect()
-    return replace(feed, types={column.column_name: column.kept_type for column in columns})
-
-
-def _type_fits(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per file and header name: its place, its number of values, and how many fit each type."""
-    header_lines = headers.select(*FILE, "header", F.array().cast("array<string>").alias("fields"))
-    value = F.col("value")
-    return (
-        _records(lines, headers)
-        .unionByName(header_lines)
-        .select(*FILE, "fields", F.posexplode("header").alias("place", "column_name"))
-        .withColumn("value", F.nullif(F.get("fields", F.col("place")), F.lit("")))
-        .groupBy(*FILE, "column_name")
-        .agg(
-            F.min("place").alias("place"),
-            F.count(value).alias("value_count"),
-            *[F.count(read_exactly(value, name)).alias(name) for name in INFERRED_TYPES],
-        )
-    )
-
-
-def _narrowest() -> Column:
-    values = F.col("value_count")
-    fitting = [F.when((values > 0) & (F.col(name) == values), name) for name in INFERRED_TYPES]
-    return F.coalesce(*fitting, F.lit("string"))
-
-
 def duplicate_files(lines: DataFrame) -> DataFrame:
     """The files that equal an earlier-named file of their feed line for line.
 

@@ -1,10 +1,12 @@
 """Full exports as folders of CSV files with headers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.bookkeeping import with_provenance
+from tallyhouse.bookkeeping import INGESTED_AT, SOURCE_FILE
 from tallyhouse.functions.columns import named
+from tallyhouse.functions.parsing import written_plainly
+from tallyhouse.sources.landing import LandingFolder, placed_lines, with_fields
 from tallyhouse.sources.storage import Location
 
 # Standard CSV: quotes inside a field are doubled, and spaces belong to the value.
@@ -19,14 +21,18 @@ _DIALECT = {
 def read_export(folder: Location, multiline: bool = True) -> DataFrame:
     """Read every .csv file of a folder as unedited text, with provenance. Empty values are null.
 
-    The header names the columns. Files of one export that disagree on it fail the read, where
-    Spark would otherwise match their columns by position. Without ``multiline``, no field may
-    hold a line break, and in return a large file is read by many tasks instead of one.
+    The header names the columns, and all files of one export must agree on it. A large file is
+    read by many tasks, also where ``multiline`` lets quoted fields hold line breaks.
     """
-    reader = folder.spark.read.options(
-        **_DIALECT, multiLine=multiline, enforceSchema=False, pathGlobFilter="*.csv"
+    scan = folder.spark.read.text(folder.pattern, lineSep="\n", pathGlobFilter="*.csv")
+    records, splits = LandingFolder(folder, multiline).records(placed_lines(scan))
+    header, other = splits.agg(F.min("header"), F.max("header")).first()
+    if header is None or header != other:
+        raise ValueError(f"the files in {folder} must have one header, not {header} and {other}")
+    values = [F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(header)]
+    return with_fields(records, splits).select(
+        *values, F.col("path").alias(SOURCE_FILE), F.current_timestamp().alias(INGESTED_AT)
     )
-    return with_provenance(reader.csv(folder.pattern))
 
 
 def write_export(rows: DataFrame, folder: Location) -> None:
@@ -35,11 +41,5 @@ def write_export(rows: DataFrame, folder: Location) -> None:
     Times and numbers are spelt as the feeds spell them: no T after the date, and no exponent.
     """
     doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    writer = rows.withColumns({name: _in_plain_digits(named(name)) for name in doubles}).write
-    writer.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(folder.path)
-
-
-def _in_plain_digits(number: Column) -> Column:
-    text = number.cast("string")
-    expanded = F.when(text.contains("E"), text.try_cast("decimal(38, 20)").try_cast("string"))
-    return F.coalesce(expanded, text)
+    plain = rows.withColumns({name: written_plainly(named(name), "double") for name in doubles})
+    plain.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(folder.path)

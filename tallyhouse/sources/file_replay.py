@@ -1,114 +1,103 @@
 """Restoring a landing folder from its archived lines, so that the loader can take it again."""
 
-import re
-from collections import defaultdict
-from collections.abc import Iterator
-from urllib.parse import quote
+import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.ranking import with_running_totals
+from tallyhouse.sources.landing import LandingFolder, unescaped
 from tallyhouse.sources.scratch import materialize, scratch_folder
-from tallyhouse.sources.storage import Location
 
-# A part holds about half of one core's share of all lines, within these bounds.
-LEAST_PART_LINES, MOST_PART_LINES = 5_000, 1_000_000
+# A part holds about one core's share of all lines, within these bounds.
+LEAST_PART_LINES, MOST_PART_LINES = 10_000, 1_000_000
+# Lines are counted by stretches of this many ids. Ids are unique, so none holds more lines.
+STRETCH_IDS = 1000
 
-_RANK_DIGITS = 9
+_FILE = ["feed", "file_name"]
+
+type Schedule = Callable[[Column, Column], Column]
 
 
 class FileReplay:
     """Archived lines of text that land again as the files they came from.
 
-    A file too long for one task lands as a folder of that name, holding parts that each begin
-    with the header. A landed name begins with the file's rank, which keeps the order of the
-    archived names whatever has to be escaped in them.
+    Executors write every delivery beforehand, and landing one is a single rename. ``schedule``
+    numbers a file's delivery, given its rank by name from 1 and its feed's number of files.
+
+    A file lands as a folder of evenly long parts that each begin with the header. Its name begins
+    with its rank, which keeps the order of the archived names whatever is escaped in them.
     """
 
-    def __init__(self, lines: DataFrame, lines_per_part: int | None = None):
+    def __init__(
+        self, lines: DataFrame, schedule: Schedule | None = None, lines_per_part: int | None = None
+    ):
         self._folder = scratch_folder(lines.sparkSession)
-        files = materialize(
-            lines.groupBy("feed", "file_name").agg(
-                F.min("line_id").alias("first_id"),
-                F.max("line_id").alias("last_id"),
-                F.min_by("line_text", "line_id").alias("header"),
-                F.count("*").alias("line_count"),
-                F.md5(F.to_json(F.struct("feed", "file_name"))).alias("file_id"),
+        width = min(STRETCH_IDS, lines_per_part or STRETCH_IDS)
+        lines = lines.withColumn("stretch", F.col("line_id") - F.pmod("line_id", F.lit(width)))
+        stretches = materialize(
+            lines.groupBy(*_FILE, "stretch").agg(
+                F.min(F.struct("line_id", "line_text")).alias("first"), F.count("*").alias("lines")
             )
         )
-        part_lines = lines_per_part or _even_part(files)
-        files = files.withColumn("parts", F.ceil(F.col("line_count") / part_lines))
-        self._stage(lines, files)
-        self.files = files.select("feed", "file_name")
-        # The list of files, which Spark's file source holds in memory too.
-        self._listing: dict[str, list[Row]] = defaultdict(list)
-        for file in sorted(files.select("feed", "file_name", "file_id", "parts").collect()):
-            self._listing[file.feed].append(file)
-
-    @property
-    def feeds(self) -> list[str]:
-        return list(self._listing)
-
-    def file_count(self, feed: str) -> int:
-        return len(self._listing.get(feed, []))
-
-    def land(self, feed: str, ranks: range | None = None) -> Location:
-        """Put a feed's files, or those of some ranks by name, into its folder, and return that."""
-        landing = self._folder / f"landing-{_escaped(feed)}"
+        self.files = stretches.select(*_FILE).distinct()
+        parts = _parts(stretches, lines_per_part or _even_part(stretches))
+        delivery = F.lit(0)
+        if schedule:
+            parts = look_up(parts, self.files.groupBy("feed").count(), ["feed"])
+            delivery = schedule(F.col("rank"), F.col("count")).cast("int")
+        self._stage(lines, materialize(parts.withColumn("delivery", delivery)))
+
+    def land(self, feed: str, delivery: int = 0) -> LandingFolder:
+        """Put a delivery, which may be empty, into its feed's landing folder, and return that."""
+        code = hashlib.sha1(feed.encode()).hexdigest()
+        landing = self._folder / f"landing-{code}"
         landing.make_folder()
-        for rank in range(self.file_count(feed)) if ranks is None else ranks:
-            for staged, name in self._parts(self._listing[feed][rank], rank):
-                staged.publish_as(landing / name)
-        return landing
-
-    def _stage(self, lines: DataFrame, files: DataFrame) -> None:
-        first, last, parts = F.col("first_id"), F.col("last_id"), F.col("parts")
-        bucket = F.width_bucket("line_id", first, last, parts)
-        body = (
-            look_up(lines, files.drop("header"), ["feed", "file_name"], "inner")
-            .where(F.col("line_id") > first)
-            .select("file_id", F.least(bucket, parts).alias("part"), "line_id", "line_text")
-        )
-        headers = files.select(
-            "file_id", F.explode(F.sequence(F.lit(1), parts)), "first_id", "header"
-        )
+        if (staged := self._folder / f"staged/feed={code}/delivery={delivery}").exists():
+            staged.publish_as(landing / f"{delivery:06d}")
+        return LandingFolder(landing, in_parts=True)
+
+    def _stage(self, lines: DataFrame, parts: DataFrame) -> None:
+        folders = [
+            F.sha1("feed").alias("feed"),
+            "delivery",
+            F.format_string("%012d-%s", "rank", "file_name").alias("file"),
+            F.format_string("%012d", "part").alias("part"),
+        ]
+        body = look_up(lines, parts, [*_FILE, "stretch"], "inner")
+        body = body.where(F.col("line_id") > F.col("header.line_id"))
+        headers = parts.select(*folders, "header.*").distinct()
         (
-            body.union(headers)
-            .repartition("file_id", "part")
-            .sortWithinPartitions("file_id", "part", "line_id")
+            body.select(*folders, "line_id", "line_text")
+            .union(headers)
+            .repartition("feed", "part")
+            .sortWithinPartitions("feed", "delivery", "file", "part", "line_id")
             .drop("line_id")
-            .write.partitionBy("file_id", "part")
+            .write.partitionBy("feed", "delivery", "file", "part")
             .option("maxRecordsPerFile", 0)
             .text((self._folder / "staged").path, lineSep="\r\n")
         )
 
-    def _parts(self, file: Row, rank: int) -> Iterator[tuple[Location, str]]:
-        """Each staged part of a file, and the name that it lands under."""
-        name = _ranked(rank, file.file_name)
-        for part in range(1, file.parts + 1):
-            folder = self._folder / f"staged/file_id={file.file_id}/part={part}"
-            (written,) = folder.names()
-            within = "" if file.parts == 1 else f"/{_ranked(part, file.file_name)}"
-            yield folder / written, name + within
-
 
 def archived_name(source_file: Column) -> Column:
-    """The name in the archive of a file, or part of one, that ``FileReplay`` landed."""
-    landed = F.substring_index(source_file, "/", 1)
-    return F.url_decode(F.substr(landed, F.lit(len(_ranked(0, "")) + 1)))
+    """The name in the archive of the file that ``FileReplay`` landed a part of."""
+    return unescaped(F.regexp_extract(source_file, "/file=[0-9]+-([^/]*)", 1))
 
 
-def _even_part(files: DataFrame) -> int:
-    (lines,) = files.agg(F.sum("line_count")).first()
-    share = (lines or 0) // (2 * files.sparkSession.sparkContext.defaultParallelism)
-    return min(max(share, LEAST_PART_LINES), MOST_PART_LINES)
-
+def _parts(stretches: DataFrame, part_lines: int) -> DataFrame:
+    """For each stretch, its ``part`` of the feed's lines, and its file's ``rank`` and ``header``."""
+    headers = stretches.groupBy(*_FILE).agg(F.min("first").alias("header"))
+    totals = {"up_to": F.col("lines"), "rank": (F.col("first") == F.col("header")).cast("long")}
+    counted = with_running_totals(
+        look_up(stretches, headers, _FILE), ["feed"], ["file_name", "stretch"], totals
+    )
+    part = F.floor((F.col("up_to") - F.col("lines")) / part_lines)
+    return counted.select(*_FILE, "stretch", "rank", "header", part.alias("part"))
 
-def _ranked(rank: int, name: str) -> str:
-    return f"{rank:0{_RANK_DIGITS}d}-{_escaped(name)}"
 
-
-def _escaped(name: str) -> str:
-    """Escape what no Hadoop file name may hold, and what decoding would take for an escape."""
-    return re.sub("[/:%+]", lambda found: quote(found[0], safe=""), name)
+def _even_part(stretches: DataFrame) -> int:
+    (lines,) = stretches.agg(F.sum("lines")).first()
+    share = (lines or 0) // stretches.sparkSession.sparkContext.defaultParallelism
+    return min(max(share, LEAST_PART_LINES), MOST_PART_LINES)

@@ -5,32 +5,78 @@ silence. Here files are read as lines, and each line is matched to the header of
 Large files are still split over many tasks: all that tasks share is one row per split.
 """
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.bookkeeping import ARRIVAL, INGESTED_AT, RESCUED_DATA, SOURCE_FILE
+from tallyhouse.bookkeeping import ARRIVAL, BOOKKEEPING, INGESTED_AT, RESCUED_DATA, SOURCE_FILE
 from tallyhouse.feeds import Feed
 from tallyhouse.functions.csv_fields import has_open_quote, split_fields
 from tallyhouse.operators.rescue import fit_to_schema, with_layout
+from tallyhouse.sources.broken_records import join_broken_records
 from tallyhouse.sources.file_stream import Stream, file_reader
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.storage import Location
 
 FILES_PER_BATCH = 10_000
 
 
-def line_stream(folder: Location, files_per_batch: int = FILES_PER_BATCH) -> Stream:
-    """The lines of every .csv file in or below a folder, with the split they were read in."""
-    reader = file_reader(folder.spark).options(
-        pathGlobFilter="*.csv", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-    )
-    return Stream(_placed(reader.text(folder.pattern, lineSep="\n")))
+@dataclass(frozen=True)
+class LandingFolder:
+    """A folder into which a feed's CSV files are delivered, in the order of their names.
+
+    With ``multiline``, quoted fields may hold line breaks; without it, every line is a row. With
+    ``infer_types``, bronze takes its columns and types from the first file instead of the feed.
+    With ``in_parts``, the folder holds a folder per delivery, and each file in that is itself a
+    folder of parts with headers, as a distributed writer leaves it.
+    """
+
+    folder: Location
+    multiline: bool = False
+    infer_types: bool = False
+    in_parts: bool = False
+    files_per_batch: int = FILES_PER_BATCH
+
+    def line_stream(self) -> Stream:
+        """The lines of every .csv file in or below the folder, with the split they were read in."""
+        reader = file_reader(self.folder.spark).option("maxFilesPerTrigger", self.files_per_batch)
+        return Stream(self._lines(reader))
+
+    def first_file_lines(self) -> DataFrame | None:
+        """Those lines of the file with the least name; None if there is no file yet."""
+        if not self.folder.names():
+            return None
+        spark = self.folder.spark
+        file = F.regexp_extract(_name_within(self.folder, F.col("path")), r"(?s).*?\.csv(/|\z)", 0)
+        listing = self._files(spark.read.format("binaryFile")).where(F.col("length") > 0)
+        (first,) = listing.select(F.col("_metadata.file_path").alias("path")).agg(F.min(file)).first()
+        return first and self._lines(spark.read).where(file == first)
+
+    def records(self, text: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The records of lines that come straight from the scan, and one row per split."""
+        lines = number_lines(text)
+        splits = materialize(_describe_splits(lines, self.folder))
+        if self.multiline and not splits.where(F.col("open_quotes") > 0).isEmpty():
+            return join_broken_records(lines, splits), splits
+        return lines, splits
+
+    def _lines(self, reader) -> DataFrame:
+        return placed_lines(self._files(reader.format("text").option("lineSep", "\n")))
+
+    def _files(self, reader) -> DataFrame:
+        reader = reader.option("recursiveFileLookup", True)
+        if self.in_parts:
+            return reader.load(f"{self.folder.pattern}/*/*.csv")
+        return reader.option("pathGlobFilter", "*.csv").load(self.folder.pattern)
 
 
 def read_lines(root: Location) -> DataFrame:
     """Every line of every file in a folder that has a folder per feed, for the landing checks."""
     scan = root.spark.read.text(root.pattern, lineSep="\n", recursiveFileLookup=True)
     names = F.split(_name_within(root, F.col("path")), "/", 2)
-    return number_lines(_placed(scan)).select(
+    return number_lines(placed_lines(scan)).select(
         names[0].alias("feed"),
         F.get(names, 1).alias("file_name"),
         F.struct("split", "line").alias("line_id"),
@@ -38,69 +84,43 @@ def read_lines(root: Location) -> DataFrame:
     )
 
 
-def number_lines(batch: DataFrame) -> DataFrame:
-    """Add ``line``, which rises through each split. The batch must not have been shuffled."""
-    return batch.withColumn("line", F.monotonically_increasing_id())
-
-
-def describe_splits(lines: DataFrame, folder: Location) -> DataFrame:
-    """One row per split, with its file's name and header and a count of unbalanced quotes."""
-    splits = lines.groupBy("path", "split").agg(
-        F.min("line").alias("first_line"),
-        F.min_by("text", "line").alias("first_text"),
-        F.count("*").alias("line_count"),
-        F.count_if(has_open_quote(F.col("text"))).alias("open_quotes"),
+def placed_lines(scan: DataFrame) -> DataFrame:
+    """The ``text`` of each line of a text scan, with the ``path`` and ``split`` that it is from."""
+    return scan.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("text"),
     )
-    so_far = Window.partitionBy("path").orderBy("split")
-    return splits.withColumns(
-        {
-            SOURCE_FILE: _name_within(folder, F.col("path")),
-            "header": _fields(F.first("first_text").over(so_far)),
-            "open_quotes_before": F.sum("open_quotes").over(so_far) - F.col("open_quotes"),
-        }
-    ).drop("first_text")
 
 
-def join_broken_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Put records back together that a line break inside a quoted field has cut apart.
-
-    In a file, lines with an odd number of quotes take turns at opening and closing such a
-    record. Counting them numbers the record, even where it crosses into the next split.
-    """
-    toggles = has_open_quote(F.col("text")).cast("long")
-    in_split = Window.partitionBy("path", "split").orderBy("line")
-    counted = lines.join(
-        splits.select("path", "split", "open_quotes_before"), ["path", "split"]
-    ).withColumn("seen", F.col("open_quotes_before") + F.sum(toggles).over(in_split) - toggles)
-    is_piece = (toggles == 1) | (F.col("seen") % 2 == 1)
-
-    pieces = F.col("pieces")
-    joined = (
-        counted.where(is_piece)
-        .groupBy("path", F.floor(F.col("seen") / 2))
-        .agg(F.sort_array(F.collect_list(F.struct("split", "line", "text"))).alias("pieces"))
-        .select(
-            "path",
-            pieces[0]["split"].alias("split"),
-            F.array_join(pieces["text"], "\n").alias("text"),
-            pieces[0]["line"].alias("line"),
-        )
-    )
-    return counted.where(~is_piece).select(*joined.columns).unionByName(joined)
+def number_lines(batch: DataFrame) -> DataFrame:
+    """Add ``line``, which rises by one through each split. The batch must not have been shuffled."""
+    return batch.withColumn("line", F.monotonically_increasing_id())
 
 
-def bronze_rows(records: DataFrame, splits: DataFrame, feed: Feed) -> DataFrame:
-    """One typed row per non-empty record after a header, with rescued fields and provenance."""
-    files = splits.select("path", "split", "first_line", SOURCE_FILE, "header")
+def with_fields(records: DataFrame, splits: DataFrame) -> DataFrame:
+    """The ``fields`` of each non-empty record after a header, beside the columns of its split."""
     is_header = (F.col("split") == 0) & (F.col("line") == F.col("first_line"))
-    split_up = (
+    return (
         records.where(~F.col("text").isin("", "\r"))
-        .join(with_layout(files, feed.types), ["path", "split"])
+        .join(splits, ["path", "split"])
         .where(~is_header)
         .withColumn("fields", _fields(F.col("text")))
     )
-    return fit_to_schema(split_up, feed.types).select(
-        *feed.columns,
+
+
+def bronze_rows(records: DataFrame, splits: DataFrame, feed: Feed) -> DataFrame:
+    """One typed row per non-empty record after a header, with rescued fields and provenance.
+
+    A column whose name isn't plain lower case, or is that of a bookkeeping column, could clash with
+    another. It is stored as ``_column_<place>``.
+    """
+    types = {f"_column_{place}": kind for place, kind in enumerate(feed.types.values())}
+    columns = [
+        F.col(safe).alias(name if _is_plain(name) else safe) for safe, name in zip(types, feed.types)
+    ]
+    return fit_to_schema(with_fields(records, with_layout(splits, feed.types)), types).select(
+        *columns,
         F.to_json("rescued").alias(RESCUED_DATA),
         SOURCE_FILE,
         F.current_timestamp().alias(INGESTED_AT),
@@ -109,20 +129,38 @@ def bronze_rows(records: DataFrame, splits: DataFrame, feed: Feed) -> DataFrame:
 
 
 def loaded_files(splits: DataFrame) -> DataFrame:
-    """One row per file, also for a file that holds nothing but its header."""
+    """One row per file, also for a file that holds nothing but its header.
+
+    ``open_quotes`` counts the lines that end inside a quoted field. Unless the file was read as
+    multiline, these are records that were cut apart.
+    """
     return (
         splits.groupBy(SOURCE_FILE, "header")
-        .agg(F.sum("line_count").alias("line_count"))
+        .agg(*[F.sum(name).alias(name) for name in ("line_count", "open_quotes")])
         .withColumn(INGESTED_AT, F.current_timestamp())
     )
 
 
-def _placed(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("text"),
+def _describe_splits(lines: DataFrame, folder: Location) -> DataFrame:
+    """One row per split, with its file's name and header and a count of its open quotes."""
+    splits = lines.groupBy("path", "split").agg(
+        F.min("line").alias("first_line"),
+        F.min_by("text", "line").alias("first_text"),
+        F.count("*").alias("line_count"),
+        F.count_if(has_open_quote(F.col("text"))).alias("open_quotes"),
     )
+    so_far = Window.partitionBy("path").orderBy("split")
+    return splits.withColumns(
+        {
+            SOURCE_FILE: _name_within(folder, F.col("path")),
+            "header": _fields(F.first("first_text").over(so_far)),
+            "lines_before": F.sum("line_count").over(so_far) - F.col("line_count"),
+        }
+    ).drop("first_text")
+
+
+def _is_plain(name: str) -> bool:
+    return bool(re.fullmatch("[a-z][a-z0-9_]*", name)) and name not in BOOKKEEPING
 
 
 def _without_line_end(line: Column) -> Column:
@@ -135,5 +173,9 @@ def _fields(record: Column) -> Column:
 
 def _name_within(folder: Location, uri: Column) -> Column:
     relative = F.regexp_replace(uri, f"^[^:/]+:(//[^/]*)?(/[^/]+){{{folder.depth()}}}/", "")
-    # In a path, unlike in a form, a plus sign doesn't stand for a space.
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    return unescaped(relative)
+
+
+def unescaped(path: Column) -> Column:
+    """Undo percent escapes. In a path, unlike in a form, a plus sign doesn't stand for a space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -1,18 +1,23 @@
 """Taking a fact feed through bronze, silver and gold, as three streams chained by tables."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import ARRIVAL, PROCESSED_TIME, SOURCE_VERSION
 from tallyhouse.layers.facts import Fact
-from tallyhouse.operators.upsert import CHANGE_TYPE, COMMIT_VERSION, NEW_IMAGES, MergeRule
+from tallyhouse.operators.frames import in_types
+from tallyhouse.operators.joins import join_on
+from tallyhouse.operators.upsert import CHANGE_TYPE, COMMIT_VERSION, DELETE, NEW_IMAGES, MergeRule
 from tallyhouse.sources.file_stream import BATCH_BYTES, Batch, Stream
+from tallyhouse.sources.landing import LandingFolder
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
-from tallyhouse.streaming.ingest import LandingFolder, ingest_files
+from tallyhouse.streaming.ingest import ingest_files, with_kept_schema
 from tallyhouse.streaming.runner import Progress, catch_up
 from tallyhouse.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
@@ -53,11 +58,33 @@ class FactJob:
         self.load_silver()
         self.load_gold()
 
+    def withdraw(self, deliveries: Collection[date | str]) -> None:
+        """Take deliveries back out of silver and gold, for good. Bronze keeps their rows.
+
+        A delivery is named by its file, or for archived rows by its landing day. A key whose kept
+        row came in one gets the row that would have been kept without it, or else is deleted.
+        """
+        if new := sorted({*map(str, deliveries)} - {*self._withdrawn()}):
+            names = F.explode(F.lit(new)).alias("delivery")
+            self._withdrawals.append(self.warehouse.spark.range(0, 1, 1, 1).select(names))
+        if self.fact.repeat_columns:
+            # Whether a row is a resend depends on all earlier ones, also those that weren't kept.
+            self.rebuild()
+            return
+        self.load_silver()
+        self.load_gold()
+        if self._restore_withdrawn_keys():
+            self.load_gold()
+
     def load_bronze(self, source: LandingFolder | Stream) -> None:
         """Append new CSV files, or new rows that are typed already, to bronze."""
         bronze, progress = self.table(BRONZE), self._progress(BRONZE)
         if isinstance(source, LandingFolder):
-            ingest_files(source, self.fact.feed, bronze, self.file_ledger, progress)
+            feed = self.fact.feed
+            if source.infer_types:
+                feed = with_kept_schema(feed, source, self.warehouse.audit(f"{feed.name}_schema"))
+                progress = replace(progress, rules="inferred types")
+            ingest_files(source, feed, bronze, self.file_ledger, progress)
         else:
             catch_up(source, bronze.append, [bronze], progress, replayable=False)
 
@@ -72,23 +99,29 @@ class FactJob:
                 self.table(SILVER).merge(cleaned, self.fact.silver_rule, batch)
 
         source = bronze or self.table(BRONZE).change_stream(self.batch_bytes)
-        needed = source.transform(lambda rows: rows.select(*self.fact.feed.columns, ARRIVAL))
-        catch_up(needed, write, self._silver_tables, self._progress(SILVER))
+        catch_up(source.transform(self._counting), write, self._silver_tables, self._progress(SILVER))
 
     def load_gold(self, changes: Stream | None = None) -> None:
-        """Upsert gold from the rows that silver, or another change feed, inserted or updated."""
+        """Upsert gold from the rows that silver, or another change feed, inserted or updated.
+
+        Silver deletes rows only when a delivery is withdrawn, and gold then follows that too.
+        """
         gold = self.table(GOLD)
+        deletes = [DELETE] if changes is None and self._withdrawals.exists() else []
 
         def derive(rows: DataFrame) -> DataFrame:
-            current = rows.where(F.col(CHANGE_TYPE).isin(*NEW_IMAGES))
-            return self.fact.to_gold(current, F.col(COMMIT_VERSION).alias(SOURCE_VERSION))
+            current = rows.where(F.col(CHANGE_TYPE).isin(*NEW_IMAGES, *deletes))
+            version = F.col(COMMIT_VERSION).alias(SOURCE_VERSION)
+            return self.fact.to_gold(current, version, CHANGE_TYPE)
 
         def write(rows: DataFrame, batch: Batch | None) -> None:
             if changes is None and self.table(SILVER).commit().only_inserts:
                 # Each key comes once and for good, so there is nothing to shuffle or look up.
-                gold.append(rows, batch, self.fact.gold_keys)
+                gold.append(rows.drop(CHANGE_TYPE), batch, self.fact.gold_keys)
+            elif deletes:
+                self._upsert_and_delete(rows, batch)
             else:
-                gold.merge(rows, self.fact.gold_rule, batch)
+                gold.merge(rows.drop(CHANGE_TYPE), self.fact.gold_rule, batch)
 
         source = changes or self.table(SILVER).change_stream(self.batch_bytes)
         catch_up(source.transform(derive), write, [gold], self._progress(GOLD))
@@ -97,6 +130,10 @@ class FactJob:
     def _seen(self) -> Table:
         return self.warehouse.audit(f"{self.fact.name}_seen")
 
+    @property
+    def _withdrawals(self) -> Table:
+        return self.warehouse.audit(f"{self.fact.name}_withdrawn")
+
     @property
     def _silver_tables(self) -> list[Table]:
         memory = [self._seen] if self.fact.repeat_columns else []
@@ -111,7 +148,50 @@ class FactJob:
         rule = MergeRule(keys)
         self.table(SILVER).merge(rule.join(winners, news, "left_semi"), rule, batch)
 
+    def _withdrawn(self) -> list[str]:
+        """The withdrawn deliveries, which were all named by a caller."""
+        record = self._withdrawals
+        return [row.delivery for row in record.read().collect()] if record.exists() else []
+
+    def _counting(self, bronze: DataFrame) -> DataFrame:
+        """The bronze rows that aren't withdrawn, in the feed's declared columns and types."""
+        if withdrawn := self._withdrawn():
+            bronze = bronze.where(~_came_in(bronze, withdrawn))
+        return bronze.select(*in_types(bronze, self.fact.feed.types), ARRIVAL)
+
+    def _restore_withdrawn_keys(self) -> bool:
+        """Replace or delete the silver rows of withdrawn deliveries; say whether there were any."""
+        silver, rule = self.table(SILVER), MergeRule(self.fact.feed.keys)
+        stored = silver.read()
+        affected = materialize(stored.where(_came_in(stored, self._withdrawn())))
+        if affected.isEmpty():
+            return False
+        around = self._counting(self.table(BRONZE).read_around(affected, rule.keys))
+        remaining = self.fact.to_silver(rule.join(around, affected.select(*rule.keys), "left_semi"))
+        restored = remaining.withColumn(PROCESSED_TIME, F.current_timestamp())
+        silver.merge(restored, rule, covers=lambda _stored: affected)
+        return True
+
+    def _upsert_and_delete(self, changes: DataFrame, batch: Batch | None) -> None:
+        gold, rule = self.table(GOLD), self.fact.gold_rule
+        last, is_delete = materialize(rule.winners(changes)), F.col(CHANGE_TYPE) == DELETE
+        deleted = last.where(is_delete).select(*rule.keys, F.col(SOURCE_VERSION).alias("deleted_in"))
+
+        def ended(_stored: DataFrame) -> DataFrame:
+            is_older = F.col(SOURCE_VERSION) < F.col("deleted_in")
+            around = gold.read_around(deleted, rule.keys)
+            return join_on(around, deleted, rule.keys, "left_semi", condition=is_older)
+
+        images = last.where(~is_delete).drop(CHANGE_TYPE)
+        gold.merge(images, replace(rule, deduplicated=True), batch, covers=ended)
+
     def _progress(self, layer: str) -> Progress:
         listener = self.after_write and partial(self.after_write, layer)
         rules = "" if layer == BRONZE else self.fact.options
         return Progress(self.warehouse.checkpoints / layer / self.fact.name, listener, rules)
+
+
+def _came_in(rows: DataFrame, deliveries: Collection[str]) -> Column:
+    """Whether a row is from one of some deliveries, which the first field of its arrival names."""
+    field = rows.schema[ARRIVAL].dataType[0]
+    return F.col(ARRIVAL)[field.name].cast("string").isin(list(deliveries))

@@ -1,44 +1,41 @@
 """Loading the new files of a landing folder into a bronze table, each exactly once."""
 
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed
+from tallyhouse.operators.inference import narrowest_type, type_fits
 from tallyhouse.sources import landing
 from tallyhouse.sources.file_stream import Batch
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.storage import Location
+from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import Progress, catch_up
 
 
-@dataclass(frozen=True)
-class LandingFolder:
-    """A folder into which a feed's CSV files are delivered, in the order of their names.
-
-    With ``multiline``, quoted fields may hold line breaks. Leave it off for a feed that may
-    send stray quotes, which would then swallow the lines that follow them.
-    """
-
-    folder: Location
-    multiline: bool = False
-    files_per_batch: int = landing.FILES_PER_BATCH
-
-
 def ingest_files(
     source: LandingFolder, feed: Feed, bronze: Table, ledger: Table, progress: Progress
 ) -> None:
     """Append the rows of all files not yet loaded to ``bronze``, and the files to ``ledger``."""
 
     def write(text: DataFrame, batch: Batch | None) -> None:
-        records = landing.number_lines(text)
-        splits = materialize(landing.describe_splits(records, source.folder))
-        if source.multiline and not splits.where(F.col("open_quotes") > 0).isEmpty():
-            records = landing.join_broken_records(records, splits)
+        records, splits = source.records(text)
         bronze.append(landing.bronze_rows(records, splits, feed), batch)
         ledger.append(landing.loaded_files(splits), batch)
 
-    lines = landing.line_stream(source.folder, source.files_per_batch)
-    catch_up(lines, write, [bronze, ledger], progress, replayable=False)
+    catch_up(source.line_stream(), write, [bronze, ledger], progress, replayable=False)
+
+
+def with_kept_schema(feed: Feed, source: LandingFolder, kept: Table) -> Feed:
+    """The feed with the columns and types of its first file, and none until that has landed.
+
+    They are inferred once and stored in ``kept``. Later runs read them from there.
+    """
+    if not kept.exists():
+        if (lines := source.first_file_lines()) is None:
+            return replace(feed, types={})
+        records, splits = source.records(lines)
+        fits = type_fits(landing.with_fields(records, splits), splits)
+        kept.replace(fits.select("place", "column_name", narrowest_type().alias("kept_type")))
+    columns = sorted(kept.read().collect())
+    return replace(feed, types={column.column_name: column.kept_type for column in columns})

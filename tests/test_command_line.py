@@ -88,6 +88,11 @@ def test_the_life_of_a_warehouse(site, capsys):
         shutil.rmtree(path)
     assert site.run("sql", daily) == [(20250104, 9.0), (20250105, 5.0)]
 
+    site.run("withdraw", "order_items", "2.csv", "--apply-corrections")
+    assert ("order_items", 202501, 1) in site.run("publish", "--to", f"{site.root}/published")
+    published = pq.read_table(site.root / "published/daily_summary")
+    assert published["total_amount"].to_pylist() == [9.0]
+
     main(["show", "gold", "dim_products", *site.places])
     assert "Rubber" in capsys.readouterr().out
 

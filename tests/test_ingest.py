@@ -4,19 +4,20 @@ import json
 import os
 import random
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import business_columns
-from tallyhouse.feeds import ORDER_RETURNS
-from tallyhouse.layers.facts import RETURNS
-from tallyhouse.operators.rescue import recover_columns
+from tallyhouse.layers.facts import ITEMS, RETURNS
+from tallyhouse.operators.rescue import recover_columns, rescued_as_text
 from tallyhouse.quality import landing_checks
+from tallyhouse.sources import broken_records
 from tallyhouse.sources.csv_exports import read_export, write_export
 from tallyhouse.sources.file_replay import FileReplay, archived_name
+from tallyhouse.sources.landing import LandingFolder
 from tallyhouse.streaming.fact_job import FactJob
-from tallyhouse.streaming.ingest import LandingFolder
 from tallyhouse.streaming.runner import ProgressMismatch
 from tallyhouse.warehouse import BRONZE
 from tests.archives import csv_line
@@ -115,6 +116,23 @@ def test_a_stray_quote_spoils_no_other_line(job, landing, deliver):
     deliver("a.csv", "order_id,reason", '1,"open', "2,fine")
     job.load_bronze(landing)
     assert loaded(job, "order_id", "reason") == [(1, '"open'), (2, "fine")]
+    assert rows_of(job.file_ledger.read().select("open_quotes")) == [(1,)]
+
+
+@pytest.mark.parametrize("split_bytes", [25, 1 << 20])
+def test_stray_quotes_and_quoted_line_breaks_in_one_file(
+    job, landing, deliver, settings, monkeypatch, split_bytes
+):
+    settings("spark.sql.files.maxPartitionBytes", split_bytes)
+    monkeypatch.setattr(broken_records, "MOST_RECORD_LINES", 4)
+    reasons = ['5" crack', "fine", '"one\ntwo"', '"never closed', "fine", '"a, b"']
+    reasons += ['"cut short', '"three\n""3""\nlines"', '"open too long', "x", "x", "x", '7"']
+    reasons += ['"open at the end', "x"]
+    deliver("a.csv", "order_id,reason", *[f"{n},{reason}" for n, reason in enumerate(reasons)])
+    deliver("b.csv", "order_id,reason", '99,9"')
+    job.load_bronze(replace(landing, multiline=True))
+    quoted = {2: "one\ntwo", 5: "a, b", 7: 'three\n"3"\nlines', 99: '9"'}
+    assert loaded(job, "order_id", "reason") == list((dict(enumerate(reasons)) | quoted).items())
 
 
 @pytest.mark.parametrize("lost", ["bronze_folder", "checkpoints"])
@@ -126,34 +144,67 @@ def test_bronze_is_never_silently_restarted(job, landing, deliver, folder, lost)
         damaged.load_bronze(landing)
 
 
-def test_a_long_archived_file_is_replayed_in_parts_and_in_order(spark, job):
+def test_a_long_archived_file_is_replayed_in_even_parts_despite_gaps(spark, job):
     texts = ["reason,order_id", *[f"r,{n}" for n in range(50)]]
-    names = ("_a.csv", "b.txt")
-    lines = [("returns", name, n * n, text) for n, text in enumerate(texts) for name in names]
-    folder = FileReplay(frame(spark, lines[::-1], LINES), lines_per_part=5).land("returns")
-    job.load_bronze(LandingFolder(folder))
-    assert job.file_ledger.read().count() == 11
-    expected = [("_a.csv", n) for n in range(50)]
+    lines = [
+        ("returns", name, start + n + 10**12 * (n >= 45), text)
+        for n, text in enumerate(texts)
+        for name, start in {"_a%20+/b.csv": 0, "b.txt": 100}.items()
+    ]
+    job.load_bronze(FileReplay(frame(spark, lines[::-1], LINES), lines_per_part=5).land("returns"))
+    assert rows_of(job.file_ledger.read().select("line_count")) == [(2,), (5,), *[(6,)] * 9]
+    expected = [("_a%20+/b.csv", n) for n in range(50)]
     assert loaded(job, archived_name(F.col("source_file")), "order_id") == expected
 
 
-def test_an_inferred_schema_is_kept_and_can_drive_the_loader(spark, warehouse, landing, deliver):
+def test_a_type_that_was_inferred_once_is_kept(spark, warehouse):
     kept = warehouse.audit("schemas")
     files = {"b.csv": ["order_id,kg", "1,2"], "a.csv": ["kg,order_id,day", "2.5,2,2025-01-31"]}
     for name, texts in files.items():
-        deliver(name, *texts)
-        numbered = [(ORDER_RETURNS.name, name, *line) for line in enumerate(texts)]
-        lines = frame(spark, numbered, LINES)
+        lines = frame(spark, [(RETURNS.name, name, *line) for line in enumerate(texts)], LINES)
         report = landing_checks.infer_schemas(lines, kept)
     drifted = report.where("misfit_count > 0").select("column_name", "kept_type", "overall_type")
     assert rows_of(drifted) == [("kg", "bigint", "double")]
 
-    feed = landing_checks.with_kept_schema(ORDER_RETURNS, kept)
-    assert feed.types == {"order_id": "bigint", "kg": "bigint", "day": "date"}
-    job = FactJob(warehouse, replace(RETURNS, feed=feed))
-    job.load_bronze(landing)
-    fits = F.col("rescued_data").isNull()
-    assert loaded(job, "order_id", "kg", fits) == [(2, None, False), (1, 2, True)]
+
+def test_inferred_types_reach_gold(warehouse, landing, deliver):
+    job, landing = FactJob(warehouse, ITEMS), replace(landing, infer_types=True)
+    job.run(landing)
+    header = "order_id,item_seq,order_ts,quantity,unit_price,Quantity,arrival"
+    first = deliver("1.csv", header, "1,1.0,2025-03-09T02:30:00,2,0.00001,x,y")
+    deliver("2.csv", header, "2,1,,Two,12345678,x,y", "3,1.5,,1,1,x,y")
+    job.run(landing)
+    first.write_text("other\ncolumns\n")
+    deliver("3.csv", "quantity,item_seq,order_id,channel", "3,2,1,web")
+    job.run(landing)
+
+    stored = [kind for _, kind in business_columns(job.table(BRONZE).read()).dtypes]
+    assert stored == ["bigint", "double", "timestamp_ntz", "bigint", "double", "string", "string"]
+    rescued = loaded(job, rescued_as_text(F.col("rescued_data")))
+    assert rescued == [(None,), ("quantity=Two",), (None,), ("channel=web",)]
+    shown = "transaction_id", "seq_no", "transaction_ts", "quantity", "unit_price", "channel"
+    assert rows_of(warehouse.gold(ITEMS.name).select(*shown)) == [
+        (1, 1, datetime(2025, 3, 9, 2, 30), 2, 0.00001, None),
+        (1, 2, None, 3, None, None),
+        (2, 1, None, None, 12345678.0, None),
+    ]
+    with pytest.raises(ProgressMismatch, match="inferred types"):
+        job.run(replace(landing, infer_types=False))
+
+
+def test_the_report_ignores_a_byte_order_mark_as_the_loader_does(spark):
+    texts = ["\N{BYTE ORDER MARK}order_id,reason", "1,late"]
+    lines = frame(spark, [(RETURNS.name, "a.csv", *line) for line in enumerate(texts)], LINES)
+    assert landing_checks.rescued_fields(lines).isEmpty()
+
+
+def test_one_export_file_with_line_breaks_is_read_by_several_tasks(tmp_path, folder, settings):
+    settings("spark.sql.files.maxPartitionBytes", 400)
+    rows = [(str(n), "one\ntwo" if n % 50 == 0 else "plain") for n in range(200)]
+    (tmp_path / "all.csv").write_text("\n".join(map(csv_line, [("a", "b"), *rows])))
+    read = read_export(folder).select("a", "b", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in read], rows)
+    assert len({row[2] for row in read}) >= 4
 
 
 def test_an_export_comes_back_unedited(spark, folder):
@@ -169,5 +220,5 @@ def test_an_export_comes_back_unedited(spark, folder):
 def test_an_export_whose_files_disagree_on_the_header_fails(tmp_path, folder):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="one header"):
         read_export(folder).collect()

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.bookkeeping import business_columns
 from tallyhouse.layers.facts import CORRECTED_ITEMS, ITEMS, RETURNS, SHIPMENTS, returns_under_policy
 from tallyhouse.layers.summary import summarise
+from tallyhouse.operators.upsert import CHANGE_TYPE, COMMIT_VERSION
+from tallyhouse.plans.changes.jobs import order_items_change_feed
 from tallyhouse.plans.sql_statements import statement
-from tallyhouse.sources.archive import Archive
+from tallyhouse.sources.archive import Archive, with_arrival
 from tallyhouse.sources.replay import RowReplay
 from tallyhouse.sources.storage import Location
 from tallyhouse.streaming.alerts import raise_unshipped_alerts
@@ -21,7 +23,7 @@ from tallyhouse.streaming.refunds import update_returned_lines
 from tallyhouse.streaming.runner import Progress, ProgressMismatch
 from tallyhouse.streaming.totals import update_totals
 from tallyhouse.streaming.upstream import update_upstream_summary
-from tallyhouse.warehouse import BRONZE, GOLD, LAYERS, SILVER
+from tallyhouse.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
 from tests.archives import day
 from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of
 
@@ -55,7 +57,7 @@ def with_a_stop_after_every_write(monkeypatch):
             for stops in range(10):
                 try:
                     result = job()
-                except StreamingQueryException as error:
+                except (StreamingQueryException, RuntimeError) as error:
                     assert "stopped for the test" in str(error)
                 else:
                     assert stops > 0
@@ -211,6 +213,75 @@ def test_alerts_are_raised_once_despite_stops(
     assert_equals(alerts.read(), "stream_unshipped_orders")
 
 
+@pytest.mark.parametrize("cutoffs", [(40, 10), (10, 40)], ids=["lines ahead", "shipments ahead"])
+def test_alerts_wait_for_the_slower_feed(archive, warehouse, assert_equals, cutoffs):
+    lines, shipments = (
+        RowReplay(archive.raw(fact.feed), "landed_on", [day(cutoff)])
+        for fact, cutoff in zip((ITEMS, SHIPMENTS), cutoffs)
+    )
+    for _ in zip(lines, shipments, strict=True):
+        alerts = raise_unshipped_alerts(warehouse, lines.stream(), shipments.stream())
+    assert_equals(alerts.read(), "stream_unshipped_orders")
+
+
+def test_a_quiet_feed_can_be_declared_complete_and_older_rows_are_then_refused(spark, warehouse):
+    columns = "order_id long, landed_on date"
+    lines = RowReplay(frame(spark, [(1, day(1)), (2, day(2)), (3, day(0))], columns), "order_id", [2])
+    shipments = RowReplay(frame(spark, [], columns), "order_id", [])
+    next(lines)
+
+    def alerts(complete_before):
+        feeds = lines.stream(), shipments.stream()
+        return rows_of(raise_unshipped_alerts(warehouse, *feeds, complete_before).read())
+
+    assert alerts(None) == []
+    assert alerts(day(9)) == [(1, day(1), day(8))]
+    next(lines)
+    with pytest.raises(StreamingQueryException, match="landed before"):
+        alerts(day(20))
+
+
+def test_the_stored_change_feed_can_be_streamed_into_gold(
+    spark, awkward_archive, warehouse, assert_equals, monkeypatch
+):
+    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
+    order_items_change_feed(spark, awkward_archive)
+    as_changes = {CHANGE_TYPE: F.col("change_type"), COMMIT_VERSION: F.col("commit_version")}
+    feed = warehouse.table(SILVER, "order_items_change_feed").change_stream()
+    FactJob(warehouse, ITEMS).load_gold(feed.transform(lambda rows: rows.withColumns(as_changes)))
+    assert_equals(warehouse.gold(ITEMS.name), "order_items_upsert_corrections")
+
+
+@pytest.mark.parametrize("fact", [CORRECTED_ITEMS, RETURNS], ids=["lines", "returns"])
+def test_withdrawn_rows_stay_out_through_later_runs_and_rebuilds(archive, warehouse, fact):
+    raw, days = archive.raw(fact.feed), [day(number) for number in range(20, 35)]
+    job, replay = FactJob(warehouse, fact), RowReplay(raw, "landed_on", [day(30)])
+    remaining = with_arrival(raw.where(~F.col("landed_on").isin(days)))
+    expected = rows_of(fact.to_gold(fact.to_silver(remaining)))
+    for _ in replay:
+        job.run(replay.fact_stream())
+        job.withdraw(days)
+    assert rows_of(business_columns(warehouse.gold(fact.name))) == expected
+    assert job.table(BRONZE).read().count() == raw.count()
+    job.rebuild()
+    assert rows_of(business_columns(warehouse.gold(fact.name))) == expected
+
+
+def test_a_withdrawal_survives_stops_and_changes_nothing_the_second_time(
+    archive, warehouse, with_a_stop_after_every_write
+):
+    job, days = FactJob(warehouse, ITEMS), [day(number) for number in range(10)]
+    job.run(archive.fact_stream(ITEMS.feed))
+    with_a_stop_after_every_write(lambda: job.withdraw(days))
+    remaining = with_arrival(archive.raw(ITEMS.feed).where(F.col("landed_on") >= day(10)))
+    expected = rows_of(ITEMS.to_gold(ITEMS.to_silver(remaining)))
+    assert rows_of(business_columns(warehouse.gold(ITEMS.name))) == expected
+
+    versions = [job.table(layer).commit().version for layer in LAYERS]
+    job.withdraw([*days, day(-5)])
+    assert [job.table(layer).commit().version for layer in LAYERS] == versions
+
+
 def test_bounded_dedup_forgets_old_lines_and_survives_stops(
     archive, warehouse, folder, assert_equals, with_a_stop_after_every_write
 ):
