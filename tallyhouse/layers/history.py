@@ -40,8 +40,8 @@ def apply_export(
     (last_change,) = versions.agg(F.max(F.greatest(*VALIDITY))).first()
     if takes_effect is None or (last_change and takes_effect <= last_change):
         raise ValueError(f"a changed export needs a day after the last change, {last_change}")
-    ended = current.join(differing, list(keys), "left_semi").withColumn(VALID_TO, F.lit(takes_effect))
-    begun = export.join(differing, list(keys), "left_semi").withColumns(
+    ended = current.join(differing, list(keys), "semi").withColumn(VALID_TO, F.lit(takes_effect))
+    begun = export.join(differing, list(keys), "semi").withColumns(
         {VALID_FROM: F.lit(takes_effect), VALID_TO: unbounded}
     )
     history.merge(ended.unionByName(begun), rule)

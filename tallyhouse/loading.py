@@ -137,7 +137,7 @@ def withdraw_deliveries(
     deliveries: Collection[date | str],
     settings: Settings = DEFAULT_SETTINGS,
 ) -> None:
-    """Take faulty deliveries of a fact out of silver, gold and the summary, however old they are."""
+    """Take a fact's faulty deliveries out of silver, gold and the summary, however old."""
     FactJob(warehouse, settings.fact(name)).withdraw(deliveries)
     if name == ITEMS.name:
         update_summary(warehouse, window_days=None)

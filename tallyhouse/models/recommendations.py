@@ -109,8 +109,9 @@ def _ranked(entries: DataFrame) -> DataFrame:
 def _places(tastes: DataFrame, count: int) -> DataFrame:
     """So many of a chart's first places that ``count`` of them must be new to the customer."""
     needed, start = F.col("owned") + count, F.col("start")
+    piece = F.sequence(start, F.least(start + PIECE_PLACES - 1, needed))
     return (
         tastes.withColumn("start", F.explode(F.sequence(F.lit(1), needed, F.lit(PIECE_PLACES))))
         .repartition("customer_id", "start")
-        .withColumn("place", F.explode(F.sequence(start, F.least(start + PIECE_PLACES - 1, needed))))
+        .withColumn("place", F.explode(piece))
     )

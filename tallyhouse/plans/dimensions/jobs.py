@@ -98,7 +98,7 @@ def products_refresh_changes(spark: SparkSession, archive_dir: str) -> DataFrame
 def product_history_as_ordered(
     spark: SparkSession, archive_dir: str, takes_effect: date = NEXT_EXPORT_DAY
 ) -> DataFrame:
-    """Keep the products' versions across both exports; show each line's product as it was ordered."""
+    """Keep the products' versions across both exports; show each line's product as ordered."""
     views, keys = Views(spark, archive_dir), feeds.PRODUCTS.keys
     versions = Warehouse.scratch(spark).table(GOLD, "product_history")
     first, following = _product_exports(views.archive)
@@ -122,11 +122,11 @@ def _product_exports(archive: Archive) -> list[DataFrame]:
 
 def _refreshed_silver(spark: SparkSession, archive_dir: str, feed: feeds.Feed) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    loading.refresh_silver(warehouse, feed, with_provenance(Archive(spark, archive_dir).raw(feed)))
+    loading.refresh_silver(warehouse, feed, Archive(spark, archive_dir).export(feed))
     return business_columns(warehouse.silver(feed.name))
 
 
 def _refreshed_gold(spark: SparkSession, archive_dir: str, name: str) -> DataFrame:
     archive, warehouse = Archive(spark, archive_dir), Warehouse.scratch(spark)
-    loading.refresh_dimensions(warehouse, lambda feed: with_provenance(archive.raw(feed)), [name])
+    loading.refresh_dimensions(warehouse, archive.export, [name])
     return business_columns(warehouse.gold(name))

@@ -152,12 +152,14 @@ def _contributions(job: FactJob) -> DataFrame:
     """Per landed file of a fact: its bronze rows, and the gold rows that stem from it."""
     fact, bronze, gold = job.fact, job.table(BRONZE).read(), job.table(GOLD).read()
     types = [kind.removesuffix("_ntz") for _, kind in business_columns(bronze).dtypes]
-    origins = job.table(SILVER).read().select(*fact.in_gold(*fact.gold_keys), f"{ARRIVAL}.{SOURCE_FILE}")
-    absent = {name: F.lit(None).cast("int") for name in {"net_amount", "quantity"} - {*gold.columns}}
+    silver = job.table(SILVER).read()
+    origins = silver.select(*fact.in_gold(*fact.gold_keys), f"{ARRIVAL}.{SOURCE_FILE}")
+    absent = dict.fromkeys({"net_amount", "quantity"} - {*gold.columns}, F.lit(None).cast("int"))
     kept = gold.join(origins, list(fact.gold_keys)).withColumns(absent | {"is_gold": F.lit(True)})
     return (
         kept.unionByName(bronze.select(SOURCE_FILE, RESCUED_DATA), allowMissingColumns=True)
-        .groupBy(F.lit(fact.name).alias("feed"), archived_name(F.col(SOURCE_FILE)).alias(SOURCE_FILE))
+        .withColumn(SOURCE_FILE, archived_name(F.col(SOURCE_FILE)))
+        .groupBy(F.lit(fact.name).alias("feed"), SOURCE_FILE)
         .agg(
             F.lit(",".join(types)).alias("bronze_types"),
             F.count_if(F.col("is_gold").isNull()).alias("bronze_rows"),

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import loading, upkeep
-from tallyhouse.bookkeeping import business_columns, with_provenance
+from tallyhouse.bookkeeping import business_columns
 from tallyhouse.feeds import FEEDS
-from tallyhouse.layers import summary
 from tallyhouse.layers.facts import FACTS, ITEMS, RETURNS, SHIPMENTS, returns_under_policy
-from tallyhouse.layers.summary import DAILY_SUMMARY, refresh_summary
+from tallyhouse.layers.summary import DAILY_SUMMARY, GROUPS, refresh_summary
 from tallyhouse.operators.frames import labelled_union, union_all
 from tallyhouse.operators.joins import join_on
 from tallyhouse.publishing import MONTH, publish_gold, published_months
@@ -31,6 +30,7 @@ from tallyhouse.sources.replay import (
     weekly_cutoffs,
 )
 from tallyhouse.sources.scratch import materialize, scratch_folder
+from tallyhouse.sources.storage import Location
 from tallyhouse.streaming.fact_job import FactJob
 from tallyhouse.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
 
@@ -77,7 +77,9 @@ def warehouse_incremental_run(spark: SparkSession, archive_dir: str) -> DataFram
     return union_all(gains)
 
 
-def gold_publish_for_bi(spark: SparkSession, archive_dir: str, place: str | None = None) -> DataFrame:
+def gold_publish_for_bi(
+    spark: SparkSession, archive_dir: str, place: str | None = None
+) -> DataFrame:
     """Load and publish the history, then the last two weeks; show which months were rewritten."""
     archive, warehouse = Archive(spark, archive_dir), Warehouse.scratch(spark)
     folder = Location(spark, place) if place else scratch_folder(spark)
@@ -90,7 +92,7 @@ def gold_publish_for_bi(spark: SparkSession, archive_dir: str, place: str | None
     for name, *_ in zip(("before", "after"), *replays, strict=True):
         sources = {f.name: replay.fact_stream() for f, replay in zip(facts, replays, strict=True)}
         loads = [
-            partial(loading.refresh_dimensions, warehouse, lambda f: with_provenance(archive.raw(f))),
+            partial(loading.refresh_dimensions, warehouse, archive.export),
             partial(loading.load_facts, warehouse, sources, facts),
         ]
         run_together(spark, call, loads)
@@ -101,6 +103,7 @@ def gold_publish_for_bi(spark: SparkSession, archive_dir: str, place: str | None
     def figure(publication: str, name: str) -> Column:
         return F.max(F.when(F.col("publication") == publication, F.col(name)))
 
+    same_files = figure("before", "first_file").eqNullSafe(figure("after", "first_file"))
     return (
         labelled_union("publication", publications)
         .groupBy("table_name", MONTH)
@@ -109,7 +112,7 @@ def gold_publish_for_bi(spark: SparkSession, archive_dir: str, place: str | None
             F.zeroifnull(figure("after", "row_count")).alias("rows_after"),
             F.zeroifnull(figure("after", "key_count")).alias("key_count"),
             figure("after", "control_total").alias("control_total"),
-            (~figure("before", "first_file").eqNullSafe(figure("after", "first_file"))).alias("rewritten"),
+            (~same_files).alias("rewritten"),
         )
     )
 
@@ -131,7 +134,7 @@ def order_items_withdraw_deliveries(
         .agg(*[F.count_if(F.col("state") == name).alias(name) for name in states])
     )
     totals = warehouse.gold(DAILY_SUMMARY).select(F.lit(True).alias("in_summary"), "*")
-    return join_on(lines, totals, summary.GROUPS, "left").fillna({"in_summary": False})
+    return join_on(lines, totals, GROUPS, "left").fillna({"in_summary": False})
 
 
 class DrillStop(Exception):

@@ -45,7 +45,7 @@ type Months = Collection[int | None]
 
 
 def publish_gold(warehouse: Warehouse, place: Location) -> None:
-    """Bring the folders below ``place`` up to date with gold. It is safe to repeat after a failure."""
+    """Bring the folders below ``place`` up to date with gold. After a failure, just repeat it."""
     run = uuid.uuid4().hex
 
     def publish(name: str) -> None:
@@ -106,7 +106,8 @@ def _publish_months(
     if changed:
         # Rebalancing merges the rows of a small month into one file, and splits a large month.
         laid_out = rows.where(_in_months(changed)).hint("rebalance", MONTH)
-        laid_out.sortWithinPartitions(MONTH, "date_id").write.partitionBy(MONTH).parquet(staged.path)
+        laid_out = laid_out.sortWithinPartitions(MONTH, "date_id")
+        laid_out.write.partitionBy(MONTH).parquet(staged.path)
     for month in changed:
         name = f"{MONTH}={_NULL_IN_PATH if month is None else month}"
         _swap(folder / name, staged / name, retired / name)

@@ -54,7 +54,9 @@ def headline_figures(lines: DataFrame) -> DataFrame:
     sales = lines.select(currency(), "transaction_id", "customer_id", "quantity", "net_amount")
     orders = with_blank_row(
         sales.groupBy("currency", "transaction_id", "customer_id").agg(
-            F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("net_amount").alias("net")
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.sum("net_amount").alias("net"),
         )
     )
     counted = ("transaction_id", "customer_id")

@@ -51,6 +51,10 @@ class Archive:
         schema = ", ".join(f"{name} {type_name}" for name, type_name in types.items())
         return self.spark.read.schema(schema).parquet(f"{self._pattern}/raw_{feed.name}.parquet")
 
+    def export(self, feed: Feed) -> DataFrame:
+        """A dimension feed as bronze takes it, with provenance."""
+        return with_provenance(self.raw(feed))
+
     def stream(self, name: str) -> Stream:
         """A table as a stream, read where it lies."""
         return Stream(self._read_stream(name, self.table(name)))

@@ -27,7 +27,8 @@ def join_broken_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """
     in_file = F.sum("open_quotes").over(Window.partitionBy("path"))
     affected = splits.withColumn("in_file", in_file).where(F.col("in_file") > 0)
-    offsets = affected.select(*_SPLIT, (F.col("lines_before") - F.col("first_line")).alias("offset"))
+    offset = F.col("lines_before") - F.col("first_line")
+    offsets = affected.select(*_SPLIT, offset.alias("offset"))
     numbered = look_up(lines, offsets, _SPLIT).withColumn("number", F.col("line") + F.col("offset"))
     members = materialize(_record_lines(numbered.dropna(subset=["number"])))
     placed = look_up(numbered, members, ["path", "number"])
@@ -53,10 +54,10 @@ def _record_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     opens, closes = has_open_quote(text), closes_field(text)
-    stays_open = F.when(closes, has_open_quote(F.concat(F.lit('"'), text))).otherwise(opens)
+    stays = F.when(closes, has_open_quote(F.concat(F.lit('"'), text))).otherwise(opens)
     marks = materialize(
         lines.where(has_unpaired_quote(text)).select(
-            *_SPLIT, "number", opens.alias("opens"), closes.alias("closes"), stays_open.alias("stays")
+            *_SPLIT, "number", opens.alias("opens"), closes.alias("closes"), stays.alias("stays")
         )
     )
     number, opens, closes, stays = map(F.col, ["number", "opens", "closes", "stays"])

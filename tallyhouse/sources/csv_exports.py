@@ -29,7 +29,7 @@ def read_export(folder: Location, multiline: bool = True) -> DataFrame:
     header, other = splits.agg(F.min("header"), F.max("header")).first()
     if header is None or header != other:
         raise ValueError(f"the files in {folder} must have one header, not {header} and {other}")
-    values = [F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(header)]
+    values = [F.nullif(F.get("fields", n), F.lit("")).alias(name) for n, name in enumerate(header)]
     return with_fields(records, splits).select(
         *values, F.col("path").alias(SOURCE_FILE), F.current_timestamp().alias(INGESTED_AT)
     )

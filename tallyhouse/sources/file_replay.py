@@ -87,7 +87,7 @@ def archived_name(source_file: Column) -> Column:
 
 
 def _parts(stretches: DataFrame, part_lines: int) -> DataFrame:
-    """For each stretch, its ``part`` of the feed's lines, and its file's ``rank`` and ``header``."""
+    """Each stretch's ``part`` of its feed's lines, and its file's ``rank`` and ``header``."""
     headers = stretches.groupBy(*_FILE).agg(F.min("first").alias("header"))
     totals = {"up_to": F.col("lines"), "rank": (F.col("first") == F.col("header")).cast("long")}
     counted = with_running_totals(

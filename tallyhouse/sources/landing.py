@@ -51,7 +51,8 @@ class LandingFolder:
         spark = self.folder.spark
         file = F.regexp_extract(_name_within(self.folder, F.col("path")), r"(?s).*?\.csv(/|\z)", 0)
         listing = self._files(spark.read.format("binaryFile")).where(F.col("length") > 0)
-        (first,) = listing.select(F.col("_metadata.file_path").alias("path")).agg(F.min(file)).first()
+        paths = listing.select(F.col("_metadata.file_path").alias("path"))
+        (first,) = paths.agg(F.min(file)).first()
         return first and self._lines(spark.read).where(file == first)
 
     def records(self, text: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,7 +95,7 @@ def placed_lines(scan: DataFrame) -> DataFrame:
 
 
 def number_lines(batch: DataFrame) -> DataFrame:
-    """Add ``line``, which rises by one through each split. The batch must not have been shuffled."""
+    """Add ``line``, which rises by one through each split. The batch must be unshuffled."""
     return batch.withColumn("line", F.monotonically_increasing_id())
 
 
@@ -117,7 +118,8 @@ def bronze_rows(records: DataFrame, splits: DataFrame, feed: Feed) -> DataFrame:
     """
     types = {f"_column_{place}": kind for place, kind in enumerate(feed.types.values())}
     columns = [
-        F.col(safe).alias(name if _is_plain(name) else safe) for safe, name in zip(types, feed.types)
+        F.col(safe).alias(name if _is_plain(name) else safe)
+        for safe, name in zip(types, feed.types)
     ]
     return fit_to_schema(with_fields(records, with_layout(splits, feed.types)), types).select(
         *columns,

@@ -54,7 +54,8 @@ def raise_unshipped_alerts(
                 raise ValueError(f"a delivery holds rows that landed before {judged_before}")
             days = days.unionByName(clocks.read())
         sightings.merge(rows, _FIRST_SIGHTING, batch)
-        clocks.replace(days.groupBy("is_shipment").agg(F.max("landed_on").alias("landed_on")), batch)
+        latest = days.groupBy("is_shipment").agg(F.max("landed_on").alias("landed_on"))
+        clocks.replace(latest, batch)
 
     source = sighted(lines, False).union(sighted(shipments, True))
     catch_up(source, write, [sightings, clocks], Progress(warehouse.checkpoints / GOLD / _NAME))
@@ -72,13 +73,16 @@ def raise_unshipped_alerts(
 def _overdue(sightings: Table, since: date | None, today: date | None, days: int) -> DataFrame:
     """The unshipped orders whose deadline is before ``today``, but not before ``since``."""
     landed_on = F.col("landed_on")
-    due = sightings.read().where(~F.col("is_shipment") & (landed_on < F.date_sub(F.lit(today), days)))
+    orders = sightings.read().where(~F.col("is_shipment"))
+    due = orders.where(landed_on < F.date_sub(F.lit(today), days))
     if since is not None:
         due = due.where(landed_on >= F.date_sub(F.lit(since), days))
     shipped = sightings.read_around(due, ["order_id"]).where("is_shipment")
     shipped = shipped.select(F.col("order_id").alias("shipped_order"), "landed_on")
     deadlines = due.select(
-        "order_id", landed_on.alias("first_landed_on"), F.date_add(landed_on, days).alias("deadline")
+        "order_id",
+        landed_on.alias("first_landed_on"),
+        F.date_add(landed_on, days).alias("deadline"),
     )
     in_time = [F.col("order_id") == F.col("shipped_order"), landed_on <= F.col("deadline")]
     return deadlines.join(shipped, in_time, "left_anti")

@@ -99,7 +99,8 @@ class FactJob:
                 self.table(SILVER).merge(cleaned, self.fact.silver_rule, batch)
 
         source = bronze or self.table(BRONZE).change_stream(self.batch_bytes)
-        catch_up(source.transform(self._counting), write, self._silver_tables, self._progress(SILVER))
+        counting = source.transform(self._counting)
+        catch_up(counting, write, self._silver_tables, self._progress(SILVER))
 
     def load_gold(self, changes: Stream | None = None) -> None:
         """Upsert gold from the rows that silver, or another change feed, inserted or updated.
@@ -175,7 +176,8 @@ class FactJob:
     def _upsert_and_delete(self, changes: DataFrame, batch: Batch | None) -> None:
         gold, rule = self.table(GOLD), self.fact.gold_rule
         last, is_delete = materialize(rule.winners(changes)), F.col(CHANGE_TYPE) == DELETE
-        deleted = last.where(is_delete).select(*rule.keys, F.col(SOURCE_VERSION).alias("deleted_in"))
+        version = F.col(SOURCE_VERSION).alias("deleted_in")
+        deleted = last.where(is_delete).select(*rule.keys, version)
 
         def ended(_stored: DataFrame) -> DataFrame:
             is_older = F.col(SOURCE_VERSION) < F.col("deleted_in")

@@ -14,7 +14,8 @@ def test_three_exports_and_the_lines_between_them(spark, warehouse):
     history = warehouse.audit("history")
 
     def apply(day, **colours):
-        apply_export(history, frame(spark, colours.items(), "id string, colour string"), ["id"], day)
+        export = frame(spark, colours.items(), "id string, colour string")
+        apply_export(history, export, ["id"], day)
 
     apply(None, same=None, changed="red", back="blue")
     apply(JUNE, same=None, changed=None, added="green")

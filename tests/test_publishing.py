@@ -17,7 +17,8 @@ from tests.support import in_order
 
 
 def files_by_month(table: Path) -> dict[str, str]:
-    return {file.parent.name.removeprefix("month_id="): file.name for file in table.glob("*/*.parquet")}
+    files = table.glob("*/*.parquet")
+    return {file.parent.name.removeprefix("month_id="): file.name for file in files}
 
 
 def test_corrections_rewrite_and_remove_only_their_months(spark, warehouse, folder, tmp_path):

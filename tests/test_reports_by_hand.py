@@ -38,9 +38,13 @@ SHOP = {
         ("bo", "(11)", "US", "United States", "TX"),
         ("cy", "000", "IN", "India", "GJ"),
     ],
-    "raw_calendar": [(str(SATURDAY), "2024", "saturday", "1", "1"), (str(MONDAY), "2024", "Monday", "1", "10")],
+    "raw_calendar": [
+        (str(SATURDAY), "2024", "saturday", "1", "1"),
+        (str(MONDAY), "2024", "Monday", "1", "10"),
+    ],
     "raw_order_items": [
-        (1, SATURDAY, 1, 1, SATURDAY, None, "ann", "kite", "Two", "100", "INR", "10%", 5.0, "web", "SAVE"),
+        (1, SATURDAY, 1, 1, SATURDAY, None, "ann", "kite", "Two", "100", "INR", "10%", 5.0, "web")
+        + ("SAVE",),
         (2, LAST_DAY, 1, 2, SATURDAY, None, "ann", "book", "1", "50", "INR", "0%", 0.0, "web"),
         (3, MONDAY, 2, 1, MONDAY, None, "ann", "kite", "1", "100", "INR", "0%", 0.0, "app"),
         (4, SATURDAY, 3, 1, SATURDAY, None, "bo", "book", "3", "$10", "USD", "15%", 0.0, "app"),
@@ -113,13 +117,23 @@ EXPECTED = {
         ("Q1-2024", "Toys", 1, "kite", 3, 2),
         ("Q1-2024", "Books", 1, "book", 4, 2),
     ],
-    reports.product_abc_classes: [("book", 4, 1, 4, "A"), ("kite", 3, 2, 7, "A"), ("atlas", 0, 3, 7, "unsold")],
+    reports.product_abc_classes: [
+        ("book", 4, 1, 4, "A"),
+        ("kite", 3, 2, 7, "A"),
+        ("atlas", 0, 3, 7, "unsold"),
+    ],
     reports.repeat_customer_rate: [("all", 2, 1, 0.5), ("2024", 2, 1, 0.5)],
     reports.customers_by_region: [("West", 1, 2, 1, 2 / 3), ("South", 2, 1, 1, 1 / 3)],
     reports.customer_cohort_retention: [(JAN, 0, 2, 2, 1.0), (JAN, 2, 2, 1, 0.5)],
-    reports.customer_rfm_scores: [("ann", "INR", 0, 2, 335.0, 1, 1, 1), ("bo", "USD", 58, 1, 25.0, 1, 1, 1)],
+    reports.customer_rfm_scores: [
+        ("ann", "INR", 0, 2, 335.0, 1, 1, 1),
+        ("bo", "USD", 58, 1, 25.0, 1, 1, 1),
+    ],
     reports.customer_identity_groups: [("ann", "ann", 2), ("bo", "ann", 2), ("cy", "cy", 1)],
-    reports.daily_fact_overview: [(20240106, 1, 3, 2, 6, 3, 2, 1, 0), (20240304, 0, 1, 1, 1, 1, 0, 1, 1)],
+    reports.daily_fact_overview: [
+        (20240106, 1, 3, 2, 6, 3, 2, 1, 0),
+        (20240304, 0, 1, 1, 1, 1, 0, 1, 1),
+    ],
     reports.order_fulfilment: [
         (1, SATURDAY, 2, 3, "INR", 235.0, 2, 1, 15, "returned"),
         (2, MONDAY, 1, 1, "INR", 100.0, 1, 1, 20, "returned"),
@@ -185,7 +199,8 @@ def test_kite_and_book_share_one_of_four_orders(spark, shop):
 
 def test_the_completed_customers_lose_no_sale_in_a_join(spark, shop):
     views = Views(spark, shop)
-    lines, known = views.gold("order_items"), views.gold("dim_customers").where("customer_id != 'bo'")
+    lines = views.gold("order_items")
+    known = views.gold("dim_customers").where("customer_id != 'bo'")
     completed = dimensions.with_inferred_members(known, lines, "customer_id")
     joined = dimensions.with_member_key(lines, "customer_id").join(completed, "customer_id")
     totals = joined.groupBy("customer_id", "is_inferred").sum("net_amount")
@@ -193,9 +208,11 @@ def test_the_completed_customers_lose_no_sale_in_a_join(spark, shop):
 
 
 def test_absurd_prices_stop_no_total(spark, shop):
-    prices = frame(spark, [(1e20, "A"), (4.0, "A"), (1e19, "B"), (1e19, "B")], "unit_price double, unit_price_currency string")
+    prices = [(1e20, "A"), (4.0, "A"), (1e19, "B"), (1e19, "B")]
+    prices = frame(spark, prices, "unit_price double, unit_price_currency string")
     lines = prices.selectExpr("*", "1 AS quantity", "50D AS discount_pct", "0D AS tax_amount")
     gold = ITEMS.to_gold(Views(spark, shop).silver("order_items").limit(0).unionByName(lines, True))
     expected = [("A", 2, 5e19), ("B", None, 1e19)]
-    assert rows_of(summarise(gold).select("currency", "total_discount_amount", "total_amount")) == expected
-    assert rows_of(sales.by_coupon(gold).select("currency", "discount_total", "net_sales")) == expected
+    summary = summarise(gold).select("currency", "total_discount_amount", "total_amount")
+    coupons = sales.by_coupon(gold).select("currency", "discount_total", "net_sales")
+    assert rows_of(summary) == rows_of(coupons) == expected

@@ -25,7 +25,7 @@ from tallyhouse.streaming.totals import update_totals
 from tallyhouse.streaming.upstream import update_upstream_summary
 from tallyhouse.warehouse import BRONZE, GOLD, LAYERS, SILVER, Warehouse
 from tests.archives import day
-from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, connect, frame, rows_of
 
 
 @pytest.fixture
@@ -226,7 +226,8 @@ def test_alerts_wait_for_the_slower_feed(archive, warehouse, assert_equals, cuto
 
 def test_a_quiet_feed_can_be_declared_complete_and_older_rows_are_then_refused(spark, warehouse):
     columns = "order_id long, landed_on date"
-    lines = RowReplay(frame(spark, [(1, day(1)), (2, day(2)), (3, day(0))], columns), "order_id", [2])
+    landed = frame(spark, [(1, day(1)), (2, day(2)), (3, day(0))], columns)
+    lines = RowReplay(landed, "order_id", [2])
     shipments = RowReplay(frame(spark, [], columns), "order_id", [])
     next(lines)
 
