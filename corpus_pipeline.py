@@ -29,14 +29,15 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null and blank texts are copies of each other. Rows without an id stay.
     """
     groups = near_duplicates(docs, shingle_words=4, max_distance=4)
-    is_copy = F.bool_and(F.col("doc_id") != F.col("component_id"))
-    verdicts = groups.dropna().groupBy("doc_id").agg(is_copy.alias("copy"), F.count("*").alias("rows"))
+    is_copy = F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy")
+    verdicts = groups.dropna().groupBy("doc_id").agg(is_copy, F.count("*").alias("rows"))
     doubtful = materialize(verdicts.where(F.col("copy") | (F.col("rows") > 1)))
     kept = join_by_document(docs, doubtful.select("doc_id"), "anti")
     repeated = doubtful.where(~F.col("copy")).select("doc_id")
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(join_by_document(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))
+    once = join_by_document(docs, repeated, "semi").dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(once)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     untouched = F.col("removed_words") == 0
     length = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", length)
-    return cleaned.where(untouched | F.col("text").rlike(WORD)).select(row.alias("row")).select("row.*")
+    kept = cleaned.where(untouched | F.col("text").rlike(WORD))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,11 +70,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a corpus folder's documents through all stages, writing each result down for the next."""
+    """Take a corpus folder's documents through all stages, handing them on as Parquet."""
     docs = Archive(spark, sf_dir).table("documents")
-    for _, stage in STAGES:
+    *filters, (_, mix) = STAGES
+    for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return mix(spark, docs, sf_dir)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
