@@ -70,9 +70,9 @@ class Walks:
 
     @classmethod
     def reaching(cls, recall: float, size: int, edits: int, random: np.random.Generator) -> "Walks":
-        """Enough walks for a window to share a key with ``recall`` of its randomly edited copies."""
+        """Enough walks for a window to share a key with ``recall`` of its edited copies."""
         originals = random.integers(1, 1 << 32, (TRIALS, size + 2 * edits), np.uint32)
-        edited = np.array([_edited(row, size, edits, random) for row in originals.tolist()], np.uint32)
+        edited = np.uint32([_edited(row, size, edits, random) for row in originals.tolist()])
         walks = cls(size, 1, random)
         while True:
             both = zip(walks.keys(originals[:, :size]), walks.keys(edited))
@@ -152,7 +152,8 @@ class ItemIndex:
 
         parts = -(-words.counts // PIECE_WORDS)
         self._items, part = spread(parts)
-        self._offsets, ends = (words.counts[self._items] * (part + [[0], [1]])) // parts[self._items]
+        whole, parts = words.counts[self._items], parts[self._items]
+        self._offsets, ends = whole * part // parts, whole * (part + 1) // parts
         lengths, starts = ends - self._offsets, words.bounds[self._items] + self._offsets
         edits = allowed_edits(lengths, tolerance.edit_rate)
         bands = (np.log(lengths) / math.log(LENGTH_RATIO)).astype(int)
@@ -175,7 +176,7 @@ class ItemIndex:
         return lists(owners, passages, len(texts))
 
     def _candidates(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pieces, and the starts of windows that share a key with them, a bounded number at a time."""
+        """Starts of windows, and pieces that share a key with them, a bounded number at a time."""
         held = []
         for pieces, starts in self._collisions(words):
             # Neighbouring windows lead to the same passage, so one stands for several.

@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import changes, columns_of, lists, run_bounds, spread, unite, whole_groups
+from tallyhouse.llm.arrays import (
+    changes,
+    columns_of,
+    lists,
+    run_bounds,
+    spread,
+    unite,
+    whole_groups,
+)
 from tallyhouse.llm.groups import TILE, in_shared_cells, in_tiles, smallest_reachable
 from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.scratch import materialize
@@ -142,7 +150,9 @@ class CapFilters:
     height: float
 
     @classmethod
-    def reaching(cls, recall: float, cosine: float, rows: int, width: int, seed: int) -> "CapFilters":
+    def reaching(
+        cls, recall: float, cosine: float, rows: int, width: int, seed: int
+    ) -> "CapFilters":
         """As many codes as it takes for a pair at ``cosine`` to share a filter with ``recall``.
 
         Under a random rotation all such pairs are alike, so random pairs can stand in for them.
@@ -198,9 +208,10 @@ def _in_shared_filters(distinct: DataFrame, filters: CapFilters) -> DataFrame:
 
 
 def _verified(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Per tile and linked vector: the rows that it links there, and a vector that stands for them."""
+    """Per tile and linked vector: how many rows it links there, and the root of their group."""
     for batch in whole_groups(batches, TILE):
-        nodes, copies, slices, low, high = columns_of(batch, "node", "copies", "slice", "low", "high")
+        nodes, copies = columns_of(batch, "node", "copies")
+        slices, low, high = columns_of(batch, "slice", "low", "high")
         units = _units(batch["embedding"])
         links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
         for start, end in pairwise(run_bounds(changes(*columns_of(batch, *TILE)))):

@@ -62,7 +62,7 @@ class PassageFinder:
         return without_spans(documents, self.passages(documents), listed_as="passages")
 
     def passages(self, documents: DataFrame) -> DataFrame:
-        """Each passage: ``doc_id``, ``start``, ``end``, the same of its origin, and the ``edits``."""
+        """Each passage: ``doc_id``, ``start``, ``end``, the same of its origin, and ``edits``."""
         texts = identified_texts(documents)
         seeds = materialize(texts.mapInArrow(self._seeds, "seed long, doc_id long, at int"))
         origin = F.min(F.struct(F.col("doc_id").alias("origin_id"), F.col("at").alias("origin_at")))
@@ -85,7 +85,7 @@ class PassageFinder:
         )
 
     def _seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """In a text that stutters, the repeats of a seed are numbered, so that they pair in order."""
+        """Where a text stutters, a seed's repeats are numbered, so that they pair up in order."""
         for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
             words = Words(rows["text"])
             grams = words.gram_hashes(self.seed_words)
@@ -154,12 +154,14 @@ class PassageFinder:
             yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 7).T), names=_PASSAGE)
 
     def _passages_between(self, *sides: dict) -> Iterator[tuple[int, ...]]:
-        ids, (offset, origin_offset) = ([side[name] for side in sides] for name in ("doc_id", "start"))
+        ids = [side["doc_id"] for side in sides]
+        offset, origin_offset = (side["start"] for side in sides)
         texts = [np.frombuffer(side["codes"], np.uint32).tolist() for side in sides]
         corners = [
             [min(corner - side["start"], len(text)) for corner in side["corners"]]
             for side, text in zip(sides, texts)
         ]
         shifts = offset, offset, origin_offset, origin_offset, 0
-        for passage in similar_passages(*texts, list(zip(*corners)), self.min_words, self.similarity):
+        passages = similar_passages(*texts, list(zip(*corners)), self.min_words, self.similarity)
+        for passage in passages:
             yield *ids, *map(sum, zip(passage, shifts))

@@ -61,8 +61,9 @@ class LanguageIdentifier:
             .select("lang", F.explode(cut).alias("text"))
             .distinct()
         )
+        by_lot = [F.xxhash64("text"), "text"]
         built = (
-            top_per_group(pieces, ["lang"], [F.xxhash64("text"), "text"], pieces_per_language, "place")
+            top_per_group(pieces, ["lang"], by_lot, pieces_per_language, "place")
             .repartition(4 * len(texts), "lang")
             .groupBy("lang")
             .applyInArrow(_reference, "lang string, automaton binary, size long")
@@ -89,7 +90,10 @@ class LanguageIdentifier:
         if not self.languages:
             return structs(lang=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
         lanes, owners = _lanes(texts)
-        phrases = [np.bincount(owners, count_phrases(at, lanes), len(texts)) for at in self.automata]
+        phrases = [
+            np.bincount(owners, count_phrases(automaton, lanes), len(texts))
+            for automaton in self.automata
+        ]
         bits = np.transpose(phrases) * self.phrase_bits
         odds = np.exp2((bits.min(axis=1, keepdims=True) - bits) / BITS_PER_DOUBLING)
         lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False)
@@ -107,7 +111,7 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lanes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes by step and lane, with each text's last lane filled up by zeros, and each lane's text."""
+    """Bytes by step and lane, with zeros filling each text's last lane, and each lane's text."""
     letters, bounds = _letters(texts)
     owners, lane = spread(-(-np.diff(bounds) // LANE_BYTES))
     starts = bounds[owners] + lane * LANE_BYTES

@@ -32,6 +32,7 @@ SHARDS = 256
 # A task adds up the counts of about this many tokens before it passes them on.
 COUNTED_AT_ONCE = 1 << 20
 
+_CHANGES = "shard long, updates binary, change binary"
 _SCORED = """n_tokens long, n_frequent long, frequent_logs double, gain double,
     rare array<string>"""
 
@@ -83,10 +84,11 @@ class LanguageModel:
         rows = documents.select("doc_id", scored.alias("scored")).select("doc_id", "scored.*")
         rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
         rare = rows.select("row", F.explode("rare").alias("token"))
+        smoothed = F.log10(F.col("count") + 1)
         known = (
             look_up(rare, self.vocabulary, ["token"], "inner")
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+            .agg(F.count("*").alias("n_rare"), F.sum(smoothed).alias("rare_logs"))
         )
         mass = math.log10(self.train_tokens + self.distinct_tokens + 1)
         base = F.col("frequent_logs") + F.col("rare_logs") - F.col("n_tokens") * mass
@@ -136,7 +138,7 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _trained(maxent: MaxEnt, frequent: pa.Table, texts: DataFrame) -> MaxEnt:
     """The model after one phase. The table is averaged shard by shard, on the executors."""
     averaged = (
-        texts.mapInArrow(partial(_changes, maxent, frequent), "shard long, updates binary, change binary")
+        texts.mapInArrow(partial(_changes, maxent, frequent), _CHANGES)
         .repartition("shard")
         .mapInArrow(_averaged, "shard long, change binary")
     )

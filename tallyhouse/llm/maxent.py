@@ -30,7 +30,7 @@ class Classes:
     """Nested classes of symbols.
 
     ``shares`` holds how the frequency of each class is divided among its options. Symbol ``s`` is
-    reached by the choices from ``bounds[s]`` up to ``bounds[s + 1]`` of ``parents`` and ``options``.
+    reached by the ``parents`` and ``options`` from ``bounds[s]`` up to ``bounds[s + 1]``.
     """
 
     shares: np.ndarray
@@ -50,7 +50,8 @@ class Classes:
                 parts = min(OPTIONS, 2 * math.ceil((high - low) / OPTIONS))
                 cuts = low + run_bounds(changes((parts * middles).astype(int)))
             shares.append(np.pad(np.diff(upto[cuts]) / total, (0, OPTIONS + 1 - len(cuts))))
-            steps.append([np.arange(low, high), np.full(high - low, parent), spread(np.diff(cuts))[0]])
+            options, _ = spread(np.diff(cuts))
+            steps.append([np.arange(low, high), np.full(high - low, parent), options])
             ranges.extend(ends for ends in pairwise(cuts) if ends[1] - ends[0] > 1)
         symbols, parents, options = np.hstack(steps)
         order = np.argsort(symbols, kind="stable")

@@ -84,7 +84,8 @@ class QualityClassifier:
         Only ``text`` is looked at. A null text scores like an empty one, whose measures are all 0.
         """
         score = text_function(self._scores, "double")("text")
-        return documents.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
+        predicted = (score >= threshold).cast("int")
+        return documents.withColumns({"score": score, "predicted": predicted})
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         return pa.array(self.model.probabilities(measures(texts)))
@@ -139,7 +140,7 @@ def _word_measures(words: Words) -> dict[str, np.ndarray]:
 
 
 def _gram_counts(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each different run of ``size`` words in a text: that text, and how often it has the run."""
+    """For each different run of ``size`` words in a text: that text, and the run's count there."""
     grams = words.gram_hashes(size)
     owners = words.owners[: len(grams)]
     keys = np.sort((owners.view(np.uint64) << 40 | grams >> 24)[owners == words.owners[size - 1 :]])

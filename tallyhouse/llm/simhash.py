@@ -53,7 +53,8 @@ def near_duplicates(
     prints = materialize(documents.select(F.col("doc_id").cast("long"), signature))
     nodes = materialize(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     classes = nodes.join(smallest_reachable(near_links(nodes, max_distance)), "node", "left")
-    classes = classes.select("fingerprint", F.coalesce("component_id", "node").alias("component_id"))
+    component = F.coalesce("component_id", "node").alias("component_id")
+    classes = classes.select("fingerprint", component)
     labelled = look_up(prints, materialize(classes), ["fingerprint"])
     return labelled.select("doc_id", "fingerprint", "component_id")
 

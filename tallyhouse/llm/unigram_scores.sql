@@ -1,4 +1,5 @@
 -- The counts and the add-one unigram score that language_model_scores reports for each document.
+-- DuckDB has no CRC-32, so a table "folds" must say by doc_id which documents are held_out.
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

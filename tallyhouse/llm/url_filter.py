@@ -16,7 +16,7 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Add to rows with a ``url`` its ``host`` and ``path``, the deciding ``rule`` and a ``verdict``.
+    """Add to each ``url`` its ``host`` and ``path``, the deciding ``rule`` and a ``verdict``.
 
     ``rules`` has a ``host``, a ``path`` and the ``verdict`` "allow" or "block". A rule fits its
     host and all subdomains where the URL's path starts with its own. The longest rule decides, and
@@ -40,7 +40,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     longest = F.array_max(F.transform(F.filter(keys, lambda key: listed.contains(key)), ranked))
     rule = F.col("rule")
     verdict = F.when(rule.isNull(), default).when(blocking.contains(rule), "block")
-    return located.withColumn("rule", longest["key"]).withColumn("verdict", verdict.otherwise("allow"))
+    ruled = located.withColumn("rule", longest["key"])
+    return ruled.withColumn("verdict", verdict.otherwise("allow"))
 
 
 def _tidied(rules: DataFrame) -> DataFrame:

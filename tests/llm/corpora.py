@@ -11,7 +11,7 @@ from tests.support import frame
 TEXTS = "doc_id long, text string"
 SYLLABLES = "ba ko mi ru sel tan vo ne dri lä".split()
 # Names that the operators use for their own columns, inside and in their results.
-CLASHING = """at cell chain codes content copies count document draws edits end epoch fingerprint head
+CLASHING = """at cell chain codes content copies count document draws end epoch fingerprint head
     key links lot measures node of origin part passages place position predicted progress
     removed_spans removed_words row rule score seed size spans start target token verdict weights
     words _hot _salt""".split()

@@ -1,8 +1,8 @@
 """Planted benchmark items are found with their true edit distance, and clean documents stay."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
-import numpy as np
 
 from tallyhouse.llm import decontamination
 from tallyhouse.llm.cgk import ItemIndex, Tolerance
@@ -46,7 +46,8 @@ def test_case_and_punctuation_hide_nothing_in_any_shard(spark, monkeypatch):
     items = [(7, " ".join(one)), (8, " ".join(two)), (8, " ".join(two)), (9, "Yes!")]
     texts = ["Well: " + ",\n".join(one).upper(), two + one + one, one[:10], one[10:], "oh, yes"]
     found = contamination(documents_of(spark, texts), frame(spark, items, ITEMS))
-    assert rows_of(found) == [(0, 7, 0, 1, 21), (1, 7, 0, 30, 50), (1, 8, 0, 0, 30), (4, 9, 0, 1, 2)]
+    expected = [(0, 7, 0, 1, 21), (1, 7, 0, 30, 50), (1, 8, 0, 0, 30), (4, 9, 0, 1, 2)]
+    assert rows_of(found) == expected
 
 
 def test_of_odd_rows_only_those_with_an_id_and_an_item_go(spark):

@@ -60,7 +60,7 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(odd * 2)]
     rows += [(12, [1.0, 2.0], None), (13, [1.0, 2.0], None), (14, [1.0, 2.0, 0.0], 1)]
-    rows += [(None, [1.0, 2.0], 1), (15, [1.0, 2.0], 1), (15, [1.0, 2.0], 1), (16, [1e300, 2e300], 1)]
+    rows += [(None, [1.0, 2.0], 1), *[(15, [1.0, 2.0], 1)] * 2, (16, [1e300, 2e300], 1)]
     result = near_duplicate_vectors(with_clashing_columns(frame(spark, rows, VECTORS)))
     alone = [(n, 0, n, True) for n in [*range(15), None]]
     assert rows_of(result) == in_order(alone + [(15, 2, 15, True)] * 2 + [(16, 2, 15, False)])

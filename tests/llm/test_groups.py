@@ -17,12 +17,13 @@ def test_a_group_with_a_third_of_the_rows_is_aggregated_whole_but_scattered(spar
     result = groups.with_group_values(spark.range(30_000).withColumn("key", key), "key", values)
     rows = result.withColumn("task", F.spark_partition_id()).toArrow().to_pylist()
     for row in rows:
-        assert (row["rows"], row["first"]) == ((10_000, 1) if row["key"] < 0 else (2, 3 * row["key"]))
+        expected = (10_000, 1) if row["key"] < 0 else (2, 3 * row["key"])
+        assert (row["rows"], row["first"]) == expected
     assert max(Counter(row["task"] for row in rows).values()) < 30_000 / 6
 
 
 def test_any_two_rows_of_a_cell_meet_in_one_small_tile(spark):
-    rows = spark.range(121).select(F.col("id").alias("node"), F.floor(F.col("id") / 120).alias("cell"))
+    rows = spark.range(121).selectExpr("id AS node", "id DIV 120 AS cell")
     tiles = defaultdict(list)
     for row in groups.in_tiles(groups.in_shared_cells(rows), slice_rows=20).collect():
         tiles[row.low, row.high].append(row)

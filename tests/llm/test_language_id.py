@@ -48,7 +48,8 @@ def test_unseen_texts_are_identified_even_from_uneven_references(spark):
 
 def test_odd_rows_and_tied_languages(spark):
     text = " ".join(prose(0, 100))
-    labelled = with_clashing_columns(frame(spark, [(text, "zz"), (text, "aa"), (text, "aa")], LABELLED))
+    examples = [(text, "zz"), (text, "aa"), (text, "aa")]
+    labelled = with_clashing_columns(frame(spark, examples, LABELLED))
     documents = with_clashing_columns(frame(spark, [*odd_rows(), (107, "12 … 🙂")], TEXTS))
     for row in LanguageIdentifier.fit(labelled).identify(documents).collect():
         lettered = any(character.isalpha() for character in row.text or "")

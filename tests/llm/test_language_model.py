@@ -21,7 +21,8 @@ def test_the_chances_of_all_next_symbols_add_up_to_one():
     model.learn(np.sort(symbols), np.array([2000, 3000]), np.zeros(1024, np.int64))
     history = [5, 650, 9]
     continued = np.array([[*history, symbol] for symbol in range(700)])
-    gains = model.gains(continued.ravel(), np.full(700, 4)) - model.gains(np.array(history), np.array([3]))
+    gains = model.gains(continued.ravel(), np.full(700, 4))
+    gains -= model.gains(np.array(history), np.array([3]))
     assert gains.std() > 0.01
     assert (10**gains * counts / counts.sum()).sum() == pytest.approx(1, abs=1e-4)
 
@@ -32,7 +33,8 @@ def test_a_word_that_follows_from_an_earlier_one_is_learned(spark, distance):
         chance = random.Random(seed)
         numbers = chance.choices(range(30), k=distance)
         while len(numbers) < 100:
-            numbers.append(numbers[-distance] + 7 if chance.random() < 0.8 else chance.randrange(30))
+            follows = chance.random() < 0.8
+            numbers.append(numbers[-distance] + 7 if follows else chance.randrange(30))
         return [f"w{number % 30}" for number in numbers]
 
     model = LanguageModel.fit(documents_of(spark, map(text, range(1500))), table_bits=14)

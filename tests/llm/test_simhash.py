@@ -30,7 +30,7 @@ def brute_force(prints: dict[int, int], radius: int) -> dict[int, int]:
         while pending:
             if (node := pending.pop()) not in components:
                 components[node] = smallest
-                pending += [n for n, other in prints.items() if (prints[node] ^ other).bit_count() <= radius]
+                pending += [n for n in prints if (prints[node] ^ prints[n]).bit_count() <= radius]
     return components
 
 
@@ -46,7 +46,9 @@ def test_documents_with_near_copies_and_odd_rows(spark):
     assert len(set(components.values())) < len(by_print) - 10
 
 
-@pytest.mark.parametrize("radius, cell_rows, slice_rows", [(4, 128, 2000), (4, 0.0001, 10), (6, 1, 50)])
+@pytest.mark.parametrize(
+    "radius, cell_rows, slice_rows", [(4, 128, 2000), (4, 0.0001, 10), (6, 1, 50)]
+)
 def test_no_link_is_lost_with_any_number_of_families_or_tiles(
     spark, monkeypatch, radius, cell_rows, slice_rows
 ):

@@ -28,7 +28,8 @@ def assert_like_brute_force(spark, texts, window):
     result = remove_repeats(documents_of(spark, texts), window).orderBy("doc_id").collect()
     expected = brute_force(texts, window)
     assert [split(row.text) for row in result] == expected
-    assert [row.removed_words for row in result] == [len(a) - len(b) for a, b in zip(texts, expected)]
+    removed = [len(before) - len(after) for before, after in zip(texts, expected)]
+    assert [row.removed_words for row in result] == removed
 
 
 @pytest.mark.parametrize("window, part_suffixes", [(3, 2000), (14, 2000), (14, 3)])

@@ -18,7 +18,8 @@ patient = settings(deadline=None, database=None)
 def test_words_lie_between_ascii_whitespace_and_hash_by_content(rows):
     words = Words(pa.array(rows, pa.string()))
     expected = [word for text in rows for word in split(text)]
-    assert [words.data[a:b].tobytes().decode() for a, b in zip(words.starts, words.ends)] == expected
+    found = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts, words.ends)]
+    assert found == expected
     assert words.counts.tolist() == [len(split(text)) for text in rows]
     hashes = words.hashes.tolist()
     assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))
@@ -58,6 +59,6 @@ def test_a_long_chain_unites_under_its_least_node():
 
 
 def test_no_group_spans_two_batches():
-    batches = [pa.record_batch([pa.array(keys, pa.int8())], ["key"]) for keys in ([1, 2], [], [2], [2, 3])]
+    batches = [pa.record_batch({"key": np.int8(keys)}) for keys in ([1, 2], [], [2], [2, 3])]
     recut = [batch["key"].to_pylist() for batch in whole_groups(batches, ["key"])]
     assert recut == [[1], [2, 2, 2], [3]]
