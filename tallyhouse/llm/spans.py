@@ -28,7 +28,7 @@ def with_excerpts(spans: DataFrame, documents: DataFrame, part: Column | None =
     """
     keys = ["doc_id"] if part is None else ["doc_id", part.alias("part")]
     wanted = spans.groupBy(*keys).agg(F.collect_list(F.struct(*spans.columns)).alias("spans"))
-    texts = join_by_document(identified_texts(documents), wanted, "inner").select("text", "spans")
+    texts = identified_texts(documents).join(wanted, "doc_id").select("text", "spans")
     return texts.mapInArrow(_excerpts, StructType(list(spans.schema)).add("codes", "binary"))
 
 
