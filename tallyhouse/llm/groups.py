@@ -14,7 +14,7 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.storage import input_bytes_within
 
 # A group outside the largest HOT_GROUPS holds less than that fraction of the rows.
-HOT_GROUPS = 50_000
+HOT_GROUPS = 10_000
 HOT_GROUP_ROWS = 1000
 SAMPLE = 0.01
 # The most links that one task resolves in memory, at 16 bytes each.
@@ -28,7 +28,7 @@ def with_group_values(rows: DataFrame, key: str, values: Mapping[str, Column]) -
 
     Ordinary groups are aggregated in a window. The largest ones are aggregated beforehand in
     every task, and their rows are scattered. A sample tells the two kinds apart; the result
-    doesn't depend on it. ``rows`` is read three times, and ``key`` must not be null.
+    doesn't depend on it. ``rows`` is read up to three times, and ``key`` is an integer, never null.
     """
     hot = (
         rows.sample(SAMPLE, seed=0)
@@ -36,10 +36,12 @@ def with_group_values(rows: DataFrame, key: str, values: Mapping[str, Column]) -
         .count()
         .where(F.col("count") >= HOT_GROUP_ROWS * SAMPLE)
         .orderBy(F.desc("count"), key)
-        .limit(HOT_GROUPS)
+        .take(HOT_GROUPS)
     )
-    together = F.struct(*[value.alias(name) for name, value in values.items()])
-    known = rows.join(F.broadcast(hot), key, "semi").groupBy(key).agg(together.alias("_hot"))
+    if not hot:
+        return rows.withColumns({n: value.over(Window.partitionBy(key)) for n, value in values.items()})
+    together = F.struct(*[value.alias(name) for name, value in values.items()]).alias("_hot")
+    known = rows.where(f"{key} IN ({', '.join(str(row[0]) for row in hot)})").groupBy(key).agg(together)
     is_hot = F.col("_hot").isNotNull()
     group = Window.partitionBy(key, "_salt")
     return (
