@@ -39,9 +39,11 @@ def with_group_values(rows: DataFrame, key: str, values: Mapping[str, Column]) -
         .take(HOT_GROUPS)
     )
     if not hot:
-        return rows.withColumns({n: value.over(Window.partitionBy(key)) for n, value in values.items()})
+        group = Window.partitionBy(key)
+        return rows.withColumns({name: value.over(group) for name, value in values.items()})
     together = F.struct(*[value.alias(name) for name, value in values.items()]).alias("_hot")
-    known = rows.where(f"{key} IN ({', '.join(str(row[0]) for row in hot)})").groupBy(key).agg(together)
+    listed = ", ".join(str(row[key]) for row in hot)
+    known = rows.where(f"{key} IN ({listed})").groupBy(key).agg(together)
     is_hot = F.col("_hot").isNotNull()
     group = Window.partitionBy(key, "_salt")
     return (
@@ -103,7 +105,7 @@ def _finish_components(links: DataFrame) -> DataFrame:
 
 
 def join_by_document(documents: DataFrame, details: DataFrame, how: str) -> DataFrame:
-    """Join details to documents by ``doc_id``, leaving the texts in place if the details are few."""
+    """Join details to documents by ``doc_id``; if the details are few, no text is shuffled."""
     details = materialize(details)
     if input_bytes_within(details, joins.BROADCAST_FILE_BYTES):
         details = F.broadcast(details)

@@ -14,6 +14,8 @@ from tallyhouse.llm.words import Words, blocks, text_function
 
 EXCERPT_BATCH_WORDS = 1 << 20
 
+_CUT = "text string, words long, spans array<struct<start: long, end: long>>"
+
 
 def identified_texts(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the documents that have both."""
@@ -39,13 +41,16 @@ def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, lengths = words.bounds[owners] + starts, ends - starts
         for some in portions(lengths, EXCERPT_BATCH_WORDS):
             span, place = spread(lengths[some])
-            parts = (4 * offsets(lengths[some])).astype(np.int32), words.codes[starts[some][span] + place]
+            bounds = 4 * offsets(lengths[some]).astype(np.int32)
+            parts = bounds, words.codes[starts[some][span] + place]
             buffers = [None, *map(pa.py_buffer, parts)]
             codes = pa.Array.from_buffers(pa.binary(), len(lengths[some]), buffers)
             yield spans[some].append_column("codes", codes)
 
 
-def without_spans(documents: DataFrame, spans: DataFrame, listed_as: str | None = None) -> DataFrame:
+def without_spans(
+    documents: DataFrame, spans: DataFrame, listed_as: str | None = None
+) -> DataFrame:
     """Cut spans (``doc_id``, ``start``, ``end``), which may overlap, out of the documents' texts.
 
     Adds ``removed_words`` and the merged ``removed_spans``, and under the name ``listed_as`` the
@@ -56,9 +61,8 @@ def without_spans(documents: DataFrame, spans: DataFrame, listed_as: str | None
     details = [column for column in spans.columns if column not in ("doc_id", "start", "end")]
     listing = F.sort_array(F.collect_set(F.struct("start", "end", *details))).alias(name)
     marked = join_by_document(documents.drop(name), spans.groupBy("doc_id").agg(listing), "left")
-    cut = text_function(_cut, "text string, words long, spans array<struct<start: long, end: long>>")
     # Texts without spans don't travel to Python.
-    result = cut(F.when(F.col(name).isNotNull(), F.col("text")), name)
+    result = text_function(_cut, _CUT)(F.when(F.col(name).isNotNull(), F.col("text")), name)
     return marked.withColumns(
         {name: F.coalesce(name, F.array())}
         | {
@@ -72,7 +76,8 @@ def without_spans(documents: DataFrame, spans: DataFrame, listed_as: str | None
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
     words = Words(texts)
     _, owners, starts, ends = _located(spans, words)
-    owners, starts, ends = merge_spans(*(column[starts < ends] for column in (owners, starts, ends)))
+    filled = starts < ends
+    owners, starts, ends = merge_spans(owners[filled], starts[filled], ends[filled])
     first, after = words.bounds[owners] + starts, words.bounds[owners] + ends
     # A span takes along the whitespace behind it, or at the end of a text that before it.
     inner = ends < words.counts[owners]
@@ -83,7 +88,7 @@ def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
         if owner not in rests:
             rests[owner] = bytearray(words.texts[owner])
         del rests[owner][start - words.text_starts[owner] : end - words.text_starts[owner]]
-    left = [rests[row].decode(errors="replace") if row in rests else None for row in range(len(texts))]
+    left = [rests[row].decode() if row in rests else None for row in range(len(texts))]
     return structs(
         text=pa.array(left, pa.string()),
         words=np.bincount(owners, ends - starts, len(texts)).astype(np.int64),
