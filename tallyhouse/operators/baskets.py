@@ -127,9 +127,7 @@ def frequent_sets(
             last = _weighed(_every_extension(growing), "items")
             return union_all([*levels, last.where(F.col("baskets") >= min_baskets)])
 
-        longer = growing.select("*", F.posexplode("rest").alias("at", "item")).select(
-            _with_item(), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "baskets"
-        )
+        longer = _one_item_longer(growing)
         extensions = _weighed(longer.withColumn("item", F.explode("rest")), "items", "item")
         found = materialize(extensions.where(F.col("baskets") >= min_baskets))
         levels.append(found.select(_with_item(), "baskets"))
@@ -139,6 +137,21 @@ def frequent_sets(
         )
 
 
+def _one_item_longer(growing: DataFrame) -> DataFrame:
+    """Each row with each item of its ``rest``. A long rest is dealt to several tasks by tiles."""
+    size, start = F.size("rest"), F.col("start")
+    tiles = F.explode(F.sequence(F.lit(1), size, F.lit(TILE_ITEMS)))
+    long = growing.where(size > TILE_ITEMS).withColumn("start", tiles).repartition("rest", "start")
+    return (
+        growing.where(size <= TILE_ITEMS)
+        .withColumn("start", F.lit(1))
+        .union(long)
+        .select("*", F.posexplode(F.slice("rest", start, TILE_ITEMS)).alias("at", "item"))
+        .withColumn("rest", F.slice("rest", start + F.col("at") + 1, size))
+        .select(_with_item(), "rest", "baskets")
+    )
+
+
 def _weighed(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.sum("baskets").alias("baskets"))
 

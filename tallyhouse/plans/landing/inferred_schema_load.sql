@@ -25,7 +25,8 @@ WITH first_headers AS (
     FROM stored
     GROUP BY feed, file_name, line_id
 ), cleaned AS (
-    SELECT feed, line_id, try_cast(regexp_extract(cells['order_id'], '^-?\d+$') AS BIGINT) AS order_id,
+    SELECT feed, line_id, row_number() OVER (ORDER BY file_name, line_id) AS arrival,
+           try_cast(regexp_extract(cells['order_id'], '^-?\d+$') AS BIGINT) AS order_id,
            CASE feed WHEN 'order_items' THEN try_cast(regexp_extract(cells['item_seq'], '^-?\d+$') AS INTEGER)
                      WHEN 'order_shipments' THEN try_cast(regexp_extract(cells['shipment_id'], '^-?\d+$') AS BIGINT)
                      ELSE 0 END AS within_order,
@@ -41,11 +42,11 @@ WITH first_headers AS (
     FROM bronze
 ), unrepeated AS (
     SELECT * FROM cleaned WHERE order_id IS NOT NULL AND within_order IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY feed, order_id, within_order, order_day, return_ts ORDER BY line_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY feed, order_id, within_order, order_day, return_ts ORDER BY arrival) = 1
 ), gold AS (
     SELECT * FROM unrepeated
     QUALIFY row_number() OVER (PARTITION BY feed, order_id, within_order
-                               ORDER BY CASE feed WHEN 'order_returns' THEN -line_id ELSE line_id END) = 1
+                               ORDER BY CASE feed WHEN 'order_returns' THEN -arrival ELSE arrival END) = 1
 )
 SELECT feed, file_name AS source_file,
        (SELECT string_agg(kept_type, ',' ORDER BY kept_place) FROM kept WHERE kept.feed = bronze.feed) AS bronze_types,

@@ -63,7 +63,8 @@ def test_stray_keys_bring_in_no_history_and_none_is_shuffled(
     wanted = frame(spark, zip([0, *range(9900, 10_100), 2**62]), "id long")
     around = updated_table.read_around(wanted, ["id"])
     steps = " ".join(re.findall(r"^\(\d+\) (\w+)", plan_of(around), re.MULTILINE))
-    up_to_shuffles = re.findall(r"\bScan\b.*?\bExchange\b", steps)
+    of_stored_rows = re.sub("LocalTableScan.*?BroadcastExchange", "", steps)
+    up_to_shuffles = re.findall(r"\bScan\b.*?\bExchange\b", of_stored_rows)
     assert len(up_to_shuffles) == 2 and all("BroadcastHashJoin" in way for way in up_to_shuffles)
 
     found = set(rows_of(around))
