@@ -16,6 +16,9 @@ TREE_DEPTH = 2
 # Shrinks the leaves that rest on few rows.
 RIDGE = 1.0
 
+# The feature, or the two features, that a table is over.
+Term = tuple[int, ...]
+
 
 @dataclass
 class AdditiveModel:
@@ -23,7 +26,7 @@ class AdditiveModel:
 
     edges: list[np.ndarray]
     intercept: float
-    tables: dict[tuple[int, ...], np.ndarray]
+    tables: dict[Term, np.ndarray]
 
     @classmethod
     def fit(
@@ -48,7 +51,7 @@ class AdditiveModel:
 
         slopes = _slopes(labels, logits)
 
-        def promise(pair: tuple[int, ...]) -> float:
+        def promise(pair: Term) -> float:
             return _tree(*_histograms(*model._cells(pair, bins), slopes), TREE_DEPTH)[1]
 
         chosen = sorted(combinations(range(len(edges)), 2), key=promise, reverse=True)[:pairs]
@@ -65,13 +68,22 @@ class AdditiveModel:
     def _bins(self, features: np.ndarray) -> list[np.ndarray]:
         return [np.searchsorted(edges, values) for edges, values in zip(self.edges, features.T)]
 
-    def _cells(self, term: tuple[int, ...], bins: list[np.ndarray]) -> tuple[np.ndarray, list[int]]:
+    def _cells(self, term: Term, bins: list[np.ndarray]) -> tuple[np.ndarray, list[int]]:
         """Each row's cell in the flattened table of a term, and the shape of that table."""
         merged = PAIR_COARSENING if len(term) > 1 else 1
         shape = [len(self.edges[feature]) // merged + 1 for feature in term]
         return np.ravel_multi_index([bins[feature] // merged for feature in term], shape), shape
 
-    def _boost(self, terms, bins, labels, logits, cycles: int, rate: float) -> None:
+    def _boost(
+        self,
+        terms: list[Term],
+        bins: list[np.ndarray],
+        labels: np.ndarray,
+        logits: np.ndarray,
+        cycles: int,
+        rate: float,
+    ) -> None:
+        """Add a tree to each term's table in turn, keeping the rows' ``logits`` up to date."""
         cells = {term: self._cells(term, bins) for term in terms}
         for term in terms * cycles:
             step, _ = _tree(*_histograms(*cells[term], _slopes(labels, logits)), TREE_DEPTH)

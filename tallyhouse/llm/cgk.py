@@ -23,11 +23,16 @@ PIECE_WORDS = 64
 LENGTH_RATIO = 1.25
 KEYS_PER_WALK = 4
 STEPS_PER_KEY = 3
+# The number of walks is chosen by trying them on this many randomly edited windows.
 TRIALS = 500
+# Candidates whose windows start within this many words are verified as one.
 GRAIN_WORDS = 8
 CELLS_AT_ONCE = 1 << 20
 TABLE_SLOTS_PER_ENTRY = 32
 
+# The words that each kind of edit removes and inserts.
+_EDITS = (1, 0), (1, 1), (0, 1)
+
 
 def plain_words(texts: pa.Array) -> Words:
     """Words in lower case, between whitespace and ASCII punctuation."""
@@ -98,9 +103,9 @@ class Walks:
 
 def _edited(codes: list[int], size: int, edits: int, random: np.random.Generator) -> list[int]:
     """The first ``size`` codes after random edits among them, which draw on the last codes."""
-    for place, kind in zip(random.integers(size, size=edits), random.integers(3, size=edits)):
-        inserted = [codes.pop()] if kind else []
-        codes[place : place + (kind < 2)] = inserted
+    for place in random.integers(size, size=edits):
+        removed, inserted = _EDITS[random.integers(len(_EDITS))]
+        codes[place : place + removed] = [codes.pop() for _ in range(inserted)]
     return codes[:size]
 
 
@@ -111,7 +116,14 @@ class Band:
     words, so a near window has that many of a piece's pairs within its first ``reach`` words.
     """
 
-    def __init__(self, pieces: np.ndarray, windows: np.ndarray, lengths, edits, walks: Walks):
+    def __init__(
+        self,
+        pieces: np.ndarray,
+        windows: np.ndarray,
+        lengths: np.ndarray,
+        edits: np.ndarray,
+        walks: Walks,
+    ):
         self.walks, self.reach = walks, int(lengths.max())
         self.least_pairs = int((lengths - 1 - 2 * edits).min())
         keys = np.hstack([keys for _, keys in walks.keys(windows)]).ravel()
@@ -179,7 +191,6 @@ class ItemIndex:
         """Starts of windows, and pieces that share a key with them, a bounded number at a time."""
         held = []
         for pieces, starts in self._collisions(words):
-            # Neighbouring windows lead to the same passage, so one stands for several.
             starts -= (starts - words.bounds[words.owners[starts]]) % GRAIN_WORDS
             held.append(np.unique(starts * len(self._items) + pieces))
             if sum(map(len, held)) > CELLS_AT_ONCE:
@@ -189,6 +200,7 @@ class ItemIndex:
             yield np.divmod(np.unique(np.concatenate(held)), len(self._items))
 
     def _collisions(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Embed and look up every window that has enough of the items' pairs of words."""
         known = np.zeros(len(words) + PIECE_WORDS, np.int32)
         shared = self._pairs.passes(words.gram_hashes(2))
         known[1 : len(shared) + 1] = shared

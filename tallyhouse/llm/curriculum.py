@@ -35,13 +35,14 @@ class Mix:
 
     def stream(self) -> DataFrame:
         """The documents with the fields of each of their draws, range-sorted by position."""
-        drawn = self.plan.where(F.size("draws") > 0)
-        drawn = drawn.select(F.col("document").alias("position"), F.col("draws").alias("epoch"))
-        # Until the draws are unpacked, the join borrows two of their names, which can't clash.
-        rows = self.documents.drop(*_DRAW).withColumn("position", _document())
-        rows = rows.join(materialize(drawn), "position").withColumn("epoch", F.explode("epoch"))
-        fields = {name: F.col("epoch")[name] for name in _DRAW}
-        return rows.drop("position").withColumns(fields).orderBy("position", "source", "doc_id")
+        drawn = materialize(self.plan.where(F.size("draws") > 0).select("document", "draws"))
+        return (
+            self.documents.drop(*_DRAW)
+            .select(_document().alias("document"), F.struct("*").alias("row"))
+            .join(drawn, "document")
+            .select("row.*", F.inline("draws"))
+            .orderBy("position", "source", "doc_id")
+        )
 
 
 def mix_sources(
@@ -74,6 +75,7 @@ def mix_sources(
     weights = schedules.select("source", F.col("weights").cast("array<double>"))
     sources = _with_targets(join_on(sizes, weights, ["source"], "left"), knots, share, max_epochs)
     overall = sources.select(*[F.sum(F.col("rates")[at]) for at in range(knots)]).first()
+    # Rounding keeps the order of summation from showing in the positions.
     overall = F.array(*[F.lit(round(rate or 0.0, 3)) for rate in overall])
 
     queued = with_running_totals(units, ["source"], ["lot", "document"], {"upto": F.col("volume")})
@@ -90,6 +92,7 @@ def mix_sources(
 
 
 def _document() -> Column:
+    """What tells documents apart, even where ids are null or repeated."""
     return F.struct("doc_id", "source", F.xxhash64("text").alias("text"))
 
 

@@ -146,12 +146,14 @@ class PassageFinder:
         )
 
     def _aligned(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each chain comes as two rows with excerpts: its document's, then its origin's."""
         for batch in whole_groups(batches, ("chain",)):
             found = []
             for own, origin in pairwise(batch.to_pylist()):
                 if own["chain"] == origin["chain"] and own["doc_id"] != origin["doc_id"]:
                     found += self._passages_between(own, origin)
-            yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 7).T), names=_PASSAGE)
+            columns = np.array(found, np.int64).reshape(-1, len(_PASSAGE)).T
+            yield pa.record_batch(list(columns), names=_PASSAGE)
 
     def _passages_between(self, *sides: dict) -> Iterator[tuple[int, ...]]:
         ids = [side["doc_id"] for side in sides]
