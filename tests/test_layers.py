@@ -158,6 +158,7 @@ def test_keys_that_only_facts_know_become_inferred_members(spark):
     dimension = frame(spark, [("a", "known")], "id string, name string")
     facts = spark.range(1).select(F.explode(F.lit(["a", "b", "b", None])).alias("id"))
     assert rows_of(dimensions.with_inferred_members(dimension, facts, "id")) == [
+        ("(unknown)", None, True),
         ("a", "known", False),
         ("b", None, True),
     ]

@@ -96,7 +96,7 @@ def test_return_risk_ranks_later_orders_without_seeing_their_returns(risky_shop)
     assert_ranks_returns(scored, least_area=0.7)
 
     blind = score([order for order in returned if order % 2 == 0])
-    np.testing.assert_allclose(blind.return_probability, risk, atol=1e-6)
+    np.testing.assert_allclose(blind.return_probability, scored.return_probability, atol=1e-6)
 
 
 def test_return_risk_is_low_where_nothing_was_ever_returned(risky_shop):
