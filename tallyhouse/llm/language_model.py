@@ -152,12 +152,12 @@ def _changes(
     start: MaxEnt, frequent: pa.Table, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     own = replace(start, weights=start.weights.copy())
-    updates = np.zeros(len(own.weights), np.int64)
+    updates = np.zeros(len(own.weights), np.float32)
     for texts in _text_blocks(batches):
         own.learn(*_symbols(_tokens(texts), frequent), updates)
     if updates.any():
         change = (own.weights - start.weights).astype(np.float16)
-        parts = {"updates": updates.astype(np.float32), "change": change}
+        parts = {"updates": updates, "change": change}
         shards = {
             name: [values[shard::SHARDS].tobytes() for shard in range(SHARDS)]
             for name, values in parts.items()

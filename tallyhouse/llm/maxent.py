@@ -24,6 +24,8 @@ FIRST_STEP = 0.05
 STEP_SCALE = 4.0
 LARGEST_LOGIT = 30.0
 
+_RUNNING_SUMS = np.tri(OPTIONS, dtype=np.float32)
+
 
 @dataclass(frozen=True)
 class Classes:
@@ -85,34 +87,38 @@ class MaxEnt:
         owners, _ = spread(lengths)
         gains = np.zeros(len(lengths))
         for choices in self._batches(symbols, lengths):
-            logits, _, total = self._softmax(choices)
-            gained = logits[np.arange(len(total)), choices.options] - np.log(total)
+            logits, odds = self._softmax(choices)
+            chosen = logits.take(np.arange(0, logits.size, OPTIONS) + choices.options)
+            gained = chosen - np.log(odds @ _RUNNING_SUMS[-1])
             gains += np.bincount(owners[choices.places], gained, len(lengths))
         return gains / math.log(10)
 
     def learn(self, symbols: np.ndarray, lengths: np.ndarray, updates: np.ndarray) -> None:
-        """Follow the gradient of each batch, counting in ``updates`` how often each row moved."""
-        # Complex numbers make the scattered addition move two weights at a time.
-        pairs, lanes = self.weights.view(np.complex64).ravel(), np.arange(OPTIONS // 2)
+        """Follow the gradient of each batch, counting in ``updates`` how often each row moved.
+
+        A choice's gradient is its observed option less the expected one. An option drawn from the
+        model estimates that expectation without bias, so a row moves in two places, not in all.
+        """
+        random, weights = np.random.default_rng(symbols.sum()), self.weights.ravel()
         for choices in self._batches(symbols, lengths):
-            _, gradient, total = self._softmax(choices)
-            gradient /= -total[:, None]
-            gradient[np.arange(len(total)), choices.options] += 1
+            running = _RUNNING_SUMS @ self._softmax(choices)[1].T
+            lots = running[-1] * random.random(running.shape[1], np.float32)
+            drawn = (running[:-1] < lots).sum(axis=0, dtype=np.uint8)
             for rows in choices.rows:
-                np.add.at(updates, rows, 1)
-                steps = (1 / (1 / FIRST_STEP + updates[rows] / STEP_SCALE)).astype(np.float32)
-                moves = (gradient * steps[:, None]).view(np.complex64)
-                np.add.at(pairs, (rows[:, None] * len(lanes) + lanes).ravel(), moves.ravel())
+                np.add.at(updates, rows, updates.dtype.type(1))
+                steps = np.float32(STEP_SCALE / (STEP_SCALE / FIRST_STEP + updates.take(rows)))
+                np.add.at(weights, rows * OPTIONS + choices.options, steps)
+                np.subtract.at(weights, rows * OPTIONS + drawn, steps)
 
-    def _softmax(self, choices: Choices) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The summed weights of each choice, the odds of its options, and their total."""
+    def _softmax(self, choices: Choices) -> tuple[np.ndarray, np.ndarray]:
+        """The summed weights of each choice, and the odds of its options."""
         logits = self.weights.take(choices.rows[0], axis=0)
         for rows in choices.rows[1:]:
             logits += self.weights.take(rows, axis=0)
         np.clip(logits, -LARGEST_LOGIT, LARGEST_LOGIT, out=logits)
         odds = np.exp(logits)
         odds *= self.classes.shares.take(choices.parents, axis=0)
-        return logits, odds, np.einsum("ij->i", odds)
+        return logits, odds
 
     def _batches(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[Choices]:
         classes, histories = self.classes, _histories(symbols, lengths)

@@ -18,7 +18,7 @@ def test_the_chances_of_all_next_symbols_add_up_to_one():
     counts = chance.zipf(1.5, 700)
     model = MaxEnt.untrained(counts, table_bits=10)
     symbols = chance.choice(700, 5000, p=counts / counts.sum())
-    model.learn(np.sort(symbols), np.array([2000, 3000]), np.zeros(1024, np.int64))
+    model.learn(np.sort(symbols), np.array([2000, 3000]), np.zeros(1024, np.float32))
     history = [5, 650, 9]
     continued = np.array([[*history, symbol] for symbol in range(700)])
     gains = model.gains(continued.ravel(), np.full(700, 4))
