@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -60,8 +61,7 @@ class LanguageModel:
         vocabulary = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")))
         total, distinct = vocabulary.select(F.sum("count"), F.count("*")).first()
         # In alphabetical order, the tokens of a class tend to share a stem and a language.
-        frequent = vocabulary.orderBy(F.desc("count"), "token").limit(symbols).toArrow()
-        frequent = frequent.sort_by("token").combine_chunks()
+        frequent = _most_frequent(vocabulary, symbols).sort_by("token").combine_chunks()
         smoothed = frequent["count"].to_numpy() + 1
         rest = (total or 0) + distinct + 1 - smoothed.sum()
         maxent = MaxEnt.untrained(np.append(smoothed, rest), table_bits)
@@ -105,6 +105,15 @@ class LanguageModel:
         )
 
 
+def _most_frequent(vocabulary: DataFrame, tokens: int) -> pa.Table:
+    """The least count that qualifies is found first, or every partition would send its own best."""
+    levels = vocabulary.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(tokens)
+    reached = zip(levels, accumulate(size for _, size in levels))
+    least = next((count for (count, _), so_far in reached if so_far >= tokens), 0)
+    candidates = vocabulary.where(F.col("count") >= least)
+    return candidates.orderBy(F.desc("count"), "token").limit(tokens).toArrow()
+
+
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """With whitespace only behind it, a text splits into its words and one empty string."""
     ended = pc.binary_join_element_wise(texts.fill_null("").cast(pa.string()), "", " ")
