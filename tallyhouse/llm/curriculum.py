@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import flag
 from tallyhouse.llm.words import word_count
 from tallyhouse.operators.joins import join_on, look_up
 from tallyhouse.operators.ranking import with_running_totals
@@ -24,10 +25,11 @@ _DRAW = ("epoch", "words", "progress", "position")
 class Mix:
     """Which documents are drawn when.
 
-    ``plan`` has a row for each different document: ``doc_id``, ``source``, its ``size`` in words,
-    the ``copies`` of its row, ``source_size``, ``target`` and the array ``draws``. A draw has its
-    ``epoch``, the ``words`` that it takes, the ``progress`` of training from 0 to 1 at which it is
-    due, and its ``position``: the words that all sources have demanded by then.
+    ``plan`` has a row for each draw, and one of nulls for each document that is never drawn. A
+    draw has its ``epoch``, the ``words`` that it takes, the ``progress`` of training from 0 to 1 at
+    which it is due, and its ``position``: the words that all sources have demanded by then. Beside
+    it stand the ``document``, its ``size`` in words, the ``copies`` of its row, and its ``source``
+    with ``source_size`` and ``target``.
     """
 
     documents: DataFrame
@@ -35,12 +37,12 @@ class Mix:
 
     def stream(self) -> DataFrame:
         """The documents with the fields of each of their draws, range-sorted by position."""
-        drawn = materialize(self.plan.where(F.size("draws") > 0).select("document", "draws"))
+        drawn = materialize(self.plan.dropna(subset=["epoch"]).select("document", *_DRAW))
         return (
             self.documents.drop(*_DRAW)
             .select(_document().alias("document"), F.struct("*").alias("row"))
             .join(drawn, "document")
-            .select("row.*", F.inline("draws"))
+            .select("row.*", *_DRAW)
             .orderBy("position", "source", "doc_id")
         )
 
@@ -67,7 +69,7 @@ def mix_sources(
         documents.select(_document().alias("document"), word_count("text").alias("size"))
         .groupBy("document", "size")
         .agg(F.count("*").alias("copies"))
-        .select("*", "document.doc_id", "document.source")
+        .select("*", "document.source")
         .withColumn("volume", F.col("size") * F.col("copies"))
         .withColumn("lot", F.xxhash64(F.lit(seed), "document"))
     )
@@ -83,12 +85,10 @@ def mix_sources(
     queued, sources = (rows.withColumn("of", F.struct("source")) for rows in (queued, sources))
     queued = look_up(queued, sources.drop("source"), ["of"])
     epochs = F.sequence(F.lit(0), F.lit(math.ceil(max_epochs) - 1))
-    draws = F.transform(
-        F.filter(epochs, lambda epoch: _words_taken(epoch) > 0),
-        lambda epoch: _draw(epoch, overall, knots),
-    )
-    details = "document", "doc_id", "source", "size", "copies", "source_size", "target"
-    return Mix(documents, queued.select(*details, draws.alias("draws")))
+    drawn_in = F.explode_outer(F.filter(epochs, lambda epoch: _words_taken(epoch) > 0))
+    draws = _timed(queued.withColumn("epoch", drawn_in), overall, knots)
+    details = "document", "size", "copies", "source", "source_size", "target"
+    return Mix(documents, draws.select(*details, *_DRAW))
 
 
 def _document() -> Column:
@@ -146,15 +146,23 @@ def _words_taken(epoch: Column) -> Column:
     return F.least("size", F.floor(due / F.col("copies")))
 
 
-def _draw(epoch: Column, overall: Column, knots: int) -> Column:
-    """A draw is due when its source's demand, which is piecewise quadratic, reaches its middle."""
-    words, rates = _words_taken(epoch), F.col("rates")
-    middle = _words_before(epoch) + words * F.col("copies") / 2
+def _timed(draws: DataFrame, overall: Column, knots: int) -> DataFrame:
+    """A draw is due when its source's demand, which is piecewise quadratic, reaches its middle.
+
+    That happens in some ``piece`` between two knots, after a ``part`` of it from 0 to 1.
+    """
+    epoch, middle, rates, piece, part = map(F.col, ["epoch", "middle", "rates", "piece", "part"])
     demand = _demand(rates, knots)
-    piece = F.least(F.size(F.filter(demand, lambda due: due < middle)) - 1, F.lit(knots - 2))
+    halfway = _words_before(epoch) + F.col("words") * F.col("copies") / 2
+    passed = [flag(demand[knot] < middle) for knot in range(1, knots - 1)]
     rest, rate, slope = middle - demand[piece], rates[piece], rates[piece + 1] - rates[piece]
     root = F.sqrt(F.greatest(rate * rate + 2 * slope * rest, F.lit(0.0)))
-    part = F.least(F.try_divide(2 * rest, rate + root), F.lit(1.0))
     gained = part * (overall[piece] + part * (overall[piece + 1] - overall[piece]) / 2)
-    values = epoch, words, (piece + part) / (knots - 1), _demand(overall, knots)[piece] + gained
-    return F.struct(*[value.alias(name) for name, value in zip(_DRAW, values)])
+    return (
+        draws.withColumn("words", F.when(epoch.isNotNull(), _words_taken(epoch)))
+        .withColumn("middle", F.when(epoch.isNotNull(), F.least(halfway, demand[knots - 1])))
+        .withColumn("piece", sum(passed, F.lit(0)))
+        .withColumn("part", F.try_divide(2 * rest, rate + root))
+        .withColumn("progress", (piece + part) / (knots - 1))
+        .withColumn("position", _demand(overall, knots)[piece] + gained)
+    )
