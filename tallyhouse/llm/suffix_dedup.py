@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
@@ -25,6 +25,7 @@ from tallyhouse.llm.arrays import (
     columns_of,
     lists,
     merge_spans,
+    mix,
     offsets,
     spread,
     structs,
@@ -36,11 +37,11 @@ from tallyhouse.llm.words import Words, blocks, span_hashes
 from tallyhouse.sources.scratch import materialize
 
 HEAD_WORDS = 8
-PART_SUFFIXES = 2000
+PART_SUFFIXES = 500
 
-_SUFFIXES = "doc_id long, start long, end long, at long, head long"
-_COMPARED = """doc_id long, head long, repeats array<struct<start: long, end: long>>,
-    firsts array<struct<start: long, window: long>>"""
+_SPANS = "doc_id long, start long, end long"
+_SUFFIXES = f"{_SPANS}, at long, head long"
+_COMPARED = f"{_SPANS}, bucket long, firsts array<struct<window: long, doc_id: long, start: long>>"
 
 
 def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
@@ -57,7 +58,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFrame:
-    """Spans (``doc_id``, ``start``, ``end``) that together cover what ``remove_repeats`` removes."""
+    """Spans (``doc_id``, ``start``, ``end``) that cover just what ``remove_repeats`` removes."""
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = identified_texts(documents)
@@ -72,16 +73,16 @@ def repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFrame:
         .sortWithinPartitions("head", "part")
         .mapInArrow(partial(_compared, window=min_words), _COMPARED)
     )
-    place = F.rank().over(Window.partitionBy("head", "window").orderBy("doc_id", "start"))
     across_parts = (
-        compared.select("doc_id", "head", F.inline("firsts"))
-        .withColumn("place", place)
-        .where(F.col("place") > 1)
-        .select("doc_id", "start", (F.col("start") + min_words).alias("end"))
+        compared.where(F.col("bucket").isNotNull())
+        .select("bucket", "firsts")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(partial(_later_copies, window=min_words), _SPANS)
     )
-    within_parts = compared.select("doc_id", F.inline("repeats"))
-    within_texts = suffixes.where(F.col("head").isNull()).select("doc_id", "start", "end")
-    return within_texts.unionByName(within_parts).unionByName(across_parts)
+    within_parts = compared.where(F.col("bucket").isNull()).select(*across_parts.columns)
+    within_texts = suffixes.where(F.col("head").isNull()).select(*across_parts.columns)
+    return within_texts.union(within_parts).union(across_parts)
 
 
 def _retained(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -108,44 +109,58 @@ def _retained(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
 
 
 def _compared(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Per suffix, its repeated windows, and if its head has other parts, its remaining ones."""
+    """The repeated spans of each part, and if its head has other parts, its remaining windows.
+
+    Those are dealt to as many buckets as the head has parts, and travel as one row per bucket.
+    """
     for batch in whole_groups(batches, ("head", "part")):
         ids, at, start, heads, peers = columns_of(batch, "doc_id", "at", "start", "head", "peers")
         excerpts = batch["codes"].to_pylist()
         codes = np.frombuffer(b"".join([*excerpts, bytes(4)]), np.uint32)
-        lengths = np.array([len(excerpt) // 4 for excerpt in excerpts])
-        lead = at - start
-        origin = offsets(lengths)[:-1] + lead
-        rightward = _match_classes(codes, origin, 1, lengths - lead, window)
-        leftward = _match_classes(codes, origin - 1, -1, lead, window)
-
-        # Windows are listed in corpus order, so the first of each class is the one that stays.
-        in_order = np.lexsort((at, ids))
-        suffix, shift = spread(np.maximum(lengths - window + 1, 0)[in_order])
-        suffix = in_order[suffix]
-        left = np.clip(lead[suffix] - shift, 0, window)
-        both = rightward[suffix, window - left] * len(batch) + leftward[suffix, left]
-        _, first, kind = np.unique(both * (window + 1) + left, return_index=True, return_inverse=True)
-        earliest = suffix[first[kind]]
-        repeated = (ids[earliest] != ids[suffix]) | (at[earliest] != at[suffix])
-
-        starts = start[suffix] + shift
-        owners, *span = merge_spans(suffix[repeated], starts[repeated], starts[repeated] + window)
-        _, head, present = np.unique(heads, return_inverse=True, return_counts=True)
-        unsure = np.flatnonzero(~repeated & (present[head] < peers)[suffix])
-        unsure = unsure[np.argsort(suffix[unsure], kind="stable")]
-        begins = origin[suffix[unsure]] - left[unsure]
-        hashes = span_hashes(codes, begins, begins + window).view(np.int64)
-        yield pa.record_batch(
-            {
-                "doc_id": ids,
-                "head": heads,
-                "repeats": lists(owners, structs(start=span[0], end=span[1]), len(batch)),
-                "firsts": lists(
-                    suffix[unsure], structs(start=starts[unsure], window=hashes), len(batch)
-                ),
-            }
-        )
+        bounds = offsets([len(excerpt) // 4 for excerpt in excerpts])
+        suffix, shift, repeated = _windows(codes, bounds, ids, at, at - start, window)
+        ids, starts = ids[suffix], start[suffix] + shift
+        spans = merge_spans(ids[repeated], starts[repeated], starts[repeated] + window)
+
+        parts = -(-peers[suffix] // PART_SUFFIXES)
+        unsure = ~repeated & (parts > 1)
+        begins = (bounds[suffix] + shift)[unsure]
+        hashes = mix(span_hashes(codes, begins, begins + window)).view(np.int64)
+        dealt = heads[suffix[unsure]] + hashes % parts[unsure]
+        buckets, bucket = np.unique(dealt, return_inverse=True)
+        order = np.argsort(bucket)
+        firsts = structs(window=hashes, doc_id=ids[unsure], start=starts[unsure]).take(order)
+        found = [
+            pa.table(list(spans), ["doc_id", "start", "end"]),
+            pa.table({"bucket": buckets, "firsts": lists(bucket[order], firsts, len(buckets))}),
+        ]
+        yield from pa.concat_tables(found, promote_options="default").to_batches()
+
+
+def _windows(
+    codes: np.ndarray,
+    bounds: np.ndarray,
+    ids: np.ndarray,
+    at: np.ndarray,
+    lead: np.ndarray,
+    size: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's suffix, its place in that one's excerpt, and whether an earlier one equals it.
+
+    A suffix's excerpt lies between two ``bounds``, and has ``lead`` words before the suffix.
+    """
+    lengths, origins = np.diff(bounds), bounds[:-1] + lead
+    rightward = _match_classes(codes, origins, 1, lengths - lead, size)
+    leftward = _match_classes(codes, origins - 1, -1, lead, size)
+    # Windows are listed in corpus order, so the first of each class is the one that stays.
+    in_order = np.lexsort((at, ids))
+    suffix, shift = spread(np.maximum(lengths - size + 1, 0)[in_order])
+    suffix = in_order[suffix]
+    left = lead[suffix] - shift
+    classes = (rightward[suffix, size - left] * len(ids) + leftward[suffix, left]) * size + left
+    _, first, kind = np.unique(classes, return_index=True, return_inverse=True)
+    earliest = suffix[first[kind]]
+    return suffix, shift, (ids[earliest] != ids[suffix]) | (at[earliest] != at[suffix])
 
 
 def _match_classes(
@@ -163,3 +178,18 @@ def _match_classes(
     classes = np.zeros((len(order), depth + 1), np.int64)
     classes[order[1:], 1:] = np.cumsum(parted, axis=0)
     return classes
+
+
+def _later_copies(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Of the parts' first copies of a window, all but the earliest. Only that one is held on to."""
+    earliest = np.empty((4, 0), np.int64)
+    for batch in filter(len, batches):
+        buckets = np.repeat(batch["bucket"].to_numpy(), batch["firsts"].value_lengths())
+        firsts = [field.to_numpy() for field in batch["firsts"].flatten().flatten()]
+        copies = np.hstack([earliest, [buckets, *firsts]])
+        bucket, content, ids, starts = copies = copies[:, np.lexsort(copies[::-1])]
+        is_first = changes(bucket, content)
+        later = ~is_first & changes(ids, starts)
+        earliest = copies[:, is_first & (bucket == buckets[-1])]
+        spans = merge_spans(ids[later], starts[later], starts[later] + window)
+        yield pa.record_batch(list(spans), ["doc_id", "start", "end"])
