@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,19 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").dropna()
 
 
+def merged(spans: DataFrame) -> DataFrame:
+    """Unite the spans (``doc_id``, ``start``, ``end``) of each document that overlap or touch."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.col("start") > reach)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("doc_id", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )
+
+
 def with_excerpts(spans: DataFrame, documents: DataFrame, part: Column | None = None) -> DataFrame:
     """Add to rows with ``doc_id``, ``start`` and ``end`` the ``codes`` of those words, as bytes.
 

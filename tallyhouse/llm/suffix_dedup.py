@@ -32,7 +32,7 @@ from tallyhouse.llm.arrays import (
     whole_groups,
 )
 from tallyhouse.llm.groups import with_group_values
-from tallyhouse.llm.spans import identified_texts, with_excerpts, without_spans
+from tallyhouse.llm.spans import identified_texts, merged, with_excerpts, without_spans
 from tallyhouse.llm.words import Words, blocks, span_hashes
 from tallyhouse.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFrame:
-    """Spans (``doc_id``, ``start``, ``end``) that cover just what ``remove_repeats`` removes."""
+    """The spans (``doc_id``, ``start``, ``end``) that ``remove_repeats`` removes."""
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = identified_texts(documents)
@@ -82,7 +82,7 @@ def repeated_spans(documents: DataFrame, min_words: int = 50) -> DataFrame:
     )
     within_parts = compared.where(F.col("bucket").isNull()).select(*across_parts.columns)
     within_texts = suffixes.where(F.col("head").isNull()).select(*across_parts.columns)
-    return within_texts.union(within_parts).union(across_parts)
+    return merged(within_texts.union(within_parts).union(across_parts))
 
 
 def _retained(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
