@@ -99,7 +99,9 @@ class MaxEnt:
         A choice's gradient is its observed option less the expected one. An option drawn from the
         model estimates that expectation without bias, so a row moves in two places, not in all.
         """
-        random, weights = np.random.default_rng(symbols.sum()), self.weights.ravel()
+        random = np.random.default_rng(symbols.sum())
+        # Unpickling gives an array a copy of its dtype, for which numpy's scatter has no fast path.
+        weights = self.weights.view(np.float32).ravel()
         for choices in self._batches(symbols, lengths):
             running = _RUNNING_SUMS @ self._softmax(choices)[1].T
             lots = running[-1] * random.random(running.shape[1], np.float32)
