@@ -10,6 +10,7 @@ row of weights are averaged by how often they updated it. Every text is learned
 """
 
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -33,6 +34,7 @@ SHARDS = 256
 # A task adds up the counts of about this many tokens before it passes them on.
 COUNTED_AT_ONCE = 1 << 20
 
+_ENDINGS = pa.array(["", *string.punctuation])
 _CHANGES = "shard long, updates binary, change binary"
 _SCORED = """n_tokens long, n_frequent long, frequent_logs double, gain double,
     rare array<string>"""
@@ -121,9 +123,16 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
 
 
 def _symbols(tokens: pa.ListArray, frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts, and how many each text has."""
-    found = pc.index_in(tokens.flatten(), frequent["token"]).fill_null(len(frequent))
-    return found.to_numpy().astype(np.int64), tokens.value_lengths().to_numpy().astype(np.int64)
+    """The symbols of all texts, and how many each text has.
+
+    Rare tokens follow the frequent ones, numbered by their closing punctuation. So a history still
+    knows that one of them ended a sentence or a clause.
+    """
+    found = pc.index_in(tokens.flatten(), frequent["token"])
+    endings = pc.utf8_slice_codeunits(tokens.flatten().filter(found.is_null()), -1)
+    symbols = found.fill_null(len(frequent)).to_numpy().astype(np.int64)
+    symbols[symbols == len(frequent)] += pc.index_in(endings, _ENDINGS).fill_null(0).to_numpy()
+    return symbols, tokens.value_lengths().to_numpy().astype(np.int64)
 
 
 def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
@@ -189,12 +198,12 @@ def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _scores(maxent: MaxEnt, frequent: pa.Table, texts: pa.Array) -> pa.StructArray:
     tokens = _tokens(texts)
     symbols, lengths = _symbols(tokens, frequent)
-    owners, rare = spread(lengths)[0], symbols == len(frequent)
+    owners, rare = spread(lengths)[0], symbols >= len(frequent)
     logs = np.log10(np.append(frequent["count"].to_numpy(), 0) + 1)
     return structs(
         n_tokens=lengths,
         n_frequent=np.bincount(owners[~rare], minlength=len(texts)),
-        frequent_logs=np.bincount(owners, logs[symbols], len(texts)),
+        frequent_logs=np.bincount(owners, logs.take(symbols, mode="clip"), len(texts)),
         gain=maxent.gains(symbols, lengths),
         rare=lists(owners[rare], tokens.flatten().filter(rare), len(texts)),
     )

@@ -73,7 +73,10 @@ class Choices:
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """With all ``weights`` at zero, this is the unigram model of the frequencies in ``classes``."""
+    """With all ``weights`` at zero, this is the unigram model of the frequencies in ``classes``.
+
+    Symbols beyond the last are predicted as the last, but stay apart as part of a history.
+    """
 
     classes: Classes
     weights: np.ndarray
@@ -96,21 +99,29 @@ class MaxEnt:
     def learn(self, symbols: np.ndarray, lengths: np.ndarray, updates: np.ndarray) -> None:
         """Follow the gradient of each batch, counting in ``updates`` how often each row moved.
 
-        A choice's gradient is its observed option less the expected one. An option drawn from the
-        model estimates that expectation without bias, so a row moves in two places, not in all.
+        A choice's gradient takes from all other options their probability, and gives it to the
+        observed one. Taking all of it from one rival, drawn by the model, is the same on average,
+        and moves a row in two places instead of all.
         """
         random = np.random.default_rng(symbols.sum())
         # Unpickling gives an array a copy of its dtype, for which numpy's scatter has no fast path.
         weights = self.weights.view(np.float32).ravel()
         for choices in self._batches(symbols, lengths):
-            running = _RUNNING_SUMS @ self._softmax(choices)[1].T
-            lots = running[-1] * random.random(running.shape[1], np.float32)
-            drawn = (running[:-1] < lots).sum(axis=0, dtype=np.uint8)
+            _, odds = self._softmax(choices)
+            observed = np.arange(0, odds.size, OPTIONS) + choices.options
+            own = odds.take(observed)
+            odds.put(observed, 0)
+            running = _RUNNING_SUMS @ odds.T
+            lots = running[-1] * random.random(len(own), np.float32)
+            rivals = (running[:-1] < lots).sum(axis=0, dtype=np.uint8).astype(np.int64)
+            missed = STEP_SCALE * running[-1] / (running[-1] + own)
+            ones = np.ones(len(own), updates.dtype)
             for rows in choices.rows:
-                np.add.at(updates, rows, updates.dtype.type(1))
-                steps = np.float32(STEP_SCALE / (STEP_SCALE / FIRST_STEP + updates.take(rows)))
-                np.add.at(weights, rows * OPTIONS + choices.options, steps)
-                np.subtract.at(weights, rows * OPTIONS + drawn, steps)
+                np.add.at(updates, rows, ones)
+                steps = missed / (STEP_SCALE / FIRST_STEP + updates.take(rows))
+                firsts = rows * OPTIONS
+                np.add.at(weights, firsts + choices.options, steps)
+                np.subtract.at(weights, firsts + rivals, steps)
 
     def _softmax(self, choices: Choices) -> tuple[np.ndarray, np.ndarray]:
         """The summed weights of each choice, and the odds of its options."""
@@ -127,13 +138,16 @@ class MaxEnt:
         shift = 65 - len(self.weights).bit_length()
         multipliers = mix(np.arange(1, len(classes.shares) + 1, dtype=np.uint64)) | 1
         for start in range(0, len(symbols), BATCH_SYMBOLS):
-            some = symbols[start : start + BATCH_SYMBOLS]
+            some = np.minimum(symbols[start : start + BATCH_SYMBOLS], len(classes.bounds) - 2)
             first = classes.bounds[some]
             places, level = spread(classes.bounds[some + 1] - first)
-            steps = first[places] + level
-            parents = classes.parents[steps]
-            rows = histories.take(start + places, axis=1) * multipliers[parents] >> shift
-            yield Choices(start + places, parents, classes.options[steps], rows.view(np.int64))
+            steps = first.take(places) + level
+            places += start
+            parents = classes.parents.take(steps)
+            rows = histories.take(places, axis=1)
+            rows *= multipliers.take(parents)
+            rows >>= shift
+            yield Choices(places, parents, classes.options.take(steps), rows.view(np.int64))
 
 
 def _histories(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
