@@ -4,9 +4,9 @@ A filter is a direction, and a vector passes it if their inner product exceeds a
 directions are the words of random product codes, so the few that a vector passes can be listed
 without trying the millions of others. Vectors that pass the same filter are compared exactly.
 
-Exact copies are folded into one vector first. Vectors are shuffled only to filters that hold
-another vector too, and a pair counts only in the first filter that it shares, so no pair is ever
-written down.
+Exact copies are folded into one vector first. Vectors are shuffled only to filters where they
+may meet another for the first time. A pair counts only in the first filter that it shares, so no
+pair is ever written down.
 """
 
 import math
@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
@@ -29,7 +29,13 @@ from tallyhouse.llm.arrays import (
     unite,
     whole_groups,
 )
-from tallyhouse.llm.groups import TILE, in_shared_cells, in_tiles, smallest_reachable
+from tallyhouse.llm.groups import (
+    TILE,
+    in_shared_cells,
+    in_tiles,
+    smallest_reachable,
+    with_group_values,
+)
 from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.scratch import materialize
 
@@ -197,7 +203,7 @@ def _in_shared_filters(distinct: DataFrame, filters: CapFilters) -> DataFrame:
     cells = materialize(cells.select("node", F.xxhash64("space", "filter").alias("cell")))
     in_order = F.sort_array(F.collect_set(F.struct("cell", "cell_rows"))).alias("cells")
     return (
-        in_shared_cells(cells)
+        _not_contained(in_shared_cells(cells))
         .groupBy("node")
         .agg(in_order)
         .join(distinct, "node")
@@ -207,6 +213,17 @@ def _in_shared_filters(distinct: DataFrame, filters: CapFilters) -> DataFrame:
     )
 
 
+def _not_contained(shared: DataFrame) -> DataFrame:
+    """Leave out each cell whose vectors all have the same other cell as their largest.
+
+    All its pairs meet there too. So a tight cluster is compared once, not in each of its filters.
+    """
+    largest = F.max_by("cell", F.struct("cell_rows", "cell")).over(Window.partitionBy("node"))
+    extremes = {"one": F.min("largest"), "other": F.max("largest")}
+    cells = with_group_values(materialize(shared.withColumn("largest", largest)), "cell", extremes)
+    return cells.where((F.col("one") != F.col("other")) | (F.col("one") == F.col("cell")))
+
+
 def _verified(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """Per tile and linked vector: how many rows it links there, and the root of their group."""
     for batch in whole_groups(batches, TILE):
