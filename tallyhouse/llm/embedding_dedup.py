@@ -45,7 +45,7 @@ LEAST_CODEWORDS = 32
 # With this many directions per vector in a code, most filters hold one vector or none.
 DIRECTIONS_PER_VECTOR = 16
 # The share of vectors that pass any filter of one code. Fewer make lists short but codes many.
-PASSING_SHARE = 0.5
+PASSING_SHARE = 0.2
 TRIAL_PAIRS = 2000
 SLICE_ROWS = 1000
 SCORES_AT_ONCE = 1 << 19
