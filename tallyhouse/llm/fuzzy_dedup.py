@@ -1,6 +1,7 @@
 """Removing passages that nearly repeat an earlier document, by seeding, chaining and aligning.
 
-1. Seeds are runs of five words, thinned to the minimisers of short windows.
+1. Seeds are runs of five words, thinned to the minimisers of short windows. In a large corpus most
+   of those have occurred before by chance, so a few long seeds are taken as well.
 2. Each seed is joined to its first place in the corpus. That is one match per seed, however many
    documents share it, and it leads every copy of a passage to the one that stays.
 3. The matches between two documents are chained where they ascend in both.
@@ -26,6 +27,7 @@ from tallyhouse.sources.scratch import materialize
 # A document that very many chains lead to serves them in parts of this size.
 PART_EXCERPTS = 2000
 
+_SHARED_SEED = "doc_id", "origin_id", "at", "origin_at", "is_long"
 _CHAIN = pa.schema(
     {"doc_id": pa.int64(), "origin_id": pa.int64()}
     | dict.fromkeys(["corners", "origin_corners"], pa.list_(pa.int32()))
@@ -40,7 +42,8 @@ class PassageFinder:
     Two passages are alike if their word edits are at most ``1 - similarity`` times the words of
     the longer. Words lie between ASCII whitespace and are compared as written, by 32-bit hashes.
     Any ``window_words`` equal words share a seed, and shorter runs often do. A chain goes on over
-    at most ``max_gap`` words without a seed, and is extended by as many at its ends.
+    at most ``max_gap`` words without a seed, and is extended by as many at its ends. Any
+    ``min_words`` equal words also share a long seed, which is enough for a chain by itself.
     """
 
     min_words: int = 50
@@ -53,6 +56,11 @@ class PassageFinder:
         if not 1 <= self.seed_words <= self.window_words <= min(self.min_words, self.max_gap):
             raise ValueError("seed_words must fit window_words, and that min_words and max_gap")
 
+    @property
+    def long_seed_words(self) -> int:
+        """A long seed spans two short ones that are just near enough to form one match."""
+        return min(self.seed_words + self.window_words, self.min_words)
+
     def remove(self, documents: DataFrame) -> DataFrame:
         """Cut the passages out of ``text``; add ``passages``, ``removed_words``, ``removed_spans``.
 
@@ -68,10 +76,10 @@ class PassageFinder:
         origin = F.min(F.struct(F.col("doc_id").alias("origin_id"), F.col("at").alias("origin_at")))
         chains = materialize(
             with_group_values(seeds, "seed", {"origin": origin})
-            .select("doc_id", "at", "origin.*")
+            .select("doc_id", "at", "origin.*", (F.col("seed") % 2 != 0).alias("is_long"))
             .where(F.col("origin_id") < F.col("doc_id"))
             .repartition("doc_id", "origin_id")
-            .sortWithinPartitions("doc_id", "origin_id", "at", "origin_at")
+            .sortWithinPartitions("doc_id", "origin_id")
             .mapInArrow(
                 self._chains,
                 "doc_id long, origin_id long, corners array<int>, origin_corners array<int>",
@@ -85,23 +93,41 @@ class PassageFinder:
         )
 
     def _seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Where a text stutters, a seed's repeats are numbered, so that they pair up in order."""
+        """Short seeds are even numbers, and long seeds odd ones."""
+        kinds = (self.seed_words, self.window_words), (self.long_seed_words, self.min_words)
         for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
             words = Words(rows["text"])
-            grams = words.gram_hashes(self.seed_words)
-            places, _, _ = words.minimisers(grams, self.seed_words, self.window_words)
-            seeds, owners = grams[places].view(np.int64), words.owners[places]
-            order = np.argsort(seeds, kind="stable")
-            fresh = changes(seeds[order], owners[order])
-            fresh[1:] |= np.diff(places[order]) >= self.min_words
-            seeds[order] += spread(np.diff(run_bounds(fresh)))[1]
-            at = (places - words.bounds[owners]).astype(np.int32)
-            yield pa.record_batch({"seed": seeds, "doc_id": rows["doc_id"].take(owners), "at": at})
+            for is_long, (size, window) in enumerate(kinds):
+                seeds, owners, at = self._chosen(words, size, window)
+                ids = rows["doc_id"].take(owners)
+                yield pa.record_batch({"seed": seeds << 1 | is_long, "doc_id": ids, "at": at})
+
+    def _chosen(self, words: Words, size: int, window: int) -> tuple[np.ndarray, ...]:
+        """The hash, text and place of each minimiser.
+
+        Where a text stutters, a seed's repeats are numbered, so that they pair up in order.
+        """
+        grams = words.gram_hashes(size)
+        places, _, _ = words.minimisers(grams, size, window)
+        seeds, owners = grams[places].view(np.int64), words.owners[places]
+        order = np.argsort(seeds, kind="stable")
+        fresh = changes(seeds[order], owners[order])
+        fresh[1:] |= np.diff(places[order]) >= self.min_words
+        seeds[order] += spread(np.diff(run_bounds(fresh)))[1]
+        return seeds, owners, (places - words.bounds[owners]).astype(np.int32)
+
+    def _in_order(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Both ids and both places of shared seeds, sorted. A long one counts as its two ends."""
+        ids, origins, x, y, is_long = columns_of(batch, *_SHARED_SEED)
+        seed, end = spread(1 + is_long)
+        shift = end * (self.long_seed_words - self.seed_words)
+        shared = np.array([ids[seed], origins[seed], x[seed] + shift, y[seed] + shift])
+        return shared[:, np.lexsort(shared[::-1])]
 
     def _chains(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A chain's corners are the places of the first and last seed of each of its matches."""
         for batch in whole_groups(batches, ("doc_id", "origin_id")):
-            ids, origins, x, y = columns_of(batch, "doc_id", "origin_id", "at", "origin_at")
+            ids, origins, x, y = self._in_order(batch)
             steps = np.diff(x, prepend=0)
             apart = changes(ids, origins) | (steps > self.max_gap)
             runs = run_bounds(apart | changes(y - x) | (steps > self.window_words))

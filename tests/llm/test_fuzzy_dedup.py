@@ -97,3 +97,12 @@ def test_odd_rows_and_other_columns_stay_as_they_are(spark):
 
 def test_no_documents(spark):
     assert PassageFinder().remove(frame(spark, [], TEXTS)).collect() == []
+
+
+def test_a_passage_is_found_though_each_of_its_short_seeds_came_earlier_elsewhere(spark):
+    passage, rest = prose("passage", 50), prose("rest", 30)
+    phrases = [passage[start : start + 5] for start in range(46)]
+    texts = [*phrases, passage, rest + passage]
+    cleaned = PassageFinder().remove(documents_of(spark, texts))
+    expected = map(" ".join, [*phrases, passage, rest])
+    assert rows_of(cleaned.select("doc_id", "text")) == list(enumerate(expected))
