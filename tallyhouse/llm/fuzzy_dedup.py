@@ -6,6 +6,8 @@
    documents share it, and it leads every copy of a passage to the one that stays.
 3. The matches between two documents are chained where they ascend in both.
 4. Each chain fetches the words that it spans from both documents, and is aligned and extended.
+5. A first place may hold only a piece of a passage. So each seed that no passage covers yet is
+   tried against all its places in earlier documents, until the words around one of them align.
 """
 
 from collections.abc import Iterator
@@ -14,18 +16,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.alignment import collinear_chains, similar_passages
 from tallyhouse.llm.arrays import changes, columns_of, run_bounds, spread, whole_groups
-from tallyhouse.llm.groups import with_group_values
-from tallyhouse.llm.spans import identified_texts, with_excerpts, without_spans
+from tallyhouse.llm.groups import TILE, in_tiles, with_group_values
+from tallyhouse.llm.spans import identified_texts, merged, with_excerpts, without_spans
+from tallyhouse.llm.surroundings import Surroundings
 from tallyhouse.llm.words import Words, blocks
 from tallyhouse.sources.scratch import materialize
 
 # A document that very many chains lead to serves them in parts of this size.
 PART_EXCERPTS = 2000
+# The places of a very common seed meet in slices of this size.
+SLICE_PLACES = 8000
 
 _SHARED_SEED = "doc_id", "origin_id", "at", "origin_at", "is_long"
 _CHAIN = pa.schema(
@@ -33,6 +38,7 @@ _CHAIN = pa.schema(
     | dict.fromkeys(["corners", "origin_corners"], pa.list_(pa.int32()))
 )
 _PASSAGE = "doc_id", "origin_id", "start", "end", "origin_start", "origin_end", "edits"
+_PASSAGE_COLUMNS = ", ".join(f"{name} long" for name in _PASSAGE)
 
 
 @dataclass(frozen=True)
@@ -74,9 +80,18 @@ class PassageFinder:
         texts = identified_texts(documents)
         seeds = materialize(texts.mapInArrow(self._seeds, "seed long, doc_id long, at int"))
         origin = F.min(F.struct(F.col("doc_id").alias("origin_id"), F.col("at").alias("origin_at")))
+        shared = materialize(
+            with_group_values(seeds, "seed", {"origin": origin, "last_id": F.max("doc_id")})
+            .where(F.col("origin.origin_id") < F.col("last_id"))
+            .select("seed", "doc_id", "at", "origin.*", (F.col("seed") % 2 != 0).alias("is_long"))
+        )
+        chained = materialize(self._from_first_places(shared, documents))
+        unsettled = self._unsettled(shared, chained)
+        return chained.unionByName(self._from_all_places(unsettled, documents))
+
+    def _from_first_places(self, shared: DataFrame, documents: DataFrame) -> DataFrame:
         chains = materialize(
-            with_group_values(seeds, "seed", {"origin": origin})
-            .select("doc_id", "at", "origin.*", (F.col("seed") % 2 != 0).alias("is_long"))
+            shared.select(*_SHARED_SEED)
             .where(F.col("origin_id") < F.col("doc_id"))
             .repartition("doc_id", "origin_id")
             .sortWithinPartitions("doc_id", "origin_id")
@@ -89,9 +104,74 @@ class PassageFinder:
             with_excerpts(self._sides(chains), documents, part=F.col("part"))
             .repartition("chain")
             .sortWithinPartitions("chain", F.desc("doc_id"))
-            .mapInArrow(self._aligned, ", ".join(f"{name} long" for name in _PASSAGE))
+            .mapInArrow(self._aligned, _PASSAGE_COLUMNS)
+        )
+
+    def _unsettled(self, shared: DataFrame, passages: DataFrame) -> DataFrame:
+        """The repeated seeds outside all passages, as ``wanted``, and all their earlier places."""
+        listing = F.collect_list(F.struct("start", "end")).alias("spans")
+        spans = merged(passages).groupBy("doc_id").agg(listing)
+        start, end = F.col("at"), F.col("at") + self.seed_words
+        covered = F.exists("spans", lambda span: (span["start"] <= start) & (end <= span["end"]))
+        wanted = (F.col("origin_id") < F.col("doc_id")) & ~F.coalesce(covered, F.lit(False))
+        places = materialize(
+            shared.where(~F.col("is_long"))
+            .join(spans, "doc_id", "left")
+            .select(F.col("seed").alias("cell"), "doc_id", "at", wanted.alias("wanted"))
+        )
+        last = F.max(F.when(F.col("wanted"), F.col("doc_id")))
+        return (
+            with_group_values(places, "cell", {"cell_rows": F.count("*"), "last_id": last})
+            .where(F.col("wanted") | (F.col("doc_id") < F.col("last_id")))
+            .drop("last_id")
+        )
+
+    def _from_all_places(self, places: DataFrame, documents: DataFrame) -> DataFrame:
+        """Each wanted seed's passage with the earliest origin, unless it lies within another."""
+        reach = self._surroundings.reach
+        spans = places.withColumns(
+            {
+                "start": F.greatest(F.col("at") - reach, F.lit(0)),
+                "end": F.col("at") + self.seed_words + reach,
+            }
+        )
+        excerpts = with_excerpts(spans, documents).withColumn("node", F.xxhash64("doc_id", "at"))
+        in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), F.struct(*_PASSAGE))
+        reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            in_tiles(excerpts.drop("start", "end"), SLICE_PLACES)
+            .mapInArrow(self._around_seeds, f"at long, {_PASSAGE_COLUMNS}")
+            .groupBy("doc_id", "at")
+            .agg(F.min(F.struct(*_PASSAGE)).alias("earliest"))
+            .select("earliest.*")
+            .withColumn("reached", F.zeroifnull(reached))
+            .where(F.col("end") > F.col("reached"))
+            .drop("reached")
         )
 
+    @property
+    def _surroundings(self) -> Surroundings:
+        reach = max(self.max_gap, self.min_words)
+        return Surroundings(self.seed_words, reach, self.min_words, self.similarity)
+
+    def _around_seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        around = self._surroundings
+        for batch in whole_groups(batches, TILE):
+            tiles = np.cumsum(changes(*columns_of(batch, *TILE)))
+            batch = batch.take(np.lexsort((*columns_of(batch, "at", "doc_id"), tiles)))
+            ids, at, wanted = columns_of(batch, "doc_id", "at", "wanted")
+            missing = np.maximum(around.reach - at, 0).tolist()
+            padded = b"".join(
+                (bytes(4 * words) + excerpt).ljust(4 * around.width, b"\0")
+                for words, excerpt in zip(missing, batch["codes"].to_pylist())
+            )
+            codes = np.frombuffer(padded, np.uint32).reshape(-1, around.width)
+            if found := list(around.passages(tiles, ids, wanted, codes)):
+                own, origin, *spans = np.hstack(found)
+                shifts = at[own], at[own], at[origin], at[origin], 0
+                columns = np.array([at[own], ids[own], ids[origin], *map(sum, zip(spans, shifts))])
+                yield pa.record_batch(list(columns), names=("at", *_PASSAGE))
+
     def _seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Short seeds are even numbers, and long seeds odd ones."""
         kinds = (self.seed_words, self.window_words), (self.long_seed_words, self.min_words)

@@ -1,8 +1,9 @@
 """Fuzzy passages are found where they were planted, and are as similar as reported."""
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tallyhouse.llm import fuzzy_dedup
 from tallyhouse.llm.alignment import GAP_COST, collinear_chains, edit_distance, extension
 from tallyhouse.llm.fuzzy_dedup import PassageFinder
+from tallyhouse.llm.surroundings import Surroundings
 from tests.llm.corpora import (
     TEXTS,
     documents_of,
@@ -106,3 +108,62 @@ def test_a_passage_is_found_though_each_of_its_short_seeds_came_earlier_elsewher
     cleaned = PassageFinder().remove(documents_of(spark, texts))
     expected = map(" ".join, [*phrases, passage, rest])
     assert rows_of(cleaned.select("doc_id", "text")) == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("slice_places", [3, fuzzy_dedup.SLICE_PLACES])
+def test_pieces_of_a_passage_before_and_between_its_copies_hide_none(
+    spark, monkeypatch, slice_places
+):
+    monkeypatch.setattr(fuzzy_dedup, "SLICE_PLACES", slice_places)
+    texts = []
+    for size in range(20, 50):
+        # No word repeats, or a piece could align with 50 words of the whole.
+        passage = [f"word{size}x{place}" for place in range(60)]
+        pieces = [passage[start : start + size] for start in [*range(0, 60 - size, 4), 60 - size]]
+        texts += [*pieces, passage, *pieces, passage, *pieces, passage]
+    texts = [embedded(text, n, n % 7) for n, text in enumerate(texts)]
+    first_seen, repeated = {}, set()
+    for n, words in enumerate(texts):
+        for start in range(len(words) - 49):
+            if first_seen.setdefault(tuple(words[start : start + 50]), n) < n:
+                repeated |= {(n, place) for place in range(start, start + 50)}
+    found = PassageFinder().passages(documents_of(spark, texts)).collect()
+    cut = {(row.doc_id, at) for row in found for at in range(row.start, row.end)}
+    assert len(cut) == len(repeated) == 30 * 2 * 60
+    assert cut == repeated
+    for row in found:
+        origin = texts[row.origin_id][row.origin_start : row.origin_end]
+        assert row.origin_id < row.doc_id and texts[row.doc_id][row.start : row.end] == origin
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8])
+def test_each_place_of_a_common_seed_gets_the_first_that_aligns_with_it(similarity):
+    around, chance = Surroundings(2, 8, 13, similarity), np.random.default_rng(0)
+    codes = chance.integers(1, 30, (12, around.width), np.uint32)[chance.integers(12, size=90)]
+    codes[:, 6:12] = range(1, 7)
+    for row in codes:
+        for side in row[7::-1], row[10:]:
+            place = chance.integers(8)
+            side[place:] = np.roll(side[place:], chance.integers(-1, 2))
+            side[chance.integers(8)] = chance.integers(1, 30)
+            side[chance.integers(4, 20) :] = 0
+    rows = codes.tolist()
+
+    def ends(one: list[int], other: list[int]) -> list[tuple[int, int, int]]:
+        equal = [(x + 1, y + 1) for x, y in product(range(8), range(8)) if one[x] == other[y] != 0]
+        return [(x, y, levenshtein(one[:x], other[:y])) for x, y in [(0, 0), *equal]]
+
+    def alike(one: list[int], other: list[int]) -> bool:
+        both = product(ends(one[7::-1], other[7::-1]), ends(one[10:], other[10:]))
+        return any(
+            x >= 13 and edits <= (1 - similarity) * max(x, y) + 1e-9
+            for x, y, edits in (map(sum, zip(*sides, (2, 2, 0))) for sides in both)
+        )
+
+    expected = {n: m for n in range(90) for m in reversed(range(n)) if alike(rows[n], rows[m])}
+    found = around.passages(np.zeros(90, int), np.arange(90), np.ones(90, bool), codes)
+    found = np.hstack(list(found)).T.tolist()
+    assert sorted((n, m) for n, m, *_ in found) == sorted(expected.items())
+    for n, m, start, end, origin_start, origin_end, edits in found:
+        origin = rows[m][8 + origin_start : 8 + origin_end]
+        assert levenshtein(rows[n][8 + start : 8 + end], origin) <= edits
