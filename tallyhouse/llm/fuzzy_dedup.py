@@ -1,9 +1,9 @@
 """Removing passages that nearly repeat an earlier document, by seeding, chaining and aligning.
 
-1. Seeds are runs of five words, thinned to the minimisers of short windows. In a large corpus most
-   of those have occurred before by chance, so a few long seeds are taken as well.
+1. Every run of four words is a seed, as 50 words that are 80 % alike always share one. In a large
+   corpus most of those have occurred before by chance, so a few long seeds are taken as well.
 2. Each seed is joined to its first place in the corpus. That is one match per seed, however many
-   documents share it, and it leads every copy of a passage to the one that stays.
+   documents share it, and it leads most copies of a passage to the one that stays.
 3. The matches between two documents are chained where they ascend in both.
 4. Each chain fetches the words that it spans from both documents, and is aligned and extended.
 5. A first place may hold only a piece of a passage. So each seed that no passage covers yet is
@@ -47,14 +47,15 @@ class PassageFinder:
 
     Two passages are alike if their word edits are at most ``1 - similarity`` times the words of
     the longer. Words lie between ASCII whitespace and are compared as written, by 32-bit hashes.
-    Any ``window_words`` equal words share a seed, and shorter runs often do. A chain goes on over
-    at most ``max_gap`` words without a seed, and is extended by as many at its ends. Any
-    ``min_words`` equal words also share a long seed, which is enough for a chain by itself.
+    Any ``seed_words`` equal words are a seed, and seeds in step form one match if they are at most
+    ``window_words`` apart. A chain goes on over at most ``max_gap`` words without a seed, and is
+    extended by as many at its ends. Any ``min_words`` equal words also share a long seed, which is
+    enough for a chain by itself.
     """
 
     min_words: int = 50
     similarity: float = 0.8
-    seed_words: int = 5
+    seed_words: int = 4
     window_words: int = 11
     max_gap: int = 50
 
@@ -174,7 +175,7 @@ class PassageFinder:
 
     def _seeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Short seeds are even numbers, and long seeds odd ones."""
-        kinds = (self.seed_words, self.window_words), (self.long_seed_words, self.min_words)
+        kinds = (self.seed_words, self.seed_words), (self.long_seed_words, self.min_words)
         for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
             words = Words(rows["text"])
             for is_long, (size, window) in enumerate(kinds):
@@ -221,7 +222,7 @@ class PassageFinder:
                 yield pa.record_batch(list(map(list, zip(*found))), schema=_CHAIN)
 
     def _corners(self, matches: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int]]]:
-        """Seeds that all lie within one window are a common phrase, and no sign of a passage."""
+        """Seeds that all lie within one window are left to ``_from_all_places`` to align."""
 
         def wide(first: int, last: int) -> bool:
             end = matches[last][0] + matches[last][2] + self.seed_words

@@ -167,3 +167,24 @@ def test_each_place_of_a_common_seed_gets_the_first_that_aligns_with_it(similari
     for n, m, start, end, origin_start, origin_end, edits in found:
         origin = rows[m][8 + origin_start : 8 + origin_end]
         assert levenshtein(rows[n][8 + start : 8 + end], origin) <= edits
+
+
+def test_passages_just_similar_enough_are_all_found(spark):
+    texts, lengths = [], []
+    for length in range(50, 101):
+        inner, chance = range(1, length - 1), random.Random(length)
+        evenly = [inner[step - 2 :: step] for step in (5, 6, 7)]
+        for replaced in *evenly, chance.sample(inner, length // 5):
+            passage = [f"word{len(texts)}x{place}" for place in range(length)]
+            copy = [f"new{word}" if at in replaced else word for at, word in enumerate(passage)]
+            texts += [embedded(passage, len(texts), 20), embedded(copy, len(texts) + 1, 20)]
+            lengths.append(length)
+    result = PassageFinder().remove(documents_of(spark, texts)).orderBy("doc_id").collect()
+    assert [row.removed_words >= 50 for row in result] == [False, True] * len(lengths)
+    assert sum(row.removed_words for row in result) > 0.95 * sum(lengths)
+    for row, words in zip(result, texts):
+        for found in row.passages:
+            own = words[found.start : found.end]
+            origin = texts[found.origin_id][found.origin_start : found.origin_end]
+            assert 20 <= found.start and found.end <= len(words) - 20
+            assert levenshtein(own, origin) <= found.edits <= 0.2 * max(len(own), len(origin))
