@@ -1,8 +1,9 @@
 """Scoring texts by a hashed maximum-entropy language model that is trained on the cluster.
 
 Tokens are the words of a text with A to Z in lower case, followed by one end. All of them are
-counted exactly. The most frequent are the symbols of the model. The others share one last class,
-within which a token's probability follows its count plus one; unseen tokens count as one token.
+counted exactly. The most frequent are the symbols of the model. The others are spread over many
+classes by prefix and hash, within which a token's probability follows its count plus one; unseen
+tokens count as one token. Histories tell all tokens apart, however rare.
 
 Training mixes parameters iteratively (McDonald, Hall and Mann, NAACL 2010). In each phase, every
 task follows the gradient through its share of that phase's texts, and the tasks' changes to each
@@ -22,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import lists, spread, structs
+from tallyhouse.llm.arrays import columns_of, lists, mix, spread, structs
 from tallyhouse.llm.maxent import OPTIONS, MaxEnt
-from tallyhouse.llm.words import blocks, text_function
+from tallyhouse.llm.words import blocks, span_hashes, text_function
 from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.scratch import materialize
 
@@ -33,8 +34,9 @@ PARTITIONS_PER_TASK = 16
 SHARDS = 256
 # A task adds up the counts of about this many tokens before it passes them on.
 COUNTED_AT_ONCE = 1 << 20
+CLASSES_PER_PREFIX = 64
 
-_ENDINGS = pa.array(["", *string.punctuation])
+_ENDINGS = np.uint64([byte * (chr(byte) in string.punctuation) for byte in range(256)])
 _CHANGES = "shard long, updates binary, change binary"
 _SCORED = """n_tokens long, n_frequent long, frequent_logs double, gain double,
     rare array<string>"""
@@ -48,6 +50,7 @@ class LanguageModel:
     train_tokens: int
     distinct_tokens: int
     frequent: pa.Table
+    rare_classes: np.ndarray
     maxent: MaxEnt
 
     @classmethod
@@ -56,7 +59,8 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from every ``text``, where null is empty, in a table of ``2 ** table_bits`` rows.
 
-        Only that table and the ``symbols`` most frequent tokens ever leave the executors.
+        Only that table, the ``symbols`` most frequent tokens and a count for each class of the
+        others ever leave the executors.
         """
         texts = documents.select("text")
         counted = texts.mapInArrow(_token_counts, "token string, count long")
@@ -65,15 +69,15 @@ class LanguageModel:
         # In alphabetical order, the tokens of a class tend to share a stem and a language.
         frequent = _most_frequent(vocabulary, symbols).sort_by("token").combine_chunks()
         smoothed = frequent["count"].to_numpy() + 1
-        rest = (total or 0) + distinct + 1 - smoothed.sum()
+        rare_classes, rest = _rare_classes(vocabulary, frequent)
         maxent = MaxEnt.untrained(np.append(smoothed, rest), table_bits)
 
         cores = documents.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, texts.rdd.getNumPartitions() // PARTITIONS_PER_TASK)
         for phase in range(phases):
             some = texts.where(F.pmod(F.xxhash64("text"), phases) == phase).coalesce(tasks)
-            maxent = _trained(maxent, frequent, some)
-        return cls(vocabulary, total or 0, distinct, frequent, maxent)
+            maxent = _trained(maxent, frequent, rare_classes, some)
+        return cls(vocabulary, total or 0, distinct, frequent, rare_classes, maxent)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -82,7 +86,8 @@ class LanguageModel:
         add-one unigram model. ``n_known`` counts the tokens seen in training. A null or empty
         text is just an end. Rows are scored one by one, whether their ids repeat or are null.
         """
-        scored = text_function(partial(_scores, self.maxent, self.frequent), _SCORED)("text")
+        scores = partial(_scores, self.maxent, self.frequent, self.rare_classes)
+        scored = text_function(scores, _SCORED)("text")
         rows = documents.select("doc_id", scored.alias("scored")).select("doc_id", "scored.*")
         rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
         rare = rows.select("row", F.explode("rare").alias("token"))
@@ -122,17 +127,63 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(ended)))
 
 
-def _symbols(tokens: pa.ListArray, frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts, and how many each text has.
+def _spellings(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each token: its hash, its closing punctuation, and the class it has if it is rare.
 
-    Rare tokens follow the frequent ones, numbered by their closing punctuation. So a history still
-    knows that one of them ended a sentence or a clause.
+    Classes go by the first two bytes and then by the hash, so that neighbours start alike.
     """
-    found = pc.index_in(tokens.flatten(), frequent["token"])
-    endings = pc.utf8_slice_codeunits(tokens.flatten().filter(found.is_null()), -1)
+    data = np.frombuffer(bytes(tokens.buffers()[2] or b"") + bytes(2), np.uint8)
+    width = np.int64 if pa.types.is_large_string(tokens.type) else np.int32
+    bounds = np.frombuffer(tokens.buffers()[1] or b"", width)[tokens.offset :][: len(tokens) + 1]
+    starts, ends, sizes = bounds[:-1], bounds[1:], np.diff(bounds)
+    hashes = mix(span_hashes(data, starts, ends) + sizes.astype(np.uint64))
+    first, second = (data[starts + at].astype(np.int64) * (sizes > at) for at in (0, 1))
+    lots = (hashes % CLASSES_PER_PREFIX).view(np.int64)
+    classes = (first * OPTIONS + second % OPTIONS) * CLASSES_PER_PREFIX + lots
+    return hashes, _ENDINGS[data[ends - 1]] * (sizes > 0), classes
+
+
+def _class_masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        _, _, classes = _spellings(batch["token"])
+        yield pa.record_batch({"class": classes, "mass": pc.add(batch["count"], 1)})
+
+
+def _rare_classes(vocabulary: DataFrame, frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The classes that hold rare tokens, at least one, and their counts plus one per token.
+
+    The count of one that unseen tokens have is shared among the classes.
+    """
+    masses = vocabulary.mapInArrow(_class_masses, "class long, mass long")
+    masses = masses.groupBy("class").agg(F.sum("mass")).toArrow().sort_by("class")
+    classes, rest = (column.to_numpy().copy() for column in masses.columns)
+    for batch in _class_masses(frequent.to_batches()):
+        own, mass = columns_of(batch, "class", "mass")
+        np.subtract.at(rest, np.searchsorted(classes, own), mass)
+    if not rest.any():
+        return np.zeros(1, np.int64), np.ones(1)
+    return classes[rest > 0], rest[rest > 0] + 1 / np.count_nonzero(rest)
+
+
+def _symbols(
+    tokens: pa.ListArray, frequent: pa.Table, rare_classes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols of all texts, how many each text has, and what histories know of each.
+
+    The classes of rare tokens follow the frequent ones. A history knows every token itself, and
+    its closing punctuation, which tells even of an unseen one that it ended a sentence or a clause.
+    """
+    flat = tokens.flatten()
+    found = pc.index_in(flat, frequent["token"])
     symbols = found.fill_null(len(frequent)).to_numpy().astype(np.int64)
-    symbols[symbols == len(frequent)] += pc.index_in(endings, _ENDINGS).fill_null(0).to_numpy()
-    return symbols, tokens.value_lengths().to_numpy().astype(np.int64)
+    rare = np.flatnonzero(symbols == len(frequent))
+    spelled = pa.concat_arrays([*frequent["token"].cast(flat.type).chunks, flat.take(rare)])
+    hashes, endings, classes = _spellings(spelled)
+    rows = symbols.copy()
+    rows[rare] += np.arange(len(rare))
+    symbols[rare] += np.searchsorted(rare_classes[:-1], classes[len(frequent) :])
+    context = np.array([hashes.take(rows), endings.take(rows)])
+    return symbols, tokens.value_lengths().to_numpy().astype(np.int64), context
 
 
 def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
@@ -153,10 +204,12 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield counted(held)
 
 
-def _trained(maxent: MaxEnt, frequent: pa.Table, texts: DataFrame) -> MaxEnt:
+def _trained(
+    maxent: MaxEnt, frequent: pa.Table, rare_classes: np.ndarray, texts: DataFrame
+) -> MaxEnt:
     """The model after one phase. The table is averaged shard by shard, on the executors."""
     averaged = (
-        texts.mapInArrow(partial(_changes, maxent, frequent), _CHANGES)
+        texts.mapInArrow(partial(_changes, maxent, frequent, rare_classes), _CHANGES)
         .repartition("shard")
         .mapInArrow(_averaged, "shard long, change binary")
     )
@@ -167,12 +220,13 @@ def _trained(maxent: MaxEnt, frequent: pa.Table, texts: DataFrame) -> MaxEnt:
 
 
 def _changes(
-    start: MaxEnt, frequent: pa.Table, batches: Iterator[pa.RecordBatch]
+    start: MaxEnt, frequent: pa.Table, rare_classes: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    own = replace(start, weights=start.weights.copy())
+    own = MaxEnt.with_copy_of(start.classes, start.weights)
     updates = np.zeros(len(own.weights), np.float32)
     for texts in _text_blocks(batches):
-        own.learn(*_symbols(_tokens(texts), frequent), updates)
+        symbols, lengths, context = _symbols(_tokens(texts), frequent, rare_classes)
+        own.learn(symbols, lengths, updates, context)
     if updates.any():
         change = (own.weights - start.weights).astype(np.float16)
         parts = {"updates": updates, "change": change}
@@ -195,15 +249,17 @@ def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"shard": [shard], "change": [change.tobytes()]})
 
 
-def _scores(maxent: MaxEnt, frequent: pa.Table, texts: pa.Array) -> pa.StructArray:
+def _scores(
+    maxent: MaxEnt, frequent: pa.Table, rare_classes: np.ndarray, texts: pa.Array
+) -> pa.StructArray:
     tokens = _tokens(texts)
-    symbols, lengths = _symbols(tokens, frequent)
+    symbols, lengths, context = _symbols(tokens, frequent, rare_classes)
     owners, rare = spread(lengths)[0], symbols >= len(frequent)
     logs = np.log10(np.append(frequent["count"].to_numpy(), 0) + 1)
     return structs(
         n_tokens=lengths,
         n_frequent=np.bincount(owners[~rare], minlength=len(texts)),
         frequent_logs=np.bincount(owners, logs.take(symbols, mode="clip"), len(texts)),
-        gain=maxent.gains(symbols, lengths),
+        gain=maxent.gains(symbols, lengths, context),
         rare=lists(owners[rare], tokens.flatten().filter(rare), len(texts)),
     )

@@ -16,13 +16,16 @@ import numpy as np
 from tallyhouse.llm.arrays import changes, mix, offsets, run_bounds, spread
 
 OPTIONS = 16
-# How far back the symbols of each feature lie: a bigram, a trigram and two skip-grams.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# A history knows each place in two ways: by its exact token, and by a kind that many tokens share.
+TOKEN, KIND = 0, 1
+# What each feature looks at, and how far back: a bigram, a trigram, two skip-grams and a back-off.
+FEATURES = ((TOKEN, (1,)), (TOKEN, (1, 2)), (TOKEN, (2,)), (TOKEN, (3,)), (KIND, (1,)))
 BATCH_SYMBOLS = 2048
 # A row's step falls from FIRST_STEP towards STEP_SCALE divided by the times that it was updated.
 FIRST_STEP = 0.05
 STEP_SCALE = 4.0
 LARGEST_LOGIT = 30.0
+CACHE_LINE_BYTES = 64
 
 _RUNNING_SUMS = np.tri(OPTIONS, dtype=np.float32)
 
@@ -43,7 +46,7 @@ class Classes:
     @classmethod
     def of(cls, counts: np.ndarray) -> "Classes":
         """Bin neighbouring symbols by frequency, so that frequent ones take few choices."""
-        upto, shares, steps = offsets(counts), [], []
+        upto, shares, steps = np.append(0, np.cumsum(counts)), [], []
         ranges = [(0, len(counts))]
         for parent, (low, high) in enumerate(ranges):
             total, cuts = upto[high] - upto[low], np.arange(low, high + 1)
@@ -75,7 +78,8 @@ class Choices:
 class MaxEnt:
     """With all ``weights`` at zero, this is the unigram model of the frequencies in ``classes``.
 
-    Symbols beyond the last are predicted as the last, but stay apart as part of a history.
+    Several tokens may share a symbol. They stay apart in histories if ``context`` has the token
+    and the kind of each place, as two rows of numbers. Without it, the symbols serve as both.
     """
 
     classes: Classes
@@ -85,18 +89,37 @@ class MaxEnt:
     def untrained(cls, counts: np.ndarray, table_bits: int) -> "MaxEnt":
         return cls(Classes.of(counts), np.zeros((1 << table_bits, OPTIONS), np.float32))
 
-    def gains(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    @classmethod
+    def with_copy_of(cls, classes: Classes, weights: np.ndarray) -> "MaxEnt":
+        """Rows are read at random, so each is laid within one cache line rather than across two."""
+        room = np.empty(weights.nbytes + CACHE_LINE_BYTES, np.uint8)
+        aligned = np.ndarray(weights.shape, np.float32, room, -room.ctypes.data % CACHE_LINE_BYTES)
+        aligned[:] = weights
+        return cls(classes, aligned)
+
+    def __reduce__(self):
+        return self.with_copy_of, (self.classes, self.weights)
+
+    def gains(
+        self, symbols: np.ndarray, lengths: np.ndarray, context: np.ndarray | None = None
+    ) -> np.ndarray:
         """Per sequence, its log10 probability less that under the unigram model."""
         owners, _ = spread(lengths)
         gains = np.zeros(len(lengths))
-        for choices in self._batches(symbols, lengths):
+        for choices in self._batches(symbols, lengths, context):
             logits, odds = self._softmax(choices)
             chosen = logits.take(np.arange(0, logits.size, OPTIONS) + choices.options)
             gained = chosen - np.log(odds @ _RUNNING_SUMS[-1])
             gains += np.bincount(owners[choices.places], gained, len(lengths))
         return gains / math.log(10)
 
-    def learn(self, symbols: np.ndarray, lengths: np.ndarray, updates: np.ndarray) -> None:
+    def learn(
+        self,
+        symbols: np.ndarray,
+        lengths: np.ndarray,
+        updates: np.ndarray,
+        context: np.ndarray | None = None,
+    ) -> None:
         """Follow the gradient of each batch, counting in ``updates`` how often each row moved.
 
         A choice's gradient takes from all other options their probability, and gives it to the
@@ -104,9 +127,8 @@ class MaxEnt:
         and moves a row in two places instead of all.
         """
         random = np.random.default_rng(symbols.sum())
-        # Unpickling gives an array a copy of its dtype, for which numpy's scatter has no fast path.
-        weights = self.weights.view(np.float32).ravel()
-        for choices in self._batches(symbols, lengths):
+        weights = self.weights.ravel()
+        for choices in self._batches(symbols, lengths, context):
             _, odds = self._softmax(choices)
             observed = np.arange(0, odds.size, OPTIONS) + choices.options
             own = odds.take(observed)
@@ -133,12 +155,15 @@ class MaxEnt:
         odds *= self.classes.shares.take(choices.parents, axis=0)
         return logits, odds
 
-    def _batches(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[Choices]:
-        classes, histories = self.classes, _histories(symbols, lengths)
+    def _batches(
+        self, symbols: np.ndarray, lengths: np.ndarray, context: np.ndarray | None
+    ) -> Iterator[Choices]:
+        context = np.array([symbols, symbols]) if context is None else context
+        classes, histories = self.classes, _histories(context, lengths)
         shift = 65 - len(self.weights).bit_length()
         multipliers = mix(np.arange(1, len(classes.shares) + 1, dtype=np.uint64)) | 1
         for start in range(0, len(symbols), BATCH_SYMBOLS):
-            some = np.minimum(symbols[start : start + BATCH_SYMBOLS], len(classes.bounds) - 2)
+            some = symbols[start : start + BATCH_SYMBOLS]
             first = classes.bounds[some]
             places, level = spread(classes.bounds[some + 1] - first)
             steps = first.take(places) + level
@@ -150,14 +175,14 @@ class MaxEnt:
             yield Choices(places, parents, classes.options.take(steps), rows.view(np.int64))
 
 
-def _histories(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _histories(context: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A hash for each feature and place. Before its start, a sequence has a symbol of its own."""
     _, place = spread(lengths)
-    numbered = (symbols + 1).astype(np.uint64)
-    histories = np.empty((len(FEATURES), len(symbols)), np.uint64)
-    for feature, distances in enumerate(FEATURES):
+    numbered = (context + 1).astype(np.uint64)
+    histories = np.empty((len(FEATURES), len(place)), np.uint64)
+    for feature, (view, distances) in enumerate(FEATURES):
         history = np.uint64(feature + 1) << 48
         for distance in distances:
-            history = mix(history + np.roll(numbered, distance) * (place >= distance))
+            history = mix(history + np.roll(numbered[view], distance) * (place >= distance))
         histories[feature] = history
     return histories

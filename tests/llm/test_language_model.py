@@ -5,9 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.language_model import LanguageModel
+from tallyhouse.llm.language_model import LanguageModel, _symbols
 from tallyhouse.llm.maxent import MaxEnt
 from tests.llm.corpora import TEXTS, documents_of, odd_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
@@ -67,3 +68,24 @@ def test_no_training_texts_and_no_documents(spark):
     model = LanguageModel.fit(frame(spark, [], TEXTS), table_bits=8)
     assert rows_of(model.score(documents_of(spark, ["a b"]))) == [(0, 3, 0, 0.0, 0.0)]
     assert model.score(frame(spark, [], TEXTS)).collect() == []
+
+
+def test_rare_words_predict_and_are_predicted_by_each_other(spark):
+    def text(seed: int) -> list[str]:
+        numbers = random.Random(seed).choices(range(40), k=30)
+        return [word for number in numbers for word in ("the", f"left{number}", f"right{number}")]
+
+    training = documents_of(spark, map(text, range(600)))
+    model = LanguageModel.fit(training, symbols=1, table_bits=14)
+    words = text(2000)
+    words[2::3] = words[2::3][::-1]
+    unseen = documents_of(spark, [text(2000), words])
+    natural, swapped = model.score(unseen).orderBy("doc_id").collect()
+    assert natural.base_score == pytest.approx(swapped.base_score)
+    assert swapped.score < natural.score - 20
+
+    tokens, counts = model.vocabulary.toArrow().combine_chunks().to_batches()[0].columns
+    alone = pa.ListArray.from_arrays(range(len(tokens) + 1), tokens)
+    gains = model.maxent.gains(*_symbols(alone, model.frequent, model.rare_classes))
+    chances = (counts.to_numpy() + 1) / (model.train_tokens + model.distinct_tokens + 1)
+    assert (10**gains * chances).sum() == pytest.approx(1, abs=1e-4)
