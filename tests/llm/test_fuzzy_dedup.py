@@ -188,3 +188,39 @@ def test_passages_just_similar_enough_are_all_found(spark):
             origin = texts[found.origin_id][found.origin_start : found.origin_end]
             assert 20 <= found.start and found.end <= len(words) - 20
             assert levenshtein(own, origin) <= found.edits <= 0.2 * max(len(own), len(origin))
+
+
+def test_waves_and_buckets_change_no_passage(spark, monkeypatch):
+    passages = [[f"word{n}x{place}" for place in range(60)] for n in range(4)]
+    texts = [text for words in passages for text in (words[:40], words[20:], words, words)]
+    waves, earliest = [], PassageFinder._earliest
+
+    def counting(finder, places, documents):
+        waves.append(places.count())
+        return earliest(finder, places, documents)
+
+    monkeypatch.setattr(PassageFinder, "_earliest", counting)
+    monkeypatch.setattr(fuzzy_dedup, "BUCKET_BYTES", 2000)
+    monkeypatch.setattr(fuzzy_dedup, "LEAST_WAVE_BYTES", 100_000)
+    found = PassageFinder().passages(documents_of(spark, texts))
+    assert rows_of(found) == [(4 * n + 3, 4 * n + 2, 0, 60, 0, 60, 0) for n in range(4)]
+    assert len(waves) > 1 and max(waves) < 0.7 * sum(waves)
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.9])
+def test_the_seeds_of_a_passage_are_crowded_on_both_sides(similarity):
+    around, chance = Surroundings(4, 50, 50, similarity), random.Random(0)
+    for _ in range(500):
+        own = list(range(chance.randint(50, 80)))
+        other, step = own.copy(), round(1 / (1 - similarity))
+        edits = len(own) // step
+        for at in sorted(chance.choice([own[3::step][:edits], chance.sample(own, edits)]))[::-1]:
+            other[at : at + 1] = chance.choice([[], [-1], [-1, at]])
+        grams = [[tuple(text[at : at + 4]) for at in range(len(text) - 3)] for text in (own, other)]
+        for one, two in grams, grams[::-1]:
+            assert around.crowded(np.flatnonzero([gram in two for gram in one])).all()
+
+
+def test_scattered_seeds_are_not_crowded():
+    places = np.array([0, *range(200, 206), *range(400, 407), *range(600, 900, 8)])
+    assert places[Surroundings(4, 50, 50, 0.8).crowded(places)].tolist() == list(range(400, 407))
