@@ -38,31 +38,35 @@ def daily_overview(
 
 def order_status(lines: DataFrame, shipments: DataFrame, returns: DataFrame) -> DataFrame:
     """One row per order in any fact: what was bought, how it shipped, whether it came back."""
-    bought = lines.select(
-        ORDER, "seq_no", "transaction_date", "quantity", "unit_price_currency", "net_amount"
+    currency = F.col("unit_price_currency")
+    in_one_currency = (F.count(currency) == F.count("seq_no")) & (
+        F.min(currency) == F.max(currency)
     )
-    shipped = shipments.groupBy(ORDER, "carrier").agg(F.count("*").alias("shipments"))
-    returned = returns.select(ORDER, "return_days", F.lit(True).alias("is_return"))
-    events = bought.unionByName(shipped, True).unionByName(returned, True)
-
-    line_count, currency = F.count("seq_no"), F.col("unit_price_currency")
-    in_one_currency = (F.count(currency) == line_count) & (F.min(currency) == F.max(currency))
-    status = (
-        F.when(line_count == 0, "unknown_order")
-        .when(F.count("is_return") > 0, "returned")
-        .when(F.count("shipments") > 0, "shipped")
-        .otherwise("open")
-    )
-    return events.groupBy(ORDER).agg(
+    # The least and greatest of a text need sorted rows, which deduplicated lines are already.
+    bought = lines.groupBy(ORDER).agg(
         F.min("transaction_date").alias("order_date"),
-        line_count.alias("line_count"),
+        F.count("seq_no").alias("line_count"),
         F.sum("quantity").alias("units"),
         F.when(in_one_currency, F.min(currency)).alias("currency"),
         F.when(in_one_currency, F.sum("net_amount")).alias("net_amount"),
-        F.coalesce(F.sum("shipments"), F.lit(0)).alias("shipment_count"),
-        F.count("carrier").alias("carrier_count"),
-        F.max("return_days").alias("return_days"),
-        status.alias("status"),
+    )
+    shipped = shipments.groupBy(ORDER).agg(
+        F.count("*").alias("shipment_count"), F.count_distinct("carrier").alias("carrier_count")
+    )
+    returned = returns.groupBy(ORDER).agg(
+        F.max("return_days").alias("return_days"), F.lit(True).alias("is_return")
+    )
+    status = (
+        F.when(F.col("line_count") == 0, "unknown_order")
+        .when(F.col("is_return"), "returned")
+        .when(F.col("shipment_count") > 0, "shipped")
+        .otherwise("open")
+    )
+    return (
+        bought.join(shipped.join(returned, ORDER, "full"), ORDER, "full")
+        .fillna(0, subset=["line_count", "shipment_count", "carrier_count"])
+        .withColumn("status", status)
+        .drop("is_return")
     )
 
 

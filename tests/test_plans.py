@@ -106,3 +106,9 @@ def test_with_large_tables_every_join_is_a_shuffled_equi_join(
     monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 0)
     operators = " ".join(operators_of(plan_of(report(spark, sample_archive))))
     assert not re.search("Broadcast|Cartesian|Python", operators)
+
+
+def test_lines_are_summed_by_order_in_the_sort_that_deduplicated_them(spark, sample_archive):
+    operators = operators_of(plan_of(reports.order_fulfilment(spark, sample_archive)))
+    task = " ".join(operators[: operators.index("SortAggregate")]).rpartition("Exchange")[2]
+    assert task.split().count("Sort") == 1 and "Union" not in task
