@@ -27,6 +27,8 @@ from tallyhouse.sources.versions import COMPACTED, ORIGIN, Commit, Versions
 PRUNE_ABOVE_BYTES = 256 << 20
 # Up to this many keys of a batch, or stretches of keys, are broadcast, as 8-byte hashes.
 BROADCAST_KEYS = 2_000_000
+# Up to this many whole keys are broadcast where that spares the rows of a large table a shuffle.
+BROADCAST_WHOLE_KEYS = 500_000
 # Compaction aims for large files, but for smaller ones where that would leave cores idle.
 FILE_BYTES, LEAST_FILE_BYTES = 256 << 20, 2 << 20
 
@@ -66,7 +68,8 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the table now, or as of a version. Later writes don't affect the frame."""
-        return self._rows(self.commit(version))
+        commit = self.commit(version)
+        return self._rows(commit, count_endings=commit.size > PRUNE_ABOVE_BYTES)
 
     def stored_rows(self, version: int | None = None) -> DataFrame:
         """All rows that a read goes through, ended ones included, with the ``file`` of each."""
@@ -152,11 +155,13 @@ class Table:
         batch: Batch | None = None,
         *,
         covers: Callable[[DataFrame], DataFrame] | None = None,
+        rereadable: bool = False,
     ) -> None:
         """Upsert rows by key, creating the table if need be.
 
         ``covers`` picks the stored rows for which ``rows`` is the whole truth: those of them
-        whose key isn't in ``rows`` are deleted.
+        whose key isn't in ``rows`` are deleted. ``rereadable`` says that reading ``rows`` twice
+        is cheap and gives the same keys, so that no working copy of them is needed.
         """
         if self.holds(batch):
             return
@@ -168,10 +173,16 @@ class Table:
 
         rows = widen_to(rows, base.columns)
         commit = replace(base.following(rows.schema, batch), **keyed)
-        if covers is not None or base.size > PRUNE_ABOVE_BYTES:
+        is_large = base.size > PRUNE_ABOVE_BYTES
+        if covers is not None or (is_large and not rereadable):
             # The batch is needed several times, and may be costly to compute.
             rows, rule = materialize(rule.winners(rows)), replace(rule, deduplicated=True)
-        stored, staged = self.read_around(rows, rule.keys), self.versions.staging()
+        if is_large:
+            keys = rows.select(*rule.keys)
+            stored = self._rivals(materialize(keys) if rereadable else keys, rule)
+        else:
+            stored = self._rows(base)
+        staged = self.versions.staging()
         _write_changes(upsert.new_images(stored, rows, rule), commit, staged)
 
         # Whole stored rows are read only for the keys that turned out to be updated or gone.
@@ -180,7 +191,8 @@ class Table:
         if updates.exists():
             updated = self.spark.read.schema(commit.columns).parquet(updates.pattern)
             if self.preimages:
-                old_rows.append(upsert.preimages(stored, updated, rule))
+                around = self.read_around(updated, rule.keys) if is_large else stored
+                old_rows.append(upsert.preimages(around, updated, rule))
         if covers is not None:
             matched = rows if rule.sequence else updated
             gone = rule.join(covers(self._rows(base)), matched.select(*rule.keys), "left_anti")
@@ -211,14 +223,31 @@ class Table:
     def _base_for(self, batch: Batch | None) -> Commit | None:
         return self.versions.latest() if batch is None or batch.number > 0 else None
 
+    def _rivals(self, keys: DataFrame, rule: MergeRule) -> DataFrame:
+        """The key and sequence of at least those stored rows that a batch's ``keys`` match.
+
+        A batch with one row per key needs no shuffle of its own. Its matches are found by the keys
+        alone, so that its rows stay where they are if the matches are few.
+        """
+        sequence = [rule.sequence] if rule.sequence else []
+        stored = self.read_around(keys, rule.keys).select(*dict.fromkeys([*rule.keys, *sequence]))
+        if sequence and not rule.deduplicated:
+            return stored
+        return _broadcast_if_few(materialize(rule.join(stored, keys, "left_semi")))
+
     def _rows(
-        self, commit: Commit, by_key: Callable[[DataFrame], DataFrame] = lambda scan: scan
+        self,
+        commit: Commit,
+        by_key: Callable[[DataFrame], DataFrame] = lambda scan: scan,
+        count_endings: bool = False,
     ) -> DataFrame:
         rows = by_key(self._scan(commit, commit.image_folders))
         if commit.ending_folders:
             endings = by_key(self._scan(commit, commit.ending_folders)).select(
                 *commit.keys, F.col(COMMIT_VERSION).alias("_ended_in")
             )
+            if count_endings:
+                endings = _broadcast_if_few(endings)
             ended = F.col(COMMIT_VERSION) < F.col("_ended_in")
             rows = join_on(
                 rows, endings, commit.keys, "left_anti", null_safe=commit.null_safe, condition=ended
@@ -240,6 +269,10 @@ class Table:
         self.versions.publish_changes(commit, staged)
 
 
+def _broadcast_if_few(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= BROADCAST_WHOLE_KEYS else keys
+
+
 def _narrowest_stretch(wanted: DataFrame, key: Column) -> Column:
     """A key without as few of its low bits as leave few enough different values to broadcast."""
     stretches = [F.shiftright(key.cast("long"), bits) for bits in range(0, 64, 3)]

@@ -96,7 +96,7 @@ class FactJob:
             if self.fact.repeat_columns:
                 self._upsert_unless_resent(cleaned, batch)
             else:
-                self.table(SILVER).merge(cleaned, self.fact.silver_rule, batch)
+                self.table(SILVER).merge(cleaned, self.fact.silver_rule, batch, rereadable=True)
 
         source = bronze or self.table(BRONZE).change_stream(self.batch_bytes)
         counting = source.transform(self._counting)
@@ -122,7 +122,10 @@ class FactJob:
             elif deletes:
                 self._upsert_and_delete(rows, batch)
             else:
-                gold.merge(rows.drop(CHANGE_TYPE), self.fact.gold_rule, batch)
+                # One version of silver changes each key at most once.
+                is_unique = changes is None and _of_one_version(rows)
+                rule = replace(self.fact.gold_rule, deduplicated=is_unique)
+                gold.merge(rows.drop(CHANGE_TYPE), rule, batch, rereadable=True)
 
         source = changes or self.table(SILVER).change_stream(self.batch_bytes)
         catch_up(source.transform(derive), write, [gold], self._progress(GOLD))
@@ -193,6 +196,11 @@ class FactJob:
         return Progress(self.warehouse.checkpoints / layer / self.fact.name, listener, rules)
 
 
+def _of_one_version(changes: DataFrame) -> bool:
+    first, last = changes.agg(F.min(SOURCE_VERSION), F.max(SOURCE_VERSION)).first()
+    return first == last
+
+
 def _came_in(rows: DataFrame, deliveries: Collection[str]) -> Column:
     """Whether a row is from one of some deliveries, which the first field of its arrival names."""
     field = rows.schema[ARRIVAL].dataType[0]

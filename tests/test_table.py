@@ -85,6 +85,34 @@ def test_a_batch_is_computed_once(spark, updated_table):
     assert computed.value == updated_table.read().where("seq = 2").count() == 20
 
 
+def test_few_updates_are_joined_out_without_a_shuffle(updated_table, monkeypatch):
+    unshuffled = updated_table.read()
+    monkeypatch.setattr(table_module, "BROADCAST_WHOLE_KEYS", 10)
+    shuffled = updated_table.read()
+    assert ") Exchange" not in plan_of(unshuffled) and "Broadcast" not in plan_of(shuffled)
+    assert rows_of(unshuffled) == rows_of(shuffled) == [(n, n % 10 == 0) for n in range(10_000)]
+
+
+@pytest.mark.parametrize("deduplicated", [False, True])
+def test_of_a_rereadable_batch_only_the_keys_are_copied(table, rows, monkeypatch, deduplicated):
+    copied, materialize = set(), table_module.materialize
+
+    def recording(copy):
+        copied.update(copy.columns)
+        return materialize(copy)
+
+    monkeypatch.setattr(table_module, "PRUNE_ABOVE_BYTES", 0)
+    monkeypatch.setattr(table_module, "materialize", recording)
+    rule = MergeRule(("id",), "seq", deduplicated=deduplicated)
+    table.merge(rows((1, 1, "old"), (2, 1, "kept")), rule)
+    batch = rows((1, 2, None), (2, 0, "stale"), (3, 2, "new"), (None, 2, "keyless"))
+    table.merge(batch, rule, rereadable=True)
+    assert "value" not in copied
+    assert rows_of(table.read()) == [(1, 2, None), (2, 1, "kept"), (3, 2, "new")]
+    before = table.changes(kinds=["update_preimage"])
+    assert rows_of(before) == [(1, 1, "old", "update_preimage", 1)]
+
+
 def test_changes_and_earlier_versions_describe_each_upsert(table, rows):
     table.merge(rows((1, 1, "old"), (2, 1, "kept"), (None, 1, "keyless")), LATEST)
     first = table.read()
