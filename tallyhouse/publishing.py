@@ -71,14 +71,20 @@ def published_months(warehouse: Warehouse, place: Location) -> DataFrame:
         keys = commit.keys or commit.columns.names[:1]
         summed = F.col(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
         rows = _read_published(place / name, commit.columns)
-        return rows.groupBy(MONTH).agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(F.struct(*keys)).alias("key_count"),
-            F.sum(summed.cast("long")).alias("control_total"),
-            F.min("_metadata.file_name").alias("first_file"),
+        # Aggregating the file's name beside the keys would sort all rows and shuffle it with each.
+        keyed = rows.select(MONTH, *keys).distinct().groupBy(MONTH).agg(F.count("*").alias("keys"))
+        by_file = rows.groupBy(MONTH, F.col("_metadata.file_name").alias("file")).agg(
+            F.count("*").alias("rows"), F.sum(summed.cast("long")).alias("total")
         )
+        return by_file.unionByName(keyed, allowMissingColumns=True)
 
-    return labelled_union("table_name", {name: months(name) for name in PUBLISHED_TABLES})
+    counts = labelled_union("table_name", {name: months(name) for name in PUBLISHED_TABLES})
+    return counts.groupBy("table_name", MONTH).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("keys").alias("key_count"),
+        F.sum("total").alias("control_total"),
+        F.min("file").alias("first_file"),
+    )
 
 
 def _read_published(folder: Location, columns: StructType) -> DataFrame:
@@ -96,22 +102,37 @@ def _publish_months(
         return
     folder.make_folder()
     rows = business_columns(table.read(commit.version))
+    if folder.last_name(f"{MONTH}=") is None:
+        # With nothing to compare them to, all months are new.
+        _write_by_month(rows, staged)
+        names = [name for name in staged.names() if name.startswith(f"{MONTH}=")]
+    else:
+        touched = _touched_months(table, commit, receipts.last_name())
+        if changed := _changed_months(rows, folder, touched, is_summary):
+            _write_by_month(rows.where(_in_months(changed)), staged)
+        names = [f"{MONTH}={_NULL_IN_PATH if month is None else month}" for month in changed]
+    for name in names:
+        _swap(folder / name, staged / name, retired / name)
+    receipt.write_text("")
+
+
+def _changed_months(
+    rows: DataFrame, folder: Location, touched: Months | None, is_summary: bool
+) -> Months:
+    """Those of the ``touched`` months, or of all, whose published rows aren't ``rows``."""
     published = _read_published(folder, rows.schema)
-    if (touched := _touched_months(table, commit, receipts.last_name())) is not None:
+    if touched is not None:
         rows = rows.where(_in_months(touched))
         published = published.where(any_of(F.col(MONTH).eqNullSafe(month) for month in touched))
     rows = rows.withColumn(MONTH, _month())
     sides = labelled_union("side", {"gold": rows, "published": published})
-    changed = _months_of(_unequal_totals(sides) if is_summary else _unequal_digests(sides))
-    if changed:
-        # Rebalancing merges the rows of a small month into one file, and splits a large month.
-        laid_out = rows.where(_in_months(changed)).hint("rebalance", MONTH)
-        laid_out = laid_out.sortWithinPartitions(MONTH, "date_id")
-        laid_out.write.partitionBy(MONTH).parquet(staged.path)
-    for month in changed:
-        name = f"{MONTH}={_NULL_IN_PATH if month is None else month}"
-        _swap(folder / name, staged / name, retired / name)
-    receipt.write_text("")
+    return _months_of(_unequal_totals(sides) if is_summary else _unequal_digests(sides))
+
+
+def _write_by_month(rows: DataFrame, staged: Location) -> None:
+    # Rebalancing merges the rows of a small month into one file, and splits a large month.
+    laid_out = rows.withColumn(MONTH, _month()).hint("rebalance", MONTH)
+    laid_out.sortWithinPartitions(MONTH, "date_id").write.partitionBy(MONTH).parquet(staged.path)
 
 
 def _touched_months(table: Table, commit: Commit, receipt: str | None) -> Months | None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import on_days
 from tallyhouse.operators.rollup import IS_DOUBTFUL, Rollup
-from tallyhouse.operators.upsert import COMMIT_VERSION, MergeRule
+from tallyhouse.operators.upsert import CHANGE_TYPE, COMMIT_VERSION, MergeRule
 from tallyhouse.sources.file_stream import Batch, Stream
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.table import Table
@@ -23,7 +23,12 @@ def update_totals(source: Table, totals: Table, rollup: Rollup, progress: Progre
     def write(changes: DataFrame, batch: Batch | None) -> None:
         _apply(changes, source, totals, rollup, batch)
 
-    catch_up(source.change_stream(), write, [totals], progress)
+    def narrow(changes: DataFrame) -> DataFrame:
+        # A batch is read with all of its stream's columns, whichever of them it then uses.
+        needed = [*rollup.reads, CHANGE_TYPE, COMMIT_VERSION]
+        return changes.select(*needed) if rollup.reads else changes
+
+    catch_up(source.change_stream().transform(narrow), write, [totals], progress)
 
 
 def upsert_and_total(

@@ -5,15 +5,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tallyhouse import loading
+from tallyhouse import loading, publishing
 from tallyhouse.bookkeeping import with_provenance
 from tallyhouse.layers.facts import CORRECTED_ITEMS, RETURNS, SHIPMENTS
 from tallyhouse.publishing import publish_gold
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.replay import RowReplay
 from tallyhouse.streaming.fact_job import FactJob
+from tallyhouse.warehouse import GOLD
 from tests.archives import day, write_archive
-from tests.support import in_order
+from tests.support import frame, in_order
 
 
 def files_by_month(table: Path) -> dict[str, str]:
@@ -57,3 +58,13 @@ def test_corrections_rewrite_and_remove_only_their_months(spark, warehouse, fold
 
     job.rebuild()
     assert publish() == publications[-1]
+
+
+def test_a_first_publication_compares_no_rows(spark, warehouse, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "PUBLISHED_TABLES", ["order_items"])
+    monkeypatch.delattr(publishing, "_unequal_digests")
+    lines = frame(spark, [(20250109, 1), (20250209, 2), (None, 3)], "date_id int, quantity int")
+    warehouse.table(GOLD, "order_items").replace(lines)
+    publish_gold(warehouse, folder / "bi")
+    months = files_by_month(tmp_path / "bi" / "order_items")
+    assert months.keys() == {"202501", "202502", "__HIVE_DEFAULT_PARTITION__"}
