@@ -42,7 +42,13 @@ def read_exactly(text: Column, type_name: str) -> Column:
 def written_plainly(value: Column, type_name: str) -> Column:
     """A value as a feed would write it: numbers without an exponent or a needless fraction."""
     if type_name == "double":
-        return F.call_function("format_number", value, F.lit(_ALL_DIGITS))
+        # A number format is slow, and a cast gives the same digits wherever it needs no exponent.
+        is_ordinary = (F.abs(value) >= 1e-3) & (F.abs(value) < 1e7)
+        return (
+            F.when(is_ordinary & (value == F.rint(value)), value.try_cast("long").cast("string"))
+            .when(is_ordinary, value.cast("string"))
+            .otherwise(F.call_function("format_number", value, F.lit(_ALL_DIGITS)))
+        )
     return value.cast("string")
 
 

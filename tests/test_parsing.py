@@ -76,3 +76,17 @@ def test_stray_quotes_stay_as_text(spark):
 def test_a_very_long_quoted_field_is_read_whole(spark):
     field = 'say "hi", ' * 50_000
     assert applied(spark, split_fields, [csv_line([field, "end"])]) == [[field, "end"]]
+
+
+def test_numbers_are_written_without_an_exponent_or_a_needless_fraction(spark):
+    texts = ["0", "7", "-12.5", "0.001", "0.00099", "693.79", "0.30000000000000004", None]
+    texts += ["9999999", "9999999.5", "10000000", "12345678.25", "100000000000000000000"]
+    written = applied(spark, lambda x: parsing.written_plainly(x.cast("double"), "double"), texts)
+    assert written == texts
+
+
+def test_ordinary_numbers_need_no_number_format(spark, monkeypatch):
+    monkeypatch.setattr(parsing, "_ALL_DIGITS", "0.000")
+    texts = ["7", "-12.5", "693.79"]
+    written = applied(spark, lambda x: parsing.written_plainly(x.cast("double"), "double"), texts)
+    assert written == texts
