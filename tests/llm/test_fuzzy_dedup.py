@@ -224,3 +224,85 @@ def test_the_seeds_of_a_passage_are_crowded_on_both_sides(similarity):
 def test_scattered_seeds_are_not_crowded():
     places = np.array([0, *range(200, 206), *range(400, 407), *range(600, 900, 8)])
     assert places[Surroundings(4, 50, 50, 0.8).crowded(places)].tolist() == list(range(400, 407))
+
+
+def test_the_words_around_a_common_line_do_not_travel_once_for_each_seed(spark, monkeypatch):
+    line = [f"word{place}" for place in range(25)]
+    texts = [embedded(line, n, 60 + n) for n in range(30)]
+    sent, in_tiles = [], fuzzy_dedup.in_tiles
+
+    def counting(rows, slice_rows):
+        sent.extend(len(row.codes) // 4 for row in rows.collect())
+        return in_tiles(rows, slice_rows)
+
+    monkeypatch.setattr(fuzzy_dedup, "in_tiles", counting)
+    assert PassageFinder().passages(documents_of(spark, texts)).collect() == []
+    assert 0 < sum(sent) < 2 * sum(map(len, texts))
+
+
+def test_further_waves_fetch_no_texts(spark, monkeypatch):
+    words = [f"word{place}" for place in range(60)]
+    fetches, with_excerpts = [], fuzzy_dedup.with_excerpts
+
+    def counting(spans, documents, **options):
+        fetches.append(spans.columns)
+        return with_excerpts(spans, documents, **options)
+
+    monkeypatch.setattr(fuzzy_dedup, "with_excerpts", counting)
+    monkeypatch.setattr(fuzzy_dedup, "LEAST_WAVE_BYTES", 30_000)
+    found = PassageFinder().passages(documents_of(spark, [words[:40], words[20:], words, words]))
+    assert rows_of(found) == [(3, 2, 0, 60, 0, 60, 0)]
+    assert len(fetches) == 2
+
+
+def test_stutters_too_short_for_a_passage_are_not_aligned(monkeypatch):
+    around = Surroundings(4, 50, 50, 0.8)
+    codes = 2 + np.arange(45 * around.width, dtype=np.uint32).reshape(45, -1)
+    for length, row in enumerate(codes, 4):
+        row[50 : 50 + length] = 1
+    monkeypatch.setattr(Surroundings, "aligned", lambda *_: pytest.fail("aligned in vain"))
+    assert not list(around.passages(np.zeros(45, int), np.arange(45), np.ones(45, bool), codes))
+
+
+def variants(around: Surroundings, rows: int, lanes: int, vocabulary: int) -> np.ndarray:
+    """Rows that agree in their seeds, and are edited and cut short on both sides of them."""
+    chance, codes = random.Random(vocabulary), []
+    sides = [chance.choices(range(1, vocabulary), k=around.reach) for _ in range(2)]
+    for _ in range(rows):
+        left, right = (side[: chance.randrange(2 * around.reach)] for side in sides)
+        for side in left, right:
+            for _ in range(chance.randrange(around.reach // 3)):
+                at = chance.randrange(around.reach)
+                added = chance.choices(range(1, vocabulary), k=chance.randrange(3))
+                side[at : at + chance.randrange(3)] = added
+            side[:] = (side + [0] * around.reach)[: around.reach]
+        codes.append([*left[::-1], *range(1, around.seed_words + lanes), *right])
+    return np.array(codes, np.uint32)
+
+
+@pytest.mark.parametrize("similarity", [0.3, 0.5, 0.7, 0.8, 0.9, 1.0])
+@pytest.mark.parametrize("vocabulary", [3, 2**32])
+def test_the_screens_keep_every_pair_that_aligns(similarity, vocabulary):
+    around = Surroundings(4, 20, 20, similarity)
+    own, other = np.split(variants(around, 4000, 1, vocabulary), 2)
+    alike, _ = around.aligned(own, other)
+    assert 0 < len(alike) < len(own)
+    assert (around.share_words(own, other) & around.may_align(own, other))[alike].all()
+
+
+@pytest.mark.parametrize("vocabulary", [4, 2**32])
+def test_seeds_in_strips_get_the_passages_that_they_get_alone(vocabulary):
+    around, lanes, chance = Surroundings(4, 50, 50, 0.8), 5, np.random.default_rng(0)
+    codes, groups, ids = variants(around, 80, lanes, vocabulary), *np.divmod(np.arange(80) // 2, 20)
+    held = chance.random((80, lanes)) < 0.7
+    wanted = held & (chance.random(held.shape) < 0.7)
+    expected = []
+    for row, lane in np.argwhere(wanted):
+        others = np.flatnonzero(held[:, lane] & (groups == groups[row]) & (ids < ids[row]))
+        if len(others):
+            words = codes[:, lane : lane + around.width]
+            alike, spans = around.aligned(words[[row] * len(others)], words[others])
+            for other in others[alike[:1]]:
+                expected.append([row * lanes + lane, other * lanes + lane, *spans[:, 0]])
+    found = np.hstack(list(around.passages(groups, ids, wanted, codes, held)))
+    assert expected and sorted(found.T.tolist()) == expected
