@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.language_model import LanguageModel, _symbols
-from tallyhouse.llm.maxent import MaxEnt
+from tallyhouse.llm.maxent import STRETCH_SYMBOLS, MaxEnt
 from tests.llm.corpora import TEXTS, documents_of, odd_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -89,3 +89,33 @@ def test_rare_words_predict_and_are_predicted_by_each_other(spark):
     gains = model.maxent.gains(*_symbols(alone, model.frequent, model.rare_classes))
     chances = (counts.to_numpy() + 1) / (model.train_tokens + model.distinct_tokens + 1)
     assert (10**gains * chances).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_a_sequence_gains_the_same_wherever_it_stands_among_others():
+    symbols = np.random.default_rng(0).integers(300, size=7)
+    model = MaxEnt.untrained(np.arange(1, 301), table_bits=10)
+    model.weights[:] = np.random.default_rng(1).normal(size=model.weights.shape)
+    gains = model.gains(np.tile(symbols, STRETCH_SYMBOLS + 1), np.full(STRETCH_SYMBOLS + 1, 7))
+    assert gains == pytest.approx(model.gains(symbols, np.array([7]))[0], abs=1e-4)
+
+
+def test_rare_tokens_are_shuffled_many_to_a_row(spark, settings, monkeypatch):
+    def shuffled_rows(group: str) -> int:
+        tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(context.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+
+    monkeypatch.setattr("tallyhouse.operators.joins.BROADCAST_FILE_BYTES", 0)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    words = [f"w{number}" for number in range(5000)]
+    documents = documents_of(spark, [random.Random(n).choices(words, k=500) for n in range(200)])
+    model = LanguageModel.fit(documents, symbols=10, table_bits=8)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "scoring")
+    try:
+        scores = model.score(documents).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [row.n_known for row in scores] == [501] * 200
+    assert 0 < shuffled_rows("scoring") < 200 * 500 / 4
