@@ -8,7 +8,7 @@ and renamed into place. What they replace isn't deleted, but kept under ``_retir
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,19 +66,26 @@ def published_months(warehouse: Warehouse, place: Location) -> DataFrame:
     The files are read as any tool reads them; the warehouse only says which columns to expect.
     """
 
-    def months(name: str) -> DataFrame:
+    def marked_rows(name: str) -> DataFrame:
         commit = warehouse.table(GOLD, name).commit()
         keys = commit.keys or commit.columns.names[:1]
         summed = F.col(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
-        rows = _read_published(place / name, commit.columns)
-        # Aggregating the file's name beside the keys would sort all rows and shuffle it with each.
-        keyed = rows.select(MONTH, *keys).distinct().groupBy(MONTH).agg(F.count("*").alias("keys"))
-        by_file = rows.groupBy(MONTH, F.col("_metadata.file_name").alias("file")).agg(
-            F.count("*").alias("rows"), F.sum(summed.cast("long")).alias("total")
+        # Only the first row of a file takes its name through the shuffle.
+        file = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_name"))
+        place_in_key = F.row_number().over(Window.partitionBy(*keys, MONTH).orderBy(MONTH))
+        return (
+            _read_published(place / name, commit.columns)
+            .select(MONTH, *keys, summed.cast("long").alias("total"), file.alias("file"))
+            .select(MONTH, "file", "total", (place_in_key == 1).alias("is_first_of_key"))
         )
-        return by_file.unionByName(keyed, allowMissingColumns=True)
 
-    counts = labelled_union("table_name", {name: months(name) for name in PUBLISHED_TABLES})
+    rows = labelled_union("table_name", {name: marked_rows(name) for name in PUBLISHED_TABLES})
+    # Taking the least name straight from the rows would sort them all once more.
+    counts = rows.groupBy("table_name", MONTH, "file").agg(
+        F.count("*").alias("rows"),
+        F.count_if("is_first_of_key").alias("keys"),
+        F.sum("total").alias("total"),
+    )
     return counts.groupBy("table_name", MONTH).agg(
         F.sum("rows").alias("row_count"),
         F.sum("keys").alias("key_count"),

@@ -4,17 +4,18 @@ from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tallyhouse import loading, publishing
 from tallyhouse.bookkeeping import with_provenance
 from tallyhouse.layers.facts import CORRECTED_ITEMS, RETURNS, SHIPMENTS
-from tallyhouse.publishing import publish_gold
+from tallyhouse.publishing import publish_gold, published_months
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.replay import RowReplay
 from tallyhouse.streaming.fact_job import FactJob
 from tallyhouse.warehouse import GOLD
 from tests.archives import day, write_archive
-from tests.support import frame, in_order
+from tests.support import frame, in_order, plan_of, rows_of
 
 
 def files_by_month(table: Path) -> dict[str, str]:
@@ -68,3 +69,45 @@ def test_a_first_publication_compares_no_rows(spark, warehouse, folder, tmp_path
     publish_gold(warehouse, folder / "bi")
     months = files_by_month(tmp_path / "bi" / "order_items")
     assert months.keys() == {"202501", "202502", "__HIVE_DEFAULT_PARTITION__"}
+
+
+@pytest.fixture
+def gold_lines(warehouse, monkeypatch):
+    """The gold table of order lines, as the only one to be published."""
+    monkeypatch.setattr(publishing, "PUBLISHED_TABLES", ["order_items"])
+    return warehouse.table(GOLD, "order_items")
+
+
+@pytest.fixture
+def lines(spark):
+    return lambda *values: frame(spark, values, "id long, date_id int, quantity int")
+
+
+def test_the_report_reads_a_published_table_once(warehouse, folder, gold_lines, lines):
+    gold_lines.append(lines((1, 20250109, 1)), keys=["id"])
+    publish_gold(warehouse, folder / "bi")
+    assert plan_of(published_months(warehouse, folder / "bi")).count("ReadSchema") == 1
+
+
+def test_the_report_counts_repeated_and_null_keys_once_a_month(
+    warehouse, folder, tmp_path, settings, gold_lines, lines
+):
+    settings("spark.sql.files.maxRecordsPerFile", 2)
+    january = [(key, 20250109, units) for key in (1, None) for units in (2, 2, None)]
+    gold_lines.append(lines(*january, (1, 20250209, None), (1, None, 5)), keys=["id"])
+    publish_gold(warehouse, folder / "bi")
+
+    def first_file(month: str) -> str:
+        return min(file.name for file in tmp_path.glob(f"bi/*/month_id={month}/*.parquet"))
+
+    assert rows_of(published_months(warehouse, folder / "bi").drop("table_name")) == [
+        (202501, 6, 2, 8, first_file("202501")),
+        (202502, 1, 1, None, first_file("202502")),
+        (None, 1, 1, 5, first_file("__HIVE_DEFAULT_PARTITION__")),
+    ]
+
+
+def test_the_report_has_no_month_of_an_empty_table(warehouse, folder, gold_lines, lines):
+    gold_lines.append(lines(), keys=["id"])
+    publish_gold(warehouse, folder / "bi")
+    assert rows_of(published_months(warehouse, folder / "bi")) == []
