@@ -7,6 +7,7 @@ and renamed into place. What they replace isn't deleted, but kept under ``_retir
 
 import uuid
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from tallyhouse.bookkeeping import business_columns
 from tallyhouse.functions.columns import any_of
 from tallyhouse.layers.dimensions import GOLD_DIMENSIONS
 from tallyhouse.layers.summary import DAILY_SUMMARY, GROUPS, TOTALS
-from tallyhouse.operators.frames import labelled_union
+from tallyhouse.operators.frames import labelled_union, widen_to
 from tallyhouse.operators.joins import join_on
-from tallyhouse.operators.upsert import ENDINGS
+from tallyhouse.operators.upsert import COMMIT_VERSION, ENDINGS, NEW_IMAGES
 from tallyhouse.session import run_together
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.table import Table
@@ -114,23 +115,24 @@ def _publish_months(
         _write_by_month(rows, staged)
         names = [name for name in staged.names() if name.startswith(f"{MONTH}=")]
     else:
-        touched = _touched_months(table, commit, receipts.last_name())
-        if changed := _changed_months(rows, folder, touched, is_summary):
+        # The summary is small, and only its published totals show if rounding has added up.
+        changed = None if is_summary else _touched_months(table, commit, receipts.last_name())
+        if changed is None:
+            changed = _changed_months(rows, folder, is_summary)
+        if changed:
             _write_by_month(rows.where(_in_months(changed)), staged)
         names = [f"{MONTH}={_NULL_IN_PATH if month is None else month}" for month in changed]
+    # Until its receipt follows, this mark tells a later run that the months are of mixed versions.
+    if not (begun := receipts / f"_{commit.version:010d}").exists():
+        begun.write_text("")
     for name in names:
         _swap(folder / name, staged / name, retired / name)
     receipt.write_text("")
 
 
-def _changed_months(
-    rows: DataFrame, folder: Location, touched: Months | None, is_summary: bool
-) -> Months:
-    """Those of the ``touched`` months, or of all, whose published rows aren't ``rows``."""
+def _changed_months(rows: DataFrame, folder: Location, is_summary: bool) -> Months:
+    """The months whose published rows aren't ``rows``."""
     published = _read_published(folder, rows.schema)
-    if touched is not None:
-        rows = rows.where(_in_months(touched))
-        published = published.where(any_of(F.col(MONTH).eqNullSafe(month) for month in touched))
     rows = rows.withColumn(MONTH, _month())
     sides = labelled_union("side", {"gold": rows, "published": published})
     return _months_of(_unequal_totals(sides) if is_summary else _unequal_digests(sides))
@@ -143,17 +145,28 @@ def _write_by_month(rows: DataFrame, staged: Location) -> None:
 
 
 def _touched_months(table: Table, commit: Commit, receipt: str | None) -> Months | None:
-    """The months that rows entered or left since the last publication; None if any may have."""
+    """The months that gained other rows than they lost since the last publication.
+
+    None if that publication wasn't finished, or was of a table that has since been rebuilt.
+    """
     if receipt is None or not receipt.endswith(commit.origin):
         return None
     version = int(receipt.split("_")[1])
-    days = table.changes(version, commit.version).select("date_id")
-    if not commit.only_inserts:
-        ended = table.changes(version, commit.version, ENDINGS).select(*commit.keys)
-        before = table.read_around(ended, commit.keys, version)
-        left = join_on(before, ended, commit.keys, "left_semi", null_safe=commit.null_safe)
-        days = days.union(left.select("date_id"))
-    return _months_of(days.withColumn(MONTH, _month()))
+    written = table.changes(version, commit.version, NEW_IMAGES)
+    if commit.only_inserts:
+        return _months_of(written.withColumn(MONTH, _month()))
+
+    join = partial(join_on, keys=commit.keys, null_safe=commit.null_safe)
+    ended = table.changes(version, commit.version, ENDINGS).select(*commit.keys)
+    lost = join(table.read_around(ended, commit.keys, version), ended, how="left_semi")
+    ended_again = table.changes(version + 1, commit.version, ENDINGS).select(
+        *commit.keys, F.col(COMMIT_VERSION).alias("_ended_in")
+    )
+    is_older = F.col(COMMIT_VERSION) < F.col("_ended_in")
+    gained = join(written, ended_again, how="left_anti", condition=is_older)
+    sides = {"gained": gained.select(*commit.columns.names), "lost": widen_to(lost, commit.columns)}
+    rows = business_columns(labelled_union("side", sides)).withColumn(MONTH, _month())
+    return _months_of(_unequal_digests(rows))
 
 
 def _unequal_digests(sides: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse import loading, publishing
 from tallyhouse.bookkeeping import with_provenance
 from tallyhouse.layers.facts import CORRECTED_ITEMS, RETURNS, SHIPMENTS
+from tallyhouse.operators.upsert import MergeRule
 from tallyhouse.publishing import publish_gold, published_months
 from tallyhouse.sources.archive import Archive
 from tallyhouse.sources.replay import RowReplay
@@ -17,6 +18,8 @@ from tallyhouse.warehouse import GOLD
 from tests.archives import day, write_archive
 from tests.support import frame, in_order, plan_of, rows_of
 
+BY_ID = MergeRule(("id",), null_safe=True)
+
 
 def files_by_month(table: Path) -> dict[str, str]:
     files = table.glob("*/*.parquet")
@@ -111,3 +114,59 @@ def test_the_report_has_no_month_of_an_empty_table(warehouse, folder, gold_lines
     gold_lines.append(lines(), keys=["id"])
     publish_gold(warehouse, folder / "bi")
     assert rows_of(published_months(warehouse, folder / "bi")) == []
+
+
+@pytest.fixture
+def republish(spark, warehouse, folder, tmp_path, gold_lines):
+    """Publish the lines, check that the files hold them, and return the months that changed."""
+
+    def publish() -> set[str]:
+        place, current = tmp_path / "bi" / "order_items", gold_lines.read()
+        before = files_by_month(place)
+        publish_gold(warehouse, folder / "bi")
+        published = spark.read.schema(current.schema).parquet(str(place)).drop("month_id")
+        assert rows_of(published) == rows_of(current)
+        return {month for month, _ in before.items() ^ files_by_month(place).items()}
+
+    return publish
+
+
+def test_changed_months_are_found_without_reading_published_files(
+    gold_lines, lines, republish, monkeypatch
+):
+    monkeypatch.delattr(publishing, "_read_published")
+    first = [(month, 20250009 + 100 * month, 1) for month in range(1, 6)]
+    gold_lines.merge(lines(*first, (None, None, None)), BY_ID)
+    republish()
+
+    # January's line is resent, February's is changed and changed back, and June's comes and goes.
+    gold_lines.merge(lines(first[0], (2, 20250209, 9), (6, 20250609, 1), (None, None, 1)), BY_ID)
+    gold_lines.compact(["date_id"])
+    # March's line moves to July, and April's is deleted.
+    moved = lines(first[1], (3, 20250709, 1))
+    gold_lines.merge(moved, BY_ID, covers=lambda stored: stored.where("id IN (4, 6)"))
+    assert republish() == {"202503", "202504", "202507", "__HIVE_DEFAULT_PARTITION__"}
+
+    gold_lines.merge(lines(), BY_ID)
+    assert republish() == set()
+    gold_lines.merge(lines(first[0], first[4]).selectExpr("*", "nullif(id, 1) AS added"), BY_ID)
+    assert republish() == {"202505"}
+
+
+def test_a_change_that_was_half_published_and_then_undone_does_not_stay(
+    gold_lines, lines, republish, monkeypatch
+):
+    gold_lines.merge(lines((1, 20250109, 1)), BY_ID)
+    republish()
+    gold_lines.merge(lines((1, 20250109, 2)), BY_ID)
+    swap = publishing._swap
+
+    def swap_and_fail(*folders) -> None:
+        swap(*folders)
+        raise OSError("disk")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk"):
+        patch.setattr(publishing, "_swap", swap_and_fail)
+        republish()
+    gold_lines.merge(lines((1, 20250109, 1)), BY_ID)
+    assert republish() == {"202501"}
