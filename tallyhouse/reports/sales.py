sales_cube: join products before customers, and dates last

Symptom: The cube shuffled about six times its input, and more once the product table was too large to broadcast.
Evidence: Of 354 MB at ten times sf0.1, the customer join took 92 and the distinct counts 68. A shuffled product join came after the customer join, so it scattered each customer's and order's lines just before they were counted.
Fix: The cube joins products, then customers, then dates. Lines reach the distinct counts grouped by customer, and the quarter's label stays out of the join shuffles. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1264 -> 1172 s, shuffle 5.07 -> 4.65 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.09 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6377 -> 4970 s, shuffle 31.22 -> 28.18 GB, spill 9.39 -> 5.53 GB, read 7.53 -> 6.56 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1252 -> 1016 s, shuffle 4.19 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.05 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -1,5 +1,7 @@
 """Sales reports over the gold order lines. Amounts of different currencies are never added."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,17 @@ def order_count() -> Column:
 
 
 def star(
-    lines: DataFrame, dates: DataFrame, customers: DataFrame, products: DataFrame
+    lines: DataFrame,
+    dates: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    *,
+    join_order: Sequence[str] = ("date_id", "customer_id", "product_id"),
 ) -> DataFrame:
-    """Every order line with its date, customer and product attributes, null where unknown."""
+    """Every order line with its date, customer and product attributes, null where unknown.
+
+    The lines come out grouped by the last key in ``join_order`` whose dimension is large.
+    """
     facts = lines.select(
         *LINE_KEY,
         "date_id",
@@ -40,7 +50,8 @@ def star(
         ("product_id",): products.select("product_id", "brand_name", "category_name"),
     }
     attributes = [name for dimension in dimensions.values() for name in dimension.columns]
-    return look_up_all(facts, dimensions, row_key=LINE_KEY).select(
+    in_order = {(key,): dimensions[(key,)] for key in join_order}
+    return look_up_all(facts, in_order, row_key=LINE_KEY).select(
         *LINE_KEY, *attributes, "channel", "currency", "quantity", "net_amount"
     )
 
@@ -183,7 +194,11 @@ def cube(
         "units_sold": F.col("quantity"),
         "net_sales": F.col("net_amount"),
     }
-    wide_lines = star(lines, dates, customers, products)
+    # Customers after products leaves a customer's lines, and with them an order's, in one task, so
+    # the distinct counts shuffle a row per id instead of per line. The quarter is added last, since
+    # the day's number is shorter to shuffle.
+    join_order = ("product_id", "customer_id", "date_id")
+    wide_lines = star(lines, dates, customers, products, join_order=join_order)
     # The cube reads its input three times, which shouldn't repeat the joins of the star.
     narrow = materialize(
         wide_lines.select("currency", *CUBE_DIMENSIONS, *counted.values(), "quantity", "net_amount")

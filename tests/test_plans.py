@@ -11,10 +11,11 @@ from tallyhouse.layers.views import Views
 from tallyhouse.operators import joins, upsert
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.plans.reports import jobs as reports
+from tallyhouse.plans.sql_statements import statement
 from tallyhouse.reports.sales import headline_figures
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse import GOLD
-from tests.support import plan_of
+from tests.support import assert_matches_sql, connect, plan_of
 
 
 def operators_of(plan: str) -> list[str]:
@@ -112,3 +113,31 @@ def test_lines_are_summed_by_order_in_the_sort_that_deduplicated_them(spark, sam
     operators = operators_of(plan_of(reports.order_fulfilment(spark, sample_archive)))
     task = " ".join(operators[: operators.index("SortAggregate")]).rpartition("Exchange")[2]
     assert task.split().count("Sort") == 1 and "Union" not in task
+
+
+@pytest.fixture
+def large_dimensions(settings, monkeypatch):
+    """Treat every dimension but the calendar as too large to broadcast."""
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(
+        joins, "input_bytes_within", lambda rows, _: 1 if "date_id" in rows.columns else None
+    )
+
+
+def test_the_cube_counts_lines_that_lie_together_by_customer(
+    spark, sample_archive, large_dimensions
+):
+    lines = spark.read.parquet(*reports.sales_cube(spark, sample_archive).inputFiles())
+    places = lines.select("customer_id", "_metadata.file_name").distinct()
+    assert places.count() == lines.select("customer_id").distinct().count()
+    assert len(lines.inputFiles()) > 1
+
+
+def test_the_cube_stays_exact_on_null_repeated_and_salted_keys(
+    spark, awkward_archive, large_dimensions, monkeypatch
+):
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.4)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    cube = reports.sales_cube(spark, awkward_archive)
+    assert_matches_sql(cube.toArrow(), connect(awkward_archive), statement("sales_cube"))
