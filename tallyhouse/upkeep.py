@@ -1,10 +1,11 @@
 """Looking after stored tables: what they hold, what each run did to them, and their layout."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.bookkeeping import business_columns
@@ -18,8 +19,10 @@ from tallyhouse.operators.upsert import (
     POSTIMAGE,
     MergeRule,
 )
-from tallyhouse.session import run_together
+from tallyhouse.session import footer_session, run_together
+from tallyhouse.sources.storage import Location
 from tallyhouse.sources.table import Table
+from tallyhouse.sources.versions import ORIGIN, Commit
 from tallyhouse.warehouse import GOLD, LAYERS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,16 +36,54 @@ FRAGMENTED_GROWTH = 1.25
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
-    """The number of rows in every table of the three layers."""
-    return union_all(
-        table.read().agg(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-        )
-        for layer, name, table in warehouse.tables()
-        if layer in LAYERS
+    """The number of rows in every table of the three layers.
+
+    Where no row has been ended, a table is all rows of its files, which their footers count.
+    """
+    zeros, counts, whole = [], [], defaultdict(dict)
+    for layer, name, table in warehouse.tables():
+        if layer not in LAYERS:
+            continue
+        labels = F.lit(layer).alias("layer"), F.lit(name).alias("table_name")
+        zeros.append(F.struct(*labels, F.lit(0).alias("row_count")))
+        commit = table.commit()
+        is_copy = any(commit.origin == other.origin for other in whole.get(layer, {}).values())
+        if commit.ending_folders or is_copy:
+            counts.append(table.read().agg(*labels, F.count("*").alias("row_count")))
+        else:
+            whole[layer][name] = commit
+
+    session = footer_session(warehouse.spark)
+    for layer, commits in whole.items():
+        counted = _footer_counts(session, warehouse.folder(layer), commits)
+        counts.append(counted.withColumn("layer", F.lit(layer)))
+    # The footers of an empty table give no count at all.
+    every_table = warehouse.spark.range(0, 1, 1, 1).select(F.inline(F.array(*zeros)))
+    return (
+        union_all([every_table, *counts])
+        .groupBy("layer", "table_name")
+        .agg(F.zeroifnull(F.sum("row_count")).alias("row_count"))
+        .coalesce(1)
+        .sortWithinPartitions(F.array_position(F.lit(list(LAYERS)), F.col("layer")), "table_name")
+    )
+
+
+def _footer_counts(spark: SparkSession, layer: Location, tables: Mapping[str, Commit]) -> DataFrame:
+    """The rows in each folder of some tables, from one scan that tells tables by their origin."""
+    paths = [
+        (layer / name / folder).pattern
+        for name, commit in tables.items()
+        for folder in commit.image_folders
+    ]
+    scan = (
+        spark.read.options(basePath=layer.path, ignoreInvalidPartitionPaths=True)
+        .schema(f"{COMMIT_VERSION} long, {ORIGIN} string, {CHANGE_TYPE} string")
+        .parquet(*paths)
     )
+    # Spark takes a count from the footers only if it is grouped by all partition columns.
+    counts = scan.groupBy(*scan.columns).agg(F.count("*").alias("row_count"))
+    names = [F.lit(part) for name, commit in tables.items() for part in (commit.origin, name)]
+    return counts.select(F.create_map(*names)[F.col(ORIGIN)].alias("table_name"), "row_count")
 
 
 def gains_by_run(table: Table, versions: Sequence[int]) -> DataFrame:

@@ -40,6 +40,9 @@ class Warehouse:
     def spark(self) -> SparkSession:
         return self.checkpoints.spark
 
+    def folder(self, layer: str) -> Location:
+        return self._folders[layer]
+
     def table(self, layer: str, name: str) -> Table:
         """A table of a layer. Silver records rows before updates too, for its consumers."""
         return Table(self.spark, self._folders[layer] / name, preimages=layer == SILVER)

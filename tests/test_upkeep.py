@@ -1,5 +1,6 @@
-"""Compaction, and the shared working space."""
+"""Row counts, compaction, and the shared working space."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +10,48 @@ from tallyhouse.operators.upsert import MergeRule
 from tallyhouse.plans.operations.jobs import gold_table_clustering
 from tallyhouse.plans.sql_statements import statement
 from tallyhouse.sources.scratch import materialize, scratch_folder
-from tallyhouse.warehouse import SILVER
-from tests.support import connect, frame, rows_of
+from tallyhouse.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from tests.support import connect, frame, plan_of, rows_of
+
+
+def test_a_layer_is_counted_in_one_scan_of_its_footers(spark, warehouse):
+    for name, size in [("few", 3), ("many", 300)]:
+        warehouse.table(BRONZE, name).append(spark.range(size))
+    settings_before = spark.conf.getAll
+    counts = upkeep.row_counts(warehouse)
+    plan = plan_of(counts)
+    assert plan.count("ReadSchema") == plan.count("PushedAggregation: [COUNT(*)]") == 1
+    assert rows_of(counts) == [(BRONZE, "few", 3), (BRONZE, "many", 300)]
+    assert spark.conf.getAll == settings_before
+
+
+def test_counts_are_of_the_current_rows_of_any_table(spark, tmp_path):
+    warehouse = Warehouse.at(spark, str(tmp_path / "odd [name]"), str(tmp_path / "checkpoints"))
+    by_id = MergeRule(("id",), null_safe=True)
+
+    def ids(*values):
+        return frame(spark, zip(values), "id long")
+
+    for _ in range(2):
+        warehouse.table(BRONZE, "appended").append(ids(1, 1, None))
+        warehouse.table(BRONZE, "replaced").replace(ids(1, None))
+        warehouse.table(SILVER, "updated").merge(ids(1, 2, None), by_id)
+        warehouse.table(GOLD, "compacted").merge(ids(1, 2, None), by_id)
+    shutil.copytree(*[warehouse.table(BRONZE, name).folder.path for name in ("appended", "copy")])
+    warehouse.table(BRONZE, "copy").append(ids(2))
+    warehouse.table(SILVER, "updated").merge(ids(), by_id, covers=lambda old: old.where("id = 2"))
+    warehouse.table(GOLD, "compacted").compact(["id"])
+    warehouse.table(GOLD, "empty").replace(ids())
+    warehouse.audit("outside_the_layers").append(ids(1))
+
+    assert upkeep.row_counts(warehouse).collect() == [
+        (BRONZE, "appended", 6),
+        (BRONZE, "copy", 7),
+        (BRONZE, "replaced", 2),
+        (SILVER, "updated", 2),
+        (GOLD, "compacted", 3),
+        (GOLD, "empty", 0),
+    ]
 
 
 def test_a_table_is_compacted_only_once_it_is_fragmented(spark, warehouse, monkeypatch):
